@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbside.functions.text import empty_to_null, or_false
+from kerbside.functions.text import empty_to_null, or_false, size_or_zero
 from kerbside.settings import CATEGORIES, Category
 
 # What a POI search asks for: shops whose tag contains one of these words, and these amenities.
@@ -80,5 +80,11 @@ def amenity_flags() -> list[Column]:
     return [has_toilet(), has_wifi(), has_seating(), open_24hr()]
 
 
+def synopsis() -> list[Column]:
+    """An element in brief: its ``name``, ``tag_count`` and ``node_count``."""
+    counts = size_or_zero("tags").alias("tag_count"), size_or_zero("nodes").alias("node_count")
+    return [tag("name").alias("name"), *counts]
+
+
 def _says_yes(key: str) -> Column:
     return F.equal_null(F.lower(tag(key)), F.lit("yes"))

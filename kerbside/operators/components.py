@@ -20,12 +20,38 @@ from kerbside.sources.scratch import checkpoint, measure
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a graph with its ``component``, the least node it is connected to.
 
-    Edges join the text columns ``a`` and ``b`` and lie near ``lat``, ``lon``. Each tile shrinks
-    its part of the graph to one node per piece, and the pieces that share nodes form the next,
-    far smaller graph. So the number of passes does not follow the length of a chain, and a giant
-    component never meets in one task.
+    Edges join the text columns ``a`` and ``b``. They are tiled by ``curve``, a number that is
+    similar for edges that lie close together. Each tile shrinks its part of the graph to one node
+    per piece, and the pieces that share nodes form the next, far smaller graph. So the number of
+    passes does not follow the length of a chain, and a giant component never meets in one task.
     """
-    return _components(with_curve_position(edges).select("a", "b", "curve"))
+
+    def pieces(tile: pa.Table) -> Iterator[pa.Table]:
+        ends = pa.chunked_array(tile["a"].chunks + tile["b"].chunks)
+        number = pc.rank(ends, tiebreaker="dense").to_numpy().astype(np.int64) - 1
+        _, seen_at = np.unique(number, return_index=True)
+        nodes = ends.take(seen_at)
+        least = least_connected(*np.split(number, 2), len(nodes))
+        curve = tile["curve"].take(seen_at % len(tile))
+        yield pa.table({"node": nodes, "component": nodes.take(least), "curve": curve})
+
+    measured = measure(edges.select("a", "b", "curve"))
+    tiles = tile_count(measured)
+    tiled = measured.frame.repartitionByRange(tiles, "curve", "a", "b")
+    local = map_tiles(tiled, pieces, "node string, component string, curve bigint")
+    if tiles == 1:
+        return local.drop("curve")
+
+    local = checkpoint(local)
+    homes = checkpoint(local.groupBy("node").agg(F.min("component").alias("piece")))
+    seams = (
+        local.join(homes, "node")
+        .where("component != piece")
+        .groupBy(F.col("piece").alias("a"), F.col("component").alias("b"))
+        .agg(F.min("curve").alias("curve"))
+    )
+    joined = attach(homes, connected_components(seams).withColumnRenamed("node", "piece"), ["piece"])
+    return joined.select("node", F.coalesce("component", "piece").alias("component"))
 
 
 def chained_groups(
@@ -53,34 +79,5 @@ def chained_groups(
     starts = ends("a").repartition(tile_count(cubed), *POSITION)
     steps = radius_join(starts, ends("b"), radius_m, same, earth_radius_m).where("a < b")
     edges = steps.groupBy("a", "b").agg(F.min("lat").alias("lat"), F.min("lon").alias("lon"))
-    labelled = attach(cubed.frame, connected_components(edges), ["node"])
+    labelled = attach(cubed.frame, connected_components(with_curve_position(edges)), ["node"])
     return labelled.withColumn("component", F.coalesce("component", "node")).drop("node")
-
-
-def _components(edges: DataFrame) -> DataFrame:
-    def pieces(tile: pa.Table) -> Iterator[pa.Table]:
-        ends = pa.chunked_array(tile["a"].chunks + tile["b"].chunks)
-        number = pc.rank(ends, tiebreaker="dense").to_numpy().astype(np.int64) - 1
-        _, seen_at = np.unique(number, return_index=True)
-        nodes = ends.take(seen_at)
-        least = least_connected(*np.split(number, 2), len(nodes))
-        curve = tile["curve"].take(seen_at % len(tile))
-        yield pa.table({"node": nodes, "component": nodes.take(least), "curve": curve})
-
-    measured = measure(edges)
-    tiles = tile_count(measured)
-    tiled = measured.frame.repartitionByRange(tiles, "curve", "a", "b")
-    local = map_tiles(tiled, pieces, "node string, component string, curve bigint")
-    if tiles == 1:
-        return local.drop("curve")
-
-    local = checkpoint(local)
-    homes = checkpoint(local.groupBy("node").agg(F.min("component").alias("piece")))
-    seams = (
-        local.join(homes, "node")
-        .where("component != piece")
-        .groupBy(F.col("piece").alias("a"), F.col("component").alias("b"))
-        .agg(F.min("curve").alias("curve"))
-    )
-    joined = attach(homes, _components(seams).withColumnRenamed("node", "piece"), ["piece"])
-    return joined.select("node", F.coalesce("component", "piece").alias("component"))

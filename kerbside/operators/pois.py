@@ -7,7 +7,7 @@ one tag does not shuffle all of them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import tags
@@ -40,10 +40,17 @@ def poi_copies(
     return copies.where("category IS NOT NULL")
 
 
-def first_copies(copies: DataFrame) -> DataFrame:
-    """Of each POI the copy that comes first by ``area_id`` and ``file_pos``."""
-    # Sorting is quickest with the most selective key in front.
-    return first_per_group(copies, POI_KEY[::-1], ["area_id", "file_pos"])
+def first_copies(copies: DataFrame, /, **totals: Column) -> DataFrame:
+    """Of each POI the copy that comes first by ``area_id`` and ``file_pos``.
+
+    ``totals`` are aggregates over all its copies, which add or replace columns.
+    """
+    content = F.struct(*(name for name in copies.columns if name not in {*POI_KEY, *totals}))
+    first = F.min_by(content, F.struct("area_id", "file_pos")).alias("first")
+    # Grouping sorts here, which is quickest with the most selective key in front.
+    grouped = copies.groupBy(*reversed(POI_KEY))
+    kept = grouped.agg(first, *(total.alias(name) for name, total in totals.items()))
+    return kept.select(*POI_KEY, "first.*", *totals)
 
 
 def stage_pois(

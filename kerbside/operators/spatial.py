@@ -93,6 +93,13 @@ def box_join(boxes: DataFrame, points: DataFrame, cell_m: float = _SMALLEST_BOX_
     return pairs.where(inside).drop(CELL)
 
 
+def count_in_boxes(boxes: DataFrame, points: DataFrame, name: str) -> DataFrame:
+    """Add the number of points inside each box. Equal boxes are searched only once."""
+    boxes = checkpoint(boxes)
+    inside = box_join(boxes.select(*BOX).distinct(), count_per_position(points, name))
+    return attach(boxes, inside.groupBy(*BOX).agg(F.sum(name).alias(name)), BOX).fillna(0, name)
+
+
 def overlapping_boxes(boxes: DataFrame, key: str) -> DataFrame:
     """Each two boxes that share a point, once.
 
@@ -119,10 +126,14 @@ def overlapping_boxes(boxes: DataFrame, key: str) -> DataFrame:
     )
 
 
+def with_any_within(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    """The rows that have a point within ``radius_m``."""
+    return attach(rows, _reached(rows, points, radius_m), POSITION, "semi")
+
+
 def with_none_within(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
     """The rows that have no point within ``radius_m``."""
-    reached = positions(radius_join(positions(rows), positions(points), radius_m))
-    return attach(rows, reached, POSITION, "anti")
+    return attach(rows, _reached(rows, points, radius_m), POSITION, "anti")
 
 
 def in_vicinity(rows: DataFrame, centres: DataFrame, radius_m: float) -> DataFrame:
@@ -131,11 +142,20 @@ def in_vicinity(rows: DataFrame, centres: DataFrame, radius_m: float) -> DataFra
     With few centres, as in an incremental update, ``rows`` is filtered without being shuffled.
     """
     cells = grid.fixed_grid(radius_m)
-    touched = _cover_circles(located(centres), cells, f"{radius_m}D", EARTH_RADIUS_M)
-    wanted = touched.select(CELL).distinct()
+    wanted = cells_around(centres, cells, radius_m).select(CELL).distinct()
     return attach(cells.locate(located(rows)), wanted, [CELL], "semi").drop(CELL)
 
 
+def cells_around(centres: DataFrame, cells: grid.Grid, radius_m: float) -> DataFrame:
+    """Repeat each row for every cell that could hold something within ``radius_m`` of it."""
+    covered = _cover_circles(located(centres), cells, f"{radius_m}D", EARTH_RADIUS_M)
+    return covered.drop("_lat_reach", "_lon_reach")
+
+
+def _reached(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    return positions(radius_join(positions(rows), positions(points), radius_m))
+
+
 def _cover_circles(circles: DataFrame, cells: grid.Grid, radius: str, earth_m: float) -> DataFrame:
     """Cover each circle with cells, and note how many degrees it reaches along either axis."""
     widest = "degrees(asin(least(1, sin(radians(_lat_reach)) / cos(radians(lat)))))"

@@ -33,6 +33,6 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     One job then fills the executors that another leaves idle between its stages.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kerbside.sources.files import CSV_DIALECT
+from kerbside.sources.files import CSV_DIALECT, save_table
 
 REQUIRED_COLUMNS = (
     "id",
@@ -37,3 +37,10 @@ def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in header])
     register = spark.read.options(**CSV_DIALECT).csv(path, schema, enforceSchema=False)
     return register.withColumnsRenamed(HEADER_ALIASES)
+
+
+def export_register(register: DataFrame, folder: str) -> str:
+    """Write a register that is kept as a table in the delivery format, and return its path."""
+    path = f"{folder}/site_register.csv"
+    save_table(register, path)
+    return path

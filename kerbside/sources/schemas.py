@@ -57,3 +57,10 @@ ENRICHED_SITE = (
     f"{STAGED_SITE}, {POI_COUNTS}, has_toilet boolean, has_wifi boolean, has_seating boolean, "
     "open_24hr boolean, brand string"
 )
+
+SITE_RECORD = f"{STAGED_SITE}, changed_at timestamp, last_change_id bigint, is_live boolean"
+ELEMENT_RECORD = (
+    "category string, type string, poi_id bigint, lat double, lon double, version int, "
+    "last_change_id bigint, is_candidate boolean"
+)
+MERGED_ELEMENT = f"{INPUT_TABLES['map_elements']}, last_change_id bigint, is_live boolean"

@@ -112,18 +112,17 @@ class Linkage:
 
     def _spanning_links(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Prim's minimum spanning tree, as the two ends and the weight of each link."""
-        vectors = np.ascontiguousarray(self._vectors[:, points])
+        # A column per point. Those that have joined the tree are swapped to the back.
         floor = to_squared_chord(self.core[points])
-        cheapest = np.full(len(points), np.inf)
-        partner = np.zeros(len(points), int)
-        newest = 0
-        for _ in range(len(points) - 1):
-            cost = np.maximum(squared_chord(vectors, vectors[:, newest, None]), floor[newest])
-            floor[newest] = cheapest[newest] = np.inf
-            np.maximum(cost, floor, out=cost)
-            partner[cost < cheapest] = newest
-            newest = np.minimum(cheapest, cost, out=cheapest).argmin()
-        a, b = points[1:], points[partner[1:]]
+        state = np.vstack([*self._vectors[:, points], floor, floor + np.inf, points, points])
+        vectors, (floor, cheapest, partner, point) = state[:3], state[3:]
+        for newest in range(len(points) - 1, 0, -1):
+            cost = squared_chord(vectors[:, :newest], vectors[:, newest, None])
+            np.maximum(np.maximum(cost, floor[newest], out=cost), floor[:newest], out=cost)
+            partner[:newest][cost < cheapest[:newest]] = point[newest]
+            joining = np.minimum(cheapest[:newest], cost, out=cheapest[:newest]).argmin()
+            state[:, joining], state[:, newest - 1] = state[:, newest - 1], state[:, joining].copy()
+        a, b = point[:-1].astype(int), partner[:-1].astype(int)
         length = to_angle(squared_chord(self._vectors[:, a], self._vectors[:, b]))
         core = np.maximum(self.core[a], self.core[b])
         return a, b, np.where(length > core + _SAME_DISTANCE, length, core)

@@ -85,7 +85,7 @@ def answer_areas(areas: DataFrame, extract: DataFrame) -> DataFrame:
     return in_boxes.union(in_circles).join(elements, ["type", "id"]).select("area_id", *ELEMENT_COLUMNS)
 
 
-def split_boxes(boxes: DataFrame, points: DataFrame, capacity: int, max_depth: int) -> DataFrame:
+def split_boxes(boxes: DataFrame, points: DataFrame, capacity: int, max_depth: int = 16) -> DataFrame:
     """Quarter boxes until each piece holds at most ``capacity`` points or lies ``max_depth`` deep.
 
     Returns the pieces that hold a point, with their count in ``candidates``. ``path`` is ``q``
@@ -94,32 +94,42 @@ def split_boxes(boxes: DataFrame, points: DataFrame, capacity: int, max_depth: i
     The pieces that a point would fall through depend on its box alone. Counting all of them at
     once takes one aggregation where cutting level by level would take one per level.
     """
-    whole = F.array(F.struct(F.lit("q").alias("path"), *BOX))
-    piece_type = "path: string, " + ", ".join(f"{edge}: double" for edge in BOX)
-    descent = F.aggregate(
-        F.array_repeat(F.lit(0), max_depth),
-        whole.cast(f"array<struct<{piece_type}>>"),
-        lambda pieces, _: F.array_append(pieces, _quarter(F.element_at(pieces, -1))),
-    )
+    inside = box_join(boxes, count_per_position(points, "candidates"))
+    prefixes = f"explode(sequence(0, {max_depth})) AS depth"
     pieces = (
-        box_join(boxes, count_per_position(points, "candidates"))
-        .select("area_id", "candidates", F.inline(descent))
-        .groupBy("area_id", "path", *BOX)
-        .agg(F.sum("candidates").alias("candidates"))
+        _descend(inside, max_depth, str(max_depth))
+        .selectExpr("*", prefixes)
+        .groupBy("area_id", "depth", F.expr("shiftright(quarters, 2 * (cuts - depth)) AS quarters"))
+        .agg(F.sum("candidates").alias("candidates"), *(F.min(axis).alias(axis) for axis in POSITION))
+    )
+    in_parent = "sum(candidates) OVER (PARTITION BY quarters DIV 4, depth, area_id) AS in_parent"
+    final = (
+        pieces.selectExpr("*", in_parent)
+        .where(f"depth = 0 OR in_parent > {capacity}")
+        .where(f"depth = {max_depth} OR candidates <= {capacity}")
     )
-    depth = F.length("path") - 1
-    in_parent = F.sum("candidates").over(Window.partitionBy("area_id", F.left("path", depth)))
-    was_cut_out = (depth == 0) | (in_parent > capacity)
-    stays_whole = (depth == max_depth) | (F.col("candidates") <= capacity)
-    return pieces.withColumn("_is_final", was_cut_out & stays_whole).where("_is_final").drop("_is_final")
-
-
-def _quarter(piece: Column) -> Column:
-    """The quarter of a piece that holds the row's position; one on a cut goes north or east."""
-    middle = {axis: (piece[f"min_{axis}"] + piece[f"max_{axis}"]) / 2 for axis in POSITION}
-    is_upper = {axis: F.col(axis) >= middle[axis] for axis in POSITION}
-    digit = is_upper["lat"].cast("int") * 2 + is_upper["lon"].cast("int")
-    lower = [F.when(is_upper[axis], middle[axis]).otherwise(piece[f"min_{axis}"]) for axis in POSITION]
-    upper = [F.when(is_upper[axis], piece[f"max_{axis}"]).otherwise(middle[axis]) for axis in POSITION]
-    edges = (edge.alias(name) for edge, name in zip(lower + upper, BOX))
-    return F.struct(F.concat(piece["path"], digit).alias("path"), *edges)
+    # Any position in a piece leads to its bounds again.
+    bounded = _descend(final.drop("quarters").join(boxes, "area_id"), max_depth, "depth")
+    return bounded.selectExpr("area_id", "'q' || lpad(conv(quarters, 10, 4), depth, '0') AS path", *BOX, "candidates")
+
+
+def _descend(rows: DataFrame, max_depth: int, cuts: str) -> DataFrame:
+    """Narrow each row's ``BOX`` to the quarter that holds its position, ``cuts`` times over.
+
+    ``quarters`` has a base-4 digit per cut. A position on a cut goes north or east.
+    """
+    rows = rows.selectExpr("*", f"{cuts} AS cuts", "0L AS quarters")
+    unchanged = rows.drop("quarters", *BOX).columns
+    middle = {axis: f"(min_{axis} + max_{axis}) / 2" for axis in POSITION}
+    digit = f"2 * int(lat >= {middle['lat']}) + int(lon >= {middle['lon']})"
+    for cut in range(max_depth):
+        rows = rows.selectExpr(
+            *unchanged,
+            f"if(cuts > {cut}, 4 * quarters + {digit}, quarters) AS quarters",
+            *(
+                f"if(cuts > {cut} AND {axis} {beyond} {middle[axis]}, {middle[axis]}, {edge}_{axis}) AS {edge}_{axis}"
+                for edge, beyond in (("min", ">="), ("max", "<"))
+                for axis in POSITION
+            ),
+        )
+    return rows

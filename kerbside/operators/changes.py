@@ -15,9 +15,9 @@ from kerbside.functions import tags
 from kerbside.functions.text import or_false
 from kerbside.operators.pois import ELEMENT_KEY, classify, usable
 from kerbside.operators.sites import SITE_COLUMNS, flag_outliers, staging_columns
-from kerbside.operators.skew import attach, first_per_group
+from kerbside.operators.skew import first_per_group
 from kerbside.operators.spatial import POSITION
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import Measured, measure
 
 SITE_OPS = ("upsert", "delete")
 EDIT_OPS = ("create", "modify", "delete")
@@ -44,15 +44,15 @@ class Precedence:
 
         ``held`` is narrowed to those keys first, so few records never cause a large shuffle.
         """
-        records = checkpoint(records)
-        rivals = attach(held, records.select(*self.keys), self.keys, "semi")
+        arrived = measure(records)
+        rivals = held.join(arrived.join_side, list(self.keys), "semi")
         best = rivals.groupBy(*self.keys).agg(F.max(self.rank).alias("_held"))
-        compared = records.join(best, list(self.keys), "left")
+        compared = arrived.frame.join(best, list(self.keys), "left")
         return compared.where(F.isnull("_held") | (self.rank > F.col("_held"))).select(*records.columns)
 
-    def replace(self, held: DataFrame, winners: DataFrame) -> DataFrame:
+    def replace(self, held: DataFrame, winners: Measured) -> DataFrame:
         """``held`` with ``winners`` in place of the records that have their keys."""
-        return attach(held, winners.select(*self.keys), self.keys, "anti").unionByName(winners)
+        return held.join(winners.join_side, list(self.keys), "anti").unionByName(winners.frame)
 
 
 # Any change beats a starting row, which has neither time nor change id.
@@ -84,7 +84,7 @@ def live_sites(records: DataFrame) -> DataFrame:
 
 def apply_site_changes(sites: DataFrame, changes: DataFrame) -> DataFrame:
     """The clean sites as they stand after all ``changes``."""
-    winners = checkpoint(SITE_PRECEDENCE.winners(site_change_records(changes)))
+    winners = measure(SITE_PRECEDENCE.winners(site_change_records(changes)))
     return live_sites(SITE_PRECEDENCE.replace(site_records(sites), winners))
 
 
@@ -106,13 +106,14 @@ def live_pois(records: DataFrame) -> DataFrame:
     return usable(records.where("is_candidate"))
 
 
-def touched_positions(held: DataFrame, winners: DataFrame) -> DataFrame:
+def touched_positions(held: DataFrame, winners: Measured) -> DataFrame:
     """Where winning edits take a POI away or put one; only sites near these can be affected."""
-    replaced = attach(live_pois(held), winners.select(*ELEMENT_KEY), ELEMENT_KEY, "semi")
-    return replaced.select(*POSITION).union(live_pois(winners).select(*POSITION))
+    replaced = live_pois(held).join(winners.join_side, ELEMENT_KEY, "semi")
+    return replaced.select(*POSITION).union(live_pois(winners.frame).select(*POSITION))
 
 
 def unseen(arrived: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows of ``arrived`` whose key is not ``held`` yet, without shuffling all that is."""
-    repeats = attach(held.select(*keys), arrived.select(*keys), keys, "semi")
-    return arrived.distinct().join(repeats, list(keys), "anti")
+    distinct = measure(arrived.distinct())
+    repeats = held.select(*keys).join(distinct.join_side, list(keys), "semi")
+    return distinct.frame.join(repeats, list(keys), "anti")

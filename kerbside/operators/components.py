@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.geo import EARTH_RADIUS_M
 from kerbside.kernels.linkage import least_connected
-from kerbside.operators.skew import attach
+from kerbside.operators.skew import across_cores, attach
 from kerbside.operators.spatial import POSITION, radius_join
 from kerbside.operators.tiles import map_tiles, tile_count, with_curve_position
 from kerbside.sources.scratch import checkpoint, measure
@@ -71,13 +71,13 @@ def chained_groups(
         "sin(radians(lat))",
     )
     corner = [F.expr(f"floor({axis} * {cubes_per_earth_radius}D)") for axis in axes]
-    cubed = measure(points.withColumn("node", F.concat_ws(" ", *corner, *same)))
+    cubed = checkpoint(points.withColumn("node", F.concat_ws(" ", *corner, *same)))
 
     def ends(name: str) -> DataFrame:
-        return cubed.frame.select(*POSITION, *same, F.col("node").alias(name))
+        return cubed.select(*POSITION, *same, F.col("node").alias(name))
 
-    starts = ends("a").repartition(tile_count(cubed), *POSITION)
+    starts = across_cores(ends("a"), *POSITION)
     steps = radius_join(starts, ends("b"), radius_m, same, earth_radius_m).where("a < b")
     edges = steps.groupBy("a", "b").agg(F.min("lat").alias("lat"), F.min("lon").alias("lon"))
-    labelled = attach(cubed.frame, connected_components(with_curve_position(edges)), ["node"])
+    labelled = attach(cubed, connected_components(with_curve_position(edges)), ["node"])
     return labelled.withColumn("component", F.coalesce("component", "node")).drop("node")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import EARTH_RADIUS_M
+from kerbside.sources.scratch import observed_checkpoint
 
 CELL = "_cell"
 LEVEL = "_level"
@@ -74,16 +75,14 @@ def fixed_grid(cell_m: float) -> Grid:
     return Grid(f"{max(cell_m, 1) * DEGREES_PER_METRE}D")
 
 
-def with_level(shapes: DataFrame, cell_m: str) -> DataFrame:
-    """Add the finest level whose cells measure at least the SQL expression ``cell_m``."""
-    level = f"least(ceil(log(4, greatest({cell_m}, 1))), {_COARSEST_LEVEL})"
-    return shapes.selectExpr("*", f"cast({level} AS int) AS {LEVEL}")
+def assign_levels(shapes: DataFrame, cell_m: str) -> tuple[DataFrame, list[int]]:
+    """Give each shape the finest level whose cells measure at least the SQL expression ``cell_m``.
 
-
-def levels_in_use(shapes: DataFrame) -> list[int]:
-    """Which of the fourteen levels occur."""
-    mask = shapes.selectExpr(f"bit_or(shiftleft(1, {LEVEL}))").first()[0] or 0
-    return [level for level in range(_COARSEST_LEVEL + 1) if mask >> level & 1]
+    Returns the shapes, checkpointed, and which of the fourteen levels occur.
+    """
+    level = f"int(least(ceil(log(4, greatest({cell_m}, 1))), {_COARSEST_LEVEL})) AS {LEVEL}"
+    shapes, seen = observed_checkpoint(shapes.selectExpr("*", level), f"bit_or(shiftleft(1, {LEVEL})) AS mask")
+    return shapes, [level for level in range(_COARSEST_LEVEL + 1) if (seen["mask"] or 0) >> level & 1]
 
 
 def at_levels(rows: DataFrame, levels: Sequence[int]) -> DataFrame:

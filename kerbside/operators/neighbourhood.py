@@ -12,10 +12,9 @@ from kerbside.functions.text import ColumnOrName
 from kerbside.kernels.sphere import spaced_choice, unit_vectors
 from kerbside.operators.grid import CELL, fixed_grid
 from kerbside.operators.nearest import nearest
-from kerbside.operators.skew import attach, first_per_group, top_per_group
+from kerbside.operators.skew import across_cores, attach, first_per_group, top_per_group
 from kerbside.operators.spatial import POSITION, cells_around, located, radius_join, with_none_within
-from kerbside.operators.tiles import tile_count
-from kerbside.sources.scratch import as_table, checkpoint, measure
+from kerbside.sources.scratch import as_table, checkpoint
 
 # Spacing is decided per district this many spacings wide, for this many contenders per pass.
 _DISTRICT_SPACINGS = 100
@@ -29,11 +28,10 @@ def with_neighbour_count(
 
     The pairs are summed as they are found and never stored.
     """
-    measured = measure(spots)
-    centres = measured.frame.select(*POSITION).repartition(tile_count(measured), *POSITION)
-    points = measured.frame.select(*POSITION, weight)
-    near = radius_join(centres, points, radius_m, earth_radius_m=earth_radius_m)
-    return measured.frame.join(near.groupBy(*POSITION).agg(F.sum(weight).alias(name)), POSITION)
+    spots = checkpoint(spots)
+    centres = across_cores(spots.select(*POSITION), *POSITION)
+    near = radius_join(centres, spots.select(*POSITION, weight), radius_m, earth_radius_m=earth_radius_m)
+    return spots.join(near.groupBy(*POSITION).agg(F.sum(weight).alias(name)), POSITION)
 
 
 def with_nearest_sites(sites: DataFrame, k: int) -> DataFrame:

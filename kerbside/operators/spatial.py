@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import EARTH_RADIUS_M, haversine_m
 from kerbside.operators import grid
 from kerbside.operators.grid import CELL, DEGREES_PER_METRE, LEVEL, LEVELLED
-from kerbside.operators.skew import attach, salted_join
+from kerbside.operators.skew import across_cores, attach, salted_join
 from kerbside.sources.scratch import checkpoint
 
 POSITION = ["lat", "lon"]
@@ -70,8 +70,8 @@ def radius_join(
 
 def circle_join(circles: DataFrame, points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """As ``radius_join``, but each circle has its own ``radius_m``, from zero to the whole globe."""
-    circles = checkpoint(grid.with_level(located(circles).where("radius_m >= 0"), "radius_m"))
-    points = grid.at_levels(located(points), grid.levels_in_use(circles))
+    circles, levels = grid.assign_levels(located(circles).where("radius_m >= 0"), "radius_m")
+    points = grid.at_levels(located(points), levels)
     pairs = salted_join(
         _cover_circles(circles, LEVELLED, "radius_m", EARTH_RADIUS_M).drop(LEVEL),
         LEVELLED.locate(points).drop(LEVEL).withColumnsRenamed(_AS_NEAR),
@@ -86,9 +86,12 @@ def box_join(boxes: DataFrame, points: DataFrame, cell_m: float = _SMALLEST_BOX_
     Boxes have finite, ordered ``BOX`` columns and do not wrap at longitude 180. ``cell_m`` is the
     smallest cell used, and is best about the size of a typical box.
     """
-    boxes = checkpoint(_with_box_level(boxes, _BOX_CELLS_PER_SIDE, cell_m))
-    points = grid.at_levels(located(points), grid.levels_in_use(boxes))
-    pairs = salted_join(_cover_boxes(boxes).drop(LEVEL), LEVELLED.locate(points).drop(LEVEL), [CELL])
+    boxes, levels = _assign_box_levels(boxes, _BOX_CELLS_PER_SIDE, cell_m)
+    pairs = salted_join(
+        across_cores(_cover_boxes(boxes).drop(LEVEL)),
+        LEVELLED.locate(grid.at_levels(located(points), levels)).drop(LEVEL),
+        [CELL],
+    )
     inside = "lat BETWEEN min_lat AND max_lat AND lon BETWEEN min_lon AND max_lon"
     return pairs.where(inside).drop(CELL)
 
@@ -107,9 +110,9 @@ def overlapping_boxes(boxes: DataFrame, key: str) -> DataFrame:
     A box looks for partners on its own level and on the coarser ones, and a pair counts only in
     the cell that holds the south-west corner of its overlap.
     """
-    boxes = checkpoint(_with_box_level(boxes.select(key, *BOX), 4, _SMALLEST_BOX_CELL_M))
+    boxes, levels = _assign_box_levels(boxes.select(key, *BOX), 4, _SMALLEST_BOX_CELL_M)
     whole = F.struct(key, *BOX)
-    seeking = grid.at_levels(boxes.withColumnRenamed(LEVEL, "_own"), grid.levels_in_use(boxes))
+    seeking = grid.at_levels(boxes.withColumnRenamed(LEVEL, "_own"), levels)
     seeking = _cover_boxes(seeking.where(f"{LEVEL} >= _own"))
     pairs = salted_join(
         seeking.select(CELL, LEVEL, "_own", whole.alias("box")),
@@ -182,9 +185,11 @@ def _clamped(degrees: str, limit: int) -> str:
     return f"greatest(least({degrees}, {limit}), -{limit})"
 
 
-def _with_box_level(boxes: DataFrame, cells_per_side: int, smallest_cell_m: float) -> DataFrame:
+def _assign_box_levels(
+    boxes: DataFrame, cells_per_side: int, smallest_cell_m: float
+) -> tuple[DataFrame, list[int]]:
     side_m = f"least(greatest(max_lat - min_lat, max_lon - min_lon), 360) / {DEGREES_PER_METRE}D"
-    return grid.with_level(boxes, f"greatest({side_m} / {cells_per_side}, {smallest_cell_m})")
+    return grid.assign_levels(boxes, f"greatest({side_m} / {cells_per_side}, {smallest_cell_m})")
 
 
 def _cover_boxes(boxes: DataFrame) -> DataFrame:

@@ -46,10 +46,10 @@ def circle_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("area_id", *ELEMENT_KEY, "category", "distance_m")
 
 
-def split_dense_boxes(spark: SparkSession, data_dir: str, capacity: int = 50, max_depth: int = 16) -> DataFrame:
+def split_dense_boxes(spark: SparkSession, data_dir: str, capacity: int = 50) -> DataFrame:
     """Quarter the boxes that hold more candidates than one lookup can return, until none does."""
     inputs = Inputs(spark, data_dir)
-    return split_boxes(valid_boxes(inputs.table("fetch_areas")), inputs.candidates(), capacity, max_depth)
+    return split_boxes(valid_boxes(inputs.table("fetch_areas")), inputs.candidates(), capacity)
 
 
 def box_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Clustering the sites."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from kerbside.operators.changes import apply_site_changes
 from kerbside.operators.clustering.dbscan import dbscan
 from kerbside.operators.clustering.hdbscan import key_clusters, label_clusters
 from kerbside.operators.spatial import POSITION
+from kerbside.operators.unions import union_all
 from kerbside.plans.inputs import Inputs
 from kerbside.session import side_by_side
 from kerbside.settings import DEFAULT_CLUSTERING, ClusterOptions
@@ -44,8 +45,7 @@ def recluster_noise(
         keyed = as_table(key_clusters(remaining, options))
         found.append(keyed.where("cluster_key IS NOT NULL").withColumn("found_in_round", F.lit(attempt)))
         remaining = keyed.where("cluster_key IS NULL").select(*remaining.columns)
-    every_site = reduce(DataFrame.union, found).unionByName(remaining, allowMissingColumns=True)
-    return every_site.select("site_id", "found_in_round", "cluster_key", "cluster_size")
+    return union_all([*found, remaining]).select("site_id", "found_in_round", "cluster_key", "cluster_size")
 
 
 def cluster_drift(spark: SparkSession, data_dir: str, options: ClusterOptions = DEFAULT_CLUSTERING) -> DataFrame:

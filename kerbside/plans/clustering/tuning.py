@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.areas import widened_box
+from kerbside.operators.areas import split_boxes, widened_box
 from kerbside.operators.clustering.hdbscan import clustered_positions
 from kerbside.operators.neighbourhood import with_nearest_sites
 from kerbside.operators.ordered import SlicedWindow
-from kerbside.operators.skew import null_safe_join
-from kerbside.operators.spatial import POSITION, count_in_boxes
+from kerbside.operators.skew import attach, null_safe_join
+from kerbside.operators.spatial import BOX, POSITION, count_in_boxes
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import ClusterOptions
 from kerbside.sources.scratch import checkpoint, measure
@@ -86,26 +86,31 @@ def auto_tune_clustering(
     box_capacity: int = 500,
     settings: Sequence[ClusterOptions] = SEARCH_SPACE,
 ) -> DataFrame:
-    """Rank settings without a person: few lookups, but no box too full to be answered.
+    """Rank settings without a person, by the lookups they need once every box can be answered.
 
-    Each setting's boxes are tried against the map extract. ``excess_candidates`` sums what they
-    hold beyond ``box_capacity``. The setting with the least excess, and among those the fewest
-    lookups, has ``choice_rank`` 1.
+    Each setting's boxes are tried against the map extract. A box with more than ``box_capacity``
+    candidates is quartered until its pieces fit, and ``answerable_lookups`` counts those pieces in
+    its place. Fewer ``boxed_candidates``, which is less to fetch, break a tie.
     """
     inputs = Inputs(spark, data_dir)
-    sites = measure(inputs.sites().select(*POSITION))
+    sites, candidates = measure(inputs.sites().select(*POSITION)), checkpoint(inputs.candidates().select(*POSITION))
     members = clustered_positions(sites.frame, settings)
     boxes = members.groupBy("setting", "cluster", "cluster_size").agg(*widened_box())
+    # Settings share many boxes; named by its bounds, each is split only once.
+    boxes = checkpoint(count_in_boxes(boxes, candidates, "candidates").withColumn("area_id", F.concat_ws(" ", *BOX)))
+    overfull = boxes.where(F.col("candidates") > box_capacity).select("area_id", *BOX).distinct()
+    pieces = split_boxes(overfull, candidates, box_capacity).groupBy("area_id").agg(F.count("*").alias("pieces"))
     scores = _per_setting(
-        count_in_boxes(boxes, inputs.candidates(), "candidates"),
+        attach(boxes, pieces, ["area_id"]),
         settings,
         sites.rows,
         "max(candidates) AS fullest_box",
-        f"count_if(candidates > {box_capacity}) AS overfull_boxes",
-        f"sum(greatest(candidates - {box_capacity}, 0)) AS excess_candidates",
-    )
+        "sum(candidates) AS boxed_candidates",
+        "count(pieces) AS overfull_boxes",
+        "sum(pieces) AS their_pieces",
+    ).withColumn("answerable_lookups", F.expr("lookups - overfull_boxes + their_pieces"))
     # One row per setting, so a window without partitions is small.
-    best_first = Window.orderBy("excess_candidates", "lookups", "eps_km", "min_cluster_size", "min_samples")
+    best_first = Window.orderBy("answerable_lookups", "boxed_candidates", "eps_km", "min_cluster_size", "min_samples")
     ranked = scores.withColumn("choice_rank", F.row_number().over(best_first))
     return ranked.withColumn("is_chosen", F.col("choice_rank") == 1)
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from kerbside.functions import tags
 from kerbside.functions.geo import within
 from kerbside.operators.brands import unify_brands
-from kerbside.operators.enrich import COUNT_COLUMNS, any_nearby, stack_pois, summarise_surroundings
+from kerbside.operators.enrich import CATEGORY_COUNTS, COUNT_COLUMNS, any_nearby, stack_pois, summarise_surroundings
 from kerbside.operators.pois import POI_KEY, classify_by_rules
 from kerbside.operators.sites import SITE_COLUMNS, flag_outliers
-from kerbside.operators.skew import attach
+from kerbside.operators.skew import across_cores, attach
 from kerbside.operators.spatial import (
     NEAR_POSITION,
     POSITION,
@@ -21,8 +21,9 @@ from kerbside.operators.spatial import (
     radius_join,
     with_none_within,
 )
+from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
-from kerbside.settings import CATEGORIES, GLOBE, SEARCH_RADIUS_M
+from kerbside.settings import CATEGORY_NAMES, GLOBE, SEARCH_RADIUS_M
 from kerbside.sources.scratch import checkpoint
 
 
@@ -103,34 +104,23 @@ def radius_sensitivity(
     One join at the largest radius answers all of them.
     """
     inputs = Inputs(spark, data_dir)
-    spots = checkpoint(count_per_position(inputs.sites(), "sites"))
-    kinds = {each.name: each.count_column for each in CATEGORIES}
-    kinds["any"] = f"({' + '.join(kinds.values())})"
-    cases = [(radius, kind, f"{kind}_{radius}") for radius in radii_m for kind in kinds]
-    near = radius_join(spots, stack_pois(inputs.map_pois()), max(radii_m))
-
-    per_site_spot = near.groupBy(*POSITION, "sites").agg(
-        *(F.expr(f"sum(if(distance_m <= {radius}, {kinds[kind]}, 0)) AS {pois}") for radius, kind, pois in cases)
-    )
-    per_poi_spot = near.groupBy(*NEAR_POSITION, *COUNT_COLUMNS[1:]).agg(F.min("distance_m").alias("distance_m"))
-
-    def long_form(rows: DataFrame, values: list[str]) -> DataFrame:
-        listed = ", ".join(f"{radius}, '{kind}', {each}" for (radius, kind, _), each in zip(cases, values))
-        return rows.selectExpr(f"stack({len(cases)}, {listed}) AS (radius_m, category, pairs, covered, reached)")
-
-    from_sites = long_form(per_site_spot, [f"sites * {pois}, if({pois} > 0, sites, 0), 0L" for *_, pois in cases])
-    from_pois = long_form(
-        per_poi_spot, [f"0L, 0L, if(distance_m <= {radius}, {kinds[kind]}, 0)" for radius, kind, _ in cases]
-    )
-    every_case = long_form(spark.range(1), ["0L, 0L, 0L"] * len(cases))
-    totals = (
-        from_sites.union(from_pois)
-        .union(every_case)
-        .groupBy("radius_m", "category")
-        .agg(
-            F.sum("pairs").alias("pairs"),
-            F.sum("covered").alias("covered_sites"),
-            F.sum("reached").alias("reached_pois"),
-        )
-    )
+    spots = checkpoint(across_cores(count_per_position(inputs.sites(), "sites"), *POSITION))
+    kinds = [*CATEGORY_NAMES, "any"]
+    stacks = stack_pois(inputs.map_pois()).selectExpr("*", " + ".join(CATEGORY_COUNTS)).toDF(*POSITION, *kinds)
+    near = radius_join(spots, stacks, max(radii_m))
+    ring = F.coalesce(*(F.when(F.col("distance_m") <= radius, radius) for radius in sorted(radii_m))).alias("ring_m")
+    by_site = near.groupBy(*POSITION, "sites", ring).agg(*(F.sum(kind).alias(kind) for kind in kinds))
+    by_poi = near.groupBy(*NEAR_POSITION, *kinds).agg(F.min("distance_m").alias("ring_m"))
+    every_radius = F.explode(F.lit(list(radii_m))).alias("radius_m")
+
+    def per_case(rings: DataFrame) -> DataFrame:
+        counts = rings.unpivot(rings.drop(*kinds).columns, kinds, "category", "pois").where("pois > 0")
+        return counts.select("*", every_radius).where("ring_m <= radius_m")
+
+    case = ["radius_m", "category"]
+    covered = per_case(by_site).groupBy(*POSITION, *case)
+    covered = covered.agg(F.expr("sum(sites * pois) AS pairs"), F.max("sites").alias("covered_sites"))
+    reached = per_case(by_poi).withColumnRenamed("pois", "reached_pois")
+    every_case = spark.range(1).select(every_radius).withColumn("category", F.explode(F.lit(kinds)))
+    totals = add_up([covered, reached, every_case], case, ["pairs", "covered_sites", "reached_pois"])
     return totals.withColumn("coverage", F.try_divide("covered_sites", spots.agg(F.sum("sites")).scalar()))

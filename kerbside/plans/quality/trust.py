@@ -7,6 +7,7 @@ from kerbside.operators.enrich import summarise_surroundings
 from kerbside.operators.ordered import SlicedWindow
 from kerbside.operators.skew import attach, null_safe_join
 from kerbside.operators.spatial import POSITION, count_per_position, radius_join
+from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources.scratch import checkpoint, measure
@@ -30,9 +31,8 @@ def editor_reliance(spark: SparkSession, data_dir: str, stale_before: str = "202
     served = served.withColumn("sole_source_sites", F.expr("if(editors = 1, sites, 0)"))
 
     elements = inputs.table("map_elements").select("uid", "type", "id").distinct().withColumn("elements", F.lit(1))
-    parts = elements.unionByName(pois, allowMissingColumns=True).unionByName(served, allowMissingColumns=True)
     counts = ["elements", "pois", "stale_pois", "sites", "sole_source_sites"]
-    return parts.groupBy("uid").agg(*(F.sum(name).alias(name) for name in counts)).fillna(0, counts)
+    return add_up([elements, pois, served], ["uid"], counts)
 
 
 def inspection_sample(spark: SparkSession, data_dir: str, one_in: int = 20, seed: int = 0) -> DataFrame:

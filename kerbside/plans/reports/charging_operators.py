@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.pois import ELEMENT_KEY
-from kerbside.operators.skew import first_per_group, null_safe_join
+from kerbside.operators.skew import across_cores, first_per_group, null_safe_join
 from kerbside.operators.spatial import POSITION, count_per_position, radius_join
+from kerbside.operators.unions import add_up, union_all
 from kerbside.plans.inputs import Inputs
 from kerbside.plans.proximity.surroundings import amenity_rollup
 from kerbside.sources.scratch import checkpoint
@@ -65,16 +66,12 @@ def approx_operator_reach(spark: SparkSession, data_dir: str, walk_m: float = 50
     network = ["operator_id", "state"]
     spots = count_per_position(inputs.sites(), "sites", *network)
     pois = inputs.map_pois().select(*POSITION, F.xxhash64(*ELEMENT_KEY).alias("poi"))
-    sketches = radius_join(spots, pois, walk_m).groupBy(*network).agg(F.hll_sketch_agg("poi", _SKETCH_BITS).alias("pois"))
+    near = radius_join(across_cores(spots), pois, walk_m)
+    sketches = near.groupBy(*network).agg(F.hll_sketch_agg("poi", _SKETCH_BITS).alias("pois"))
     sizes = spots.groupBy(*network).agg(F.sum("sites").alias("sites"))
     level = "array('operator_state', 'operator', 'all')[grouping(operator_id) + grouping(state)] AS level"
-    return (
-        sizes.unionByName(sketches, allowMissingColumns=True)
-        .rollup(*network)
-        .agg(
-            F.expr(level),
-            F.sum("sites").alias("sites"),
-            F.hll_sketch_estimate(F.hll_union_agg("pois", allowDifferentLgConfigK=True)).alias("approx_pois"),
-        )
-        .select("level", *network, "sites", "approx_pois")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("pois", allowDifferentLgConfigK=True))
+    levels = union_all([sizes, sketches]).rollup(*network)
+    reach = levels.agg(F.expr(level), F.sum("sites").alias("sites"), estimate.alias("approx_pois"))
+    # The whole network has a row even when it has no sites.
+    return add_up([reach, spark.sql("SELECT 'all' AS level")], ["level", *network], ["sites", "approx_pois"])

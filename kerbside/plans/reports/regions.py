@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import tags
 from kerbside.operators.enrich import CATEGORY_COUNTS, summarise_surroundings
-from kerbside.operators.skew import null_safe_join, top_per_group
+from kerbside.operators.skew import top_per_group
 from kerbside.operators.spatial import NEAR_POSITION, POSITION, count_per_position, located, radius_join
+from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import CATEGORIES, CATEGORY_NAMES, SEARCH_RADIUS_M
 from kerbside.sources.scratch import checkpoint
@@ -34,20 +35,17 @@ def regional_coverage(spark: SparkSession, data_dir: str, radius_m: float = SEAR
         )
     )
     # A POI is on one position, so distinct POIs are the sum over the distinct positions reached.
-    stack = [*NEAR_POSITION, "pois"]
+    stack = [*NEAR_POSITION, "distinct_pois"]
     reached = (
-        radius_join(sites.distinct(), count_per_position(pois, "pois"), radius_m)
+        radius_join(sites.distinct(), count_per_position(pois, "distinct_pois"), radius_m)
         .groupingSets([[*REGION[:depth], *stack] for depth in (2, 1, 0)], *REGION, *stack)
         .agg(level)
-        .groupBy("level", *REGION)
-        .agg(F.sum("pois").alias("pois"))
-    )
-    return null_safe_join(totals, reached, ["level", *REGION], "left").selectExpr(
-        "level",
-        *totals.drop("level").columns,
-        "ifnull(pois, 0) AS distinct_pois",
-        "(sites - sites_without_pois) / sites AS coverage",
     )
+    # The country has a row even when it has no sites.
+    country = spark.sql("SELECT 'country' AS level")
+    counts = [*totals.drop("level", *REGION).columns, "distinct_pois"]
+    report = add_up([totals, reached, country], ["level", *REGION], counts)
+    return report.withColumn("coverage", F.expr("try_divide(sites - sites_without_pois, sites)"))
 
 
 def top_sites_per_locality(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -1,7 +1,5 @@
 """The sites and their surroundings as they stood in the past."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from kerbside.operators.ordered import SlicedWindow
 from kerbside.operators.sites import SITE_ATTRIBUTES
 from kerbside.operators.skew import first_per_group
 from kerbside.operators.spatial import POSITION, count_per_position, radius_join
+from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources.files import save_and_load
@@ -77,19 +76,11 @@ def weekly_coverage_history(spark: SparkSession, data_dir: str, radius_m: float
     measures = {"sites": sites, "pois": pois, "pairs": pairs, "covered_sites": covered}
     steps = [rows.selectExpr(f"stack(2, start, {name}, end, -{name}) AS (week, {name})") for name, rows in measures.items()]
     weeks = site_feed.select(_week("changed_at").alias("week")).union(edit_feed.select(_week("edited_at")))
-    timeline = reduce(
-        lambda rows, more: rows.unionByName(more, allowMissingColumns=True), steps, weeks.withColumn("is_listed", F.lit(True))
-    )
+    timeline = add_up([*steps, weeks.withColumn("changes", F.lit(1))], ["week"], [*measures, "changes"])
     # One row per week, so a window without partitions is small.
-    so_far = Window.orderBy("week")
-    return (
-        timeline.groupBy("week")
-        .agg(F.bool_or("is_listed").alias("is_listed"), *(F.sum(name).alias(name) for name in measures))
-        .withColumns({name: F.sum(name).over(so_far) for name in measures})
-        .where("is_listed")
-        .selectExpr(f"date_from_unix_date(7 * (week + 1) - {_DAYS_BEFORE_EPOCH}) AS as_of", *measures)
-        .fillna(0)
-    )
+    totals = timeline.withColumns({name: F.sum(name).over(Window.orderBy("week")) for name in measures})
+    as_of = f"date_from_unix_date(7 * (week + 1) - {_DAYS_BEFORE_EPOCH}) AS as_of"
+    return totals.where("changes > 0").selectExpr(as_of, *measures)
 
 
 def _week(time: str) -> Column:

@@ -21,7 +21,7 @@ from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources import schemas
 from kerbside.sources.files import save_table
-from kerbside.sources.scratch import checkpoint, new_folder
+from kerbside.sources.scratch import checkpoint, measure, new_folder
 from kerbside.sources.versioned import VersionedTable
 
 
@@ -60,7 +60,7 @@ def map_edit_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     edits = edits.selectExpr("*", "change_id AS last_change_id", "op != 'delete' AS is_live").select(*held.columns)
 
     precedence = replace(ELEMENT_PRECEDENCE, keys=["id", "type"])
-    winners = checkpoint(precedence.superseding(precedence.winners(edits), held))
+    winners = measure(precedence.superseding(precedence.winners(edits), held))
     table.write_snapshot(precedence.replace(held, winners))
     candidates = select_candidates(table.read().where("is_live"), "version", "last_change_id")
     return candidates.select(*ELEMENT_KEY, "category", *POSITION, "version", "last_change_id")
@@ -117,20 +117,21 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str, output_dir: str
 
     elements = changes.element_records(inputs.table("map_elements"))
     edits = ELEMENT_PRECEDENCE.winners(changes.edit_records(inputs.table("element_changes")))
-    edits = checkpoint(ELEMENT_PRECEDENCE.superseding(edits, elements))
-    changed = checkpoint(SITE_PRECEDENCE.winners(changes.site_change_records(inputs.table("site_changes"))))
+    edits = measure(ELEMENT_PRECEDENCE.superseding(edits, elements))
+    changed = measure(SITE_PRECEDENCE.winners(changes.site_change_records(inputs.table("site_changes"))))
 
     old = mart.read(version=0)
     near_edits = in_vicinity(changes.site_records(old), changes.touched_positions(elements, edits), SEARCH_RADIUS_M)
-    affected = checkpoint(SITE_PRECEDENCE.replace(near_edits, changed))
-    sites = changes.live_sites(affected)
+    affected = measure(SITE_PRECEDENCE.replace(near_edits, changed))
+    sites = changes.live_sites(affected.frame)
     pois = in_vicinity(changes.live_pois(ELEMENT_PRECEDENCE.replace(elements, edits)), sites, SEARCH_RADIUS_M)
     new = summarise_surroundings(sites, pois.distinct())
 
     def rows(side: DataFrame, name: str) -> DataFrame:
         return side.select("site_id", F.struct(*old.columns).alias(name))
 
-    compared = rows(attach(old, affected.select("site_id"), ["site_id"], "semi"), "old").join(rows(new, "new"), "site_id", "full")
+    outdated = old.join(affected.join_side, "site_id", "semi")
+    compared = rows(outdated, "old").join(rows(new, "new"), "site_id", "full")
     differences = checkpoint(compared.where("old IS DISTINCT FROM new"))
     mart.commit(differences.where("new IS NOT NULL").select("new.*"), removed=differences.where("new IS NULL"))
     return differences.selectExpr(

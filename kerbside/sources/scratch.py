@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import uuid
 from dataclasses import dataclass
+from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,6 +48,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def observed_checkpoint(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint a frame, and compute named SQL aggregates over it in the same pass."""
+    seen = Observation()
+    return checkpoint(frame.observe(seen, *map(F.expr, aggregates))), seen.get
+
+
 def as_table(frame: DataFrame) -> DataFrame:
     """Compute a frame into a Parquet table.
 
@@ -86,7 +93,5 @@ def measure(frame: DataFrame) -> Measured:
         for field in frame.schema
         if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
     ]
-    size = Observation()
-    totals = F.expr("count(1) AS rows"), F.expr(f"sum({' + '.join(row_bytes)}) AS bytes")
-    stored = checkpoint(frame.observe(size, *totals))
-    return Measured(stored, size.get["rows"], size.get["bytes"] or 0)
+    stored, size = observed_checkpoint(frame, "count(1) AS rows", f"sum({' + '.join(row_bytes)}) AS bytes")
+    return Measured(stored, size["rows"], size["bytes"] or 0)

@@ -9,10 +9,9 @@ from kerbside.operators.changes import Precedence, unseen
 from kerbside.operators.ordered import SlicedWindow
 from kerbside.operators.pois import ELEMENT_KEY, POI_KEY, classify
 from kerbside.operators.sites import clean_sites
-from kerbside.operators.skew import attach
 from kerbside.operators.spatial import POSITION, located, radius_join
 from kerbside.settings import SEARCH_RADIUS_M
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, measure
 from kerbside.streaming.job import StreamJob, replay_feed
 
 _VERSION = "type string, poi_id bigint, version int, change_id bigint, op string, uid bigint, lat double, lon double"
@@ -46,8 +45,8 @@ class PoiJumpStream(StreamJob):
 
     def update(self, batch: DataFrame, version: int) -> None:
         self.versions.commit(batch, version=version)
-        touched = checkpoint(batch.select(*ELEMENT_KEY).distinct())
-        history = self.resent.winners(attach(self.versions.read(version), touched, ELEMENT_KEY, "semi"))
+        touched = measure(batch.select(*ELEMENT_KEY).distinct())
+        history = self.resent.winners(self.versions.read(version).join(touched.join_side, ELEMENT_KEY, "semi"))
         by_version = SlicedWindow(["poi_id", "type"], ["version"])
         sightings = by_version.slice(located(history).where("op IN ('create', 'modify')"))
         jumps = (
@@ -56,7 +55,7 @@ class PoiJumpStream(StreamJob):
             .withColumn("moved_m", haversine_m("before.lat", "before.lon", *POSITION))
             .where(F.col("moved_m") > self.jump_m)
         )
-        self.alerts.commit(jumps, removed=touched, version=version)
+        self.alerts.commit(jumps, removed=touched.frame, version=version)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -11,7 +11,7 @@ from kerbside.operators.spatial import POSITION, in_vicinity
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources import schemas
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, measure
 from kerbside.streaming.job import StreamJob, replay_feed
 
 _ENRICHED_CHANGE = (
@@ -66,8 +66,8 @@ class SitePoiCountStream(StreamJob):
 
     def update(self, batch: DataFrame, version: int) -> None:
         held = self.elements.read(version - 1)
-        winners = checkpoint(ELEMENT_PRECEDENCE.superseding(ELEMENT_PRECEDENCE.winners(batch), held))
-        self.elements.commit(winners, version=version)
+        winners = measure(ELEMENT_PRECEDENCE.superseding(ELEMENT_PRECEDENCE.winners(batch), held))
+        self.elements.commit(winners.frame, version=version)
 
         sites = checkpoint(in_vicinity(self.sites, changes.touched_positions(held, winners), SEARCH_RADIUS_M))
         pois = in_vicinity(changes.live_pois(self.elements.read(version)), sites, SEARCH_RADIUS_M)

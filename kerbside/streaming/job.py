@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.sources.files import load_input
 from kerbside.sources.schemas import INPUT_TABLES
-from kerbside.sources.scratch import checkpoint, new_folder
+from kerbside.sources.scratch import new_folder
 from kerbside.sources.versioned import VersionedTable
 
 # The order in which the rows of each feed came in.
@@ -69,7 +69,7 @@ class StreamJob(ABC):
         return (
             self.prepare(feed)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, batch_id: self.update(checkpoint(batch), batch_id + 1))
+            .foreachBatch(lambda batch, batch_id: self.update(batch, batch_id + 1))
             .option("checkpointLocation", f"{self.output_dir}/progress")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()

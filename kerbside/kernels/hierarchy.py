@@ -119,6 +119,15 @@ def condense(groups: Iterable[Cluster], first: int, eps: float) -> tuple[list[Cl
     return finished, unfinished + orphans + [each for nest in nests for each in _thinned(nest, eps)]
 
 
+def settle(unfinished: list[Cluster], eps: float) -> tuple[list[tuple[int, int]], float]:
+    """Finish the clusters that cross blocks. Returns the eligible ones and the epsilon in force."""
+    children_first = sorted(unfinished, key=lambda cluster: (cluster.end, -cluster.start))
+    finished, roots = condense(children_first, 0, eps)
+    # The root is never selected, so epsilon can merge clusters up to its children at most.
+    eps = min([eps, *(root.death for root in roots if root.forks)])
+    return eligible(finished, eps), eps
+
+
 def eligible(clusters: Iterable[Cluster], eps: float) -> list[tuple[int, int]]:
     """The ranges that are selected unless one around them is.
 

@@ -100,7 +100,7 @@ def _select(line: DataFrame, settings: dict[int, ClusterOptions]) -> DataFrame:
 
     reports = map_tiles(line, report, _UNFINISHED).collect()
     verdicts = {
-        setting: _settle([Cluster(*row[1:]) for row in reports if row.setting == setting], eps)
+        setting: hierarchy.settle([Cluster(*row[1:]) for row in reports if row.setting == setting], eps)
         for setting, (_, eps) in rules.items()
     }
 
@@ -134,12 +134,3 @@ def _blocks(line: DataFrame) -> dict[int, Block]:
         own = [(first + place, weight) for place, weight in zip(tile.places, tile.weights)]
         first, earlier = first + tile.sites, hierarchy.unsurpassed(earlier + own)
     return blocks
-
-
-def _settle(unfinished: list[Cluster], eps: float) -> tuple[list[tuple[int, int]], float]:
-    """Finish the clusters that cross tiles. Returns the eligible ones and the epsilon in force."""
-    children_first = sorted(unfinished, key=lambda cluster: (cluster.end, -cluster.start))
-    finished, roots = hierarchy.condense(children_first, 0, eps)
-    # The root is never selected, so epsilon can merge clusters up to its children at most.
-    eps = min([eps, *(root.death for root in roots if root.forks)])
-    return hierarchy.eligible(finished, eps), eps

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.session import side_by_side
@@ -25,12 +25,12 @@ def weighted_kmeans(profiles: DataFrame, k: int) -> DataFrame:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=k, featuresCol="vector", weightCol="weight", seed=seed, maxIter=100, tol=1e-9).fit(profiles)
 
-    if measured.rows:
+    if measured.rows > k:
         models = side_by_side(profiles.sparkSession, *(partial(fit, seed) for seed in range(_RESTARTS)))
         best = min(models, key=lambda model: model.summary.trainingCost)
         assigned = checkpoint(best.setPredictionCol("segment").transform(profiles))
     else:
-        assigned = profiles.withColumn("segment", F.lit(0))
+        assigned = profiles.withColumn("segment", F.row_number().over(Window.orderBy("features")) - 1)
 
     means = (
         assigned.select("segment", "weight", F.posexplode("features").alias("axis", "value"))

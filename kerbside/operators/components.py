@@ -76,7 +76,7 @@ def chained_groups(
     def ends(name: str) -> DataFrame:
         return cubed.select(*POSITION, *same, F.col("node").alias(name))
 
-    starts = across_cores(ends("a"), *POSITION)
+    starts = across_cores(ends("a"))
     steps = radius_join(starts, ends("b"), radius_m, same, earth_radius_m).where("a < b")
     edges = steps.groupBy("a", "b").agg(F.min("lat").alias("lat"), F.min("lon").alias("lon"))
     labelled = attach(cubed, connected_components(with_curve_position(edges)), ["node"])

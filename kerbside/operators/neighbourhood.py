@@ -29,7 +29,7 @@ def with_neighbour_count(
     The pairs are summed as they are found and never stored.
     """
     spots = checkpoint(spots)
-    centres = across_cores(spots.select(*POSITION), *POSITION)
+    centres = across_cores(spots.select(*POSITION))
     near = radius_join(centres, spots.select(*POSITION, weight), radius_m, earth_radius_m=earth_radius_m)
     return spots.join(near.groupBy(*POSITION).agg(F.sum(weight).alias(name)), POSITION)
 

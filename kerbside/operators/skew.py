@@ -44,12 +44,12 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of rows that are about to multiply, by ``keys`` that are not skewed.
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Give every core a share of rows that are about to multiply.
 
     Adaptive execution packs narrow rows into few partitions, not knowing the work each will cause.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

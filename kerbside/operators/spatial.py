@@ -25,8 +25,6 @@ _AS_NEAR = dict(zip(POSITION, NEAR_POSITION))
 # Circles are widened by this much when their cells are chosen, against rounding.
 _SLACK_M = 0.001
 
-# A large box is covered by many cells, up to this number a side, which spreads it over tasks.
-_BOX_CELLS_PER_SIDE = 64
 _SMALLEST_BOX_CELL_M = 1024
 
 
@@ -80,13 +78,16 @@ def circle_join(circles: DataFrame, points: DataFrame, on: Sequence[str] = ()) -
     return _within_radius(pairs, "radius_m", EARTH_RADIUS_M)
 
 
-def box_join(boxes: DataFrame, points: DataFrame, cell_m: float = _SMALLEST_BOX_CELL_M) -> DataFrame:
+def box_join(
+    boxes: DataFrame, points: DataFrame, cell_m: float = _SMALLEST_BOX_CELL_M, cells_per_side: int = 16
+) -> DataFrame:
     """Pair each box with the points inside it, edges included.
 
     Boxes have finite, ordered ``BOX`` columns and do not wrap at longitude 180. ``cell_m`` is the
-    smallest cell used, and is best about the size of a typical box.
+    smallest cell used, and is best about the size of a typical box. A larger box is covered by up
+    to ``cells_per_side``, which spreads it over tasks; choose fewer if many boxes are large.
     """
-    boxes, levels = _assign_box_levels(boxes, _BOX_CELLS_PER_SIDE, cell_m)
+    boxes, levels = _assign_box_levels(boxes, cells_per_side, cell_m)
     pairs = salted_join(
         across_cores(_cover_boxes(boxes).drop(LEVEL)),
         LEVELLED.locate(grid.at_levels(located(points), levels)).drop(LEVEL),

@@ -9,8 +9,8 @@ from kerbside.operators.spatial import POSITION, box_join, positions
 from kerbside.settings import GLOBE
 
 # A long segment is looked up in pieces, so that it does not meet all that its bounding box holds.
-_PIECE_DEGREES = 0.01
-_MOST_PIECES = 1024
+# Their number grows with the square root of its length, which balances rows against false matches.
+_SINGLE_PIECE_DEGREES = 0.005
 
 
 def way_corners(ways: DataFrame, extract: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def outlines_within(places: DataFrame, corners: DataFrame, radius_m: float) -> D
         {f"to_{axis}": F.when(is_joined, F.col(f"to_{axis}")).otherwise(F.col(f"from_{axis}")) for axis in POSITION}
     )
     return (
-        box_join(_search_boxes(segments, radius_m), positions(places), cell_m=2 * radius_m)
+        box_join(_search_boxes(segments, radius_m), positions(places), cell_m=8 * radius_m, cells_per_side=3)
         .withColumn("outline_m", _distance_to_segment())
         .where(F.col("outline_m") <= radius_m)
         .groupBy(*POSITION, "way_id")
@@ -55,7 +55,7 @@ def outlines_within(places: DataFrame, corners: DataFrame, radius_m: float) -> D
 def _search_boxes(segments: DataFrame, radius_m: float) -> DataFrame:
     """Boxes that together hold everything within ``radius_m`` of each segment."""
     span = "greatest(abs(to_lat - from_lat), abs(to_lon - from_lon))"
-    pieces = segments.selectExpr("*", f"least(1 + floor({span} / {_PIECE_DEGREES}D), {_MOST_PIECES}) AS pieces")
+    pieces = segments.selectExpr("*", f"1 + floor(sqrt({span} / {_SINGLE_PIECE_DEGREES}D)) AS pieces")
     pieces = pieces.selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
 
     lat_reach = f"{1.001 * radius_m * DEGREES_PER_METRE}D"

@@ -41,7 +41,7 @@ def site_open_hours(spark: SparkSession, data_dir: str, radius_m: float = SEARCH
         F.expr(f"sum(end - start) = {MINUTES_PER_WEEK} AS never_closes"),
     )
     with_hours = attach(stacks, weeks, [TEXT], "inner").drop(TEXT)
-    near = radius_join(across_cores(positions(sites), *POSITION), with_hours, radius_m)
+    near = radius_join(across_cores(positions(sites)), with_hours, radius_m)
     counts = near.groupBy(*POSITION).agg(
         F.expr("sum(pois) AS pois_with_hours"),
         F.expr("sum(if(never_closes, pois, 0)) AS always_open_pois"),
@@ -58,7 +58,9 @@ def site_open_hours(spark: SparkSession, data_dir: str, radius_m: float = SEARCH
     )
     return (
         attach(sites, counts.join(cover, POSITION), POSITION)
-        .select("site_id", "pois_with_hours", "open_minutes", "longest_gap_minutes", "always_open_pois", "false_24hr_pois")
+        .select(
+            "site_id", "pois_with_hours", "open_minutes", "longest_gap_minutes", "always_open_pois", "false_24hr_pois"
+        )
         .fillna(MINUTES_PER_WEEK, "longest_gap_minutes")
         .fillna(0)
     )

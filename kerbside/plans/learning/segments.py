@@ -30,4 +30,5 @@ def site_segments(spark: SparkSession, data_dir: str, output_dir: str | None = N
     profiles = weighted_kmeans(sites.groupBy("features").agg(F.count("*").alias("weight")), segments)
     means = profiles.select("segment", "segment_size", "mean").distinct()
     save_table(means, f"{output_dir or new_folder(spark, 'segments')}/segment_means.parquet")
-    return attach(sites, profiles.drop("mean"), ["features"]).select("site_id", "segment", "segment_size", "distance_to_mean")
+    outcome = profiles.select("features", "segment", "segment_size", "distance_to_mean")
+    return attach(sites, outcome, ["features"]).drop("features")

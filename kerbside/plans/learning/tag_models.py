@@ -47,7 +47,8 @@ def predict_poi_category(spark: SparkSession, data_dir: str, output_dir: str | N
     says_nothing = (F.size("tags") > 0) & ~F.arrays_overlap(F.map_keys("tags"), F.lit([*CATEGORY_KEYS, "tourism"]))
     places = classify(extract.where(tags.category().isNotNull() | says_nothing), tag_tokens(CATEGORY_KEYS))
     names = F.lit(list(CATEGORY_NAMES))
-    examples = places.select(*POI_KEY, "tokens").distinct().withColumn("label", F.array_position(names, F.col("category")) - 1)
+    label = F.array_position(names, F.col("category")) - 1
+    examples = places.select(*POI_KEY, "tokens", label.alias("label")).distinct()
 
     scored = _fit_and_score(examples, len(CATEGORY_NAMES), f"{output_dir or new_folder(spark, 'category')}/model")
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")

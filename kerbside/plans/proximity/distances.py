@@ -8,7 +8,7 @@ from kerbside.functions.geo import haversine_m
 from kerbside.operators.enrich import COUNT_COLUMNS, stack_pois, tally
 from kerbside.operators.nearest import nearest
 from kerbside.operators.pois import ELEMENT_KEY, POI_KEY
-from kerbside.operators.skew import attach
+from kerbside.operators.skew import across_cores, attach
 from kerbside.operators.spatial import POSITION, circle_join
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import CATEGORY_NAMES, SEARCH_RADIUS_M
@@ -29,9 +29,9 @@ def nearest_pois(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def nearest_poi_per_need(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for every site the nearest POI of each category, with a toilet, and that never closes."""
     inputs = Inputs(spark, data_dir)
-    needs_met = F.expr("array_compact(array(category, if(has_toilet, 'toilet', NULL), if(open_24hr, 'open_24hr', NULL)))")
+    needs_met = F.expr("array(category, if(has_toilet, 'toilet', NULL), if(open_24hr, 'open_24hr', NULL))")
     pois = inputs.map_pois(tags.has_toilet(), tags.open_24hr())
-    offers = pois.select(*ELEMENT_KEY, *POSITION, F.explode(needs_met).alias("need"))
+    offers = pois.select(*ELEMENT_KEY, *POSITION, F.explode(F.array_compact(needs_met)).alias("need"))
     every_need = F.explode(F.lit([*CATEGORY_NAMES, "toilet", "open_24hr"])).alias("need")
     wants = inputs.sites().select("site_id", *POSITION, every_need)
     found = nearest(wants, offers, ties=ELEMENT_KEY, kind="need").select(*POSITION, "need", *ELEMENT_KEY, "distance_m")
@@ -50,7 +50,8 @@ def adaptive_radius_enrichment(
     doublings = F.lit([first_radius_m << step for step in range(26)]).cast("array<bigint>")
     radius_m = F.array_min(F.filter(doublings, lambda radius: radius >= F.col("distance_m")))
     circles = nearest(inputs.sites(), stacks.select(*POSITION)).select(*POSITION, radius_m.alias("radius_m"))
-    enriched = attach(inputs.sites(), tally(circle_join(circles, stacks), circles.columns), POSITION)
+    near = circle_join(across_cores(circles), stacks)
+    enriched = attach(inputs.sites(), tally(near, circles.columns), POSITION)
     return enriched.fillna(0, COUNT_COLUMNS).select(
         "site_id", "radius_m", *COUNT_COLUMNS, "closest_category", "closest_m"
     )

@@ -27,7 +27,7 @@ def competitor_sites(spark: SparkSession, data_dir: str, radius_m: float = 250)
     at_spot = [*POSITION, "operator_id"]
     stacks = sites.groupBy(*at_spot).agg(F.count("*").alias("sites"), F.min("site_id").alias("site_id"))
     by_operator = checkpoint(
-        radius_join(across_cores(positions(sites), *POSITION), stacks, radius_m)
+        radius_join(across_cores(positions(sites)), stacks, radius_m)
         .groupBy(*at_spot)
         .agg(F.sum("sites").alias("sites"), F.min(F.struct("distance_m", "site_id")).alias("nearest"))
     )

@@ -104,7 +104,7 @@ def radius_sensitivity(
     One join at the largest radius answers all of them.
     """
     inputs = Inputs(spark, data_dir)
-    spots = checkpoint(across_cores(count_per_position(inputs.sites(), "sites"), *POSITION))
+    spots = checkpoint(across_cores(count_per_position(inputs.sites(), "sites")))
     kinds = [*CATEGORY_NAMES, "any"]
     stacks = stack_pois(inputs.map_pois()).selectExpr("*", " + ".join(CATEGORY_COUNTS)).toDF(*POSITION, *kinds)
     near = radius_join(spots, stacks, max(radii_m))

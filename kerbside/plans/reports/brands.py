@@ -90,7 +90,9 @@ def discover_brand_aliases(spark: SparkSession, data_dir: str, big_share: float
         )
     )
     is_big = F.col("chain_places") >= big_share * chains.frame.agg(F.sum("chain_places")).scalar()
-    listed = inputs.table("brand_names").selectExpr("spelling AS folded", "brand AS listed_brand", "is_big AS listed_as_big")
+    listed = inputs.table("brand_names").selectExpr(
+        "spelling AS folded", "brand AS listed_brand", "is_big AS listed_as_big"
+    )
     return (
         aliases.join(chains.join_side, "chain_id")
         .withColumns({"folded": folded("spelling"), "is_big": is_big})

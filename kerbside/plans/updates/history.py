@@ -58,10 +58,11 @@ def weekly_coverage_history(spark: SparkSession, data_dir: str, radius_m: float
     site_feed, edit_feed = inputs.table("site_changes"), inputs.table("element_changes")
     elements = changes.element_records(inputs.table("map_elements"))
     site_changes = changes.site_change_records(site_feed).withColumn("start", _week("changed_at"))
+    site_changes = SITE_PRECEDENCE.winners(site_changes, "start")
     edits = changes.edit_records(edit_feed.withColumn("start", _week("edited_at")), "start")
     edits = ELEMENT_PRECEDENCE.superseding(ELEMENT_PRECEDENCE.winners(edits, "start"), elements)
 
-    site_versions = _with_weeks(changes.site_records(inputs.sites()), SITE_PRECEDENCE.winners(site_changes, "start"), SITE_PRECEDENCE)
+    site_versions = _with_weeks(changes.site_records(inputs.sites()), site_changes, SITE_PRECEDENCE)
     poi_versions = _with_weeks(changes.live_pois(elements).distinct(), edits, ELEMENT_PRECEDENCE)
     sites = checkpoint(count_per_position(site_versions.where("is_live"), "sites", "start", "end"))
     pois = checkpoint(count_per_position(changes.live_pois(poi_versions), "pois", "start", "end"))
@@ -69,12 +70,15 @@ def weekly_coverage_history(spark: SparkSession, data_dir: str, radius_m: float
     site = [*POSITION, "sites", "site_start", "site_end"]
     pairs = (
         radius_join(sites.withColumnsRenamed({"start": "site_start", "end": "site_end"}), pois, radius_m)
-        .selectExpr(*site, "sites * pois AS pairs", "greatest(start, site_start) AS start", "least(end, site_end) AS end")
+        .withColumns({"start": F.greatest("start", "site_start"), "end": F.least("end", "site_end")})
         .where("start < end")
+        .withColumn("pairs", F.col("sites") * F.col("pois"))
     )
     covered = disjoint_pieces(pairs, site).withColumnRenamed("sites", "covered_sites")
     measures = {"sites": sites, "pois": pois, "pairs": pairs, "covered_sites": covered}
-    steps = [rows.selectExpr(f"stack(2, start, {name}, end, -{name}) AS (week, {name})") for name, rows in measures.items()]
+    steps = [
+        rows.selectExpr(f"stack(2, start, {name}, end, -{name}) AS (week, {name})") for name, rows in measures.items()
+    ]
     weeks = site_feed.select(_week("changed_at").alias("week")).union(edit_feed.select(_week("edited_at")))
     timeline = add_up([*steps, weeks.withColumn("changes", F.lit(1))], ["week"], [*measures, "changes"])
     # One row per week, so a window without partitions is small.

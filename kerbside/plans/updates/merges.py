@@ -21,7 +21,7 @@ from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources import schemas
 from kerbside.sources.files import save_table
-from kerbside.sources.scratch import checkpoint, measure, new_folder
+from kerbside.sources.scratch import as_table, checkpoint, measure, new_folder
 from kerbside.sources.versioned import VersionedTable
 
 
@@ -108,20 +108,23 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str, output_dir: str
     """Bring the per-site mart up to date with both feeds, and report the sites whose row changed.
 
     Only sites that changed themselves, or lie near an edited POI's old or new position, are
-    enriched again, and only rows that differ are written.
+    enriched again, and only rows that differ are written. The feeds must reach back to the
+    starting tables.
     """
     inputs, output_dir = Inputs(spark, data_dir), output_dir or new_folder(spark, "mart")
     mart = VersionedTable(spark, f"{output_dir}/site_mart", f"{schemas.STAGED_SITE}, {schemas.POI_COUNTS}", ["site_id"])
+    elements = as_table(changes.element_records(inputs.table("map_elements")))
     if mart.version() < 0:
-        mart.write_snapshot(summarise_surroundings(inputs.sites(), inputs.map_pois()))
+        mart.write_snapshot(summarise_surroundings(inputs.sites(), changes.live_pois(elements).distinct()))
 
-    elements = changes.element_records(inputs.table("map_elements"))
-    edits = ELEMENT_PRECEDENCE.winners(changes.edit_records(inputs.table("element_changes")))
-    edits = measure(ELEMENT_PRECEDENCE.superseding(edits, elements))
+    all_edits = checkpoint(changes.edit_records(inputs.table("element_changes")))
+    edits = measure(ELEMENT_PRECEDENCE.superseding(ELEMENT_PRECEDENCE.winners(all_edits), elements))
+    # An edit that has lost by now may have won in an earlier refresh.
+    touched = changes.touched_positions(elements, edits).union(changes.live_pois(all_edits).select(*POSITION))
     changed = measure(SITE_PRECEDENCE.winners(changes.site_change_records(inputs.table("site_changes"))))
 
-    old = mart.read(version=0)
-    near_edits = in_vicinity(changes.site_records(old), changes.touched_positions(elements, edits), SEARCH_RADIUS_M)
+    old = mart.read()
+    near_edits = in_vicinity(changes.site_records(old), touched, SEARCH_RADIUS_M)
     affected = measure(SITE_PRECEDENCE.replace(near_edits, changed))
     sites = changes.live_sites(affected.frame)
     pois = in_vicinity(changes.live_pois(ELEMENT_PRECEDENCE.replace(elements, edits)), sites, SEARCH_RADIUS_M)

@@ -53,10 +53,6 @@ POI_COUNTS = (
     "total_num_pois bigint, num_fast_food bigint, num_fuel_stations bigint, "
     "num_supermarkets bigint, closest_category string"
 )
-ENRICHED_SITE = (
-    f"{STAGED_SITE}, {POI_COUNTS}, has_toilet boolean, has_wifi boolean, has_seating boolean, "
-    "open_24hr boolean, brand string"
-)
 
 SITE_RECORD = f"{STAGED_SITE}, changed_at timestamp, last_change_id bigint, is_live boolean"
 ELEMENT_RECORD = (

@@ -8,6 +8,7 @@ from kerbside.operators.pois import POI_KEY, first_copies, poi_copies
 from kerbside.operators.responses import judge_responses
 from kerbside.operators.skew import attach
 from kerbside.sources import schemas
+from kerbside.sources.scratch import checkpoint
 from kerbside.streaming.job import StreamJob, replay_feed
 
 _HEALTH = (
@@ -65,7 +66,8 @@ class FetchHealthStream(StreamJob):
         )
 
     def update(self, batch: DataFrame, version: int) -> None:
-        self.health.commit(batch, version=version)
+        # Spark saves its state only if the batch is computed, even when the commit is a repeat.
+        self.health.commit(checkpoint(batch), version=version)
 
     def result(self) -> DataFrame:
         return self.health.read()

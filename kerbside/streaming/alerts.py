@@ -95,7 +95,11 @@ class EditsNearSitesStream(StreamJob):
             f"explode(array({period}, {period} + 1)) AS period",
         )
         edits = with_edits.where("NOT is_site").selectExpr(
-            "change_id AS element_change_id", *POI_KEY, *POSITION, "unix_micros(happened_at) AS edited", f"{period} AS period"
+            "change_id AS element_change_id",
+            *POI_KEY,
+            *POSITION,
+            "unix_micros(happened_at) AS edited",
+            f"{period} AS period",
         )
         return (
             radius_join(sites, edits, SEARCH_RADIUS_M, ["period"])

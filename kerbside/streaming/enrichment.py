@@ -14,6 +14,7 @@ from kerbside.sources import schemas
 from kerbside.sources.scratch import checkpoint, measure
 from kerbside.streaming.job import StreamJob, replay_feed
 
+_REJECTED_CHANGE = f"{schemas.INPUT_TABLES['site_changes']}, reason string"
 _ENRICHED_CHANGE = (
     f"change_id bigint, site_id string, lon double, lat double, {schemas.POI_COUNTS}, "
     "any_toilet boolean, any_wifi boolean, any_seating boolean, any_open_24hr boolean"
@@ -30,7 +31,7 @@ class SiteEnrichmentStream(StreamJob):
         super().__init__(pois.sparkSession, output_dir)
         self.pois = checkpoint(pois)
         self.enriched = self.table("enriched", _ENRICHED_CHANGE)
-        self.quarantine = self.table("quarantine", f"{schemas.INPUT_TABLES['site_changes']}, reason string", ["change_id"])
+        self.quarantine = self.table("quarantine", _REJECTED_CHANGE, ["change_id"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.where("op = 'upsert'")

@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,7 +9,9 @@ from pyspark.sql import SparkSession
 from kerbside.operators import skew
 from kerbside.operators.tiles import TILE_ROWS_SETTING
 from kerbside.session import start_session
+from kerbside.sources.schemas import INPUT_TABLES
 from kerbside.sources.scratch import BROADCAST_LIMIT_SETTING, SHARED_FOLDER_SETTING
+from tests.odd_tables import write_odd_tables, write_table
 from tests.support import session_settings
 
 
@@ -32,9 +33,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables, in one subfolder per size."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """A folder with sample tables of 1,500 sites."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture
@@ -56,3 +57,20 @@ def either_size(request) -> None:
     """Run a test once on the paths for small data and once on those for large data."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """A folder with the tables of ``odd_tables``."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A folder in which no input table has a row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_TABLES:
+        write_table(folder, name, [])
+    return str(folder)

@@ -3,11 +3,16 @@
 import datetime
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from itertools import zip_longest
 
+import duckdb
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from kerbside.plain_sql import plain_sql
+from kerbside.sources.schemas import INPUT_TABLES
 
 METRE = 1 / 111_194.92664455873
 
@@ -33,6 +38,29 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
         assert same, f"{len(actual)} rows for {len(expected)}; got {got}, wanted {wanted}"
 
 
+def plain_result(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
+    """What the package's plain SQL for ``name`` gives on the tables of a folder."""
+    database = duckdb.connect()
+    database.sql("SET TimeZone = 'UTC'")
+    for table in INPUT_TABLES:
+        database.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    return database.sql(plain_sql(name))
+
+
+def plain_rows(data_dir: str, name: str) -> list[Row]:
+    """The rows of ``plain_result``, with named fields."""
+    result = plain_result(data_dir, name)
+    named = Row(*result.columns)
+    return [named(*row) for row in result.fetchall()]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def site_rows(points: np.ndarray) -> list[tuple[str, float, float]]:
     """Sites at the given positions, with ids whose order says nothing about where they are."""
     numbers = np.random.default_rng(0).permutation(len(points))

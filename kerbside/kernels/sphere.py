@@ -83,9 +83,12 @@ def enclosing_angle(
     width = min(len(order), 2 * (k + _EXTRA_NEIGHBOURS))
     middle = np.searchsorted(target_curve[order], place_curve)
     first = np.clip(middle - width // 2, 0, len(order) - width)
-    tried = np.stack([squared_chord(places, targets[:, first + step]) for step in range(width)])
-    kth = min(k, width) - 1
-    return to_angle(np.partition(tried, kth, axis=0)[kth])
+    least = np.full((min(k, width), len(first)), np.inf)
+    for step in range(width):
+        tried = squared_chord(places, targets[:, first + step])
+        for kept in least:
+            kept[:], tried = np.minimum(kept, tried), np.maximum(kept, tried)
+    return to_angle(least[-1])
 
 
 def spaced_choice(points: np.ndarray, may_choose: np.ndarray, angle: float) -> np.ndarray:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.geo import EARTH_RADIUS_M
 from kerbside.kernels.linkage import least_connected
-from kerbside.operators.skew import across_cores, attach
-from kerbside.operators.spatial import POSITION, radius_join
+from kerbside.operators.pooling import pooled_radius_join
+from kerbside.operators.skew import attach
+from kerbside.operators.spatial import POSITION
 from kerbside.operators.tiles import map_tiles, tile_count, with_curve_position
 from kerbside.sources.scratch import checkpoint, measure
 
@@ -76,8 +77,8 @@ def chained_groups(
     def ends(name: str) -> DataFrame:
         return cubed.select(*POSITION, *same, F.col("node").alias(name))
 
-    starts = across_cores(ends("a"))
-    steps = radius_join(starts, ends("b"), radius_m, same, earth_radius_m).where("a < b")
+    reached = ends("b").withColumn("points", F.lit(1))
+    steps = pooled_radius_join(ends("a"), reached, radius_m, "points", same, earth_radius_m).where("a < b")
     edges = steps.groupBy("a", "b").agg(F.min("lat").alias("lat"), F.min("lon").alias("lon"))
     labelled = attach(cubed, connected_components(with_curve_position(edges)), ["node"])
     return labelled.withColumn("component", F.coalesce("component", "node")).drop("node")

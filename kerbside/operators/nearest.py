@@ -77,7 +77,11 @@ def _enclosing_circles(tiled: DataFrame, k: int) -> DataFrame:
             yield targets[max(k, len(targets) - k) :]
 
     # A tile may hold no target at all, so each lends the others its first and last k per kind.
-    lent = map_tiles(tiled, outer_targets, tiled.schema).toArrow()
+    lent = by_kind(map_tiles(tiled, outer_targets, tiled.schema).toArrow().sort_by("curve"))
+
+    def borrowed(offers: pa.Table, tile: int) -> list[pa.Table]:
+        before, after = np.searchsorted(offers["tile"].to_numpy(), [tile, tile + 1])
+        return [offers[max(before - k, 0) : before], offers[after : after + k]]
 
     def on_curve(*parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         lat, lon, curve = (
@@ -87,10 +91,10 @@ def _enclosing_circles(tiled: DataFrame, k: int) -> DataFrame:
         return unit_vectors(lat, lon), curve
 
     def circles(tile: pa.Table) -> Iterator[pa.Table]:
-        own = by_kind(tile.filter(tile["is_target"]))
-        borrowed = by_kind(lent.filter(pc.not_equal(lent["tile"], tile["tile"][0])))
-        for kind, places in by_kind(tile.filter(pc.invert(tile["is_target"]))).items():
-            if targets := [source[kind] for source in (own, borrowed) if kind in source]:
+        for kind, rows in by_kind(tile).items():
+            if kind in lent:
+                places = rows.filter(pc.invert(rows["is_target"]))
+                targets = rows.filter(rows["is_target"]), *borrowed(lent[kind], tile["tile"][0].as_py())
                 angle = enclosing_angle(*on_curve(places), *on_curve(*targets), k)
                 # Rounded up, as the join measures the same distance by another formula.
                 radius_m = angle * EARTH_RADIUS_M * (1 + 1e-7) + 1e-6

@@ -12,8 +12,9 @@ from kerbside.functions.text import ColumnOrName
 from kerbside.kernels.sphere import spaced_choice, unit_vectors
 from kerbside.operators.grid import CELL, fixed_grid
 from kerbside.operators.nearest import nearest
-from kerbside.operators.skew import across_cores, attach, first_per_group, top_per_group
-from kerbside.operators.spatial import POSITION, cells_around, located, radius_join, with_none_within
+from kerbside.operators.pooling import pooled_radius_join
+from kerbside.operators.skew import attach, first_per_group, top_per_group
+from kerbside.operators.spatial import POSITION, cells_around, located, with_none_within
 from kerbside.sources.scratch import as_table, checkpoint
 
 # Spacing is decided per district this many spacings wide, for this many contenders per pass.
@@ -24,13 +25,10 @@ _CONTENDERS_PER_PASS = 1000
 def with_neighbour_count(
     spots: DataFrame, weight: str, name: str, radius_m: float, earth_radius_m: float = EARTH_RADIUS_M
 ) -> DataFrame:
-    """For distinct positions, add the sum of ``weight`` within ``radius_m``, their own included.
-
-    The pairs are summed as they are found and never stored.
-    """
+    """For distinct positions, add the sum of ``weight`` within ``radius_m``, their own included."""
     spots = checkpoint(spots)
-    centres = across_cores(spots.select(*POSITION))
-    near = radius_join(centres, spots.select(*POSITION, weight), radius_m, earth_radius_m=earth_radius_m)
+    centres, points = spots.select(*POSITION), spots.select(*POSITION, weight)
+    near = pooled_radius_join(centres, points, radius_m, weight, earth_radius_m=earth_radius_m)
     return spots.join(near.groupBy(*POSITION).agg(F.sum(weight).alias(name)), POSITION)
 
 

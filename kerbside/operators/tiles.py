@@ -20,6 +20,9 @@ DEFAULT_TILE_ROWS = 250_000
 # Smaller tiles would not repay the cost of a task.
 _FEWEST_TILE_ROWS = 1000
 
+# Some operators collect a few rows per tile. This bounds them; beyond it, tiles grow instead.
+_MOST_TILES = 32_768
+
 
 def with_curve_position(points: DataFrame) -> DataFrame:
     """Add ``curve``, the place of ``lat``, ``lon`` along the Z-order curve."""
@@ -40,7 +43,7 @@ def tile_count(rows: Measured) -> int:
     spark = rows.frame.sparkSession
     most_rows = int(spark.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
     worthwhile = min(spark.sparkContext.defaultParallelism, rows.rows // _FEWEST_TILE_ROWS)
-    return max(1, worthwhile, math.ceil(rows.rows / most_rows))
+    return min(max(1, worthwhile, math.ceil(rows.rows / most_rows)), _MOST_TILES)
 
 
 def into_tiles(rows: DataFrame, tiles: int, *order: str) -> DataFrame:

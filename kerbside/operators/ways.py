@@ -19,14 +19,12 @@ def way_corners(ways: DataFrame, extract: DataFrame) -> DataFrame:
     The position is ``from_lat``, ``from_lon``. ``to_lat`` and ``to_lon`` are those of the next
     entry, null if there is none or it has no position.
     """
-    nodes = extract.where((F.col("type") == "node") & within(GLOBE)).select("id", *POSITION)
+    nodes = extract.where((F.col("type") == "node") & within(GLOBE)).select("id", *POSITION).distinct()
     entries = ways.select("way_id", F.posexplode("nodes").alias("entry", "id"))
-    # Copies of a node are dropped here, where the rows are together anyway. A way's entries come
-    # from one input row, which bounds its partition.
-    corners = entries.join(nodes, "id").repartition("way_id").select("way_id", "entry", *POSITION).distinct()
+    # A way's entries come from one input row, which bounds its partition.
     along = Window.partitionBy("way_id").orderBy("entry")
     is_next = F.lead("entry").over(along) == F.col("entry") + 1
-    return corners.select(
+    return entries.join(nodes, "id").select(
         "way_id",
         *(F.col(axis).alias(f"from_{axis}") for axis in POSITION),
         *(F.when(is_next, F.lead(axis).over(along)).alias(f"to_{axis}") for axis in POSITION),

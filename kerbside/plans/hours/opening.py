@@ -79,7 +79,8 @@ def opening_hours_calendar(
     first_date = first_date or _next_holiday_week(inputs.table("fetched_pois"))
     pois = checkpoint(inputs.staged_pois(tags.tag(TEXT).alias(TEXT)).select(*POI_KEY, *POSITION, TEXT))
     pairs = checkpoint(pair_sites(inputs.sites(), pois))
-    hours = daily_hours(pois.join(pairs, POI_KEY, "semi"), POI_KEY, first_date, days)
+    near_sites = pois.join(pairs.select(*POI_KEY).distinct(), POI_KEY)
+    hours = daily_hours(near_sites, POI_KEY, first_date, days)
     calendar = attach(pairs, hours, POI_KEY, "inner")
     return calendar.select("site_id", "date", *calendar.drop("site_id", "date").columns)
 

@@ -4,7 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.functions import tags
 from kerbside.functions.text import size_or_zero
+from kerbside.operators.enrich import enrich_sites, pair_sites
 from kerbside.operators.pois import ELEMENT_KEY, classify
 from kerbside.operators.spatial import POSITION
 from kerbside.plans.inputs import Inputs
@@ -13,7 +15,7 @@ from kerbside.session import side_by_side
 from kerbside.settings import DEFAULT_CLUSTERING, TUNED_CLUSTERING, ClusterOptions
 from kerbside.sources.layers import Bronze, Silver
 from kerbside.sources.register import export_register
-from kerbside.sources.scratch import new_folder
+from kerbside.sources.scratch import checkpoint, new_folder
 
 
 def site_enrichment_run(
@@ -72,6 +74,13 @@ def gold_enriched_sites(spark: SparkSession, data_dir: str, output_dir: str | No
     return steps.store_mart(_build_silver(Inputs(spark, data_dir), output_dir), f"{output_dir}/gold")
 
 
+def mart_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """Show the first rows that the mart would have, without writing any layer."""
+    inputs = Inputs(spark, data_dir)
+    pois = checkpoint(inputs.staged_pois(*tags.amenity_flags(), tags.brand()))
+    return steps.preview(enrich_sites(inputs.sites(), pair_sites(inputs.sites(), pois), pois), rows)
+
+
 def _etl(inputs: Inputs, output_dir: str, options: ClusterOptions) -> Silver:
     register_path = export_register(inputs.table("charging_sites"), output_dir)
     return steps.run_etl(inputs.spark, register_path, inputs.table("map_elements"), output_dir, options)

@@ -1,10 +1,11 @@
-"""How far the map behind the enrichment can be trusted."""
+"""How far the data behind the enrichment can be trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.enrich import summarise_surroundings
 from kerbside.operators.ordered import SlicedWindow
+from kerbside.operators.sites import rejected_sites
 from kerbside.operators.skew import attach, null_safe_join
 from kerbside.operators.spatial import POSITION, count_per_position, radius_join
 from kerbside.operators.unions import add_up
@@ -13,6 +14,22 @@ from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources.scratch import checkpoint, measure
 
 
+def coordinate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up how sound the coordinates are, for the sites and for each category of staged POIs."""
+    inputs = Inputs(spark, data_dir)
+    finding = F.expr(
+        "array('valid', 'no_latitude', 'no_longitude', 'no_position')[int(lat IS NULL) + 2 * int(lon IS NULL)]"
+    )
+    findings = (
+        inputs.sites()
+        .selectExpr("'sites' AS subject", "'valid' AS finding")
+        .union(rejected_sites(inputs.table("charging_sites")).selectExpr("'sites'", "reason"))
+        .union(inputs.staged_pois().select("category", finding))
+    )
+    counts = findings.groupBy("subject", "finding").agg(F.count("*").alias("records"))
+    return counts.withColumn("share", F.expr("records / sum(records) OVER (PARTITION BY subject)"))
+
+
 def editor_reliance(spark: SparkSession, data_dir: str, stale_before: str = "2022-01-01T00:00:00Z") -> DataFrame:
     """Show per map editor how many POIs and sites rest on their edits, and on theirs alone.
 

@@ -21,6 +21,9 @@ DEFINING_KEYS = ("amenity", "shop", "name")
 # The most items that Spark's frequent-items sketch can track.
 _LARGEST_SKETCH = 1_000_000
 
+# Sketches are merged in two steps, so that the last task sees this many and not one per partition.
+_SKETCH_MERGERS = 256
+
 _TAG_SET = "category string, tag_keys string, set_size int, pois bigint, support double"
 
 
@@ -97,14 +100,15 @@ def approx_frequent_tags(
     every_tag = tagged.select(F.explode("tags").alias("tag_key", "tag_value"))
 
     # A sketch that tracks m items is off by less than 3.5 / m of all it has seen.
-    tracked = math.ceil(3.5 * max(all_tags, 1) / (tolerance * max(elements, 1)))
-    if tracked > _LARGEST_SKETCH:
+    tracked = math.ceil(3.5 * all_tags / (tolerance * max(elements, 1)))
+    if not elements or tracked > _LARGEST_SKETCH:
         counts = every_tag.groupBy("tag_key", "tag_value").agg(F.count("*").alias("approx_elements"))
     else:
-        top = f"approx_top_k(to_json(array(tag_key, tag_value)), {tracked}, {tracked}) AS top"
         counts = (
-            every_tag.selectExpr(top)
-            .selectExpr("inline(top)")
+            every_tag.groupBy(F.pmod(F.spark_partition_id(), _SKETCH_MERGERS).alias("merger"))
+            .agg(F.expr(f"approx_top_k_accumulate(to_json(array(tag_key, tag_value)), {tracked}) AS sketch"))
+            .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+            .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))")
             .selectExpr("from_json(item, 'array<string>') AS tag", "count")
             .selectExpr("tag[0] AS tag_key", "tag[1] AS tag_value", "count AS approx_elements")
         )

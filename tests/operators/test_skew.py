@@ -63,7 +63,9 @@ def test_a_crowd_of_sites_beside_a_crowd_of_pois(crowd):
     assert_same_rows(summary.groupBy("total_num_pois", "closest_category").count(), [(CROWD, "fuel", CROWD)])
 
 
-def test_a_crowd_is_one_cluster(crowd):
+@pytest.mark.parametrize("scatter", [0, 1e-5], ids=["on one spot", "within a metre"])
+def test_a_crowd_is_one_cluster(crowd, scatter):
+    crowd = crowd.withColumns({"lat": 50 + scatter * F.rand(1), "lon": 9 + scatter * F.rand(99)})
     assert_same_rows(dbscan(crowd, 0.1, 4).groupBy("neighbours", "cluster_key").count(), [(CROWD, "0", CROWD)])
 
 

@@ -3,6 +3,8 @@
 An area is a box named ``cluster_<n>`` or a circle named ``site_<site id>``.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,13 @@ from kerbside.functions import tags
 from kerbside.functions.geo import within
 from kerbside.operators.grid import DEGREES_PER_METRE
 from kerbside.operators.pois import ELEMENT_COLUMNS, ELEMENT_KEY, classify
+from kerbside.operators.skew import attach
 from kerbside.operators.spatial import BOX, POSITION, box_join, circle_join, count_per_position
+from kerbside.operators.unions import union_all
 from kerbside.settings import BOX_MARGIN_DEGREES, GLOBE, NOISE, SEARCH_RADIUS_M
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, observed_checkpoint
+
+_LEVELS_PER_PASS = 4
 
 
 def scope() -> Column:
@@ -91,45 +97,48 @@ def split_boxes(boxes: DataFrame, points: DataFrame, capacity: int, max_depth: i
     Returns the pieces that hold a point, with their count in ``candidates``. ``path`` is ``q``
     and a digit per cut: 0 south-west, 1 south-east, 2 north-west, 3 north-east.
 
-    The pieces that a point would fall through depend on its box alone. Counting all of them at
-    once takes one aggregation where cutting level by level would take one per level.
+    The pieces that a point would fall through depend on its box alone, so each pass counts several
+    levels at once. Only the points whose piece is still too full go on to the next pass.
     """
-    inside = box_join(boxes, count_per_position(points, "candidates"))
-    prefixes = f"explode(sequence(0, {max_depth})) AS depth"
-    pieces = (
-        _descend(inside, max_depth, str(max_depth))
-        .selectExpr("*", prefixes)
-        .groupBy("area_id", "depth", F.expr("shiftright(quarters, 2 * (cuts - depth)) AS quarters"))
-        .agg(F.sum("candidates").alias("candidates"), *(F.min(axis).alias(axis) for axis in POSITION))
-    )
-    in_parent = "sum(candidates) OVER (PARTITION BY quarters DIV 4, depth, area_id) AS in_parent"
-    final = (
-        pieces.selectExpr("*", in_parent)
-        .where(f"depth = 0 OR in_parent > {capacity}")
-        .where(f"depth = {max_depth} OR candidates <= {capacity}")
-    )
-    # Any position in a piece leads to its bounds again.
-    bounded = _descend(final.drop("quarters").join(boxes, "area_id"), max_depth, "depth")
-    return bounded.selectExpr("area_id", "'q' || lpad(conv(quarters, 10, 4), depth, '0') AS path", *BOX, "candidates")
+    piece = ["area_id", "path"]
+    crowded = box_join(boxes, count_per_position(points, "candidates")).withColumn("path", F.lit("q"))
+    final = []
+    for top in range(0, max_depth + 1, _LEVELS_PER_PASS):
+        depths = range(top, min(top + _LEVELS_PER_PASS, max_depth + 1))
+        trail = [f"level{depth}" for depth in depths]
+        descended = checkpoint(reduce(_into_quarter, trail, crowded))
+        counted, seen = observed_checkpoint(
+            descended.select("area_id", "candidates", F.inline(F.array(*trail)))
+            .groupBy(*piece, *BOX)
+            .agg(F.sum("candidates").alias("candidates"))
+            .withColumn("depth", F.length("path") - 1),
+            f"max(if(candidates > {capacity}, depth, -1)) AS deepest_cut",
+        )
+        in_parent = "sum(candidates) OVER (PARTITION BY left(path, depth), area_id) AS in_parent"
+        final.append(
+            counted.selectExpr("*", in_parent)
+            .where(f"depth = {top} OR in_parent > {capacity}")
+            .where(f"depth = {max_depth} OR candidates <= {capacity}")
+        )
+        if seen["deepest_cut"] != depths[-1]:
+            break
+        too_full = counted.where(f"depth = {depths[-1]} AND candidates > {capacity}")
+        too_full = too_full.selectExpr("area_id", "path AS parent")
+        descended = descended.withColumn("parent", F.col(f"{trail[-1]}.path")).drop(*trail)
+        crowded = attach(descended, too_full, ["area_id", "parent"], "semi")
+    return union_all(final).select(*piece, *BOX, "candidates")
 
 
-def _descend(rows: DataFrame, max_depth: int, cuts: str) -> DataFrame:
-    """Narrow each row's ``BOX`` to the quarter that holds its position, ``cuts`` times over.
+def _into_quarter(rows: DataFrame, left_behind: str) -> DataFrame:
+    """Narrow each row's piece to the quarter that holds its position; on a cut it goes north or east.
 
-    ``quarters`` has a base-4 digit per cut. A position on a cut goes north or east.
+    The piece as it was is kept as a struct in the column ``left_behind``.
     """
-    rows = rows.selectExpr("*", f"{cuts} AS cuts", "0L AS quarters")
-    unchanged = rows.drop("quarters", *BOX).columns
     middle = {axis: f"(min_{axis} + max_{axis}) / 2" for axis in POSITION}
-    digit = f"2 * int(lat >= {middle['lat']}) + int(lon >= {middle['lon']})"
-    for cut in range(max_depth):
-        rows = rows.selectExpr(
-            *unchanged,
-            f"if(cuts > {cut}, 4 * quarters + {digit}, quarters) AS quarters",
-            *(
-                f"if(cuts > {cut} AND {axis} {beyond} {middle[axis]}, {middle[axis]}, {edge}_{axis}) AS {edge}_{axis}"
-                for edge, beyond in (("min", ">="), ("max", "<"))
-                for axis in POSITION
-            ),
-        )
-    return rows
+    return rows.selectExpr(
+        *(name for name in rows.columns if name not in ("path", *BOX)),
+        f"struct(path, {', '.join(BOX)}) AS {left_behind}",
+        f"path || (2 * int(lat >= {middle['lat']}) + int(lon >= {middle['lon']})) AS path",
+        *(f"if({axis} >= {cut}, {cut}, min_{axis}) AS min_{axis}" for axis, cut in middle.items()),
+        *(f"if({axis} >= {cut}, max_{axis}, {cut}) AS max_{axis}" for axis, cut in middle.items()),
+    )

@@ -16,7 +16,7 @@ _RAW_ELEMENT = (
 _DECIMAL_NUMBER = r" *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def assess_responses(responses: DataFrame) -> DataFrame:
     """Add ``elements``, the JSON text of each array entry, and ``problem``, null for a good response.
 
     A good response has status 200 and a body that is exactly one JSON array, possibly empty.
@@ -31,9 +31,9 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumn("elements", elements).withColumn("problem", problem)
 
 
-def latest_answers(judged: DataFrame, *details: ColumnOrName) -> DataFrame:
+def latest_answers(assessed: DataFrame, *details: ColumnOrName) -> DataFrame:
     """``area_id``, ``elements`` and ``details`` of each area's last good response."""
-    good = judged.where("problem IS NULL").select("area_id", "response_id", "elements", *details)
+    good = assessed.where("problem IS NULL").select("area_id", "response_id", "elements", *details)
     return first_per_group(good, ["area_id"], [F.desc("response_id")]).drop("response_id")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import tags
 from kerbside.operators.areas import answer_areas, scope, scope_id
-from kerbside.operators.responses import judge_responses, latest_answers, sound_elements, typed_entries
+from kerbside.operators.responses import assess_responses, latest_answers, sound_elements, typed_entries
 from kerbside.plans.inputs import Inputs
 from kerbside.sources.files import save_and_load, save_table
 from kerbside.sources.layers import Bronze, read_answer_files
@@ -17,12 +17,12 @@ def ingest_responses(responses: DataFrame, output_dir: str) -> DataFrame:
 
     Failed responses and entries that identify no element are kept aside with their ``problem``.
     """
-    judged = judge_responses(responses)
-    judged = checkpoint(judged.withColumn("body", F.when(F.isnotnull("problem"), F.col("body"))))
-    failed = judged.where("problem IS NOT NULL").drop("elements").distinct()
+    assessed = assess_responses(responses)
+    assessed = checkpoint(assessed.withColumn("body", F.when(F.isnotnull("problem"), F.col("body"))))
+    failed = assessed.where("problem IS NOT NULL").drop("elements").distinct()
     save_table(failed, f"{output_dir}/quarantine/responses.parquet")
 
-    entries = checkpoint(typed_entries(latest_answers(judged)))
+    entries = checkpoint(typed_entries(latest_answers(assessed)))
     skipped = entries.where("problem IS NOT NULL").select("area_id", "file_pos", "raw", "problem")
     save_table(skipped, f"{output_dir}/quarantine/entries.parquet")
     return save_and_load(sound_elements(entries), f"{output_dir}/elements.parquet")
@@ -61,7 +61,7 @@ def resume_acquisition(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     inputs = Inputs(spark, data_dir)
     areas = inputs.table("fetch_areas")
-    answers = latest_answers(judge_responses(inputs.table("area_responses")))
+    answers = latest_answers(assess_responses(inputs.table("area_responses")))
     origin = F.when(F.isnull("elements"), "extract").otherwise("response")
     progress = checkpoint(areas.join(answers, "area_id", "left").withColumn("origin", origin))
 

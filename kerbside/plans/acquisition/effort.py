@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.areas import scope, valid_boxes, valid_circles
 from kerbside.operators.grid import DEGREES_PER_METRE
-from kerbside.operators.responses import judge_responses
+from kerbside.operators.responses import assess_responses
 from kerbside.operators.spatial import BOX, box_join
 from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
@@ -19,7 +19,7 @@ def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     attempts = (
-        judge_responses(inputs.table("area_responses"))
+        assess_responses(inputs.table("area_responses"))
         .select("area_id", "response_id", "problem")
         .distinct()
         .groupBy("area_id")
@@ -75,7 +75,7 @@ def lookup_time_estimate(spark: SparkSession, data_dir: str, requests_per_second
     are priced in, and no request takes less than the rate limit allows.
     """
     inputs = Inputs(spark, data_dir)
-    requests = judge_responses(inputs.table("area_responses")).select(
+    requests = assess_responses(inputs.table("area_responses")).select(
         "response_id",
         scope(),
         F.greatest(F.col("duration_ms") / 1000, F.lit(1 / requests_per_second)).alias("seconds"),

@@ -1,8 +1,8 @@
--- uses: judged_responses, staged_sites
+-- uses: assessed_responses, staged_sites
 WITH prices AS (
     SELECT split_part(area_id, '_', 1) AS scope,
            sum(greatest(duration_ms, 1000)) / 60000 / nullif(count(entries), 0) AS price
-    FROM judged_responses
+    FROM assessed_responses
     GROUP BY scope
 )
 SELECT count(*) AS planned_lookups, if(count(price) = count(*), sum(price), NULL) AS planned_minutes,

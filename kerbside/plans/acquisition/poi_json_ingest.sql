@@ -1,6 +1,6 @@
--- uses: judged_responses
+-- uses: assessed_responses
 WITH latest AS (
-    SELECT area_id, entries FROM judged_responses
+    SELECT area_id, entries FROM assessed_responses
     WHERE entries IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY area_id ORDER BY response_id DESC) = 1
 ), listed AS (

@@ -1,8 +1,8 @@
--- uses: judged_responses, poi_json_ingest
+-- uses: assessed_responses, poi_json_ingest
 WITH actions AS (
     SELECT area_id,
            CASE WHEN area_id NOT IN (SELECT area_id FROM fetch_areas) THEN 'removed'
-                WHEN area_id IN (SELECT area_id FROM judged_responses WHERE entries IS NOT NULL) THEN 'replaced'
+                WHEN area_id IN (SELECT area_id FROM assessed_responses WHERE entries IS NOT NULL) THEN 'replaced'
                 ELSE 'kept' END AS action
     FROM (SELECT area_id FROM fetch_areas UNION SELECT area_id FROM fetched_pois)
 ), earlier AS (

@@ -13,7 +13,7 @@ from kerbside.operators import changes
 from kerbside.operators.changes import ELEMENT_PRECEDENCE, SITE_PRECEDENCE
 from kerbside.operators.enrich import summarise_surroundings
 from kerbside.operators.pois import ELEMENT_KEY, select_candidates
-from kerbside.operators.responses import judge_responses, latest_answers, sound_elements, typed_entries
+from kerbside.operators.responses import assess_responses, latest_answers, sound_elements, typed_entries
 from kerbside.operators.sites import rejected_sites
 from kerbside.operators.skew import attach
 from kerbside.operators.spatial import POSITION, in_vicinity
@@ -78,7 +78,8 @@ def bronze_refresh_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     table.start_with(fetched)
 
     planned = inputs.table("fetch_areas").select("area_id")
-    answers = latest_answers(judge_responses(inputs.table("area_responses")), F.col("requested_at").alias("fetched_at"))
+    responses = assess_responses(inputs.table("area_responses"))
+    answers = latest_answers(responses, F.col("requested_at").alias("fetched_at"))
     answers = checkpoint(planned.join(answers, "area_id", "left"))
     actions = checkpoint(
         answers.selectExpr("area_id", "if(elements IS NULL, 'kept', 'replaced') AS action")

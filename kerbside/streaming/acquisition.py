@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.areas import scope
 from kerbside.operators.pois import POI_KEY, first_copies, poi_copies
-from kerbside.operators.responses import judge_responses
+from kerbside.operators.responses import assess_responses
 from kerbside.operators.skew import attach
 from kerbside.sources import schemas
 from kerbside.sources.scratch import checkpoint
@@ -49,7 +49,7 @@ class FetchHealthStream(StreamJob):
         self.health = self.table("health", _HEALTH, ["window_start", "scope"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        outcomes = judge_responses(feed).select(
+        outcomes = assess_responses(feed).select(
             "response_id", "requested_at", "duration_ms", "problem", scope(), F.size("elements").alias("elements")
         )
         return (

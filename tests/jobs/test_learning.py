@@ -1,4 +1,4 @@
-"""Learned results, judged on what they were not shown."""
+"""Learned results, scored on what they were not shown."""
 
 from collections import Counter
 

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from kerbside.jobs import JOBS
+from kerbside.plans.acquisition.answers import ingest_responses
 from kerbside.plans.layers import steps
 from kerbside.session import start_session
 from kerbside.settings import DEFAULT_CLUSTERING, GERMANY, SEARCH_RADIUS_M, Bounds, ClusterOptions
 from kerbside.sources.files import save_table, table_format
+from kerbside.sources.layers import read_answer_files
+from kerbside.sources.register import read_register_csv
 from kerbside.sources.schemas import ELEMENT
 
 
@@ -32,9 +35,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _enrich(args: argparse.Namespace) -> None:
     spark = _session()
-    extract = spark.read.schema(ELEMENT).parquet(args.map)
     bounds = Bounds(*args.bounds) if args.bounds else GERMANY
-    silver = steps.run_etl(spark, args.sites, extract, args.staging, args.clustering, args.radius_m, bounds)
+    if args.answers:
+        elements = ingest_responses(read_answer_files(spark, args.answers), f"{args.staging}/ingest")
+        silver = steps.build_silver(read_register_csv(spark, args.sites), elements, args.staging, args.radius_m, bounds)
+    else:
+        extract = spark.read.schema(ELEMENT).parquet(args.map)
+        silver = steps.run_etl(spark, args.sites, extract, args.staging, args.clustering, args.radius_m, bounds)
     steps.preview(steps.store_mart(silver, args.mart)).show(truncate=False)
 
 
@@ -62,7 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     enrich = commands.add_parser("enrich", help="go from a site CSV and a map extract to the enriched mart")
     enrich.set_defaults(action=_enrich)
     enrich.add_argument("--sites", required=True, help="the site register: a CSV file or a folder of them")
-    enrich.add_argument("--map", required=True, help="the map extract, as Parquet")
+    source = enrich.add_mutually_exclusive_group(required=True)
+    source.add_argument("--map", help="the map extract to search, as Parquet")
+    source.add_argument("--answers", help="a folder of <area_id>.json files that were fetched already")
     enrich.add_argument("--staging", required=True, help="folder for the bronze and silver layers")
     enrich.add_argument("--mart", required=True, help=f"folder for {steps.MART_NAME}")
     for flag, default, meaning in (

@@ -22,7 +22,7 @@ def unify_brands(pois: DataFrame, brand_names: DataFrame) -> DataFrame:
     """
     spelled = pois.withColumnRenamed("brand", "raw_brand").withColumn("spelling", empty_to_null(folded("raw_brand")))
     return (
-        attach(spelled, brand_names, ["spelling"])
+        spelled.join(brand_names, "spelling", "left")
         .withColumns({"brand": F.coalesce("brand", "spelling"), "has_big_brand": or_false("is_big")})
         .drop("spelling", "is_big")
     )

@@ -1,7 +1,5 @@
 """Jobs that build whole layers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions import tags
@@ -11,7 +9,6 @@ from kerbside.operators.pois import ELEMENT_KEY, classify
 from kerbside.operators.spatial import POSITION
 from kerbside.plans.inputs import Inputs
 from kerbside.plans.layers import steps
-from kerbside.session import side_by_side
 from kerbside.settings import DEFAULT_CLUSTERING, TUNED_CLUSTERING, ClusterOptions
 from kerbside.sources.layers import Bronze, Silver
 from kerbside.sources.register import export_register
@@ -87,11 +84,4 @@ def _etl(inputs: Inputs, output_dir: str, options: ClusterOptions) -> Silver:
 
 
 def _build_silver(inputs: Inputs, output_dir: str) -> Silver:
-    silver = Silver(inputs.spark, f"{output_dir}/silver")
-    side_by_side(
-        inputs.spark,
-        partial(steps.store_sites, inputs.table("charging_sites"), silver),
-        partial(steps.store_pois, inputs.table("fetched_pois"), silver),
-    )
-    steps.store_proximity(silver)
-    return silver
+    return steps.build_silver(inputs.table("charging_sites"), inputs.table("fetched_pois"), output_dir)

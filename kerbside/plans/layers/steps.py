@@ -5,6 +5,7 @@ anywhere can therefore just be started again, and nothing stale or doubled remai
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from kerbside.operators.enrich import enrich_sites, features_of, pair_sites
 from kerbside.operators.pois import first_copies, poi_copies
 from kerbside.operators.sites import flag_outliers, staging_columns
 from kerbside.operators.spatial import POSITION
+from kerbside.session import side_by_side
 from kerbside.settings import (
     CATEGORY_NAMES,
     DEFAULT_CLUSTERING,
@@ -83,6 +85,20 @@ def store_mart(silver: Silver, mart_dir: str) -> DataFrame:
     return stored
 
 
+def build_silver(
+    register: DataFrame,
+    elements: DataFrame,
+    staging_dir: str,
+    radius_m: float = SEARCH_RADIUS_M,
+    bounds: Bounds = GERMANY,
+) -> Silver:
+    """Build silver under ``staging_dir`` from a register and elements that were fetched already."""
+    silver = Silver(register.sparkSession, f"{staging_dir}/silver")
+    side_by_side(silver.spark, partial(store_sites, register, silver, bounds), partial(store_pois, elements, silver))
+    store_proximity(silver, radius_m)
+    return silver
+
+
 def run_etl(
     spark: SparkSession,
     register_path: str,

@@ -75,10 +75,10 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the rows are within ``spark.kerbside.broadcastLimitBytes``."""
+        """Whether the rows are within ``spark.kerbside.broadcastLimitBytes`` and broadcasts are on."""
         settings = self.frame.sparkSession.conf
-        limit = settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.size_bytes <= int(limit)
+        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        return self.size_bytes <= limit and not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
     @property
     def join_side(self) -> DataFrame:

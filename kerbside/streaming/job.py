@@ -30,7 +30,7 @@ def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int
 
 
 def replay_feed(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream all of a stored feed in a few batches, each made of stretches of its arrival order."""
+    """Stream all of a stored feed in a few batches. Files are stretches of the feed and come in any order."""
     feed, folder = load_input(spark, data_dir, name), new_folder(spark, name)
     files_per_batch = max(1, math.ceil(feed.count() / (batches * _ROWS_PER_FILE)))
     feed.repartitionByRange(batches * files_per_batch, *ARRIVAL_ORDER[name]).write.parquet(folder)

@@ -10,7 +10,7 @@ from kerbside.operators import skew
 from kerbside.operators.tiles import TILE_ROWS_SETTING
 from kerbside.session import start_session
 from kerbside.sources.schemas import INPUT_TABLES
-from kerbside.sources.scratch import BROADCAST_LIMIT_SETTING, SHARED_FOLDER_SETTING
+from kerbside.sources.scratch import SHARED_FOLDER_SETTING
 from tests.odd_tables import write_odd_tables, write_table
 from tests.support import session_settings
 
@@ -43,7 +43,6 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Send small data down the paths of large data: no broadcasts, many tiles, slices and shards."""
     monkeypatch.setattr(skew, "ROWS_PER_SHARD", 8)
     large = {
-        BROADCAST_LIMIT_SETTING: "-1",
         TILE_ROWS_SETTING: "60",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

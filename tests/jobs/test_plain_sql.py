@@ -6,6 +6,7 @@ import pytest
 
 from kerbside.jobs import JOBS
 from kerbside.plain_sql import sql_files
+from kerbside.plans.proximity import distances
 from tests.support import assert_same_rows, plain_result
 
 DEFINED = [name for name in JOBS if name in sql_files()]
@@ -20,8 +21,8 @@ def results(request, spark):
         result = JOBS[name](spark, data_dir)
         return result.dtypes, result.collect()
 
-    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
-    cases = [(case["name"], request.getfixturevalue(case["tables"])) for case in selected if "tables" in case]
+    selected = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    cases = [(case["name"], request.getfixturevalue(case["tables"])) for case in selected]
     with ThreadPoolExecutor(6) as pool:
         return {case: pool.submit(run, *case) for case in cases}
 
@@ -43,3 +44,9 @@ def test_job_equals_its_definition(request, results, tables, name):
 )
 def test_job_equals_its_definition_on_the_paths_for_large_data(spark, odd_dir, as_if_large, name):
     assert_same_rows(JOBS[name](spark, odd_dir), plain_result(odd_dir, name).fetchall())
+
+
+def test_more_seats_than_one_block_holds(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(distances, "SEATS_PER_BLOCK", 5)
+    expected = plain_result(sample_dir, "site_seat_distances").fetchall()
+    assert_same_rows(distances.site_seat_distances(spark, sample_dir), expected)

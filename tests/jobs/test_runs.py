@@ -1,6 +1,7 @@
 """The command line, and what a run leaves on disk."""
 
 import csv
+import json
 
 import pytest
 
@@ -11,6 +12,7 @@ from kerbside.plans.layers import steps
 from kerbside.sources.layers import Bronze, Silver
 from kerbside.sources.register import export_register
 from tests import odd_tables
+from tests.odd_tables import FUEL
 from tests.support import assert_same_rows, plain_rows, plan_of, session_settings
 
 
@@ -40,6 +42,16 @@ def test_a_run_that_stopped_between_layers_can_be_started_again(spark, odd_dir,
     assert {folder.name for folder in tmp_path.glob("bronze/elements/scope=*")} == {"scope=cluster", "scope=site"}
 
 
+def test_a_mart_from_fetched_answers_in_another_country(spark, tmp_path):
+    header = "id,locality,postalCode,state,operatorId,operatorName,geoCoordinates"
+    (tmp_path / "sites.csv").write_text(f'{header}\nnorth,,,,,,"[25, 60]"\ngerman,,,,,,"[10, 50]"\n')
+    (tmp_path / "site_north.json").write_text(json.dumps([odd_tables.way(1, {"lat": 60, "lon": 25}, [], FUEL)]))
+    folders = [f"--{flag}={tmp_path}" for flag in ("answers", "staging", "mart")]
+    main(["enrich", f"--sites={tmp_path}/sites.csv", *folders, "--bounds", "59", "71", "19", "32"])
+    mart = spark.read.csv(f"{tmp_path}/{steps.MART_NAME}", header=True)
+    assert_same_rows(mart.select("site_id", "closest_category"), [("north", "fuel")])
+
+
 def test_bad_options_stop_the_command_before_any_work(capsys):
     with pytest.raises(SystemExit):
         main(["enrich", "--sites=a", "--map=b", "--staging=c", "--mart=d", "--min-samples=0"])

@@ -34,12 +34,25 @@ def test_salting_spreads_a_hot_key_over_all_tasks(skewed, as_if_large):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_attaching_to_a_hot_key_is_split_by_adaptive_execution(spark, as_if_large):
+    rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
+    sizes = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with session_settings(spark, sizes):
+        joined = attach(rows, rows.groupBy("key").count(), ["key"])
+        tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    assert len(tasks) == 300_000 and tasks.value_counts().max() < 60_000
+
+
 def test_only_what_measures_small_is_broadcast(spark, skewed):
     def is_broadcast(text_length):
         values = spark.range(10).selectExpr("id AS key", f"array(repeat('x', {text_length})) AS text")
         return "Broadcast" in plan_of(attach(skewed, values, ["key"]))
 
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "0"}):
         assert is_broadcast(10) and not is_broadcast(1000)
 
 

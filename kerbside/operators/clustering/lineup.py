@@ -5,6 +5,9 @@ points and hands on only its rim, the points that another tile could matter to.
 tiles are linked in turn until one tile is left; a rim has about the square root of the points
 it encloses. Going back down gives every point its path from the root of the resulting tree, and
 sorting by path is the line-up.
+
+The one layout whose rim does not shrink is a single straight line of sites with nothing beside
+it. The result is still exact, but the time grows with the square of the sites on that line.
 """
 
 import math

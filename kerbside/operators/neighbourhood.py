@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,8 +18,9 @@ from kerbside.operators.skew import attach, first_per_group, top_per_group
 from kerbside.operators.spatial import POSITION, cells_around, located, with_none_within
 from kerbside.sources.scratch import as_table, checkpoint
 
-# Spacing is decided per district this many spacings wide, for this many contenders per pass.
-_DISTRICT_SPACINGS = 100
+# Passes take turns with districts this many spacings wide: narrow ones get through crowds
+# quickly, and wide ones along roads. Each district decides on this many contenders per pass.
+_DISTRICT_SPACINGS = (100, 11, 900)
 _CONTENDERS_PER_PASS = 1000
 
 
@@ -70,7 +72,7 @@ def greedy_spacing(rows: DataFrame, order: Sequence[ColumnOrName], spacing_m: fl
     border could still beat. Whatever a chosen row covers is then struck off, and the rest waits
     for the next pass, so a crowded district needs more passes and not more memory.
     """
-    districts = fixed_grid(_DISTRICT_SPACINGS * spacing_m)
+    widths = cycle(_DISTRICT_SPACINGS)
     columns, spacing = rows.columns, spacing_m / EARTH_RADIUS_M
 
     def choose(district: pa.Table) -> pa.Table:
@@ -82,6 +84,7 @@ def greedy_spacing(rows: DataFrame, order: Sequence[ColumnOrName], spacing_m: fl
     undecided = as_table(first_per_group(located(rows), POSITION, order))
     choices = [undecided.limit(0)]
     while not undecided.isEmpty():
+        districts = fixed_grid(next(widths) * spacing_m)
         is_home = F.expr(f"{CELL} = {districts.cell_at('lat', 'lon')}")
         seen = cells_around(undecided, districts, spacing_m).withColumn("_is_home", is_home)
         contenders = top_per_group(seen, [CELL], order, _CONTENDERS_PER_PASS, "_turn")

@@ -65,9 +65,13 @@ def approx_operator_reach(spark: SparkSession, data_dir: str, walk_m: float = 50
     inputs = Inputs(spark, data_dir)
     network = ["operator_id", "state"]
     spots = count_per_position(inputs.sites(), "sites", *network)
-    pois = inputs.map_pois().select(*POSITION, F.xxhash64(*ELEMENT_KEY).alias("poi"))
-    near = radius_join(across_cores(spots), pois, walk_m)
-    sketches = near.groupBy(*network).agg(F.hll_sketch_agg("poi", _SKETCH_BITS).alias("pois"))
+    # POIs that share a position enter the join as one row with a sketch of their own.
+    poi = F.xxhash64(*ELEMENT_KEY)
+    several = F.when(F.count("*") > 1, F.hll_sketch_agg(poi, _SKETCH_BITS))
+    stacks = inputs.map_pois().groupBy(*POSITION).agg(F.min(poi).alias("first"), several.alias("several"))
+    singles, shared = F.hll_sketch_agg("first", _SKETCH_BITS), F.hll_union_agg("several")
+    reached = F.when(F.count("several") > 0, F.hll_union(singles, shared)).otherwise(singles)
+    sketches = radius_join(across_cores(spots), stacks, walk_m).groupBy(*network).agg(reached.alias("pois"))
     sizes = spots.groupBy(*network).agg(F.sum("sites").alias("sites"))
     level = "array('operator_state', 'operator', 'all')[grouping(operator_id) + grouping(state)] AS level"
     estimate = F.hll_sketch_estimate(F.hll_union_agg("pois", allowDifferentLgConfigK=True))

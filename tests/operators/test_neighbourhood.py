@@ -13,7 +13,7 @@ def chosen_turns(spark, points, spacing_m):
 
 
 def test_spacing_equals_the_sequential_walk_with_small_districts_and_few_contenders(spark, monkeypatch):
-    monkeypatch.setattr(neighbourhood, "_DISTRICT_SPACINGS", 3)
+    monkeypatch.setattr(neighbourhood, "_DISTRICT_SPACINGS", [3])
     monkeypatch.setattr(neighbourhood, "_CONTENDERS_PER_PASS", 10)
     points = np.concatenate([towns(1), awkward_places(1)])
     assert chosen_turns(spark, points, 200) == brute_force.greedy_spacing(points, 200)

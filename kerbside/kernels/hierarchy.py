@@ -6,7 +6,8 @@ the hierarchy is a range of places in the line.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,11 @@ class Cluster(NamedTuple):
     below: float = 0.0
     forks: bool = False
 
+    @property
+    def worth(self) -> float:
+        """The greatest total stability to be had from it or from below it."""
+        return max(self.mass, self.below)
+
     def continuing(self, child: "Cluster") -> "Cluster":
         """This group as the upper part of its only large child."""
         return child._replace(
@@ -46,8 +52,7 @@ class Cluster(NamedTuple):
 
     def forking_into(self, children: list["Cluster"]) -> "Cluster":
         """This group as the parent of clusters of their own."""
-        best = sum(max(child.mass, child.below) for child in children)
-        return self._replace(below=self.below + best, forks=True)
+        return self._replace(below=self.below + sum(child.worth for child in children), forks=True)
 
     def spans(self, weight: float) -> bool:
         """Whether it was born at or above this weight and has children that were not."""
@@ -95,6 +100,9 @@ def condense(groups: Iterable[Cluster], first: int, eps: float) -> tuple[list[Cl
 
     Returns the finished clusters, and the few groups that depend on other blocks. Condensing
     those of all blocks together, from place 0, finishes all of them but the root.
+
+    A *local* group lies inside the block, and is an *orphan* until its parent comes up. The others
+    began in an earlier block; a *nest* is a run of them that began at the same place.
     """
     finished, unfinished, orphans, nests = [], [], [], []
     for group in groups:
@@ -116,7 +124,13 @@ def condense(groups: Iterable[Cluster], first: int, eps: float) -> tuple[list[Cl
             nests[-1].append(group)
         else:
             nests[-1][-1] = group.continuing(nests[-1][-1])
-    return finished, unfinished + orphans + [each for nest in nests for each in _thinned(nest, eps)]
+
+    # Orphans of equal birth are siblings, so their parent will fork and needs only their total.
+    for _, siblings in groupby(orphans, attrgetter("birth")):
+        eldest, *others = siblings
+        finished += others
+        unfinished += [eldest, _stand_in(others)] if others else [eldest]
+    return finished, unfinished + [each for nest in nests for each in _thinned(nest, eps)]
 
 
 def settle(unfinished: list[Cluster], eps: float) -> tuple[list[tuple[int, int]], float]:
@@ -146,6 +160,11 @@ def outermost(ranges: list[tuple[int, int]], places: np.ndarray) -> tuple[np.nda
     return start[found], (end - start)[found] * (places < end[found])
 
 
+def _stand_in(siblings: list[Cluster]) -> Cluster:
+    """One child that is worth as much to its parent as all of these, and is never selected itself."""
+    return siblings[0]._replace(mass=0.0, below=sum(each.worth for each in siblings), forks=False)
+
+
 def _thinned(nest: list[Cluster], eps: float) -> Iterator[Cluster]:
     """Drop from a run of nested clusters those that can never be selected.
 

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.tags import tag
 from kerbside.functions.text import empty_to_null, folded, or_false
 from kerbside.operators.components import connected_components
 from kerbside.operators.skew import attach, first_per_group
+from kerbside.operators.unions import add_up
 from kerbside.sources.scratch import checkpoint
 
 # A last word shared by this many different brands, as "Express" is, does not tell them apart.
@@ -35,13 +37,32 @@ def spelling_key(text: str) -> Column:
     return empty_to_null(F.trim(words))
 
 
-def group_spellings(usage: DataFrame) -> DataFrame:
-    """Each spelling ``key`` of a chain, with a ``chain_id`` shared by all spellings of that chain.
+def chain_spellings(extract: DataFrame) -> DataFrame:
+    """Each ``spelling`` of a chain on the map, with a ``chain_id`` shared by all spellings of it.
 
-    ``usage`` counts ``places`` by ``brand_key``, ``name_key`` and ``trade``. Two kinds of evidence
-    link spellings, and neither compares them in pairs: most places of a brand go by one name, or
-    brands of one trade are equal but for a generic last word.
+    Two kinds of evidence link spellings, and neither compares them in pairs: most places of a brand
+    go by one name, or brands of one trade are equal but for a generic last word. ``as_brand`` and
+    ``as_name`` count a spelling's uses. ``places`` counts each place once: under its brand, or under
+    its name if it has no brand.
     """
+    trade = F.coalesce(tag("amenity"), tag("shop")).alias("trade")
+    usage = checkpoint(
+        extract.select("type", "id", tag("brand").alias("brand"), tag("name").alias("name"), trade)
+        .where("brand IS NOT NULL OR name IS NOT NULL")
+        .distinct()
+        .groupBy("brand", "name", "trade")
+        .agg(F.count("*").alias("places"))
+        .withColumns({"brand_key": spelling_key("brand"), "name_key": spelling_key("name")})
+    )
+    brands = usage.selectExpr("brand AS spelling", "brand_key AS key", "places AS as_brand", "places")
+    names = usage.selectExpr(
+        "name AS spelling", "name_key AS key", "places AS as_name", "if(brand_key IS NULL, places, 0) AS places"
+    )
+    spellings = add_up([brands, names], ["spelling", "key"], ["as_brand", "as_name", "places"])
+    return attach(spellings, _chain_ids(usage), ["key"], "inner").drop("key")
+
+
+def _chain_ids(usage: DataFrame) -> DataFrame:
     branded = usage.where("brand_key IS NOT NULL")
     by_trade = branded.groupBy("brand_key", "trade").agg(F.sum("places").alias("places"))
     brands = checkpoint(first_per_group(by_trade, ["brand_key"], [F.desc("places"), "trade"]))
@@ -51,6 +72,7 @@ def group_spellings(usage: DataFrame) -> DataFrame:
 
 
 def _usual_names(branded: DataFrame, brands: DataFrame) -> DataFrame:
+    """Link each brand to the name that most of its named places have."""
     named = branded.where("name_key IS NOT NULL")
     together = named.groupBy("brand_key", "name_key").agg(F.sum("places").alias("together"))
     totals = named.groupBy("brand_key").agg(F.sum("places").alias("total"))

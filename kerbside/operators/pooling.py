@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import EARTH_RADIUS_M, haversine_m
 from kerbside.operators.grid import CELL, fixed_grid
 from kerbside.operators.skew import across_cores, salted_join
-from kerbside.operators.spatial import NEAR_POSITION, POSITION, located, radius_join
+from kerbside.operators.spatial import AS_NEAR, NEAR_POSITION, POSITION, located, radius_join
+from kerbside.operators.unions import union_all
 from kerbside.sources.scratch import checkpoint, measure
 
 _PATCHES_PER_RADIUS = 24
@@ -56,10 +57,12 @@ def pooled_radius_join(
         return radius_join(centres, points, radius_m, on, earth_radius_m).select(*columns)
 
     centres = checkpoint(centres)
-    loose = radius_join(centres, points.join(pools.join_side, pool, "anti"), radius_m, on, earth_radius_m)
+    loose, members = (points.join(pools.join_side, pool, how) for how in ("anti", "semi"))
+    singly = radius_join(centres, loose, radius_m, on, earth_radius_m)
     met = radius_join(centres, pools.frame, radius_m + widest_m, on, earth_radius_m)
-    is_whole = F.col("distance_m") + F.col("_width_m") <= radius_m
-    cut = met.where(~is_whole & (F.col("distance_m") - F.col("_width_m") <= radius_m)).drop(*NEAR_POSITION, weight)
-    members = points.join(pools.join_side, pool, "semi").withColumnsRenamed(dict(zip(POSITION, NEAR_POSITION)))
-    opened = salted_join(cut, members, pool).where(haversine_m(*POSITION, *NEAR_POSITION, earth_radius_m) <= radius_m)
-    return loose.select(*columns).union(met.where(is_whole).select(*columns)).union(opened.select(*columns))
+    whole = met.where(f"distance_m + _width_m <= {radius_m}D")
+
+    cut = met.where(f"distance_m + _width_m > {radius_m}D AND distance_m - _width_m <= {radius_m}D")
+    opened = salted_join(cut.drop(*NEAR_POSITION, weight), members.withColumnsRenamed(AS_NEAR), pool)
+    opened = opened.where(haversine_m(*POSITION, *NEAR_POSITION, earth_radius_m) <= radius_m)
+    return union_all(part.select(*columns) for part in (singly, whole, opened))

@@ -86,7 +86,23 @@ def daily_hours(places: DataFrame, keys: list[str], first_date: datetime.date, d
     dates = [eve + datetime.timedelta(offset) for offset in range(days + 1)]
     places = places.withColumn(TEXT, F.coalesce(TEXT, F.lit("")))
     dated = checkpoint(attach(places, _rules_by_date(places, dates), [TEXT], "inner"))
+    status = (
+        F.when(~F.col("is_readable"), "unknown")
+        .when(F.isnotnull("remark") & ~F.col("times").isin("off", "closed"), "see_remark")
+        .when(F.isnull("open_minutes"), "closed")
+        .otherwise("open")
+    )
+    return (
+        dated.where(F.col("date") > eve)
+        .join(_open_times(dated, keys), [*keys, "date"], "left")
+        .withColumn("status", status)
+        .withColumn("open_minutes", F.expr("if(status = 'closed', 0, open_minutes)"))
+        .select(*keys, "date", "is_holiday", "status", "opens_minute", "closes_minute", "open_minutes", "remark")
+    )
+
 
+def _open_times(dated: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum up the spans of each place and date, moving what lies after midnight to the next date."""
     sunrise, sunset = sun_minutes("date")
 
     def minutes(time: Column) -> Column:
@@ -99,7 +115,7 @@ def daily_hours(places: DataFrame, keys: list[str], first_date: datetime.date, d
     today = f"date, greatest(opens, 0), least(closes, {MINUTES_PER_DAY})"
     tomorrow = f"date_add(date, 1), 0, closes - {MINUTES_PER_DAY}"
     pieces = timed.selectExpr(*keys, f"stack(2, {today}, {tomorrow}) AS (date, start, end)")
-    hours = (
+    return (
         disjoint_pieces(pieces, [*keys, "date"])
         .groupBy(*keys, "date")
         .agg(
@@ -108,19 +124,6 @@ def daily_hours(places: DataFrame, keys: list[str], first_date: datetime.date, d
             F.expr("int(sum(end - start)) AS open_minutes"),
         )
     )
-    status = (
-        F.when(~F.col("is_readable"), "unknown")
-        .when(F.isnotnull("remark") & ~F.col("times").isin("off", "closed"), "see_remark")
-        .when(F.isnull("open_minutes"), "closed")
-        .otherwise("open")
-    )
-    return (
-        dated.where(F.col("date") > eve)
-        .join(hours, [*keys, "date"], "left")
-        .withColumn("status", status)
-        .withColumn("open_minutes", F.expr("if(status = 'closed', 0, open_minutes)"))
-        .select(*keys, "date", "is_holiday", "status", "opens_minute", "closes_minute", "open_minutes", "remark")
-    )
 
 
 def _rules_by_date(places: DataFrame, dates: list[datetime.date]) -> DataFrame:
@@ -147,6 +150,7 @@ def _rules_by_date(places: DataFrame, dates: list[datetime.date]) -> DataFrame:
 
 
 def _dated_rule(written: Column) -> Column:
+    """One rule taken apart. Days without times mean all day, unless a remark stands in for them."""
     bare = F.regexp_replace(normalised(F.regexp_replace(written, _REMARK, " ")), r"\s*-\s*", "-")
     rule = F.regexp_replace(F.trim(F.regexp_replace(bare, r"\s+", " ")), "24/7$", _WHOLE_DAY)
     months, days, times = (F.regexp_extract(rule, _DATED_RULE, group) for group in (1, 2, 3))

@@ -19,8 +19,7 @@ from kerbside.sources.scratch import checkpoint
 POSITION = ["lat", "lon"]
 NEAR_POSITION = ["near_lat", "near_lon"]
 BOX = ["min_lat", "min_lon", "max_lat", "max_lon"]
-
-_AS_NEAR = dict(zip(POSITION, NEAR_POSITION))
+AS_NEAR = dict(zip(POSITION, NEAR_POSITION))
 
 # Circles are widened by this much when their cells are chosen, against rounding.
 _SLACK_M = 0.001
@@ -60,7 +59,7 @@ def radius_join(
     cells = grid.fixed_grid(2 * radius_m)
     pairs = salted_join(
         _cover_circles(located(centres), cells, f"{radius_m}D", earth_radius_m),
-        cells.locate(located(points)).withColumnsRenamed(_AS_NEAR),
+        cells.locate(located(points)).withColumnsRenamed(AS_NEAR),
         [CELL, *on],
     )
     return _within_radius(pairs, f"{radius_m}D", earth_radius_m)
@@ -72,7 +71,7 @@ def circle_join(circles: DataFrame, points: DataFrame, on: Sequence[str] = ()) -
     points = grid.at_levels(located(points), levels)
     pairs = salted_join(
         _cover_circles(circles, LEVELLED, "radius_m", EARTH_RADIUS_M).drop(LEVEL),
-        LEVELLED.locate(points).drop(LEVEL).withColumnsRenamed(_AS_NEAR),
+        LEVELLED.locate(points).drop(LEVEL).withColumnsRenamed(AS_NEAR),
         [CELL, *on],
     )
     return _within_radius(pairs, "radius_m", EARTH_RADIUS_M)

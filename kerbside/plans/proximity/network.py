@@ -31,6 +31,7 @@ def competitor_sites(spark: SparkSession, data_dir: str, radius_m: float = 250)
         .groupBy(*at_spot)
         .agg(F.sum("sites").alias("sites"), F.min(F.struct("distance_m", "site_id")).alias("nearest"))
     )
+
     totals = by_operator.groupBy(*POSITION).agg(F.sum("sites").alias("all_sites"), F.count("*").alias("operators"))
     two_nearest = top_per_group(by_operator, POSITION, ["nearest"], 2).groupBy(*POSITION)
     around = totals.join(two_nearest.agg(F.collect_list("nearest").alias("two_nearest")), POSITION)
@@ -63,26 +64,9 @@ def site_poi_hubs(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_R
     hubs = connected_components(with_curve_position(links)).where("startswith(node, '1')")
     hubs = measure(hubs.selectExpr("node AS a", "substring(component, 2) AS hub_key")).join_side
 
-    of_sites = (
-        attach(sites, spots.join(hubs, "a").select(*POSITION, "hub_key"), POSITION, "inner")
-        .groupBy("hub_key")
-        .agg(
-            F.count("*").alias("sites"),
-            F.count_distinct("operator_id").alias("operators"),
-            *(F.avg(axis).alias(axis) for axis in POSITION),
-        )
-    )
-    categories = F.expr(" + ".join(f"int(max({count}) > 0)" for count in CATEGORY_COUNTS))
-    of_pois = (
-        links.join(hubs, "a")
-        .groupBy("hub_key", "b", "pois", *CATEGORY_COUNTS)
-        .agg(F.expr("sum(sites * pois) AS pairs"))
-        .groupBy("hub_key")
-        .agg(F.sum("pois").alias("pois"), F.sum("pairs").alias("pairs"), categories.alias("categories"))
-    )
-    return of_sites.join(of_pois, "hub_key").select(
-        "hub_key", "sites", "pois", "pairs", "categories", "operators", *POSITION
-    )
+    members = attach(sites, spots.join(hubs, "a").select(*POSITION, "hub_key"), POSITION, "inner")
+    described = _hub_sites(members).join(_hub_pois(links.join(hubs, "a")), "hub_key")
+    return described.select("hub_key", "sites", "pois", "pairs", "categories", "operators", *POSITION)
 
 
 def new_site_placement(
@@ -103,3 +87,21 @@ def new_site_placement(
     scored = with_neighbour_count(unserved, "pois", "score", radius_m)
     contenders = scored.where(F.col("score") >= least_score).select("first.*", *POSITION, "score")
     return greedy_spacing(contenders, [F.desc("score"), *ELEMENT_KEY], spacing_m)
+
+
+def _hub_sites(members: DataFrame) -> DataFrame:
+    return members.groupBy("hub_key").agg(
+        F.count("*").alias("sites"),
+        F.count_distinct("operator_id").alias("operators"),
+        *(F.avg(axis).alias(axis) for axis in POSITION),
+    )
+
+
+def _hub_pois(links: DataFrame) -> DataFrame:
+    categories = F.expr(" + ".join(f"int(max({count}) > 0)" for count in CATEGORY_COUNTS))
+    return (
+        links.groupBy("hub_key", "b", "pois", *CATEGORY_COUNTS)
+        .agg(F.expr("sum(sites * pois) AS pairs"))
+        .groupBy("hub_key")
+        .agg(F.sum("pois").alias("pois"), F.sum("pairs").alias("pairs"), categories.alias("categories"))
+    )

@@ -101,26 +101,31 @@ def radius_sensitivity(
 ) -> DataFrame:
     """Show how pairs and coverage grow with the search radius, per category and for ``any``.
 
-    One join at the largest radius answers all of them.
+    One join at the largest radius answers all of them. Its pairs are summed per position and ring,
+    and only those sums are repeated for the radii that include the ring.
     """
     inputs = Inputs(spark, data_dir)
     spots = checkpoint(across_cores(count_per_position(inputs.sites(), "sites")))
-    kinds = [*CATEGORY_NAMES, "any"]
-    stacks = stack_pois(inputs.map_pois()).selectExpr("*", " + ".join(CATEGORY_COUNTS)).toDF(*POSITION, *kinds)
-    near = radius_join(spots, stacks, max(radii_m))
-    ring = F.coalesce(*(F.when(F.col("distance_m") <= radius, radius) for radius in sorted(radii_m))).alias("ring_m")
-    by_site = near.groupBy(*POSITION, "sites", ring).agg(*(F.sum(kind).alias(kind) for kind in kinds))
-    by_poi = near.groupBy(*NEAR_POSITION, *kinds).agg(F.min("distance_m").alias("ring_m"))
+    stacks = stack_pois(inputs.map_pois()).withColumnsRenamed(dict(zip(CATEGORY_COUNTS, CATEGORY_NAMES)))
+    near = radius_join(spots, stacks.withColumn("any", F.expr(" + ".join(CATEGORY_NAMES))), max(radii_m))
+
+    kinds, case = [*CATEGORY_NAMES, "any"], ["radius_m", "category"]
     every_radius = F.explode(F.lit(list(radii_m))).alias("radius_m")
 
     def per_case(rings: DataFrame) -> DataFrame:
         counts = rings.unpivot(rings.drop(*kinds).columns, kinds, "category", "pois").where("pois > 0")
         return counts.select("*", every_radius).where("ring_m <= radius_m")
 
-    case = ["radius_m", "category"]
-    covered = per_case(by_site).groupBy(*POSITION, *case)
-    covered = covered.agg(F.expr("sum(sites * pois) AS pairs"), F.max("sites").alias("covered_sites"))
-    reached = per_case(by_poi).withColumnRenamed("pois", "reached_pois")
+    ring = F.coalesce(*(F.when(F.col("distance_m") <= radius, radius) for radius in sorted(radii_m)))
+    site_rings = near.groupBy(*POSITION, "sites", ring.alias("ring_m"))
+    covered = (
+        per_case(site_rings.agg(*(F.sum(kind).alias(kind) for kind in kinds)))
+        .groupBy(*POSITION, *case)
+        .agg(F.expr("sum(sites * pois) AS pairs"), F.max("sites").alias("covered_sites"))
+    )
+    poi_rings = near.groupBy(*NEAR_POSITION, *kinds).agg(F.min("distance_m").alias("ring_m"))
+    reached = per_case(poi_rings).withColumnRenamed("pois", "reached_pois")
+
     every_case = spark.range(1).select(every_radius).withColumn("category", F.explode(F.lit(kinds)))
     totals = add_up([covered, reached, every_case], case, ["pairs", "covered_sites", "reached_pois"])
     return totals.withColumn("coverage", F.try_divide("covered_sites", spots.agg(F.sum("sites")).scalar()))

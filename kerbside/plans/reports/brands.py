@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import tags
 from kerbside.functions.text import folded
-from kerbside.operators.brands import group_spellings, spelling_key, unify_brands
+from kerbside.operators.brands import chain_spellings, unify_brands
 from kerbside.operators.skew import attach
 from kerbside.operators.spatial import POSITION, count_per_position, positions, radius_join
 from kerbside.plans.inputs import Inputs
@@ -62,27 +62,7 @@ def discover_brand_aliases(spark: SparkSession, data_dir: str, big_share: float
     ``listed_as_big``, which are null for the spellings that it lacks.
     """
     inputs = Inputs(spark, data_dir)
-    spellings = [tags.tag(key).alias(key) for key in ("brand", "name")]
-    trade = F.coalesce(tags.tag("amenity"), tags.tag("shop")).alias("trade")
-    usage = checkpoint(
-        inputs.table("map_elements")
-        .select("type", "id", *spellings, trade)
-        .where("brand IS NOT NULL OR name IS NOT NULL")
-        .distinct()
-        .groupBy("brand", "name", "trade")
-        .agg(F.count("*").alias("places"))
-        .withColumns({"brand_key": spelling_key("brand"), "name_key": spelling_key("name")})
-    )
-    # A place counts for the chain of its brand, or for that of its name if it has no brand.
-    mentions = usage.selectExpr(
-        "stack(2, brand, brand_key, places, 0L, places, name, name_key, 0L, places, if(brand_key IS NULL, places, 0))"
-        " AS (spelling, key, as_brand, as_name, places)"
-    )
-    aliases = checkpoint(
-        attach(mentions, group_spellings(usage), ["key"], "inner")
-        .groupBy("chain_id", "spelling")
-        .agg(*(F.sum(name).alias(name) for name in ("as_brand", "as_name", "places")))
-    )
+    aliases = checkpoint(chain_spellings(inputs.table("map_elements")))
     chains = measure(
         aliases.groupBy("chain_id").agg(
             F.expr("min_by(spelling, struct(-as_brand - as_name, spelling)) AS chain"),

@@ -25,35 +25,15 @@ _SKETCH_BITS = 14
 
 
 def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare operators by what their customers find around the sites.
-
-    Sites are first counted per number of POIs, so the exact median of even the largest operator
-    comes from a short histogram.
-    """
-    operator = ["operator_id"]
+    """Compare operators by what their customers find around the sites."""
     tallies = checkpoint(
         amenity_rollup(Inputs(spark, data_dir), "operator_id", "operator_name")
-        .groupBy(*operator, "operator_name", "total_num_pois")
+        .groupBy("operator_id", "operator_name", "total_num_pois")
         .agg(F.count("*").alias("sites"), *(F.expr(f"count_if({test}) AS {name}") for name, test in SHARES.items()))
     )
-    names = tallies.where("operator_name IS NOT NULL").groupBy(*operator, "operator_name")
-    names = first_per_group(names.agg(F.sum("sites").alias("uses")), operator, [F.desc("uses"), "operator_name"])
-
-    histogram = tallies.groupBy(*operator, "total_num_pois").agg(*(F.sum(n).alias(n) for n in ["sites", *SHARES]))
-    of_operator = Window.partitionBy(*operator)
-    up_to = F.sum("sites").over(of_operator.orderBy("total_num_pois"))
-    holds_middle = (F.sum("sites").over(of_operator) / 2).between(up_to - F.col("sites"), up_to)
-    scores = (
-        histogram.withColumn("holds_middle", holds_middle)
-        .groupBy(*operator)
-        .agg(
-            F.expr("sum(sites) AS sites"),
-            F.expr("sum(sites * total_num_pois) / sum(sites) AS mean_pois"),
-            F.expr("avg(total_num_pois) FILTER (WHERE holds_middle) AS median_pois"),
-            *(F.expr(f"sum({name}) / sum(sites) AS {name}") for name in SHARES),
-        )
-    )
-    return null_safe_join(scores, names, operator, "left").select(*operator, "operator_name", *scores.columns[1:])
+    scores = _scores(tallies)
+    named = null_safe_join(scores, _commonest_names(tallies), ["operator_id"], "left")
+    return named.select("operator_id", "operator_name", *scores.columns[1:])
 
 
 def approx_operator_reach(spark: SparkSession, data_dir: str, walk_m: float = 500) -> DataFrame:
@@ -79,3 +59,26 @@ def approx_operator_reach(spark: SparkSession, data_dir: str, walk_m: float = 50
     reach = levels.agg(F.expr(level), F.sum("sites").alias("sites"), estimate.alias("approx_pois"))
     # The whole network has a row even when it has no sites.
     return add_up([reach, spark.sql("SELECT 'all' AS level")], ["level", *network], ["sites", "approx_pois"])
+
+
+def _commonest_names(tallies: DataFrame) -> DataFrame:
+    uses = add_up([tallies.where("operator_name IS NOT NULL")], ["operator_id", "operator_name"], ["sites"])
+    return first_per_group(uses, ["operator_id"], [F.desc("sites"), "operator_name"]).drop("sites")
+
+
+def _scores(tallies: DataFrame) -> DataFrame:
+    """The exact median of even the largest operator comes from a short histogram of its sites."""
+    histogram = add_up([tallies], ["operator_id", "total_num_pois"], ["sites", *SHARES])
+    of_operator = Window.partitionBy("operator_id")
+    up_to = F.sum("sites").over(of_operator.orderBy("total_num_pois"))
+    holds_middle = (F.sum("sites").over(of_operator) / 2).between(up_to - F.col("sites"), up_to)
+    return (
+        histogram.withColumn("holds_middle", holds_middle)
+        .groupBy("operator_id")
+        .agg(
+            F.expr("sum(sites) AS sites"),
+            F.expr("sum(sites * total_num_pois) / sum(sites) AS mean_pois"),
+            F.expr("avg(total_num_pois) FILTER (WHERE holds_middle) AS median_pois"),
+            *(F.expr(f"sum({name}) / sum(sites) AS {name}") for name in SHARES),
+        )
+    )

@@ -55,17 +55,8 @@ def weekly_coverage_history(spark: SparkSession, data_dir: str, radius_m: float
     then serves all weeks, and the counts are running sums of what begins and ends.
     """
     inputs = Inputs(spark, data_dir)
-    site_feed, edit_feed = inputs.table("site_changes"), inputs.table("element_changes")
-    elements = changes.element_records(inputs.table("map_elements"))
-    site_changes = changes.site_change_records(site_feed).withColumn("start", _week("changed_at"))
-    site_changes = SITE_PRECEDENCE.winners(site_changes, "start")
-    edits = changes.edit_records(edit_feed.withColumn("start", _week("edited_at")), "start")
-    edits = ELEMENT_PRECEDENCE.superseding(ELEMENT_PRECEDENCE.winners(edits, "start"), elements)
-
-    site_versions = _with_weeks(changes.site_records(inputs.sites()), site_changes, SITE_PRECEDENCE)
-    poi_versions = _with_weeks(changes.live_pois(elements).distinct(), edits, ELEMENT_PRECEDENCE)
-    sites = checkpoint(count_per_position(site_versions.where("is_live"), "sites", "start", "end"))
-    pois = checkpoint(count_per_position(changes.live_pois(poi_versions), "pois", "start", "end"))
+    sites = checkpoint(count_per_position(_site_versions(inputs), "sites", "start", "end"))
+    pois = checkpoint(count_per_position(_poi_versions(inputs), "pois", "start", "end"))
 
     site = [*POSITION, "sites", "site_start", "site_end"]
     pairs = (
@@ -75,18 +66,36 @@ def weekly_coverage_history(spark: SparkSession, data_dir: str, radius_m: float
         .withColumn("pairs", F.col("sites") * F.col("pois"))
     )
     covered = disjoint_pieces(pairs, site).withColumnRenamed("sites", "covered_sites")
+
     measures = {"sites": sites, "pois": pois, "pairs": pairs, "covered_sites": covered}
     steps = [
         rows.selectExpr(f"stack(2, start, {name}, end, -{name}) AS (week, {name})") for name, rows in measures.items()
     ]
-    weeks = site_feed.select(_week("changed_at").alias("week")).union(edit_feed.select(_week("edited_at")))
-    timeline = add_up([*steps, weeks.withColumn("changes", F.lit(1))], ["week"], [*measures, "changes"])
+    activity = [
+        inputs.table(feed).select(_week(time).alias("week"), F.lit(1).alias("changes"))
+        for feed, time in (("site_changes", "changed_at"), ("element_changes", "edited_at"))
+    ]
+    timeline = add_up(steps + activity, ["week"], [*measures, "changes"])
     # One row per week, so a window without partitions is small.
     totals = timeline.withColumns({name: F.sum(name).over(Window.orderBy("week")) for name in measures})
     as_of = f"date_from_unix_date(7 * (week + 1) - {_DAYS_BEFORE_EPOCH}) AS as_of"
     return totals.where("changes > 0").selectExpr(as_of, *measures)
 
 
+def _site_versions(inputs: Inputs) -> DataFrame:
+    dated = changes.site_change_records(inputs.table("site_changes")).withColumn("start", _week("changed_at"))
+    weekly = SITE_PRECEDENCE.winners(dated, "start")
+    return _with_weeks(changes.site_records(inputs.sites()), weekly, SITE_PRECEDENCE).where("is_live")
+
+
+def _poi_versions(inputs: Inputs) -> DataFrame:
+    """Edits that lose to the extract go first, so that its many other elements can be left out."""
+    elements = changes.element_records(inputs.table("map_elements"))
+    dated = changes.edit_records(inputs.table("element_changes").withColumn("start", _week("edited_at")), "start")
+    weekly = ELEMENT_PRECEDENCE.superseding(ELEMENT_PRECEDENCE.winners(dated, "start"), elements)
+    return changes.live_pois(_with_weeks(changes.live_pois(elements).distinct(), weekly, ELEMENT_PRECEDENCE))
+
+
 def _week(time: str) -> Column:
     """The number of the week, in UTC whatever the session's time zone."""
     return F.expr(f"int(floor((unix_seconds({time}) + {_DAYS_BEFORE_EPOCH} * 86400) / (7 * 86400)))")

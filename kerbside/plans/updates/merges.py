@@ -13,12 +13,12 @@ from kerbside.operators import changes
 from kerbside.operators.changes import ELEMENT_PRECEDENCE, SITE_PRECEDENCE
 from kerbside.operators.enrich import summarise_surroundings
 from kerbside.operators.pois import ELEMENT_KEY, select_candidates
+from kerbside.operators.refresh import mart_differences
 from kerbside.operators.responses import assess_responses, latest_answers, sound_elements, typed_entries
 from kerbside.operators.sites import rejected_sites
 from kerbside.operators.skew import attach
-from kerbside.operators.spatial import POSITION, in_vicinity
+from kerbside.operators.spatial import POSITION
 from kerbside.plans.inputs import Inputs
-from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources import schemas
 from kerbside.sources.files import save_table
 from kerbside.sources.scratch import as_table, checkpoint, measure, new_folder
@@ -113,30 +113,13 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str, output_dir: str
     starting tables.
     """
     inputs, output_dir = Inputs(spark, data_dir), output_dir or new_folder(spark, "mart")
-    mart = VersionedTable(spark, f"{output_dir}/site_mart", f"{schemas.STAGED_SITE}, {schemas.POI_COUNTS}", ["site_id"])
+    mart = VersionedTable(spark, f"{output_dir}/site_mart", schemas.SITE_MART, ["site_id"])
     elements = as_table(changes.element_records(inputs.table("map_elements")))
     if mart.version() < 0:
         mart.write_snapshot(summarise_surroundings(inputs.sites(), changes.live_pois(elements).distinct()))
 
-    all_edits = checkpoint(changes.edit_records(inputs.table("element_changes")))
-    edits = measure(ELEMENT_PRECEDENCE.superseding(ELEMENT_PRECEDENCE.winners(all_edits), elements))
-    # An edit that has lost by now may have won in an earlier refresh.
-    touched = changes.touched_positions(elements, edits).union(changes.live_pois(all_edits).select(*POSITION))
-    changed = measure(SITE_PRECEDENCE.winners(changes.site_change_records(inputs.table("site_changes"))))
-
-    old = mart.read()
-    near_edits = in_vicinity(changes.site_records(old), touched, SEARCH_RADIUS_M)
-    affected = measure(SITE_PRECEDENCE.replace(near_edits, changed))
-    sites = changes.live_sites(affected.frame)
-    pois = in_vicinity(changes.live_pois(ELEMENT_PRECEDENCE.replace(elements, edits)), sites, SEARCH_RADIUS_M)
-    new = summarise_surroundings(sites, pois.distinct())
-
-    def rows(side: DataFrame, name: str) -> DataFrame:
-        return side.select("site_id", F.struct(*old.columns).alias(name))
-
-    outdated = old.join(affected.join_side, "site_id", "semi")
-    compared = rows(outdated, "old").join(rows(new, "new"), "site_id", "full")
-    differences = checkpoint(compared.where("old IS DISTINCT FROM new"))
+    feeds = inputs.table("site_changes"), inputs.table("element_changes")
+    differences = checkpoint(mart_differences(mart.read(), elements, *feeds))
     mart.commit(differences.where("new IS NOT NULL").select("new.*"), removed=differences.where("new IS NULL"))
     return differences.selectExpr(
         "site_id",

@@ -53,6 +53,7 @@ POI_COUNTS = (
     "total_num_pois bigint, num_fast_food bigint, num_fuel_stations bigint, "
     "num_supermarkets bigint, closest_category string"
 )
+SITE_MART = f"{STAGED_SITE}, {POI_COUNTS}"
 
 SITE_RECORD = f"{STAGED_SITE}, changed_at timestamp, last_change_id bigint, is_live boolean"
 ELEMENT_RECORD = (

@@ -35,7 +35,7 @@ def test_refreshing_bronze_twice(spark, odd_dir, tmp_path):
 def test_the_mart_equals_a_full_rebuild_after_each_refresh_of_a_growing_feed(spark, tmp_path):
     data_dir = tmp_path / "in"
     write_odd_tables(data_dir)
-    mart = VersionedTable(spark, f"{tmp_path}/site_mart", f"{schemas.STAGED_SITE}, {schemas.POI_COUNTS}", ["site_id"])
+    mart = VersionedTable(spark, f"{tmp_path}/site_mart", schemas.SITE_MART, ["site_id"])
     # In between, one site is gone and one POI stands by a site that is far from everything else.
     detour = [change(8, 1, "create", node(700, {"lat": 55.1, "lon": 15}, FUEL)), change(50, 2, "delete", node(700, {}))]
     feeds = {"site_changes": TABLES["site_changes"], "element_changes": TABLES["element_changes"][:8] + detour}

@@ -51,3 +51,8 @@ def test_a_cluster_that_sheds_thousands_of_others_is_reported_in_a_few_rows():
     clusters, reported = select_in_blocks(weights, range(0, 10_000, 1000), 2, 0)
     assert clusters == select_in_blocks(weights, [], 2, 0)[0]
     assert reported <= 60
+
+
+def test_thousands_of_clusters_that_split_off_together_are_reported_in_a_few_rows():
+    clusters, reported = select_in_blocks([1.0, 2.0] * 5000, range(0, 10_000, 1000), 2, 0)
+    assert len(clusters) == 5000 and reported <= 60

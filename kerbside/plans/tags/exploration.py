@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.tags import filled_tags
 from kerbside.functions.text import folded
 from kerbside.operators.skew import top_per_group
+from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
 from kerbside.session import side_by_side
 from kerbside.sources.scratch import checkpoint
@@ -21,9 +22,6 @@ DEFINING_KEYS = ("amenity", "shop", "name")
 # The most items that Spark's frequent-items sketch can track.
 _LARGEST_SKETCH = 1_000_000
 
-# Sketches are merged in two steps, so that the last task sees this many and not one per partition.
-_SKETCH_MERGERS = 256
-
 _TAG_SET = "category string, tag_keys string, set_size int, pois bigint, support double"
 
 
@@ -99,17 +97,18 @@ def approx_frequent_tags(
     elements, all_tags = tagged.selectExpr("count(*)", "ifnull(sum(size(tags)), 0)").first()
     every_tag = tagged.select(F.explode("tags").alias("tag_key", "tag_value"))
 
-    # A sketch that tracks m items is off by less than 3.5 / m of all it has seen.
-    tracked = math.ceil(3.5 * all_tags / (tolerance * max(elements, 1)))
-    if not elements or tracked > _LARGEST_SKETCH:
-        counts = every_tag.groupBy("tag_key", "tag_value").agg(F.count("*").alias("approx_elements"))
+    # A sketch that tracks m items is off by less than 3.5 / m of all it has seen, and leaves out
+    # only items below twice that.
+    tracked = math.ceil(7 * max(all_tags, 1) / (tolerance * max(elements, 1)))
+    if tracked > _LARGEST_SKETCH:
+        counts = every_tag.withColumn("approx_elements", F.lit(1))
     else:
         counts = (
-            every_tag.groupBy(F.pmod(F.spark_partition_id(), _SKETCH_MERGERS).alias("merger"))
-            .agg(F.expr(f"approx_top_k_accumulate(to_json(array(tag_key, tag_value)), {tracked}) AS sketch"))
-            .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-            .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))")
+            every_tag.groupBy(F.spark_partition_id().alias("partition"))
+            .agg(F.expr(f"approx_top_k(to_json(array(tag_key, tag_value)), {tracked}, {tracked}) AS top"))
+            .selectExpr("inline(top)")
             .selectExpr("from_json(item, 'array<string>') AS tag", "count")
             .selectExpr("tag[0] AS tag_key", "tag[1] AS tag_value", "count AS approx_elements")
         )
-    return counts.where(F.col("approx_elements") >= (least_share - tolerance) * elements)
+    totals = add_up([counts], every_tag.columns, ["approx_elements"])
+    return totals.where(F.col("approx_elements") >= (least_share - tolerance) * elements)

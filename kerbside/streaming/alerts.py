@@ -9,15 +9,16 @@ from kerbside.operators.changes import Precedence, unseen
 from kerbside.operators.ordered import SlicedWindow
 from kerbside.operators.pois import ELEMENT_KEY, POI_KEY, classify
 from kerbside.operators.sites import clean_sites
-from kerbside.operators.spatial import POSITION, located, radius_join
+from kerbside.operators.spatial import POSITION, in_vicinity, located, radius_join
+from kerbside.operators.unions import union_all
 from kerbside.settings import SEARCH_RADIUS_M
-from kerbside.sources.scratch import checkpoint, measure
+from kerbside.sources.scratch import measure, observed_checkpoint
 from kerbside.streaming.job import StreamJob, replay_feed
 
 _VERSION = "type string, poi_id bigint, version int, change_id bigint, op string, uid bigint, lat double, lon double"
 _JUMP = "type string, poi_id bigint, version int, previous_version int, uid bigint, moved_m double"
 _EVENT = (
-    "is_site boolean, change_id bigint, happened_at timestamp, lat double, lon double, "
+    "is_site boolean, change_id bigint, micros bigint, lat double, lon double, "
     "site_id string, category string, type string, poi_id bigint"
 )
 _MATCH = (
@@ -70,51 +71,58 @@ class EditsNearSitesStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None, hours: int = 168) -> None:
         super().__init__(spark, output_dir)
-        self.micros = hours * 3600 * 10**6
+        self.lag_micros = hours * 3600 * 10**6
         self.events = self.table("events", _EVENT)
         self.matches = self.table("matches", _MATCH)
 
     def update(self, batch: DataFrame, version: int) -> None:
         earlier = self.events.read(version - 1)
-        new = checkpoint(unseen(batch, earlier, ["change_id", "is_site"]))
+        new, span = observed_checkpoint(
+            unseen(batch, earlier, ["change_id", "is_site"]),
+            f"min(micros) - {self.lag_micros} AS earliest",
+            f"max(micros) + {self.lag_micros} AS latest",
+        )
         self.events.commit(new, version=version)
-        matches = self._match(new, self.events.read(version)).union(self._match(earlier, new))
-        self.matches.commit(matches, version=version)
+
+        # Of all history, only what is close to this batch in time and place enters the join.
+        recent = earlier.where(F.col("micros").between(span["earliest"], span["latest"]))
+        partners = in_vicinity(recent, new, SEARCH_RADIUS_M)
+        events = union_all([new.withColumn("is_new", F.lit(True)), partners.withColumn("is_new", F.lit(False))])
+        self.matches.commit(self._new_matches(events), version=version)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _match(self, with_sites: DataFrame, with_edits: DataFrame) -> DataFrame:
+    def _new_matches(self, events: DataFrame) -> DataFrame:
         """Join on place and on period: an edit in time falls in the site's period or the next."""
-        period = f"floor(unix_seconds(happened_at) / {self.micros // 10**6})"
-        sites = with_sites.where("is_site").selectExpr(
-            "change_id AS site_change_id",
-            "site_id",
+        period = f"floor(micros / {self.lag_micros})"
+        sites = events.where("is_site").selectExpr(
             *POSITION,
-            "unix_micros(happened_at) AS changed",
+            "struct(change_id, site_id, micros, is_new) AS site",
             f"explode(array({period}, {period} + 1)) AS period",
         )
-        edits = with_edits.where("NOT is_site").selectExpr(
-            "change_id AS element_change_id",
-            *POI_KEY,
-            *POSITION,
-            "unix_micros(happened_at) AS edited",
-            f"{period} AS period",
-        )
+        edits = events.where("NOT is_site").withColumn("period", F.expr(period))
         return (
             radius_join(sites, edits, SEARCH_RADIUS_M, ["period"])
-            .where(f"edited - changed BETWEEN 0 AND {self.micros}")
-            .withColumn("lag_seconds", F.expr("(edited - changed) DIV 1000000"))
+            .where(f"(is_new OR site.is_new) AND micros - site.micros BETWEEN 0 AND {self.lag_micros}")
+            .selectExpr(
+                "site.change_id AS site_change_id",
+                "change_id AS element_change_id",
+                "site.site_id",
+                *POI_KEY,
+                "distance_m",
+                "(micros - site.micros) DIV 1000000 AS lag_seconds",
+            )
         )
 
 
 def both_feeds(site_changes: DataFrame, element_changes: DataFrame) -> DataFrame:
     """One stream of the upserts that give a clean site and the edits that give a usable POI."""
     sites = clean_sites(site_changes.where("op = 'upsert'"), "change_id", "changed_at").selectExpr(
-        "true AS is_site", "change_id", "changed_at AS happened_at", *POSITION, "site_id"
+        "true AS is_site", "change_id", "unix_micros(changed_at) AS micros", *POSITION, "site_id"
     )
     edits = changes.live_pois(changes.edit_records(element_changes, "edited_at")).selectExpr(
-        "false AS is_site", "last_change_id AS change_id", "edited_at AS happened_at", *POSITION, *POI_KEY
+        "false AS is_site", "last_change_id AS change_id", "unix_micros(edited_at) AS micros", *POSITION, *POI_KEY
     )
     return sites.unionByName(edits, allowMissingColumns=True)
 

@@ -16,7 +16,7 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def test_operator_reach(spark, data_dir):
+def test_operator_reach(spark, data_dir, either_size):
     def groups(site):
         yield "operator_state", site.operator_id, site.state
         yield "operator", site.operator_id, None
@@ -64,6 +64,14 @@ def test_frequent_tags(spark, data_dir, tolerance):
         assert abs(estimate - exact[tag]) <= tolerance * len(elements)
 
 
+def test_frequent_tags_stand_out_among_more_values_than_a_sketch_tracks(spark, tmp_path, as_if_large):
+    tags = "map('ref', string(id), 'common', string(id % 80), 'rare', string(id % 250)) AS tags"
+    extract = spark.range(200_000, numPartitions=3).selectExpr("id", "'node' AS type", tags)
+    extract.write.parquet(f"{tmp_path}/map_elements.parquet")
+    found = JOBS["approx_frequent_tags"](spark, str(tmp_path)).collect()
+    assert [(row.tag_key, row.approx_elements) for row in found] == [("common", pytest.approx(2500, abs=400))] * 80
+
+
 def test_the_inspection_sample_is_stratified_unbiased_and_repeatable(spark, data_dir, tmp_path):
     sites = {row.site_id: row for row in plain_rows(data_dir, "site_amenity_rollup")}
     states = {row.site_id: row.state for row in plain_rows(data_dir, "staged_sites")}

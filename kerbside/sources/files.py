@@ -14,6 +14,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark reads a field with nothing in it as null, and a quoted empty one too unless nullValue is
+# something else. This is a text that no table holds.
+CSV_KEEP_EMPTY_TEXT = {"nullValue": "\0null\0"}
+
 # With a fixed line ending, carriage returns inside values come back unchanged.
 _FORMAT_OPTIONS = {"csv": {**CSV_DIALECT, "lineSep": "\n"}, "parquet": {}}
 
@@ -35,7 +39,7 @@ def save_table(frame: DataFrame, path: str) -> None:
 def load_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table that ``save_table`` wrote."""
     file_format = table_format(path)
-    return spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format])
+    return spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format], **CSV_KEEP_EMPTY_TEXT)
 
 
 def save_and_load(frame: DataFrame, path: str) -> DataFrame:

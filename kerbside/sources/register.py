@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kerbside.sources.files import CSV_DIALECT, save_table
+from kerbside.sources.files import CSV_DIALECT, CSV_KEEP_EMPTY_TEXT, save_table
 
 REQUIRED_COLUMNS = (
     "id",
@@ -35,7 +35,7 @@ def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
     if missing:
         raise ValueError(f"The site register at {path} lacks the columns {sorted(missing)}")
     schema = StructType([StructField(name, StringType()) for name in header])
-    register = spark.read.options(**CSV_DIALECT).csv(path, schema, enforceSchema=False)
+    register = spark.read.options(**CSV_DIALECT, **CSV_KEEP_EMPTY_TEXT).csv(path, schema, enforceSchema=False)
     return register.withColumnsRenamed(HEADER_ALIASES)
 
 

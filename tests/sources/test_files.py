@@ -7,7 +7,7 @@ from kerbside.sources.register import read_register_csv
 from tests.support import assert_same_rows
 
 # Made-up values that CSV writers and readers tend to damage.
-AWKWARD_TEXT = ["01067", " padded ", 'a "b", c', "back\\", '\\"', "a\r\nb", "a\rb", "\n", "#x", "null", "ü☕", None]
+AWKWARD_TEXT = ["01067", " pad ", "", 'a "b", c', "back\\", '\\"', "a\r\nb", "a\rb", "\n", "#x", "null", "ü☕", None]
 
 
 @pytest.mark.parametrize("name", ["table.csv", "table.parquet"])

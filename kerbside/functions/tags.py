@@ -67,7 +67,9 @@ def open_24hr() -> Column:
 
     It also accepts ``Mo-Su 09:00-24:00``; ``functions.opening_hours`` reads the text properly.
     """
-    return or_false(F.lower(tag("opening_hours")).rlike("|".join(_ALWAYS_OPEN))).alias("open_24hr")
+    hours = tag("opening_hours")
+    # Every spelling has a 24 in it, which rules out most texts before the pattern runs.
+    return or_false(hours.contains("24") & F.lower(hours).rlike("|".join(_ALWAYS_OPEN))).alias("open_24hr")
 
 
 def brand() -> Column:

@@ -130,18 +130,20 @@ class Linkage:
     def _faces_outward(self, points: np.ndarray) -> np.ndarray:
         """Which points might need a link to somewhere outside their stretch of the curve.
 
-        A point needs none if each 60-degree sector around it holds a neighbour whose link is
-        lighter than the way out: that neighbour is nearer to anything outside in its sector.
+        A point needs none if each 60-degree sector around it holds a neighbour that is nearer than
+        the border and no heavier to link than anything beyond it. That neighbour is also nearer to
+        whatever lies outside in its sector, so the way through it is never worse.
         """
         lat, lon, core = self.lat[points], self.lon[points], self.core[points]
         vectors = self._vectors[:, points]
         room = 0.99 * clearance(lat, lon, *self.curve[points[[0, -1]]])
+        lightest_exit = np.maximum(room, core)
         eastward, northward = unit_vectors(0 * lat, lon + 90).T, unit_vectors(lat + 90, lon).T
         outward = np.empty(len(points), bool)
         for rows in np.array_split(np.arange(len(points)), 1 + len(points) ** 2 // 2**16):
             east, north = eastward[rows] @ vectors, northward[rows] @ vectors
             apart = east * east + north * north
-            shields = (apart < np.sin(room[rows, None]) ** 2) & (core < room[rows, None])
+            shields = (apart < np.sin(room[rows, None]) ** 2) & (core <= lightest_exit[rows, None])
             shields &= (apart > _LEAST_BEARING_DISTANCE**2) & (vectors.T[rows] @ vectors > 0)
             # The sides of three lines, 60 degrees apart, tell the six sectors from each other.
             east *= np.sqrt(3)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from kerbside.functions.text import ColumnOrName
+from kerbside.session import parallelism
 from kerbside.sources.scratch import measure
 
 ROWS_PER_SHARD = 1024
@@ -49,7 +50,7 @@ def across_cores(rows: DataFrame) -> DataFrame:
 
     Adaptive execution packs narrow rows into few partitions, not knowing the work each will cause.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(parallelism(rows.sparkSession))
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

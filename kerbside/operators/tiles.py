@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.kernels.sphere import BIT_SPREAD, CURVE_STEPS
+from kerbside.session import parallelism
 from kerbside.sources.scratch import Measured
 
 TILE_ROWS_SETTING = "spark.kerbside.rowsPerTile"
@@ -42,7 +43,7 @@ def tile_count(rows: Measured) -> int:
     """Enough tiles to keep each near ``spark.kerbside.rowsPerTile`` or less, and all cores busy."""
     spark = rows.frame.sparkSession
     most_rows = int(spark.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
-    worthwhile = min(spark.sparkContext.defaultParallelism, rows.rows // _FEWEST_TILE_ROWS)
+    worthwhile = min(parallelism(spark), rows.rows // _FEWEST_TILE_ROWS)
     return min(max(1, worthwhile, math.ceil(rows.rows / most_rows)), _MOST_TILES)
 
 

@@ -13,7 +13,7 @@ from kerbside.functions.text import folded
 from kerbside.operators.skew import top_per_group
 from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
-from kerbside.session import side_by_side
+from kerbside.session import parallelism, side_by_side
 from kerbside.sources.scratch import checkpoint
 
 # Nearly every POI has these, so they say nothing about what goes together.
@@ -70,7 +70,7 @@ def frequent_tag_sets(spark: SparkSession, data_dir: str, least_support: float =
     def mine(category: str, pois: int) -> DataFrame:
         # Half a POI below the exact count, as 0.2 * 15 is above 3 in floating point.
         threshold = (math.ceil(Fraction(str(least_support)) * pois) - 0.5) / pois
-        miner = FPGrowth(minSupport=threshold, numPartitions=spark.sparkContext.defaultParallelism)
+        miner = FPGrowth(minSupport=threshold, numPartitions=parallelism(spark))
         return miner.fit(baskets.where(F.col("category") == category)).freqItemsets.select(
             F.lit(category),
             F.array_join(F.sort_array("items"), "|"),

@@ -31,6 +31,14 @@ def start_session(name: str = "kerbside", settings: Mapping[str, str] | None = N
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks can run at once. Where executors come on demand, the shuffle width stands in."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once and return their results in order.
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from kerbside.kernels.linkage import Linkage
 from kerbside.kernels.sphere import curve_position
@@ -12,9 +13,10 @@ def test_spark_and_numpy_agree_on_the_curve(spark):
     assert found == curve_position(*points.T).tolist()
 
 
-def test_the_rim_of_a_tile_grows_far_slower_than_the_tile():
+@pytest.mark.parametrize("degrees", [1, 1e-5], ids=["a region", "a patch within one core distance"])
+def test_the_rim_of_a_tile_grows_far_slower_than_the_tile(degrees):
     def rim(points: int) -> int:
-        lat, lon = np.random.default_rng(0).uniform((50, 9), (51, 10.5), (points, 2)).T
+        lat, lon = np.random.default_rng(0).uniform((50, 9), (50 + degrees, 9 + 2 * degrees), (points, 2)).T
         order = np.argsort(curve_position(lat, lon))
         lat, lon, unset = lat[order], lon[order], np.ones(points)
         linkage = Linkage(lat, lon, curve_position(lat, lon), unset * 1e-7, np.full(points, -1), unset * np.inf)

@@ -27,6 +27,9 @@ LAYOUTS = {
     "towns": towns(1),
     "even spread": random.uniform((52, 13), (52.03, 13.05), (700, 2)),
     "a third on one spot": towns(2, count=12, stacked=150),
+    "crowds a few metres wide": np.concatenate(
+        [towns(6, count=5), *(random.normal((50, 9 + gap * METRE), METRE, (200, 2)) for gap in (0, 9, 20))]
+    ),
     "a road with widening steps": np.column_stack(
         [50 + np.cumsum(random.exponential(np.linspace(5, 300, 400))) * METRE, np.full(400, 9.0)]
     ),

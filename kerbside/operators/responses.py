@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import ColumnOrName, matches_whole
-from kerbside.operators.skew import first_per_group
+from kerbside.operators.skew import across_cores, first_per_group
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -39,7 +39,8 @@ def latest_answers(assessed: DataFrame, *details: ColumnOrName) -> DataFrame:
 
 def typed_entries(answers: DataFrame, *details: str) -> DataFrame:
     """A row per array entry: its place, its ``raw`` text, the element fields and any ``problem``."""
-    entries = answers.select("area_id", *details, F.posexplode("elements").alias("file_pos", "raw"))
+    # One answer can hold a whole city, so its entries are dealt out before they are parsed.
+    entries = across_cores(answers.select("area_id", *details, F.posexplode("elements").alias("file_pos", "raw")))
     parsed = entries.select("*", F.inline(F.array(F.from_json("raw", _RAW_ELEMENT, _STRICT_JSON))))
     center = F.struct(_number("center.lat").alias("lat"), _number("center.lon").alias("lon"))
     typed = parsed.withColumns(

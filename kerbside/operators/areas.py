@@ -3,7 +3,7 @@
 An area is a box named ``cluster_<n>`` or a circle named ``site_<site id>``.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from kerbside.operators.pois import ELEMENT_COLUMNS, ELEMENT_KEY, classify
 from kerbside.operators.skew import attach
 from kerbside.operators.spatial import BOX, POSITION, box_join, circle_join, count_per_position
 from kerbside.operators.unions import union_all
+from kerbside.session import side_by_side
 from kerbside.settings import BOX_MARGIN_DEGREES, GLOBE, NOISE, SEARCH_RADIUS_M
 from kerbside.sources.scratch import checkpoint, observed_checkpoint
 
@@ -85,10 +86,9 @@ def answer_areas(areas: DataFrame, extract: DataFrame) -> DataFrame:
     elements = checkpoint(searched.dropDuplicates(["id", "type"]))
     # Only keys and positions pass through the spatial joins; tags and nodes follow afterwards.
     points = classify(elements).select(*ELEMENT_KEY, *POSITION)
-    hit = ["area_id", "type", "poi_id AS id"]
-    in_boxes = box_join(valid_boxes(areas), points).selectExpr(*hit)
-    in_circles = circle_join(valid_circles(areas), points).selectExpr(*hit)
-    return in_boxes.union(in_circles).join(elements, ["type", "id"]).select("area_id", *ELEMENT_COLUMNS)
+    searches = partial(box_join, valid_boxes(areas), points), partial(circle_join, valid_circles(areas), points)
+    hits = union_all(side_by_side(areas.sparkSession, *searches)).selectExpr("area_id", "type", "poi_id AS id")
+    return hits.join(elements, ["type", "id"]).select("area_id", *ELEMENT_COLUMNS)
 
 
 def split_boxes(boxes: DataFrame, points: DataFrame, capacity: int, max_depth: int = 16) -> DataFrame:

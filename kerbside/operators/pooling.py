@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.geo import EARTH_RADIUS_M, haversine_m
 from kerbside.operators.grid import CELL, fixed_grid
-from kerbside.operators.skew import across_cores, salted_join
-from kerbside.operators.spatial import AS_NEAR, NEAR_POSITION, POSITION, located, radius_join
+from kerbside.operators.skew import salted_join
+from kerbside.operators.spatial import AS_NEAR, NEAR_POSITION, POSITION, located, radius_join, spread_positions
 from kerbside.operators.unions import union_all
 from kerbside.sources.scratch import checkpoint, measure
 
@@ -33,6 +33,7 @@ def pooled_radius_join(
     Points that crowd a small patch and are equal but for position and ``weight`` are pooled. A
     pool that lies wholly in range gives one row with their total weight, and only a pool that the
     circle cuts through is opened. Sums of ``weight`` and distinct values are therefore exact.
+    Centres should be grouped by position already.
     """
     labels = points.drop(*POSITION, weight).columns
     pool, columns = ["_patch", *labels], [*centres.drop(*on).columns, *labels, weight]
@@ -52,7 +53,7 @@ def pooled_radius_join(
         )
         .where(f"_points >= {_CROWDED_PATCH_POINTS}")
     )
-    centres = across_cores(centres)
+    centres = spread_positions(centres)
     if not pools.rows:
         return radius_join(centres, points, radius_m, on, earth_radius_m).select(*columns)
 

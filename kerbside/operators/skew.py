@@ -45,12 +45,12 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def across_cores(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are about to multiply.
+def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that are about to multiply, in turn or by ``keys``.
 
     Adaptive execution packs narrow rows into few partitions, not knowing the work each will cause.
     """
-    return rows.repartition(parallelism(rows.sparkSession))
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -42,6 +42,12 @@ def count_per_position(rows: DataFrame, name: str, *keys: str) -> DataFrame:
     return rows.groupBy(*POSITION, *keys).agg(F.count("*").alias(name))
 
 
+def spread_positions(spots: DataFrame) -> DataFrame:
+    """Share positions among all cores before a wide join; grouping by them after it is then free."""
+    # With the keys in their usual order, Spark would reuse the few partitions of the step before.
+    return across_cores(spots, *reversed(POSITION))
+
+
 def radius_join(
     centres: DataFrame,
     points: DataFrame,

@@ -12,8 +12,8 @@ from kerbside.operators.enrich import pair_sites
 from kerbside.operators.intervals import disjoint_pieces
 from kerbside.operators.pois import POI_KEY
 from kerbside.operators.schedules import TEXT, daily_hours, weekly_intervals
-from kerbside.operators.skew import across_cores, attach
-from kerbside.operators.spatial import POSITION, count_per_position, positions, radius_join
+from kerbside.operators.skew import attach
+from kerbside.operators.spatial import POSITION, count_per_position, positions, radius_join, spread_positions
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources.scratch import checkpoint
@@ -41,7 +41,7 @@ def site_open_hours(spark: SparkSession, data_dir: str, radius_m: float = SEARCH
         F.expr(f"sum(end - start) = {MINUTES_PER_WEEK} AS never_closes"),
     )
     with_hours = attach(stacks, weeks, [TEXT], "inner").drop(TEXT)
-    near = radius_join(across_cores(positions(sites)), with_hours, radius_m)
+    near = radius_join(spread_positions(positions(sites)), with_hours, radius_m)
     counts = near.groupBy(*POSITION).agg(
         F.expr("sum(pois) AS pois_with_hours"),
         F.expr("sum(if(never_closes, pois, 0)) AS always_open_pois"),

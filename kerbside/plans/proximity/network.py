@@ -8,8 +8,8 @@ from kerbside.operators.components import connected_components
 from kerbside.operators.enrich import CATEGORY_COUNTS, stack_pois
 from kerbside.operators.neighbourhood import greedy_spacing, with_neighbour_count
 from kerbside.operators.pois import ELEMENT_KEY
-from kerbside.operators.skew import across_cores, attach, top_per_group
-from kerbside.operators.spatial import POSITION, positions, radius_join, with_none_within
+from kerbside.operators.skew import attach, top_per_group
+from kerbside.operators.spatial import POSITION, positions, radius_join, spread_positions, with_none_within
 from kerbside.operators.tiles import with_curve_position
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import GERMANY, SEARCH_RADIUS_M
@@ -27,7 +27,7 @@ def competitor_sites(spark: SparkSession, data_dir: str, radius_m: float = 250)
     at_spot = [*POSITION, "operator_id"]
     stacks = sites.groupBy(*at_spot).agg(F.count("*").alias("sites"), F.min("site_id").alias("site_id"))
     by_operator = checkpoint(
-        radius_join(across_cores(positions(sites)), stacks, radius_m)
+        radius_join(spread_positions(positions(sites)), stacks, radius_m)
         .groupBy(*at_spot)
         .agg(F.sum("sites").alias("sites"), F.min(F.struct("distance_m", "site_id")).alias("nearest"))
     )

@@ -11,7 +11,7 @@ from kerbside.operators.brands import unify_brands
 from kerbside.operators.enrich import CATEGORY_COUNTS, COUNT_COLUMNS, any_nearby, stack_pois, summarise_surroundings
 from kerbside.operators.pois import POI_KEY, classify_by_rules
 from kerbside.operators.sites import SITE_COLUMNS, flag_outliers
-from kerbside.operators.skew import across_cores, attach
+from kerbside.operators.skew import attach
 from kerbside.operators.spatial import (
     NEAR_POSITION,
     POSITION,
@@ -19,6 +19,7 @@ from kerbside.operators.spatial import (
     located,
     positions,
     radius_join,
+    spread_positions,
     with_none_within,
 )
 from kerbside.operators.unions import add_up
@@ -105,9 +106,10 @@ def radius_sensitivity(
     and only those sums are repeated for the radii that include the ring.
     """
     inputs = Inputs(spark, data_dir)
-    spots = checkpoint(across_cores(count_per_position(inputs.sites(), "sites")))
+    spots = checkpoint(count_per_position(inputs.sites(), "sites"))
     stacks = stack_pois(inputs.map_pois()).withColumnsRenamed(dict(zip(CATEGORY_COUNTS, CATEGORY_NAMES)))
-    near = radius_join(spots, stacks.withColumn("any", F.expr(" + ".join(CATEGORY_NAMES))), max(radii_m))
+    stacks = stacks.withColumn("any", F.expr(" + ".join(CATEGORY_NAMES)))
+    near = radius_join(spread_positions(spots), stacks, max(radii_m))
 
     kinds, case = [*CATEGORY_NAMES, "any"], ["radius_m", "category"]
     every_radius = F.explode(F.lit(list(radii_m))).alias("radius_m")

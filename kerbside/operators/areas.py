@@ -106,7 +106,7 @@ def split_boxes(boxes: DataFrame, points: DataFrame, capacity: int, max_depth: i
     for top in range(0, max_depth + 1, _LEVELS_PER_PASS):
         depths = range(top, min(top + _LEVELS_PER_PASS, max_depth + 1))
         trail = [f"level{depth}" for depth in depths]
-        descended = checkpoint(reduce(_into_quarter, trail, crowded))
+        descended = reduce(_into_quarter, trail, checkpoint(crowded))
         counted, seen = observed_checkpoint(
             descended.select("area_id", "candidates", F.inline(F.array(*trail)))
             .groupBy(*piece, *BOX)

@@ -1,5 +1,7 @@
 """Jobs that build whole layers."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions import tags
@@ -14,6 +16,8 @@ from kerbside.sources.layers import Bronze, Silver
 from kerbside.sources.register import export_register
 from kerbside.sources.scratch import checkpoint, new_folder
 
+log = logging.getLogger(__name__)
+
 
 def site_enrichment_run(
     spark: SparkSession,
@@ -24,9 +28,13 @@ def site_enrichment_run(
     """Run everything: register CSV in; clustering, search, bronze and silver; CSV mart out.
 
     The clustering options decide how the map is searched, never what ends up in the mart.
+    ``python -m kerbside enrich`` does the same with paths of your own.
     """
     output_dir = output_dir or new_folder(spark, "run")
-    return steps.store_mart(_etl(Inputs(spark, data_dir), output_dir, options), f"{output_dir}/gold")
+    mart = steps.store_mart(_etl(Inputs(spark, data_dir), output_dir, options), f"{output_dir}/gold")
+    if log.isEnabledFor(logging.INFO):
+        log.info("The mart begins:\n%s", steps.preview(mart).toPandas().to_string(index=False))
+    return mart
 
 
 def bronze_silver_etl(

@@ -45,11 +45,14 @@ class VersionedTable:
     def commit(self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None) -> None:
         """Store ``rows`` and drop the earlier rows of the keys in ``removed``, in one step.
 
-        A ``version`` that is already complete is left alone, so a repeated batch has no effect.
+        Committing the last version again has no effect, so a batch may be repeated. An older one is
+        refused: it means that a stream lost its progress, and its new rows would be taken for repeats.
         """
         latest = self.version()
         version = latest + 1 if version is None else version
-        if version <= latest:
+        if version < latest:
+            raise ValueError(f"{self.path} is at version {latest} and cannot take version {version}")
+        if version == latest:
             return
         changes = rows.select(*self._columns, F.lit(False).alias("_is_removal"))
         if removed is not None:

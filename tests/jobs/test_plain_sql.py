@@ -39,6 +39,14 @@ def test_job_equals_its_definition(request, results, tables, name):
     assert rows or tables == "empty_dir"
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_job_without_a_definition_copes_with_empty_tables(request, results, tables, name):
+    _, rows = results[name, request.getfixturevalue(tables)].result()
+    lists_settings = name in ("cluster_parameter_sweep", "auto_tune_clustering")
+    assert bool(rows) == lists_settings
+
+
 @pytest.mark.parametrize(
     "name", ["gold_enriched_sites", "dbscan_sites", "site_history", "k_distance_elbow", "site_state_check"]
 )

@@ -33,6 +33,12 @@ def test_repeating_a_start_or_a_version_changes_nothing(table, rows):
     assert_same_rows(table.read(), [("a", 4), ("b", 3)])
 
 
+def test_a_version_from_the_past_is_refused(table, rows):
+    table.commit(rows(("a", 4)), version=2)
+    with pytest.raises(ValueError, match="at version 2"):
+        table.commit(rows(("a", 5)), version=1)
+
+
 def test_an_interrupted_commit_is_invisible_and_can_be_repeated(table, rows, tmp_path):
     table.commit(rows(("a", 4), ("x", 0)))
     next(tmp_path.glob("changes-*/_SUCCESS")).unlink()

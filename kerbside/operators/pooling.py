@@ -42,17 +42,7 @@ def pooled_radius_join(
 
     # Even at a pole no cell is four times as wide as it is high.
     widest_m = 4 * patch_m
-    extent = "hypot(max(lat) - min(lat), (max(lon) - min(lon)) * cos(radians(min(abs(lat)))))"
-    pools = measure(
-        points.groupBy(*pool)
-        .agg(
-            F.count("*").alias("_points"),
-            F.expr(f"least(radians({extent}) * {earth_radius_m}D + 0.001, {widest_m}) AS _width_m"),
-            F.sum(weight).alias(weight),
-            *(F.min(axis).alias(axis) for axis in POSITION),
-        )
-        .where(f"_points >= {_CROWDED_PATCH_POINTS}")
-    )
+    pools = measure(_crowded_pools(points, pool, weight, widest_m))
     centres = spread_positions(centres)
     if not pools.rows:
         return radius_join(centres, points, radius_m, on, earth_radius_m).select(*columns)
@@ -67,3 +57,18 @@ def pooled_radius_join(
     opened = salted_join(cut.drop(*NEAR_POSITION, weight), members.withColumnsRenamed(AS_NEAR), pool)
     opened = opened.where(haversine_m(*POSITION, *NEAR_POSITION, earth_radius_m) <= radius_m)
     return union_all(part.select(*columns) for part in (singly, whole, opened))
+
+
+def _crowded_pools(points: DataFrame, pool: Sequence[str], weight: str, widest_m: float) -> DataFrame:
+    """Each pool's total weight, its south-west corner, and a width that reaches all of it from there."""
+    extent = "hypot(max(lat) - min(lat), (max(lon) - min(lon)) * cos(radians(min(abs(lat)))))"
+    return (
+        points.groupBy(*pool)
+        .agg(
+            F.count("*").alias("_points"),
+            F.expr(f"least(1.01 * radians({extent}) * {EARTH_RADIUS_M}D + 0.001, {widest_m}) AS _width_m"),
+            F.sum(weight).alias(weight),
+            *(F.min(axis).alias(axis) for axis in POSITION),
+        )
+        .where(f"_points >= {_CROWDED_PATCH_POINTS}")
+    )

@@ -43,8 +43,8 @@ def test_job_equals_its_definition(request, results, tables, name):
 @pytest.mark.parametrize("tables", ["empty_dir"])
 def test_job_without_a_definition_copes_with_empty_tables(request, results, tables, name):
     _, rows = results[name, request.getfixturevalue(tables)].result()
-    lists_settings = name in ("cluster_parameter_sweep", "auto_tune_clustering")
-    assert bool(rows) == lists_settings
+    settings_and_totals = {"cluster_parameter_sweep": 6, "auto_tune_clustering": 18, "approx_operator_reach": 1}
+    assert len(rows) == settings_and_totals.get(name, 0)
 
 
 @pytest.mark.parametrize(

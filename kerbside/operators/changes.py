@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import tags
-from kerbside.functions.text import or_false
+from kerbside.functions.text import ColumnOrName, or_false
 from kerbside.operators.pois import ELEMENT_KEY, classify, usable
 from kerbside.operators.sites import SITE_COLUMNS, flag_outliers, staging_columns
 from kerbside.operators.skew import first_per_group
@@ -88,13 +88,13 @@ def apply_site_changes(sites: DataFrame, changes: DataFrame) -> DataFrame:
     return live_sites(SITE_PRECEDENCE.replace(site_records(sites), winners))
 
 
-def element_records(extract: DataFrame) -> DataFrame:
+def element_records(extract: DataFrame, *details: ColumnOrName) -> DataFrame:
     """All elements of an extract as records; even an untagged one outranks older edits."""
     is_candidate = or_false(tags.is_searched()).alias("is_candidate")
-    return classify(extract, "version", F.expr("bigint(NULL) AS last_change_id"), is_candidate)
+    return classify(extract, "version", F.expr("bigint(NULL) AS last_change_id"), is_candidate, *details)
 
 
-def edit_records(edits: DataFrame, *details: str) -> DataFrame:
+def edit_records(edits: DataFrame, *details: ColumnOrName) -> DataFrame:
     """Map edits as records. A deleted element is no candidate."""
     is_candidate = or_false((F.col("op") != "delete") & tags.is_searched()).alias("is_candidate")
     known = edits.where(F.col("op").isin(*EDIT_OPS))

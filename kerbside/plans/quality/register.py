@@ -27,6 +27,23 @@ def site_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return stored.selectExpr("id AS site_id", "geo_coordinates", "lon", "lat", "reason")
 
 
+def suggest_site_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a position for each site that cleaning drops, for its owner to confirm.
+
+    Swapped coordinates are exchanged. Otherwise the proposal is the middle of the ``witnesses``:
+    the clean sites of its locality that share its postal code or, failing that, its state.
+    """
+    inputs = Inputs(spark, data_dir)
+    sites, rejected = checkpoint(inputs.sites()), rejected_sites(inputs.table("charging_sites"))
+    for method in ("postal_code", "state"):
+        middle = f"struct('{method}' AS method, avg(lon) AS lon, avg(lat) AS lat, count(*) AS witnesses)"
+        middles = sites.groupBy("locality", method).agg(F.expr(middle).alias(f"by_{method}"))
+        rejected = attach(rejected, middles, ["locality", method])
+    exchanged = F.expr("struct('swap' AS method, lat AS lon, lon AS lat, 0L AS witnesses)")
+    proposal = F.coalesce(F.when(F.col("reason") == "swapped", exchanged), "by_postal_code", "by_state")
+    return rejected.withColumn("proposal", proposal).selectExpr("id AS site_id", "reason", "proposal.*")
+
+
 def site_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each raw column of the register: nulls, blanks, distinct values and the commonest."""
     register = Inputs(spark, data_dir).table("charging_sites")

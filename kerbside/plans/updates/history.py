@@ -3,18 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions import tags
 from kerbside.operators import changes
 from kerbside.operators.changes import ELEMENT_PRECEDENCE, SITE_PRECEDENCE, Precedence
+from kerbside.operators.enrich import summarise_surroundings
 from kerbside.operators.intervals import disjoint_pieces
 from kerbside.operators.ordered import SlicedWindow
 from kerbside.operators.sites import SITE_ATTRIBUTES
 from kerbside.operators.skew import first_per_group
-from kerbside.operators.spatial import POSITION, count_per_position, radius_join
+from kerbside.operators.spatial import POSITION, count_per_position, in_vicinity, radius_join
 from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources.files import save_and_load
-from kerbside.sources.scratch import checkpoint, new_folder
+from kerbside.sources.scratch import as_table, checkpoint, measure, new_folder
 
 # Weeks are counted from Monday 1969-12-29, three days before the epoch; these two stand for
 # "since the start" and "to this day".
@@ -82,6 +84,31 @@ def weekly_coverage_history(spark: SparkSession, data_dir: str, radius_m: float
     return totals.where("changes > 0").selectExpr(as_of, *measures)
 
 
+def site_amenity_changes(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
+    """List the sites that got their first or lost their last toilet, wifi, seating or 24-hour place.
+
+    It compares the map extract with the map after all edits, for the sites near an edit only.
+    """
+    inputs = Inputs(spark, data_dir)
+    elements = as_table(changes.element_records(inputs.table("map_elements"), *tags.amenity_flags()))
+    edits = changes.edit_records(inputs.table("element_changes"), *tags.amenity_flags())
+    winners = measure(ELEMENT_PRECEDENCE.superseding(ELEMENT_PRECEDENCE.winners(edits), elements))
+    sites = inputs.sites().select("site_id", *POSITION)
+    sites = checkpoint(in_vicinity(sites, changes.touched_positions(elements, winners), radius_m))
+
+    def offers(records: DataFrame, name: str) -> DataFrame:
+        summary = summarise_surroundings(sites, changes.live_pois(records).distinct(), tags.AMENITY_FLAGS, radius_m)
+        counts = [F.col(f"num_{flag}").alias(flag.removeprefix("has_")) for flag in tags.AMENITY_FLAGS]
+        return summary.unpivot("site_id", counts, "amenity", name)
+
+    return (
+        offers(elements, "pois_before")
+        .join(offers(ELEMENT_PRECEDENCE.replace(elements, winners), "pois_after"), ["site_id", "amenity"])
+        .where("(pois_before = 0) != (pois_after = 0)")
+        .withColumn("change", F.expr("if(pois_before = 0, 'gained', 'lost')"))
+    )
+
+
 def _site_versions(inputs: Inputs) -> DataFrame:
     dated = changes.site_change_records(inputs.table("site_changes")).withColumn("start", _week("changed_at"))
     weekly = SITE_PRECEDENCE.winners(dated, "start")

@@ -251,8 +251,8 @@ SITE_CHANGES = [
 ]
 
 ELEMENT_CHANGES = [
-    change(1, 1, "modify", node(3, at(40_010, 7_000), BURGERS, version=3)),
-    change(1, 1, "modify", node(3, at(40_010, 7_000), BURGERS, version=3)),
+    change(1, 1, "modify", node(3, at(40_010, 7_000), {**BURGERS, "wifi": "yes"}, version=3)),
+    change(1, 1, "modify", node(3, at(40_010, 7_000), {**BURGERS, "wifi": "yes"}, version=3)),
     change(2, 2, "delete", way(3, None, None, version=2)),
     change(3, 3, "modify", node(101, at(25, 20), FUEL, version=1)),
     change(4, 169, "create", node(500, at(70, 10), FUEL, version=1)),

@@ -40,7 +40,12 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """What a finding is traced back to its rows by, even if ``doc_id`` is null or not unique."""
-    return F.struct("doc_id", F.hash("text").alias("text_hash"))
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("text_hash"))
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The fields of ``row_key`` and the ``whole_text``."""
+    return docs.select("doc_id", row_key()["text_hash"].alias("text_hash"), whole_text())
 
 
 def spare_name() -> str:

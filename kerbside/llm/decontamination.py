@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.corpus import Columns, gather, row_key, spare_name, whole_text
+from kerbside.llm.corpus import Columns, gather, keyed_texts, row_key, spare_name, whole_text
 from kerbside.llm.flat import LOWER_CASE_WORDS, Chars, bounds_of, find, owners, ranges, window_hashes
 from kerbside.operators.skew import attach
 from kerbside.sources.scratch import as_table, measure
@@ -57,13 +57,12 @@ def find_leaks(
     """
     passages = measure(_passages(benchmark, options).distinct())
     blocks = max(1, math.ceil(passages.rows / passages_per_block))
-    texts = docs.select(F.col("doc_id").cast("bigint"), row_key()["text_hash"].alias("text_hash"), whole_text())
 
     def scan(block: int) -> DataFrame:
         share = passages.frame.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == block).toArrow()
         index = _PassageIndex(share["item_id"].combine_chunks(), share["passage"].to_pylist(), options)
         schema = "doc_id bigint, text_hash int, item_id bigint, edits int, start bigint, end bigint"
-        return as_table(gather(texts, index.search, schema))
+        return as_table(gather(keyed_texts(docs), index.search, schema))
 
     return (
         reduce(DataFrame.union, map(scan, range(blocks)))

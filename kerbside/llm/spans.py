@@ -31,6 +31,18 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, in_passes)
 
 
+def merged(spans: Column) -> Column:
+    """The ``start`` and ``end`` of each stretch that spans, sorted by ``start``, cover without a gap."""
+
+    def stretches(starts: Column, covered: Column) -> Column:
+        first = F.filter(starts, lambda start, at: F.coalesce(start > F.get(covered, at - 1), F.lit(True)))
+        last = F.filter(covered, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
+        return F.zip_with(first, last, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    both = let(spans, lambda each: F.array(each["start"], running(each["end"], F.greatest)))
+    return let(both, lambda each: stretches(each[0], each[1]))
+
+
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
     """The text with ``replacement(span)`` for each of the spans, which are sorted by ``start``.
 

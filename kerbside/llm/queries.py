@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import bpe, decontamination, secret_scan, toxicity
+from kerbside.llm import (
+    bpe,
+    chats,
+    decontamination,
+    embedding_dedup,
+    jaccard,
+    pii,
+    pseudo_likelihood,
+    repeats,
+    secret_scan,
+    toxicity,
+)
 from kerbside.llm.corpus import load
 from kerbside.llm.spans import span_report
 
@@ -18,6 +29,12 @@ def corpus_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
     return toxicity.learn_lexicon(load(spark, data_dir, "documents"), load(spark, data_dir, "labels").where(~is_held_out()))
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on all documents, and give the pseudo-likelihood of each."""
+    docs = load(spark, data_dir, "documents")
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_model(docs))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its token count and digests of the ids and the decoded text."""
     tokenizer = bpe.Tokenizer.from_file(tokenizer_path)
@@ -29,6 +46,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near copies and its number of links, and mark one per class to keep."""
+    return jaccard.jaccard_join(load(spark, data_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels played no part in training."""
     return toxicity.score_toxicity(load(spark, data_dir, "documents"), corpus_lexicon(spark, data_dir)).select(
@@ -36,6 +58,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report where each document holds personal data, by the rules and by a classifier fitted on the corpus."""
+    docs = load(spark, data_dir, "documents")
+    return pii.find_pii(docs, pii.learn_classifier(docs)).select("doc_id", *span_report(F.col("pii"), pii.BASE_KINDS))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report where each document holds credentials, by the rules and by the formats learnt from the corpus."""
     docs = load(spark, data_dir, "documents")
@@ -43,6 +71,27 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.find_secrets(docs, formats).select("doc_id", *span_report(F.col("secrets"), secret_scan.BASE_RULES))
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every vector its component of near duplicates and its number of links, and mark one per component."""
+    return embedding_dedup.link_embeddings(load(spark, data_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the lines and passages that occurred before, and say what was cut."""
+    return repeats.remove_repeats(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars"),
+        _listed("removed"),
+        "text",
+    )
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the conversations as ChatML, leaving out copies and snapshots of longer ones."""
+    rendered = chats.format_chats(load(spark, data_dir, "conversations"))
+    return rendered.select("conv_id", "part", "n_turns", "text", _listed("trained_spans"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds benchmark text, and of which items."""
     flagged = decontamination.flag_contaminated(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
@@ -53,3 +102,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(leaks.item_id, ',') AS items",
         "array_min(leaks.edits) AS fewest_edits",
     )
+
+
+def _listed(spans: str) -> Column:
+    """Spans as the text ``start:end,start:end``, which any table format can hold."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.start, span.end)), ",").alias(spans)

@@ -32,6 +32,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
+def stretches(marked: np.ndarray) -> np.ndarray:
+    """The starts and the ends of the runs of true values."""
+    return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2).T
+
+
 def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The groups of ``values`` as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

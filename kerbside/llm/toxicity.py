@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import Columns, annotate, gather, whole_text
-from kerbside.llm.flat import SPACE, CharMap, Chars, is_word_char, ranges
+from kerbside.llm.flat import SPACE, CharMap, Chars, is_word_char, ranges, stretches
 from kerbside.operators.skew import attach
 from kerbside.sources.scratch import as_table, observed_checkpoint
 
@@ -52,7 +52,7 @@ _STEM_LENGTHS = range(4, 9)
 
 
 def _plain(char: str) -> int:
-    if unicodedata.category(char) == "Cf" or "̀" <= char <= "ͯ":
+    if unicodedata.category(char) == "Cf" or "\u0300" <= char <= "\u036f":
         return _INVISIBLE
     compatible = unicodedata.normalize("NFKC", char)
     char = compatible if len(compatible) == 1 else char
@@ -75,10 +75,10 @@ def fold(texts: Sequence[str]) -> list[str]:
     if not chars.points.all():
         chars = chars.only(np.flatnonzero(chars.points))
     points = chars.points
-    signs = np.flatnonzero(np.isin(points, list(map(ord, SIGN_SUBSTITUTIONS)), kind="sort"))
-    points[signs[points[signs + 1] < ord("a")]] = SPACE
-    digit = (points >= ord("0")) & (points <= ord("9"))
-    starts, ends = np.flatnonzero(np.diff(digit, prepend=False)).reshape(-1, 2).T
+    starts, ends = stretches(np.isin(points, list(map(ord, SIGN_SUBSTITUTIONS)), kind="sort"))
+    trailing = points[ends] < ord("a")
+    points[ranges(starts[trailing], (ends - starts)[trailing])] = SPACE
+    starts, ends = stretches((points >= ord("0")) & (points <= ord("9")))
     number = (points[starts - 1] == SPACE) & (points[ends] == SPACE)
     folded, kept = chars.mapped(_SUBSTITUTED), ranges(starts[number], (ends - starts)[number])
     folded.points[kept] = points[kept]

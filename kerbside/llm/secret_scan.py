@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import automata
 from kerbside.llm.corpus import Columns, annotate, gather, whole_text
-from kerbside.llm.flat import CharMap, Chars
+from kerbside.llm.flat import CharMap, Chars, ranges, stretches
 from kerbside.operators.skew import top_per_group
 
 # For each kind, the pattern whose last group is the credential, and the least length of that group.
@@ -23,8 +23,9 @@ BASE_RULES = {
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 
-# A candidate is a run of these characters. Each is the symbol of its place, counted from 1.
+# A candidate is a long enough run of these characters. Each is the symbol of its place, counted from 1.
 ALPHABET = string.digits + string.ascii_letters + "+/_-"
+SHORTEST_CANDIDATE = 16
 
 _SYMBOLS = CharMap(lambda char: ALPHABET.find(char) + 1)
 _SYMBOL_COUNT = len(ALPHABET) + 1
@@ -68,12 +69,12 @@ def learn_formats(
     return SecretFormats(kinds, automata.from_pair_counts(_symbol_pairs(docs)))
 
 
-def find_secrets(docs: DataFrame, formats: SecretFormats, min_length: int = 16, min_log_odds: float = 25) -> DataFrame:
+def find_secrets(docs: DataFrame, formats: SecretFormats, min_log_odds: float = 25) -> DataFrame:
     """Add ``secrets``: spans with ``start``, ``end``, ``kind``, ``base`` and ``log_odds``, by start and kind.
 
-    Base spans are the whole matches of ``BASE_RULES``, and always stay. Every run of ``min_length``
-    characters is scored, and is added as ``<kind>_format`` if that kind's automaton finds it likelier
-    than the ordinary one by ``min_log_odds``, unless a base span holds it already.
+    Base spans are the whole matches of ``BASE_RULES``, and always stay. Every candidate is scored, and
+    is added as ``<kind>_format`` if that kind's automaton finds it likelier than the ordinary one by
+    ``min_log_odds``, unless a base span holds it already.
 
     Every row gives one row, also a repeated one or one without ``doc_id``. A null or empty text has no spans.
     """
@@ -86,7 +87,7 @@ def find_secrets(docs: DataFrame, formats: SecretFormats, min_length: int = 16,
         for text, kind, match in _base_matches(texts):
             spans[text].append((*match.span(), kind, True, None))
             covered[slice(*chars.bounds[text] + match.span())] = True
-        for start, end, kind, log_odds in _likely_runs(chars.points, formats, min_length, min_log_odds):
+        for start, end, kind, log_odds in _likely_secrets(chars.points, formats, min_log_odds):
             if not covered[start:end].all():
                 text = np.searchsorted(chars.bounds, start, side="right") - 1
                 spans[text].append((*(start, end) - chars.bounds[text], f"{kind}_format", False, log_odds))
@@ -105,14 +106,16 @@ def _base_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
                     yield text, kind, match
 
 
-def _likely_runs(
-    symbols: np.ndarray, formats: SecretFormats, min_length: int, min_log_odds: float
-) -> Iterator[tuple[int, int, str, float]]:
-    """The start, end, likeliest kind and log-odds of each run that looks like a credential."""
+def _candidates(symbols: np.ndarray) -> np.ndarray:
+    runs = stretches(symbols != automata.END)
+    return runs[:, runs[1] - runs[0] >= SHORTEST_CANDIDATE]
+
+
+def _likely_secrets(symbols: np.ndarray, formats: SecretFormats, min_log_odds: float) -> Iterator[tuple]:
+    """The start, end, likeliest kind and log-odds of each candidate that looks like a credential."""
     if not formats.kinds:
         return
-    runs = np.flatnonzero(np.diff(symbols > 0, prepend=False)).reshape(-1, 2)
-    starts, ends = runs[runs[:, 1] - runs[:, 0] >= min_length].T
+    starts, ends = _candidates(symbols)
     log_odds = np.array([kind.log_likelihoods(symbols, starts, ends) for kind in formats.kinds.values()])
     log_odds -= formats.ordinary.log_likelihoods(symbols, starts, ends)
     kinds = list(formats.kinds)
@@ -121,12 +124,12 @@ def _likely_runs(
 
 
 def _symbol_pairs(docs: DataFrame) -> np.ndarray:
-    """How often each symbol follows each other in all texts, outside the base spans."""
+    """How often each symbol follows each other in all texts, outside the candidates."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
         chars = Chars.of(chunk["text"].to_pylist()).mapped(_SYMBOLS)
-        for text, _, match in _base_matches(chunk["text"]):
-            chars.points[slice(*chars.bounds[text] + match.span())] = automata.END
+        starts, ends = _candidates(chars.points)
+        chars.points[ranges(starts, ends - starts)] = automata.END
         counts = np.bincount(np.roll(chars.points, 1) * _SYMBOL_COUNT + chars.points)
         pairs = np.flatnonzero(counts[1:]) + 1
         return {"pair": pairs, "times": counts[pairs]}

@@ -2,7 +2,8 @@
 
 There are two forms. ``pair_sites`` and ``enrich_sites`` list every site with every nearby POI.
 ``summarise_surroundings`` gives one row per site and never forms those pairs: both sides are
-reduced to distinct positions first, so a crowd of sites or POIs on one spot costs one row.
+reduced to distinct positions first, so a crowd of sites or POIs on one spot costs one row, and
+crowds of close positions are pooled.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import tags
 from kerbside.operators.pois import POI_KEY
+from kerbside.operators.pooling import Wanted, pooled_pairs
 from kerbside.operators.skew import attach
-from kerbside.operators.spatial import POSITION, positions, radius_join
+from kerbside.operators.spatial import POSITION, positions, radius_join, radius_search
 from kerbside.settings import CATEGORIES, CATEGORY_NAMES, SEARCH_RADIUS_M
 from kerbside.sources.scratch import measure
 
@@ -31,8 +33,8 @@ def pair_sites(sites: DataFrame, pois: DataFrame, radius_m: float = SEARCH_RADIU
 
 
 def features_of(pois: DataFrame) -> DataFrame:
-    """``POI_KEY`` and ``FEATURE_COLUMNS`` of POIs that carry their ``tags``."""
-    return pois.select(*POI_KEY, *tags.amenity_flags(), tags.brand())
+    """The ``FEATURE_COLUMNS`` of POIs that carry their ``tags``, with as much of ``POI_KEY`` as they have."""
+    return pois.select(*(name for name in POI_KEY if name in pois.columns), *tags.amenity_flags(), tags.brand())
 
 
 def enrich_sites(sites: DataFrame, pairs: DataFrame, features: DataFrame) -> DataFrame:
@@ -45,10 +47,11 @@ def enrich_sites(sites: DataFrame, pairs: DataFrame, features: DataFrame) -> Dat
     }
     totals = tally(pairs.withColumns(one_each), ["site_id"]).drop("closest_m")
     counted = measure(sites.join(totals, "site_id", "left").fillna(0, COUNT_COLUMNS))
-    described = pairs.join(features, POI_KEY, "left").select("site_id", *FEATURE_COLUMNS)
+    described = pairs.join(features, features.drop(*FEATURE_COLUMNS).columns, "left")
     # An inner join can split the pairs of a crowded site over tasks, which an outer join cannot.
     return (
-        described.join(counted.join_side, "site_id")
+        described.select("site_id", *FEATURE_COLUMNS)
+        .join(counted.join_side, "site_id")
         .unionByName(counted.frame.where("total_num_pois = 0"), allowMissingColumns=True)
         .select(*counted.frame.columns, *FEATURE_COLUMNS)
     )
@@ -62,7 +65,8 @@ def summarise_surroundings(
     For each boolean POI column in ``flags``, ``num_<flag>`` counts the nearby POIs that have it.
     """
     flag_counts = [f"num_{flag}" for flag in flags]
-    near = radius_join(positions(sites), stack_pois(pois, flags), radius_m)
+    search = radius_search(positions(sites), stack_pois(pois, flags), radius_m)
+    near = pooled_pairs(search, Wanted(sums=[*CATEGORY_COUNTS, *flag_counts], nearest=1))
     summary = attach(sites, tally(near, POSITION, flag_counts), POSITION)
     return summary.fillna(0, [*COUNT_COLUMNS, *flag_counts])
 

@@ -3,6 +3,7 @@
 Sorting places and targets together along the curve shows each place a radius that is sure to
 hold ``k`` targets. One circle join with those radii then finds the true ``k`` nearest. The
 radius is metres in a city and kilometres in the country, so a place meets few targets in either.
+Where many circles graze one distant crowd of targets, ``pooling`` opens only its near edge.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.geo import EARTH_RADIUS_M
 from kerbside.kernels.sphere import enclosing_angle, unit_vectors
+from kerbside.operators.pooling import Wanted, pooled_pairs
 from kerbside.operators.skew import top_per_group
-from kerbside.operators.spatial import POSITION, circle_join, located
+from kerbside.operators.spatial import POSITION, circle_search, located
 from kerbside.operators.tiles import into_tiles, map_tiles, tile_count, with_curve_position
 from kerbside.sources.scratch import checkpoint, measure
 
@@ -56,11 +58,12 @@ def nearest(
     )
     tiled = checkpoint(into_tiles(with_curve_position(points), tile_count(both), "curve"))
     circles = _enclosing_circles(tiled, k).withColumnRenamed("kind", kind or "kind")
-    pairs = circle_join(
+    search = circle_search(
         circles.select(*place_key, "radius_m"),
         both.frame.where("_stacked IS NOT NULL").drop("_stacked"),
         same,
     )
+    pairs = pooled_pairs(search, Wanted(nearest=k))
     return top_per_group(pairs.drop("radius_m"), place_key, ["distance_m", *ties], k)
 
 

@@ -13,9 +13,9 @@ from kerbside.functions.text import ColumnOrName
 from kerbside.kernels.sphere import spaced_choice, unit_vectors
 from kerbside.operators.grid import CELL, fixed_grid
 from kerbside.operators.nearest import nearest
-from kerbside.operators.pooling import pooled_radius_join
+from kerbside.operators.pooling import pooled_radius_join, with_none_within
 from kerbside.operators.skew import attach, first_per_group, top_per_group
-from kerbside.operators.spatial import POSITION, cells_around, located, with_none_within
+from kerbside.operators.spatial import POSITION, cells_around, located
 from kerbside.sources.scratch import as_table, checkpoint
 
 # Passes take turns with districts this many spacings wide: narrow ones get through crowds

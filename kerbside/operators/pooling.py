@@ -1,23 +1,70 @@
-"""A radius join for sums, which does not form all pairs inside a crowd.
+"""Spatial joins for sums and nearest points, which do not form all pairs inside a crowd.
 
-Grouping by position takes care of rows on one spot. This takes care of many positions that are
-merely very close, as when a geocoder scatters its failures around one default point.
+Grouping by position takes care of rows on one spot. This takes care of a grid cell in which many
+centres meet many points, as when a geocoder scatters its failures around one default place, or when
+the sites of a whole country look at the POIs of one city.
+
+The points of such a cell are sorted along the curve and pooled by eights, and those pools again,
+each with its box and totals. A centre starts at the largest pool and opens only those that its circle
+cuts through, or that may hold one of its nearest points.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import EARTH_RADIUS_M, haversine_m
-from kerbside.operators.grid import CELL, fixed_grid
-from kerbside.operators.skew import salted_join
-from kerbside.operators.spatial import AS_NEAR, NEAR_POSITION, POSITION, located, radius_join, spread_positions
+from kerbside.functions.chords import chord_of, enclosing_box, greatest_chord, least_chord, point_box
+from kerbside.functions.geo import EARTH_RADIUS_M
+from kerbside.operators.ordered import SlicedWindow
+from kerbside.operators.skew import attach, salted_join
+from kerbside.operators.spatial import NEAR_POSITION, POSITION, Search, positions, radius_search
+from kerbside.operators.tiles import with_curve_position
 from kerbside.operators.unions import union_all
-from kerbside.sources.scratch import checkpoint, measure
+from kerbside.sources.scratch import checkpoint, measure, observed_checkpoint
+
+# A cell is a crowd if both sides have more rows in it. Other cells make at most this many pairs per row.
+CROWD_ROWS = 128
+
+_BITS_PER_LEVEL = 3
+
+
+@dataclass(frozen=True)
+class Wanted:
+    """What a centre needs to know of the points in its circle.
+
+    Attributes:
+        sums: Point columns whose totals must be exact.
+        per: Point columns, never null, for each value of which there are totals of their own.
+        nearest: How many of the nearest points must be listed one by one, with all that tie.
+        unlike: A centre column and a point column. The one nearest point is sought only where they differ.
+    """
+
+    sums: Sequence[str] = ()
+    per: Sequence[str] = ()
+    nearest: int = 0
+    unlike: tuple[str, str] | None = None
+
+
+def pooled_pairs(search: Search, wanted: Wanted) -> DataFrame:
+    """The pairs of a search, in as few rows as still tell what is ``wanted``.
+
+    A row may stand for a pool that lies wholly in range. It has the pool's totals, and nulls for
+    the distance and the other point columns. Centres should be grouped by position already.
+    """
+    full = search.points.frame.groupBy(search.keys).count().where(f"count > {CROWD_ROWS}")
+    visited = search.visits.join(full, search.keys, "semi").groupBy(search.keys).count()
+    crowds = measure(visited.where(f"count > {CROWD_ROWS}").drop("count"))
+    if not crowds.rows:
+        return search.pairs()
+
+    def in_crowds(rows: DataFrame, how: str = "semi") -> DataFrame:
+        return rows.join(crowds.join_side, search.keys, how)
 
-_PATCHES_PER_RADIUS = 24
-_CROWDED_PATCH_POINTS = 16
+    loose = replace(search, visits=in_crowds(search.visits, "anti")).pairs()
+    pooled = _descend(search, in_crowds(search.visits), in_crowds(search.points.frame), wanted)
+    return union_all([loose, *pooled]).select(loose.columns)
 
 
 def pooled_radius_join(
@@ -30,45 +77,76 @@ def pooled_radius_join(
 ) -> DataFrame:
     """As ``radius_join`` without the point's position and distance, but in fewer rows.
 
-    Points that crowd a small patch and are equal but for position and ``weight`` are pooled. A
-    pool that lies wholly in range gives one row with their total weight, and only a pool that the
-    circle cuts through is opened. Sums of ``weight`` and distinct values are therefore exact.
-    Centres should be grouped by position already.
+    Only points that are equal but for position and ``weight`` are pooled, so sums of ``weight`` and
+    distinct values are exact.
     """
-    labels = points.drop(*POSITION, weight).columns
-    pool, columns = ["_patch", *labels], [*centres.drop(*on).columns, *labels, weight]
-    patch_m = max(radius_m / _PATCHES_PER_RADIUS, 1)
-    points = fixed_grid(patch_m).locate(located(points)).withColumnRenamed(CELL, "_patch")
-
-    # Even at a pole no cell is four times as wide as it is high.
-    widest_m = 4 * patch_m
-    pools = measure(_crowded_pools(points, pool, weight, widest_m))
-    centres = spread_positions(centres)
-    if not pools.rows:
-        return radius_join(centres, points, radius_m, on, earth_radius_m).select(*columns)
-
-    centres = checkpoint(centres)
-    loose, members = (points.join(pools.join_side, pool, how) for how in ("anti", "semi"))
-    singly = radius_join(centres, loose, radius_m, on, earth_radius_m)
-    met = radius_join(centres, pools.frame, radius_m + widest_m, on, earth_radius_m)
-    whole = met.where(f"distance_m + _width_m <= {radius_m}D")
-
-    cut = met.where(f"distance_m + _width_m > {radius_m}D AND distance_m - _width_m <= {radius_m}D")
-    opened = salted_join(cut.drop(*NEAR_POSITION, weight), members.withColumnsRenamed(AS_NEAR), pool)
-    opened = opened.where(haversine_m(*POSITION, *NEAR_POSITION, earth_radius_m) <= radius_m)
-    return union_all(part.select(*columns) for part in (singly, whole, opened))
-
-
-def _crowded_pools(points: DataFrame, pool: Sequence[str], weight: str, widest_m: float) -> DataFrame:
-    """Each pool's total weight, its south-west corner, and a width that reaches all of it from there."""
-    extent = "hypot(max(lat) - min(lat), (max(lon) - min(lon)) * cos(radians(min(abs(lat)))))"
+    search = radius_search(centres, points, radius_m, on, earth_radius_m, is_wide=True)
+    wanted = Wanted(sums=[weight], per=points.drop(*POSITION, *on, weight).columns)
+    return pooled_pairs(search, wanted).drop(*NEAR_POSITION, "distance_m")
+
+
+def with_any_within(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    """The rows that have a point within ``radius_m``."""
+    return attach(rows, _reached(rows, points, radius_m), POSITION, "semi")
+
+
+def with_none_within(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    """The rows that have no point within ``radius_m``."""
+    return attach(rows, _reached(rows, points, radius_m), POSITION, "anti")
+
+
+def _reached(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    search = radius_search(positions(rows), positions(points).withColumn("points", F.lit(1)), radius_m)
+    return positions(pooled_pairs(search, Wanted(sums=["points"])))
+
+
+def _descend(search: Search, visits: DataFrame, points: DataFrame, wanted: Wanted) -> list[DataFrame]:
+    """The whole pools that each level adds, and last the single points of the pools opened to the end."""
+    tree = [*search.keys, *wanted.per]
+    numbered = SlicedWindow(tree, ["curve"]).row_number(with_curve_position(points, *NEAR_POSITION), "_number")
+    numbered, extent = observed_checkpoint(numbered.drop("curve"), "max(_number) - 1 AS last")
+    opened = visits.selectExpr(
+        "*",
+        f"{point_box(*POSITION)} AS _centre",
+        f"{chord_of(f'{search.radius} / {search.earth_m}D')} AS _reach",
+        "3D AS _bound",
+        "0L AS _pool",
+    )
+    carried, keys, whole = [*opened.columns, *wanted.per], search.keys, []
+    for bits in reversed(range(0, extent["last"].bit_length(), _BITS_PER_LEVEL)):
+        pools = _pools(numbered, tree, bits + _BITS_PER_LEVEL, wanted)
+        met = _judged(salted_join(opened, pools, [*keys, "_pool"], is_wide=not whole), search, wanted)
+        met = checkpoint(met.withColumn("_pool", F.col("_child")).select(*carried, *wanted.sums, "_opens"))
+        whole.append(met.where("NOT _opens"))
+        opened, keys = met.where("_opens").select(carried), tree
+    members = numbered.withColumn("_pool", F.expr(f"shiftright(_number - 1, {_BITS_PER_LEVEL})"))
+    return [*whole, search.in_range(salted_join(opened, members, [*keys, "_pool"]))]
+
+
+def _pools(numbered: DataFrame, tree: Sequence[str], bits: int, wanted: Wanted) -> DataFrame:
+    """The pools of ``2 ** bits`` points. Each is the ``_child`` of a ``_pool`` one level up."""
+    values = [f"{end}({wanted.unlike[1]}) AS _{end}" for end in ("min", "max")] if wanted.unlike else []
+    totals = [f"sum({name}) AS {name}" for name in wanted.sums]
     return (
-        points.groupBy(*pool)
-        .agg(
-            F.count("*").alias("_points"),
-            F.expr(f"least(1.01 * radians({extent}) * {EARTH_RADIUS_M}D + 0.001, {widest_m}) AS _width_m"),
-            F.sum(weight).alias(weight),
-            *(F.min(axis).alias(axis) for axis in POSITION),
-        )
-        .where(f"_points >= {_CROWDED_PATCH_POINTS}")
+        numbered.selectExpr("*", f"{point_box(*NEAR_POSITION)} AS _box", f"shiftright(_number - 1, {bits}) AS _child")
+        .groupBy(*tree, "_child")
+        .agg(*map(F.expr, ["count(1) AS _points", f"{enclosing_box('_box')} AS _box", *totals, *values]))
+        .withColumn("_pool", F.shiftright("_child", _BITS_PER_LEVEL))
     )
+
+
+def _judged(met: DataFrame, search: Search, wanted: Wanted) -> DataFrame:
+    """Keep the pools that matter to their centre, and say in ``_opens`` which must be looked into."""
+    nearest, farthest = least_chord("_centre", "_box"), greatest_chord("_centre", "_box")
+    met = met.selectExpr("*", f"{nearest} AS _near", f"{farthest} AS _far")
+    met = met.where("_near <= _reach" if wanted.sums else "_near <= least(_reach, _bound)")
+    opens = F.expr("_far > _reach" if wanted.sums else "false")
+    if wanted.nearest:
+        own = wanted.unlike[:1] if wanted.unlike else ()
+        counts = F.expr(f"_min != {own[0]} OR _max != {own[0]}" if own else "true")
+        enough_within = F.when(counts & (F.col("_points") >= wanted.nearest), F.col("_far"))
+        per_centre = Window.partitionBy(*POSITION, *search.on, *own)
+        met = met.withColumn("_bound", F.least("_bound", F.min(enough_within).over(per_centre)))
+        opens |= counts & F.expr("_near <= _bound")
+    met = met.withColumn("_opens", opens)
+    return met if wanted.sums else met.where("_opens")

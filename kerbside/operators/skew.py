@@ -10,14 +10,9 @@ from pyspark.sql.types import AtomicType
 
 from kerbside.functions.text import ColumnOrName
 from kerbside.session import parallelism
-from kerbside.sources.scratch import measure
+from kerbside.sources.scratch import Measured, measure
 
 ROWS_PER_SHARD = 1024
-MAX_SHARDS = 4096
-
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/20,000 of the rows,
-# and is joined whole.
-MAX_HOT_KEYS = 20_000
 
 
 def top_per_group(
@@ -49,8 +44,10 @@ def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of rows that are about to multiply, in turn or by ``keys``.
 
     Adaptive execution packs narrow rows into few partitions, not knowing the work each will cause.
+    There are never fewer shares than the shuffle width, which is set to suit the size of the data.
     """
-    return rows.repartition(parallelism(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    return rows.repartition(max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -62,26 +59,22 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(measure(per_key).join_side, list(keys), how)
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame | Measured, keys: Sequence[str], is_wide: bool = False) -> DataFrame:
     """An inner many-to-many equi-join whose work is spread even when keys are crowded.
 
-    A ``right`` that measures small is broadcast and ``left`` is not shuffled at all. Otherwise
-    the rows of each crowded key in ``right`` are dealt over shards and the matching rows of
-    ``left`` visit every shard. Adaptive execution alone would miss such keys, as it sees their
-    bytes and not the pairs they make; it does split the keys that are hot in ``left``.
+    A ``right`` that measures small is broadcast. ``left`` is then not shuffled, unless the join
+    ``is_wide``, with many matches per row, and should use every core. Otherwise the rows of each
+    crowded key in ``right`` are dealt over shards and the matching rows of ``left`` visit every
+    shard. Adaptive execution alone would miss such keys, as it sees their bytes and not the pairs
+    they make; it does split the keys that are hot in ``left``.
     """
-    measured = measure(right)
+    measured = right if isinstance(right, Measured) else measure(right)
     if measured.fits_broadcast:
-        return left.join(measured.join_side, list(keys))
+        return (across_cores(left) if is_wide else left).join(measured.join_side, list(keys))
 
     right = measured.frame
-    hot_keys = measure(
-        right.groupBy(*keys)
-        .agg(F.expr(f"least(ceil(count(1) / {ROWS_PER_SHARD}), {MAX_SHARDS}) AS _shards"))
-        .where("_shards > 1")
-        .orderBy(F.desc("_shards"))
-        .limit(MAX_HOT_KEYS)
-    )
+    shards = right.groupBy(*keys).agg(F.expr(f"ceil(count(1) / {ROWS_PER_SHARD}) AS _shards"))
+    hot_keys = measure(shards.where("_shards > 1"))
     if not hot_keys.rows:
         return left.join(right, list(keys))
 

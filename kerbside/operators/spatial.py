@@ -6,6 +6,7 @@ the globe or null, and rows with a null there match nothing.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from kerbside.functions.geo import EARTH_RADIUS_M, haversine_m
 from kerbside.operators import grid
 from kerbside.operators.grid import CELL, DEGREES_PER_METRE, LEVEL, LEVELLED
 from kerbside.operators.skew import across_cores, attach, salted_join
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import Measured, checkpoint, measure
 
 POSITION = ["lat", "lon"]
 NEAR_POSITION = ["near_lat", "near_lon"]
@@ -42,10 +43,63 @@ def count_per_position(rows: DataFrame, name: str, *keys: str) -> DataFrame:
     return rows.groupBy(*POSITION, *keys).agg(F.count("*").alias(name))
 
 
-def spread_positions(spots: DataFrame) -> DataFrame:
-    """Share positions among all cores before a wide join; grouping by them after it is then free."""
-    # With the keys in their usual order, Spark would reuse the few partitions of the step before.
-    return across_cores(spots, *reversed(POSITION))
+@dataclass(frozen=True)
+class Search:
+    """Circles and points that are ready to be joined.
+
+    ``visits`` has a row for each circle and each cell that it touches. ``radius`` is SQL over those rows.
+    """
+
+    visits: DataFrame
+    points: Measured
+    on: Sequence[str]
+    radius: str
+    earth_m: float = EARTH_RADIUS_M
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns on which the two sides meet."""
+        return [CELL, *self.on]
+
+    def pairs(self) -> DataFrame:
+        """Every circle with every point in it."""
+        return self.in_range(salted_join(self.visits, self.points, self.keys))
+
+    def in_range(self, joined: DataFrame) -> DataFrame:
+        """Keep the true pairs. Two subtractions spare most of the false ones the trigonometry."""
+        return (
+            joined.where("abs(near_lat - lat) <= _lat_reach")
+            .where("180 - abs(abs(near_lon - lon) - 180) <= _lon_reach")
+            .withColumn("distance_m", haversine_m(*POSITION, *NEAR_POSITION, self.earth_m))
+            .where(f"distance_m <= {self.radius}")
+            .drop(CELL, "_lat_reach", "_lon_reach")
+        )
+
+
+def radius_search(
+    centres: DataFrame,
+    points: DataFrame,
+    radius_m: float,
+    on: Sequence[str] = (),
+    earth_radius_m: float = EARTH_RADIUS_M,
+    is_wide: bool = False,
+) -> Search:
+    """The search behind ``radius_join``."""
+    if not radius_m >= 0:
+        raise ValueError(f"radius_m must be 0 or more, not {radius_m!r}")
+    cells, radius = grid.fixed_grid(2 * radius_m), f"{radius_m}D"
+    points = measure(cells.locate(located(points)).withColumnsRenamed(AS_NEAR))
+    centres = _spread(located(centres), points) if is_wide else located(centres)
+    return Search(_cover_circles(centres, cells, radius, earth_radius_m), points, on, radius, earth_radius_m)
+
+
+def circle_search(circles: DataFrame, points: DataFrame, on: Sequence[str] = (), is_wide: bool = False) -> Search:
+    """The search behind ``circle_join``."""
+    circles, levels = grid.assign_levels(located(circles).where("radius_m >= 0"), "radius_m")
+    points = LEVELLED.locate(grid.at_levels(located(points), levels)).drop(LEVEL)
+    points = measure(points.withColumnsRenamed(AS_NEAR))
+    circles = _spread(circles, points) if is_wide else circles
+    return Search(_cover_circles(circles, LEVELLED, "radius_m", EARTH_RADIUS_M).drop(LEVEL), points, on, "radius_m")
 
 
 def radius_join(
@@ -54,33 +108,19 @@ def radius_join(
     radius_m: float,
     on: Sequence[str] = (),
     earth_radius_m: float = EARTH_RADIUS_M,
+    is_wide: bool = False,
 ) -> DataFrame:
     """Pair each centre with the points within ``radius_m`` that agree with it in ``on``.
 
     Returns the columns of both sides, the point's position as ``near_lat`` and ``near_lon``,
-    and ``distance_m``.
+    and ``distance_m``. ``is_wide`` says that the centres are grouped by position and have many pairs each.
     """
-    if not radius_m >= 0:
-        raise ValueError(f"radius_m must be 0 or more, not {radius_m!r}")
-    cells = grid.fixed_grid(2 * radius_m)
-    pairs = salted_join(
-        _cover_circles(located(centres), cells, f"{radius_m}D", earth_radius_m),
-        cells.locate(located(points)).withColumnsRenamed(AS_NEAR),
-        [CELL, *on],
-    )
-    return _within_radius(pairs, f"{radius_m}D", earth_radius_m)
+    return radius_search(centres, points, radius_m, on, earth_radius_m, is_wide).pairs()
 
 
 def circle_join(circles: DataFrame, points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """As ``radius_join``, but each circle has its own ``radius_m``, from zero to the whole globe."""
-    circles, levels = grid.assign_levels(located(circles).where("radius_m >= 0"), "radius_m")
-    points = grid.at_levels(located(points), levels)
-    pairs = salted_join(
-        _cover_circles(circles, LEVELLED, "radius_m", EARTH_RADIUS_M).drop(LEVEL),
-        LEVELLED.locate(points).drop(LEVEL).withColumnsRenamed(AS_NEAR),
-        [CELL, *on],
-    )
-    return _within_radius(pairs, "radius_m", EARTH_RADIUS_M)
+    return circle_search(circles, points, on).pairs()
 
 
 def box_join(
@@ -94,9 +134,10 @@ def box_join(
     """
     boxes, levels = _assign_box_levels(boxes, cells_per_side, cell_m)
     pairs = salted_join(
-        across_cores(_cover_boxes(boxes).drop(LEVEL)),
+        _cover_boxes(boxes).drop(LEVEL),
         LEVELLED.locate(grid.at_levels(located(points), levels)).drop(LEVEL),
         [CELL],
+        is_wide=True,
     )
     inside = "lat BETWEEN min_lat AND max_lat AND lon BETWEEN min_lon AND max_lon"
     return pairs.where(inside).drop(CELL)
@@ -135,16 +176,6 @@ def overlapping_boxes(boxes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def with_any_within(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
-    """The rows that have a point within ``radius_m``."""
-    return attach(rows, _reached(rows, points, radius_m), POSITION, "semi")
-
-
-def with_none_within(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
-    """The rows that have no point within ``radius_m``."""
-    return attach(rows, _reached(rows, points, radius_m), POSITION, "anti")
-
-
 def in_vicinity(rows: DataFrame, centres: DataFrame, radius_m: float) -> DataFrame:
     """A cheap superset of the rows within ``radius_m`` of a centre.
 
@@ -161,8 +192,10 @@ def cells_around(centres: DataFrame, cells: grid.Grid, radius_m: float) -> DataF
     return covered.drop("_lat_reach", "_lon_reach")
 
 
-def _reached(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
-    return positions(radius_join(positions(rows), positions(points), radius_m))
+def _spread(centres: DataFrame, points: Measured) -> DataFrame:
+    """Share centres among all cores if the join will not shuffle them; grouping by position after it is then free."""
+    # With the keys in their usual order, Spark would reuse the few partitions of the step before.
+    return across_cores(centres, *reversed(POSITION)) if points.fits_broadcast else centres
 
 
 def _cover_circles(circles: DataFrame, cells: grid.Grid, radius: str, earth_m: float) -> DataFrame:
@@ -176,17 +209,6 @@ def _cover_circles(circles: DataFrame, cells: grid.Grid, radius: str, earth_m: f
     )
 
 
-def _within_radius(pairs: DataFrame, radius: str, earth_m: float) -> DataFrame:
-    """Keep the true pairs. Two subtractions spare most of the false ones the trigonometry."""
-    return (
-        pairs.where("abs(near_lat - lat) <= _lat_reach")
-        .where("180 - abs(abs(near_lon - lon) - 180) <= _lon_reach")
-        .withColumn("distance_m", haversine_m(*POSITION, *NEAR_POSITION, earth_m))
-        .where(f"distance_m <= {radius}")
-        .drop(CELL, "_lat_reach", "_lon_reach")
-    )
-
-
 def _clamped(degrees: str, limit: int) -> str:
     return f"greatest(least({degrees}, {limit}), -{limit})"
 

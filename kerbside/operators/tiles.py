@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.kernels.sphere import BIT_SPREAD, CURVE_STEPS
@@ -21,17 +21,14 @@ DEFAULT_TILE_ROWS = 250_000
 # Smaller tiles would not repay the cost of a task.
 _FEWEST_TILE_ROWS = 1000
 
-# Some operators collect a few rows per tile. This bounds them; beyond it, tiles grow instead.
-_MOST_TILES = 32_768
 
-
-def with_curve_position(points: DataFrame) -> DataFrame:
+def with_curve_position(points: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Add ``curve``, the place of ``lat``, ``lon`` along the Z-order curve."""
     columns = [f"`{name}`" for name in points.columns]
     points = points.selectExpr(
         *columns,
-        f"floor((lat + 90) / 180 * {CURVE_STEPS}) AS _y",
-        f"floor((lon + 180) / 360 * {CURVE_STEPS}) AS _x",
+        f"floor(({lat} + 90) / 180 * {CURVE_STEPS}) AS _y",
+        f"floor(({lon} + 180) / 360 * {CURVE_STEPS}) AS _x",
     )
     for shift, mask in BIT_SPREAD:
         spread = (f"({axis} | shiftleft({axis}, {shift})) & {mask} AS {axis}" for axis in ("_y", "_x"))
@@ -39,12 +36,16 @@ def with_curve_position(points: DataFrame) -> DataFrame:
     return points.selectExpr(*columns, "_y * 2 + _x AS curve")
 
 
+def tile_rows(spark: SparkSession) -> int:
+    """How many rows one task may hold: ``spark.kerbside.rowsPerTile``."""
+    return int(spark.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
+
+
 def tile_count(rows: Measured) -> int:
-    """Enough tiles to keep each near ``spark.kerbside.rowsPerTile`` or less, and all cores busy."""
+    """Enough tiles to keep each near ``tile_rows`` or less, and all cores busy."""
     spark = rows.frame.sparkSession
-    most_rows = int(spark.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
     worthwhile = min(parallelism(spark), rows.rows // _FEWEST_TILE_ROWS)
-    return min(max(1, worthwhile, math.ceil(rows.rows / most_rows)), _MOST_TILES)
+    return max(1, worthwhile, math.ceil(rows.rows / tile_rows(spark)))
 
 
 def into_tiles(rows: DataFrame, tiles: int, *order: str) -> DataFrame:

@@ -28,7 +28,7 @@ LON_CLEARANCE = 0.0016
 
 def search_areas(spark: SparkSession, data_dir: str, options: ClusterOptions = DEFAULT_CLUSTERING) -> DataFrame:
     """Plan the lookups: a widened box around each cluster and a 100 m circle around each lone site."""
-    sites = Inputs(spark, data_dir).sites().select("site_id", *POSITION)
+    sites = Inputs(spark, data_dir).site_positions()
     return plan_areas(label_clusters(sites, options))
 
 

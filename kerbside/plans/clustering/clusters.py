@@ -25,13 +25,13 @@ EVER_LOOSER = (
 
 def cluster_sites(spark: SparkSession, data_dir: str, options: ClusterOptions = DEFAULT_CLUSTERING) -> DataFrame:
     """Group the sites with HDBSCAN, which follows their density from city centre to village."""
-    sites = Inputs(spark, data_dir).sites().select("site_id", *POSITION)
+    sites = Inputs(spark, data_dir).site_positions()
     return label_clusters(sites, options).drop(*POSITION)
 
 
 def dbscan_sites(spark: SparkSession, data_dir: str, eps_km: float = 0.1, min_samples: int = 4) -> DataFrame:
     """Group the sites at one fixed density, as a yardstick for the hierarchical clustering."""
-    sites = Inputs(spark, data_dir).sites().select("site_id", *POSITION)
+    sites = Inputs(spark, data_dir).site_positions()
     return dbscan(sites, eps_km, min_samples).drop(*POSITION)
 
 
@@ -39,7 +39,7 @@ def recluster_noise(
     spark: SparkSession, data_dir: str, attempts: Sequence[ClusterOptions] = EVER_LOOSER
 ) -> DataFrame:
     """Cluster what is left as noise again and again, more loosely, to save single-site lookups."""
-    remaining = Inputs(spark, data_dir).sites().select("site_id", *POSITION)
+    remaining = Inputs(spark, data_dir).site_positions()
     found = []
     for attempt, options in enumerate(attempts, 1):
         keyed = as_table(key_clusters(remaining, options))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.functions.text import ColumnOrName
 from kerbside.operators.pois import select_candidates, stage_pois, usable
 from kerbside.operators.sites import clean_sites
+from kerbside.operators.spatial import POSITION
 from kerbside.sources.files import load_input
+from kerbside.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,10 @@ class Inputs:
         """The clean sites of the register."""
         return clean_sites(self.table("charging_sites"))
 
+    def site_positions(self, *more: str) -> DataFrame:
+        """Each clean site's id, position and ``more`` columns, parsed once for jobs that read them often."""
+        return checkpoint(self.sites().select("site_id", *more, *POSITION))
+
     def staged_pois(self, *details: ColumnOrName) -> DataFrame:
         """The POIs that earlier searches fetched, once each."""
         return stage_pois(self.table("fetched_pois"), *details)

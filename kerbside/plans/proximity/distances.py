@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import tags
 from kerbside.functions.geo import haversine_m
-from kerbside.operators.enrich import COUNT_COLUMNS, stack_pois, tally
+from kerbside.operators.enrich import CATEGORY_COUNTS, COUNT_COLUMNS, stack_pois, tally
 from kerbside.operators.nearest import nearest
 from kerbside.operators.pois import ELEMENT_KEY, POI_KEY
-from kerbside.operators.skew import across_cores, attach
-from kerbside.operators.spatial import POSITION, circle_join
+from kerbside.operators.pooling import Wanted, pooled_pairs
+from kerbside.operators.skew import attach
+from kerbside.operators.spatial import POSITION, circle_search
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import CATEGORY_NAMES, SEARCH_RADIUS_M
 from kerbside.sources.scratch import checkpoint
@@ -21,9 +22,10 @@ SEATS_PER_BLOCK = 1000
 def nearest_pois(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """List the ``k`` nearest map POIs of every site, however far away they are."""
     inputs = Inputs(spark, data_dir)
-    found = nearest(inputs.sites(), inputs.map_pois(), k, ELEMENT_KEY)
+    sites = inputs.site_positions()
+    found = nearest(sites, inputs.map_pois(), k, ELEMENT_KEY)
     found = found.selectExpr(*POSITION, "rank AS poi_rank", *POI_KEY, "distance_m")
-    return attach(inputs.sites().select("site_id", *POSITION), found, POSITION, "inner").drop(*POSITION)
+    return attach(sites, found, POSITION, "inner").drop(*POSITION)
 
 
 def nearest_poi_per_need(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def nearest_poi_per_need(spark: SparkSession, data_dir: str) -> DataFrame:
     pois = inputs.map_pois(tags.has_toilet(), tags.open_24hr())
     offers = pois.select(*ELEMENT_KEY, *POSITION, F.explode(F.array_compact(needs_met)).alias("need"))
     every_need = F.explode(F.lit([*CATEGORY_NAMES, "toilet", "open_24hr"])).alias("need")
-    wants = inputs.sites().select("site_id", *POSITION, every_need)
+    wants = inputs.site_positions().select("*", every_need)
     found = nearest(wants, offers, ties=ELEMENT_KEY, kind="need").select(*POSITION, "need", *ELEMENT_KEY, "distance_m")
     return attach(wants, found, [*POSITION, "need"]).select("site_id", "need", *ELEMENT_KEY, "distance_m")
 
@@ -46,12 +48,12 @@ def adaptive_radius_enrichment(
     The nearest POI tells which radius that is, so no search has to be repeated.
     """
     inputs = Inputs(spark, data_dir)
-    stacks = checkpoint(stack_pois(inputs.map_pois()))
+    sites, stacks = inputs.site_positions(), checkpoint(stack_pois(inputs.map_pois()))
     doublings = F.lit([first_radius_m << step for step in range(26)]).cast("array<bigint>")
     radius_m = F.array_min(F.filter(doublings, lambda radius: radius >= F.col("distance_m")))
-    circles = nearest(inputs.sites(), stacks.select(*POSITION)).select(*POSITION, radius_m.alias("radius_m"))
-    near = circle_join(across_cores(circles), stacks)
-    enriched = attach(inputs.sites(), tally(near, circles.columns), POSITION)
+    circles = nearest(sites, stacks.select(*POSITION)).select(*POSITION, radius_m.alias("radius_m"))
+    near = pooled_pairs(circle_search(circles, stacks, is_wide=True), Wanted(sums=CATEGORY_COUNTS, nearest=1))
+    enriched = attach(sites, tally(near, circles.columns), POSITION)
     return enriched.fillna(0, COUNT_COLUMNS).select(
         "site_id", "radius_m", *COUNT_COLUMNS, "closest_category", "closest_m"
     )
@@ -63,7 +65,7 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     The distances are exact; a quantile sketch spares sorting those of a whole state.
     """
     inputs = Inputs(spark, data_dir)
-    wants = inputs.sites().select("state", *POSITION, F.explode(F.lit(list(CATEGORY_NAMES))).alias("category"))
+    wants = inputs.site_positions("state").withColumn("category", F.explode(F.lit(list(CATEGORY_NAMES))))
     key = [*POSITION, "category"]
     found = nearest(wants, inputs.map_pois().select(*key), kind="category").select(*key, "distance_m")
     quantiles = F.percentile_approx("distance_m", [0.5, 0.9, 0.99], 10_000)

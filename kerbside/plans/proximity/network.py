@@ -8,8 +8,9 @@ from kerbside.operators.components import connected_components
 from kerbside.operators.enrich import CATEGORY_COUNTS, stack_pois
 from kerbside.operators.neighbourhood import greedy_spacing, with_neighbour_count
 from kerbside.operators.pois import ELEMENT_KEY
-from kerbside.operators.skew import attach, top_per_group
-from kerbside.operators.spatial import POSITION, positions, radius_join, spread_positions, with_none_within
+from kerbside.operators.pooling import Wanted, pooled_pairs, pooled_radius_join, with_none_within
+from kerbside.operators.skew import attach
+from kerbside.operators.spatial import POSITION, positions, radius_join, radius_search
 from kerbside.operators.tiles import with_curve_position
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import GERMANY, SEARCH_RADIUS_M
@@ -19,32 +20,31 @@ from kerbside.sources.scratch import checkpoint, measure
 def competitor_sites(spark: SparkSession, data_dir: str, radius_m: float = 250) -> DataFrame:
     """Count the sites of the same and of other operators around each site, and name the nearest rival.
 
-    Each position sums up its surroundings by operator once. Of its two nearest operators, one is
-    the nearest rival of whoever stands there.
+    Each position sums up its surroundings by operator once, however many sites stand on it.
     """
-    sites = Inputs(spark, data_dir).sites().where("operator_id IS NOT NULL")
-    sites = checkpoint(sites.select("site_id", "operator_id", *POSITION))
+    sites = Inputs(spark, data_dir).site_positions("operator_id").where("operator_id IS NOT NULL")
     at_spot = [*POSITION, "operator_id"]
-    stacks = sites.groupBy(*at_spot).agg(F.count("*").alias("sites"), F.min("site_id").alias("site_id"))
-    by_operator = checkpoint(
-        radius_join(spread_positions(positions(sites)), stacks, radius_m)
-        .groupBy(*at_spot)
-        .agg(F.sum("sites").alias("sites"), F.min(F.struct("distance_m", "site_id")).alias("nearest"))
-    )
-
+    stacks = checkpoint(sites.groupBy(*at_spot).agg(F.count("*").alias("sites"), F.min("site_id").alias("site_id")))
+    near = pooled_radius_join(positions(stacks), stacks.drop("site_id"), radius_m, "sites")
+    by_operator = checkpoint(near.groupBy(*at_spot).agg(F.sum("sites").alias("sites")))
     totals = by_operator.groupBy(*POSITION).agg(F.sum("sites").alias("all_sites"), F.count("*").alias("operators"))
-    two_nearest = top_per_group(by_operator, POSITION, ["nearest"], 2).groupBy(*POSITION)
-    around = totals.join(two_nearest.agg(F.collect_list("nearest").alias("two_nearest")), POSITION)
-    rival = F.array_min(F.filter("two_nearest", lambda other: other != F.col("nearest")))
-    rivalry = attach(by_operator, around, POSITION).select(
-        *at_spot,
-        F.expr("sites - 1 AS own_sites"),
-        F.expr("all_sites - sites AS rival_sites"),
-        F.expr("operators - 1 AS rival_operators"),
-        rival["site_id"].alias("nearest_rival_id"),
-        rival["distance_m"].alias("nearest_rival_m"),
+
+    search = radius_search(stacks.selectExpr(*POSITION, "operator_id AS own"), stacks, radius_m, is_wide=True)
+    rivals = (
+        pooled_pairs(search, Wanted(nearest=1, unlike=("own", "operator_id")))
+        .where("own != operator_id")
+        .groupBy(*POSITION, F.col("own").alias("operator_id"))
+        .agg(F.min(F.struct("distance_m", "site_id")).alias("rival"))
+    )
+    rivalry = attach(by_operator.join(stacks, at_spot, "semi"), totals, POSITION).join(rivals, at_spot, "left")
+    return attach(sites, rivalry, at_spot).selectExpr(
+        "site_id",
+        "sites - 1 AS own_sites",
+        "all_sites - sites AS rival_sites",
+        "operators - 1 AS rival_operators",
+        "rival.site_id AS nearest_rival_id",
+        "rival.distance_m AS nearest_rival_m",
     )
-    return sites.join(rivalry, at_spot).drop(*at_spot)
 
 
 def site_poi_hubs(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:

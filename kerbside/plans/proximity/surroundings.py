@@ -10,6 +10,7 @@ from kerbside.functions.geo import within
 from kerbside.operators.brands import unify_brands
 from kerbside.operators.enrich import CATEGORY_COUNTS, COUNT_COLUMNS, any_nearby, stack_pois, summarise_surroundings
 from kerbside.operators.pois import POI_KEY, classify_by_rules
+from kerbside.operators.pooling import with_none_within
 from kerbside.operators.sites import SITE_COLUMNS, flag_outliers
 from kerbside.operators.skew import attach
 from kerbside.operators.spatial import (
@@ -19,13 +20,11 @@ from kerbside.operators.spatial import (
     located,
     positions,
     radius_join,
-    spread_positions,
-    with_none_within,
 )
 from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import CATEGORY_NAMES, GLOBE, SEARCH_RADIUS_M
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import as_table, checkpoint
 
 
 def amenity_rollup(inputs: Inputs, *site_columns: str) -> DataFrame:
@@ -109,7 +108,7 @@ def radius_sensitivity(
     spots = checkpoint(count_per_position(inputs.sites(), "sites"))
     stacks = stack_pois(inputs.map_pois()).withColumnsRenamed(dict(zip(CATEGORY_COUNTS, CATEGORY_NAMES)))
     stacks = stacks.withColumn("any", F.expr(" + ".join(CATEGORY_NAMES)))
-    near = radius_join(spread_positions(spots), stacks, max(radii_m))
+    near = as_table(radius_join(spots, stacks, max(radii_m), is_wide=True))
 
     kinds, case = [*CATEGORY_NAMES, "any"], ["radius_m", "category"]
     every_radius = F.explode(F.lit(list(radii_m))).alias("radius_m")

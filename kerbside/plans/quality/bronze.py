@@ -7,8 +7,9 @@ from kerbside.functions import tags
 from kerbside.functions.geo import haversine_m, own_or_center
 from kerbside.functions.text import folded, or_false
 from kerbside.operators.pois import ELEMENT_KEY, POI_KEY, poi_copies
+from kerbside.operators.pooling import with_any_within
 from kerbside.operators.skew import attach
-from kerbside.operators.spatial import POSITION, count_per_position, located, radius_join, with_any_within
+from kerbside.operators.spatial import POSITION, count_per_position, located, radius_join
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources.scratch import checkpoint

@@ -143,7 +143,7 @@ def duplicate_site_groups(spark: SparkSession, data_dir: str, radius_m: float =
 
 def site_outlier_scores(spark: SparkSession, data_dir: str, neighbours: int = 4) -> DataFrame:
     """Score how isolated each site is among its neighbours, to catch wrong but plausible coordinates."""
-    return local_outlier_factor(Inputs(spark, data_dir).sites().select("site_id", *POSITION), neighbours)
+    return local_outlier_factor(Inputs(spark, data_dir).site_positions(), neighbours)
 
 
 def _parsed(name: str, pattern: str, sql_type: str) -> Column:

@@ -61,7 +61,7 @@ def weekly_coverage_history(spark: SparkSession, data_dir: str, radius_m: float
     pois = checkpoint(count_per_position(_poi_versions(inputs), "pois", "start", "end"))
 
     site = [*POSITION, "sites", "site_start", "site_end"]
-    pairs = (
+    pairs = checkpoint(
         radius_join(sites.withColumnsRenamed({"start": "site_start", "end": "site_end"}), pois, radius_m)
         .withColumns({"start": F.greatest("start", "site_start"), "end": F.least("end", "site_end")})
         .where("start < end")

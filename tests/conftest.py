@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from kerbside.operators import skew
+from kerbside.operators import pooling, skew, spatial
 from kerbside.operators.tiles import TILE_ROWS_SETTING
 from kerbside.session import start_session
 from kerbside.sources.schemas import INPUT_TABLES
@@ -35,6 +35,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A folder with sample tables of 1,500 sites."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -51,6 +53,21 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def joined_rows(monkeypatch) -> list[int]:
+    """The number of rows that each spatial join makes, before any test of distance."""
+    counts = []
+
+    def counting_join(*sides, **options):
+        joined = skew.salted_join(*sides, **options)
+        counts.append(joined.count())
+        return joined
+
+    for module in (spatial, pooling):
+        monkeypatch.setattr(module, "salted_join", counting_join)
+    return counts
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request) -> None:
     """Run a test once on the paths for small data and once on those for large data."""

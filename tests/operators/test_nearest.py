@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from kerbside.operators import pooling
 from kerbside.operators.nearest import nearest
 from tests.brute_force import distance_matrix
 from tests.support import assert_same_rows, awkward_places, site_frame, site_rows, towns
@@ -37,3 +38,21 @@ def test_places_match_only_their_own_kind(spark, as_if_large):
     found = nearest(wants, common.union(rare), ties=["site_id"], kind="need")
     expected = [(need, *row) for need, points in targets.items() for row in by_brute_force(places, points, 1)]
     assert_same_rows(found.select("need", *COLUMNS), expected)
+
+
+def test_pools_lose_no_neighbour_on_stacks_or_across_the_globe(spark, monkeypatch):
+    monkeypatch.setattr(pooling, "CROWD_ROWS", 2)
+    places = np.concatenate([towns(1), awkward_places(1, each=10)])
+    targets = np.concatenate([towns(2), awkward_places(2, each=10)[10:-5]])
+    found = nearest(site_frame(spark, places), site_frame(spark, targets), 12, ["site_id"])
+    assert_same_rows(found.select(COLUMNS), by_brute_force(places, targets, 12))
+
+
+def test_a_country_of_places_meets_only_the_edge_of_one_city(spark, joined_rows):
+    random = np.random.default_rng(0)
+    places = random.uniform((47, 6), (55, 15), (20_000, 2))
+    targets = random.uniform((53.5, 9.9), (53.6, 10.1), (20_000, 2))
+    found = nearest(site_frame(spark, places), site_frame(spark, targets), 1, ["site_id"]).select(COLUMNS).collect()
+    assert len(found) == len(places) and sum(joined_rows) < 300 * len(places)
+    checked = found[::100]
+    assert_same_rows(checked, by_brute_force(np.array([row[:2] for row in checked]), targets, 1))

@@ -1,10 +1,22 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.operators.pooling import pooled_radius_join
+from kerbside.jobs import JOBS
+from kerbside.operators import pooling
+from kerbside.operators.enrich import summarise_surroundings
+from kerbside.operators.pooling import pooled_radius_join, with_none_within
 from tests.brute_force import distance_matrix
-from tests.support import METRE, assert_same_rows
+from tests.support import METRE, assert_same_rows, plain_result
+
+CROWD = 100_000
+
+
+def crowd(spark, seed):
+    """Distinct positions in a patch 20 m wide, numbered by ``n``."""
+    points = np.random.default_rng(seed).uniform((50, 10), (50 + 20 * METRE, 10 + 30 * METRE), (CROWD, 2))
+    return points, spark.createDataFrame(pa.table({"n": range(CROWD), "lat": points[:, 0], "lon": points[:, 1]}))
 
 
 @pytest.mark.parametrize("middle", [(50, 9), (0, 180), (89.9995, 0)], ids=["city", "date line", "pole"])
@@ -22,3 +34,41 @@ def test_pools_give_the_exact_sums_in_far_fewer_rows(spark, either_size, middle)
     in_range = (distance_matrix(points, points) <= 100) & np.equal.outer(kinds, kinds)
     assert_same_rows(near.groupBy("id").agg(F.sum("weight")), enumerate((in_range @ weights).tolist()))
     assert near.count() < in_range.sum() / 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["site_amenity_rollup", "sites_without_pois", "competitor_sites", "adaptive_radius_enrichment", "dbscan_sites"],
+)
+def test_jobs_keep_their_rows_when_nearly_every_cell_counts_as_a_crowd(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(pooling, "CROWD_ROWS", 1)
+    assert_same_rows(JOBS[name](spark, sample_dir), plain_result(sample_dir, name).fetchall())
+
+
+def test_competitors_in_a_crowd_are_exact_without_all_pairs(spark, tmp_path, joined_rows):
+    points, sites = crowd(spark, 0)
+    register = sites.selectExpr(
+        "string(n) AS id", "string(n % 3) AS operator_id", "string(array(lon, lat)) AS geo_coordinates"
+    )
+    register.write.parquet(f"{tmp_path}/charging_sites.parquet")
+    found = JOBS["competitor_sites"](spark, str(tmp_path)).where("int(site_id) < 30")
+    same = np.equal.outer(np.arange(30) % 3, np.arange(CROWD) % 3)
+    to_rivals = np.where(same, np.inf, distance_matrix(points[:30], points))
+    expected = [
+        (str(n), same[n].sum() - 1, CROWD - same[n].sum(), 2, str(metres.argmin()), metres.min())
+        for n, metres in enumerate(to_rivals)
+    ]
+    assert_same_rows(found, expected)
+    assert sum(joined_rows) < 600 * CROWD
+
+
+def test_a_crowd_of_sites_sums_up_a_crowd_of_pois_without_all_pairs(spark, joined_rows):
+    (site_points, sites), (poi_points, pois) = crowd(spark, 1), crowd(spark, 2)
+    summary = summarise_surroundings(sites, pois.withColumn("category", F.expr("if(n % 4 = 0, 'fuel', 'fast_food')")))
+    expected = [
+        (n, CROWD, CROWD // 4, "fast_food" if metres.argmin() % 4 else "fuel", metres.min())
+        for n, metres in enumerate(distance_matrix(site_points[:30], poi_points))
+    ]
+    columns = ["n", "total_num_pois", "num_fuel_stations", "closest_category", "closest_m"]
+    assert_same_rows(summary.where("n < 30").select(columns), expected)
+    assert with_none_within(sites, pois, 100).isEmpty() and sum(joined_rows) < 600 * CROWD

@@ -1,28 +1,16 @@
-"""Public holidays, sunrise and sunset."""
+"""Sunrise and sunset."""
 
-import datetime
 import math
 
-from dateutil.easter import easter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIME_ZONE = "Europe/Berlin"
 
-# Germany's nationwide holidays: by month and day, and by days from Easter Sunday.
-_FIXED_HOLIDAYS = ((1, 1), (5, 1), (10, 3), (12, 25), (12, 26))
-_EASTER_HOLIDAYS = (-2, 1, 39, 50)
-
 # The sun's centre is this many degrees below the horizon when its rim appears.
 _HORIZON_DEGREES = -0.833
 
 
-def public_holidays(year: int) -> list[datetime.date]:
-    """The nationwide public holidays of a year, in order."""
-    fixed = [datetime.date(year, month, day) for month, day in _FIXED_HOLIDAYS]
-    return sorted(fixed + [easter(year) + datetime.timedelta(days) for days in _EASTER_HOLIDAYS])
-
-
 def sun_minutes(date: str, lat: str = "lat", lon: str = "lon", zone: str = TIME_ZONE) -> tuple[Column, Column]:
     """Sunrise and sunset in minutes after local midnight, good to a few minutes.
 

@@ -8,7 +8,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.almanac import public_holidays, sun_minutes
+from kerbside.functions.almanac import sun_minutes
 from kerbside.functions.opening_hours import (
     MINUTES_PER_DAY,
     MINUTES_PER_WEEK,
@@ -20,9 +20,9 @@ from kerbside.functions.opening_hours import (
     range_pattern,
     selects,
 )
-from kerbside.functions.text import empty_to_null, matches_whole
+from kerbside.functions.text import empty_to_null, folded, matches_whole, or_false
 from kerbside.operators.intervals import disjoint_pieces, merge_intervals
-from kerbside.operators.skew import attach, first_per_group
+from kerbside.operators.skew import attach, first_per_group, salted_join
 from kerbside.sources.scratch import checkpoint
 
 TEXT = "opening_hours"
@@ -47,6 +47,13 @@ _DATED_RULE = (
 _REMARK = '"([^"]*)"'
 _RULE_WITH_REMARKS = r'(?:"[^"]*+"|[^;\n])++'
 
+# A comma begins a further rule if it stands outside remarks, between times and a day or month.
+_COMMA_BETWEEN_RULES = (
+    r'(?i)(?<=[0-9"]|off|closed|open|sunrise|sunset) ?,'
+    rf'(?= *(?:ph|{"|".join(WEEKDAYS + MONTHS)})\b)(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+)
+_SHUT = ("off", "closed")
+
 
 def weekly_intervals(places: DataFrame) -> DataFrame:
     """The maximal intervals ``[start, end)`` of each readable text, in minutes from Monday 00:00.
@@ -74,21 +81,26 @@ def weekly_intervals(places: DataFrame) -> DataFrame:
     return merge_intervals(timed.selectExpr(TEXT, wrapped), [TEXT])
 
 
-def daily_hours(places: DataFrame, keys: list[str], first_date: datetime.date, days: int) -> DataFrame:
+def daily_hours(
+    places: DataFrame, keys: list[str], holidays: DataFrame, first_date: datetime.date, last_date: datetime.date
+) -> DataFrame:
     """A row per place and date, honouring months, public holidays, the sun and remarks.
 
+    A ``holiday_date`` counts for the places of its ``state``, or for all if that is null. A rule after
+    a semicolon replaces earlier ones on its days, and one after a comma adds to them.
+
     ``status`` is ``open``, ``closed``, ``see_remark`` where a remark qualifies the hours, or
     ``unknown`` where the text is missing or unreadable; unreadable text is passed on as the
     ``remark``. ``opens_minute``, ``closes_minute`` and ``open_minutes`` are local time and include
     what runs over from the night before.
     """
     eve = first_date - datetime.timedelta(1)
-    dates = [eve + datetime.timedelta(offset) for offset in range(days + 1)]
-    places = places.withColumn(TEXT, F.coalesce(TEXT, F.lit("")))
-    dated = checkpoint(attach(places, _rules_by_date(places, dates), [TEXT], "inner"))
+    places = places.fillna("", [TEXT, "state"]).withColumn("state", folded("state"))
+    rules = _rules_by_date(places, _calendar(places, holidays, eve, last_date))
+    dated = checkpoint(attach(places, rules, [TEXT, "state"], "inner"))
     status = (
         F.when(~F.col("is_readable"), "unknown")
-        .when(F.isnotnull("remark") & ~F.col("times").isin("off", "closed"), "see_remark")
+        .when(F.isnotnull("remark") & ~F.col("times").isin(*_SHUT), "see_remark")
         .when(F.isnull("open_minutes"), "closed")
         .otherwise("open")
     )
@@ -126,10 +138,20 @@ def _open_times(dated: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _rules_by_date(places: DataFrame, dates: list[datetime.date]) -> DataFrame:
-    """For each text and date, the ``times`` and ``remark`` of the last rule that applies, if any."""
-    holidays = [day for year in {date.year for date in dates} for day in public_holidays(year)]
-    written = F.filter(F.regexp_extract_all(TEXT, F.lit(_RULE_WITH_REMARKS), 0), lambda rule: rule.rlike(r"\S"))
+def _calendar(places: DataFrame, holidays: DataFrame, first_date: datetime.date, last_date: datetime.date) -> DataFrame:
+    """Each ``state`` of the places with each ``date``, and whether that ``is_holiday`` there."""
+    named = F.struct(F.isnull("state").alias("everywhere"), folded("state").alias("state"))
+    listed = holidays.groupBy(F.col("holiday_date").alias("date")).agg(F.collect_set(named).alias("kept_in"))
+    is_holiday = F.exists("kept_in", lambda kept: kept["everywhere"] | (kept["state"] == F.col("state")))
+    every_date = F.explode(F.sequence(F.lit(first_date), F.lit(last_date)))
+    dates = places.select("state").distinct().withColumn("date", every_date)
+    return dates.join(listed, "date", "left").select("state", "date", or_false(is_holiday).alias("is_holiday"))
+
+
+def _rules_by_date(places: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each text, state and date, the ``times`` and ``remark`` of the rules in force, if any."""
+    separated = F.regexp_replace(TEXT, _COMMA_BETWEEN_RULES, ";,")
+    written = F.filter(F.regexp_extract_all(separated, F.lit(_RULE_WITH_REMARKS), 0), lambda rule: rule.rlike(r"\S"))
     is_readable = (F.size("rules") > 0) & F.forall("rules", lambda rule: rule["is_readable"])
 
     def applies(rule: Column) -> Column:
@@ -137,27 +159,30 @@ def _rules_by_date(places: DataFrame, dates: list[datetime.date]) -> DataFrame:
         on_weekday = (rule["days"] == "") | selects(rule["days"], WEEKDAYS, F.weekday("date"))
         return in_season & (on_weekday | (F.col("is_holiday") & rule["days"].contains("ph")))
 
+    def then(earlier: Column, rule: Column) -> Column:
+        both = rule.withField("times", F.concat_ws(",", earlier["times"], rule["times"]))
+        return F.when(rule["adds"] & ~rule["times"].isin(*_SHUT), both).otherwise(rule)
+
+    in_force = F.aggregate(F.filter("rules", applies), F.get("rules", -1), then)
     remark = F.when(F.col("is_readable"), F.col("rule.remark")).otherwise(F.trim(TEXT))
+    texts = places.select(TEXT, "state").distinct().withColumn("rules", F.transform(written, _dated_rule))
     return (
-        places.select(TEXT)
-        .distinct()
-        .withColumn("rules", F.transform(written, _dated_rule))
-        .select("*", is_readable.alias("is_readable"), F.explode(F.lit(dates)).alias("date"))
-        .withColumn("is_holiday", F.col("date").isin(holidays))
-        .withColumn("rule", F.when(F.col("is_readable"), F.try_element_at(F.filter("rules", applies), F.lit(-1))))
-        .select(TEXT, "date", "is_holiday", "is_readable", "rule.times", empty_to_null(remark).alias("remark"))
+        salted_join(checkpoint(texts.withColumn("is_readable", is_readable)), calendar, ["state"], is_wide=True)
+        .withColumn("rule", F.when(F.col("is_readable"), in_force))
+        .select(TEXT, "state", "date", "is_holiday", "is_readable", "rule.times", empty_to_null(remark).alias("remark"))
     )
 
 
 def _dated_rule(written: Column) -> Column:
     """One rule taken apart. Days without times mean all day, unless a remark stands in for them."""
-    bare = F.regexp_replace(normalised(F.regexp_replace(written, _REMARK, " ")), r"\s*-\s*", "-")
+    bare = F.regexp_replace(normalised(F.regexp_replace(written, f"^,|{_REMARK}", " ")), r"\s*-\s*", "-")
     rule = F.regexp_replace(F.trim(F.regexp_replace(bare, r"\s+", " ")), "24/7$", _WHOLE_DAY)
     months, days, times = (F.regexp_extract(rule, _DATED_RULE, group) for group in (1, 2, 3))
     remark = F.regexp_extract(written, _REMARK, 1)
     is_all_day = (times == "open") | (F.concat(times, remark) == "")
     return F.struct(
         rule.rlike(_DATED_RULE).alias("is_readable"),
+        written.startswith(",").alias("adds"),
         months.alias("months"),
         days.alias("days"),
         F.when(is_all_day, _WHOLE_DAY).otherwise(times).alias("times"),

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions import tags
-from kerbside.functions.almanac import public_holidays
 from kerbside.functions.opening_hours import MINUTES_PER_WEEK
-from kerbside.operators.enrich import pair_sites
+from kerbside.functions.text import folded
 from kerbside.operators.intervals import disjoint_pieces
 from kerbside.operators.pois import POI_KEY
 from kerbside.operators.schedules import TEXT, daily_hours, weekly_intervals
-from kerbside.operators.skew import attach
-from kerbside.operators.spatial import POSITION, count_per_position, positions, radius_join, spread_positions
+from kerbside.operators.skew import attach, salted_join
+from kerbside.operators.spatial import POSITION, count_per_position, positions, radius_join
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources.scratch import checkpoint
@@ -32,7 +31,7 @@ def site_open_hours(spark: SparkSession, data_dir: str, radius_m: float = SEARCH
     ``false_24hr_pois`` counts the POIs that the quick round-the-clock guess gets wrong.
     """
     inputs = Inputs(spark, data_dir)
-    sites = inputs.sites().select("site_id", *POSITION)
+    sites = inputs.site_positions()
     pois = inputs.staged_pois(tags.tag(TEXT).alias(TEXT), tags.open_24hr())
     stacks = checkpoint(count_per_position(pois, "pois", TEXT, "open_24hr"))
     # The intervals of one text are disjoint, so a week holds at most a few thousand.
@@ -41,7 +40,7 @@ def site_open_hours(spark: SparkSession, data_dir: str, radius_m: float = SEARCH
         F.expr(f"sum(end - start) = {MINUTES_PER_WEEK} AS never_closes"),
     )
     with_hours = attach(stacks, weeks, [TEXT], "inner").drop(TEXT)
-    near = radius_join(spread_positions(positions(sites)), with_hours, radius_m)
+    near = checkpoint(radius_join(positions(sites), with_hours, radius_m, is_wide=True).select(with_hours.columns))
     counts = near.groupBy(*POSITION).agg(
         F.expr("sum(pois) AS pois_with_hours"),
         F.expr("sum(if(never_closes, pois, 0)) AS always_open_pois"),
@@ -67,26 +66,26 @@ def site_open_hours(spark: SparkSession, data_dir: str, radius_m: float = SEARCH
 
 
 def opening_hours_calendar(
-    spark: SparkSession, data_dir: str, first_date: datetime.date | None = None, days: int = 7
+    spark: SparkSession, data_dir: str, first_date: datetime.date | None = None, last_date: datetime.date | None = None
 ) -> DataFrame:
     """Tell for each site, date and nearby POI whether and when it is open.
 
-    Seasons, public holidays, sunrise and sunset, and quoted remarks are honoured; see
-    ``operators.schedules.daily_hours``. Without ``first_date`` the calendar starts on the Monday
-    before the first public holiday after the last fetch, the next week in which usual hours mislead.
+    Seasons, sunrise and sunset, quoted remarks, and the ``public_holidays`` of the site's state are
+    honoured; see ``operators.schedules.daily_hours``. The dates default to the first and the last on
+    which POIs were fetched.
     """
     inputs = Inputs(spark, data_dir)
-    first_date = first_date or _next_holiday_week(inputs.table("fetched_pois"))
-    pois = checkpoint(inputs.staged_pois(tags.tag(TEXT).alias(TEXT)).select(*POI_KEY, *POSITION, TEXT))
-    pairs = checkpoint(pair_sites(inputs.sites(), pois))
-    near_sites = pois.join(pairs.select(*POI_KEY).distinct(), POI_KEY)
-    hours = daily_hours(near_sites, POI_KEY, first_date, days)
-    calendar = attach(pairs, hours, POI_KEY, "inner")
-    return calendar.select("site_id", "date", *calendar.drop("site_id", "date").columns)
+    day = "date_from_unix_date(int(floor(unix_seconds(fetched_at) / 86400)))"
+    span = (f"ifnull({end}({day}), current_date())" for end in ("min", "max"))
+    first_fetch, last_fetch = inputs.table("fetched_pois").selectExpr(*span).first()
+    first_date, last_date = first_date or first_fetch, last_date or last_fetch
+    if last_date < first_date:
+        raise ValueError(f"The calendar would end on {last_date}, before it begins on {first_date}")
 
-
-def _next_holiday_week(bronze: DataFrame) -> datetime.date:
-    last_fetch = bronze.selectExpr("ifnull(unix_seconds(max(fetched_at)), 0)").first()[0]
-    since = datetime.datetime.fromtimestamp(last_fetch, datetime.timezone.utc).date()
-    holiday = next(day for year in (since.year, since.year + 1) for day in public_holidays(year) if day > since)
-    return holiday - datetime.timedelta(holiday.weekday())
+    sites = inputs.sites().select("site_id", *POSITION, F.coalesce(folded("state"), F.lit("")).alias("state"))
+    pois = inputs.staged_pois(tags.tag(TEXT).alias(TEXT)).select(*POI_KEY, *POSITION, TEXT)
+    pairs, place = checkpoint(radius_join(sites, pois, SEARCH_RADIUS_M)), [*POI_KEY, "state"]
+    places = pairs.selectExpr(*place, TEXT, "near_lat AS lat", "near_lon AS lon").distinct()
+    hours = daily_hours(places, place, inputs.table("public_holidays"), first_date, last_date)
+    calendar = salted_join(hours, pairs.select("site_id", *place, "distance_m"), place)
+    return calendar.select("site_id", "date", *POI_KEY, "distance_m", *hours.drop("date", *place).columns)

@@ -36,6 +36,7 @@ INPUT_TABLES = {
         "rule_rank bigint, category string, tag_key string, match_kind string, tag_value string"
     ),
     "brand_names": "spelling string, brand string, is_big boolean",
+    "public_holidays": "holiday_id bigint, holiday_date date, state string, name string",
     "state_borders": (
         "state string, seat_lat double, seat_lon double, "
         "border array<struct<lat: double, lon: double>>"

@@ -2,15 +2,10 @@ from datetime import date
 
 import pytest
 
-from kerbside.functions.almanac import public_holidays, sun_minutes
+from kerbside.functions.almanac import sun_minutes
 from tests.support import session_settings
 
 
-def test_holidays_follow_easter():
-    days = [(1, 1), (4, 18), (4, 21), (5, 1), (5, 29), (6, 9), (10, 3), (12, 25), (12, 26)]
-    assert public_holidays(2025) == [date(2025, *day) for day in days]
-
-
 def test_the_sun_over_berlin_in_local_time_whatever_the_session_zone(spark):
     solstices = [(date(2025, 6, 21), 52.52, 13.405), (date(2025, 12, 21), 52.52, 13.405)]
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):

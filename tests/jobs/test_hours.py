@@ -2,6 +2,7 @@ from collections import Counter
 from datetime import date
 
 from kerbside.jobs import JOBS
+from tests.odd_tables import FETCHED_POIS
 from tests.support import assert_same_rows, plain_rows
 
 
@@ -9,7 +10,7 @@ def test_in_an_ordinary_week_the_calendar_equals_the_weekly_hours(spark, sample_
     weekly = Counter()
     for row in plain_rows(sample_dir, "weekly_opening_intervals"):
         weekly[row[:3]] += row.close_minute - row.open_minute
-    calendar = JOBS["opening_hours_calendar"](spark, sample_dir, date(2025, 3, 10))
+    calendar = JOBS["opening_hours_calendar"](spark, sample_dir, date(2031, 3, 10), date(2031, 3, 16))
     totals = calendar.groupBy("site_id", "category", "type", "poi_id").agg({"open_minutes": "sum"}).collect()
 
     assert_same_rows([row[:4] for row in totals], [row[:4] for row in plain_rows(sample_dir, "silver_build")])
@@ -18,6 +19,10 @@ def test_in_an_ordinary_week_the_calendar_equals_the_weekly_hours(spark, sample_
     assert [row[4] for row in comparable] == [weekly[row[1:4]] for row in comparable]
 
 
-def test_the_calendar_defaults_to_the_next_week_with_a_holiday(spark, odd_dir):
-    days = JOBS["opening_hours_calendar"](spark, odd_dir).select("date", "is_holiday").distinct()
-    assert_same_rows(days, [(date(2025, 4, day), day == 18) for day in range(14, 21)])
+def test_the_calendar_spans_the_fetches_and_keeps_the_holidays_of_the_sites_state(spark, odd_dir):
+    days = JOBS["opening_hours_calendar"](spark, odd_dir).select("site_id", "date", "is_holiday").distinct().collect()
+    fetches = [row["fetched_at"].date() for row in FETCHED_POIS]
+    dates = {day.date for day in days}
+    assert (min(dates), max(dates), len(dates)) == (min(fetches), max(fetches), (max(fetches) - min(fetches)).days + 1)
+    for site_id, holidays in {"-first_": [24], "nobody": [24], "stack0": [24, 25]}.items():
+        assert sorted(day.date.day for day in days if day.site_id == site_id and day.is_holiday) == holidays

@@ -5,7 +5,7 @@ All names, places and broken texts here are made up for the tests.
 
 import json
 import math
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,7 +29,7 @@ def write_table(folder: Path, name: str, rows: list[dict], file_name: str | None
 
 
 def write_odd_tables(folder: Path) -> None:
-    """Store all ten tables."""
+    """Store all the tables."""
     for name, rows in TABLES.items():
         write_table(folder, name, rows)
 
@@ -294,6 +294,16 @@ TABLES = {
         {"spelling": "zap city", "brand": "Zap!", "is_big": True},
         {"spelling": "bun", "brand": "Bun", "is_big": True},
     ],
+    "public_holidays": [
+        dict(zip(("holiday_id", "holiday_date", "state"), holiday))
+        for holiday in (
+            (1, date(2025, 2, 24), None),
+            (2, date(2025, 2, 24), "West"),
+            (3, date(2025, 2, 25), " EAST "),
+            (4, date(2025, 2, 25), "East"),
+            (5, date(2025, 2, 26), "Atlantis"),
+        )
+    ],
     "state_borders": [
         _state("West", (48, 10), (52, 10), (52, 9), (50, 8), (52, 6), (48, 6)),
         _state("East", (48, 10), (48, 14), (52, 14), (52, 10)),

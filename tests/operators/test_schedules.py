@@ -25,6 +25,13 @@ CALENDAR = {
     ('Mo-Fr 09:00-17:00 "Ring; wait"', SUNDAY): CLOSED,
     ('"by appointment"', TUESDAY): ("see_remark", None, None, None, "by appointment"),
     ('closed "rebuilding"', TUESDAY): ("closed", None, None, 0, "rebuilding"),
+    ("Mo-Sa 10:00-21:00, Su 11:00-21:00", TUESDAY): ("open", 600, 1260, 660, None),
+    ("Mo-Sa 10:00-21:00, Su 11:00-21:00", SUNDAY): ("open", 660, 1260, 600, None),
+    ("Mo-Fr 08:00-12:00, Tu, Th 14:00-16:00,PH off", TUESDAY): ("open", 480, 960, 360, None),
+    ("Mo-Fr 08:00-12:00, Tu, Th 14:00-16:00,PH off", GOOD_FRIDAY): CLOSED,
+    ('Tu 08:00-12:00 "until 1, Sa too"', TUESDAY): ("see_remark", 480, 720, 240, "until 1, Sa too"),
+    ("24/7; PH off", SATURDAY): CLOSED,
+    ("24/7; PH off", SUNDAY): ("open", 0, DAY, DAY, None),
     ("when it rains", TUESDAY): ("unknown", None, None, None, "when it rains"),
     (None, TUESDAY): ("unknown", None, None, None, None),
 }
@@ -33,9 +40,11 @@ CALENDAR = {
 @pytest.fixture(scope="module")
 def calendar(spark):
     texts = ["sunrise-sunset", *{text for text, _ in CALENDAR}]
-    rows = [(place, text, 52.52, 13.405) for place, text in enumerate(texts)]
-    places = spark.createDataFrame(rows, "place int, opening_hours string, lat double, lon double")
-    days = daily_hours(places, ["place"], MARCH_MONDAY, 21).collect()
+    rows = [(place, text, "North", 52.52, 13.405) for place, text in enumerate(texts)]
+    places = spark.createDataFrame(rows, "place int, opening_hours string, state string, lat double, lon double")
+    listed = [(GOOD_FRIDAY, None), (GOOD_FRIDAY, "North"), (SATURDAY, " NORTH"), (SUNDAY, "South")]
+    holidays = spark.createDataFrame(listed, "holiday_date date, state string")
+    days = daily_hours(places, ["place"], holidays, MARCH_MONDAY, date(2025, 4, 20)).collect()
     assert len(days) == 21 * len(texts)
     return {(texts[row.place], row.date): row[3:] for row in days}
 

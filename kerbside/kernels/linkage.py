@@ -1,11 +1,17 @@
 """Linking the points of one tile into trees."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from kerbside.kernels.sphere import clearance, squared_chord, to_angle, to_squared_chord, unit_vectors
 
-# Up to this many points are compared with each other directly.
+# A final point's ``path`` leads down to it from its ``parent``, or from the root if that is -1.
+LINKED_POINT = "spot bigint, parent bigint, weight double, path array<struct<weight: double, spot: bigint>>"
+
+# Up to this many points are compared with each other directly, and never more than the second number.
 _LEAF_POINTS = 768
+MOST_COMPARED_POINTS = 8192
 
 # In radians: a tenth of a micrometre, within which a distance is the core distance that it
 # stems from; and a millimetre, below which a bearing is mostly rounding error.
@@ -25,43 +31,19 @@ def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     return least
 
 
-class Linkage:
-    """A tree over one tile's points that tells at which link weight any two are first connected.
+class Forest:
+    """Trees that tell at which link weight any two of their points are first connected.
 
-    A link weighs the greatest of its length and its two core distances, in radians. Every point
-    but one has a ``parent`` and the ``weight`` at which it joins that parent. A point is
+    Every point but a root has a ``parent`` and the ``weight`` at which it joins that parent. A point is
     ``exposed`` while a link to another tile could matter; for the others these values are final.
-    The points come sorted along the curve.
     """
 
-    def __init__(
-        self,
-        lat: np.ndarray,
-        lon: np.ndarray,
-        curve: np.ndarray,
-        core: np.ndarray,
-        parent: np.ndarray,
-        weight: np.ndarray,
-    ) -> None:
-        self.lat, self.lon, self.curve, self.core = lat, lon, curve, core
+    def __init__(self, parent: np.ndarray, weight: np.ndarray) -> None:
         self.parent, self.weight = parent.copy(), weight.copy()
-        self.exposed = np.ones(len(lat), bool)
-        self._vectors = unit_vectors(lat, lon)
-
-    def link_in_parts(self, points: np.ndarray) -> None:
-        """Link quarters of the points first, so that only their rims are compared with each other."""
-        if len(points) > _LEAF_POINTS:
-            for half in self._halves(points):
-                for quarter in self._halves(half):
-                    self.link_in_parts(quarter)
-        self.link(points[self.exposed[points]])
+        self.exposed = np.ones(len(parent), bool)
 
-    def link(self, points: np.ndarray, alone: bool = False) -> None:
-        """Join exposed points into one tree. ``alone`` says that there is no other tile."""
-        self.exposed[points] = False if alone else self._faces_outward(points)
-        linked = points[self.parent[points] >= 0]
-        known = (linked, self.parent[linked], self.weight[linked])
-        a, b, weights = map(np.concatenate, zip(known, self._spanning_links(points)))
+    def join(self, points: np.ndarray, a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> None:
+        """Hang ``points`` together anew by the links ``a``-``b`` among them, the lightest first."""
         self.parent[points], self.weight[points] = -1, np.inf
 
         # An exposed point always heads its group, so nothing final hangs on an open question.
@@ -82,7 +64,18 @@ class Linkage:
                 self.weight[junior] = weight
                 rank[senior][1] += rank[junior][1]
 
-    def paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def columns(self, spots: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        """The columns of ``LINKED_POINT``, for points that are named ``spots``."""
+        ends, offsets, noted = self._paths()
+        steps = pa.StructArray.from_arrays([self.weight[noted], spots[noted]], ["weight", "spot"])
+        return {
+            "spot": spots,
+            "parent": np.where(ends < 0, -1, spots[ends]),
+            "weight": self.weight,
+            "path": pa.ListArray.from_arrays(offsets.astype(np.int32), steps),
+        }
+
+    def _paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Follow each final point up the tree, noting the points where the weight reaches a new high.
 
         Returns the exposed point at which each walk ends (-1 at the root), and the noted points,
@@ -104,13 +97,55 @@ class Linkage:
         order = np.argsort(owners, kind="stable")
         return ends, np.searchsorted(owners[order], np.arange(len(ends) + 1)), noted[order]
 
-    def _halves(self, points: np.ndarray) -> list[np.ndarray]:
-        """Cut near the middle, where the curve crosses its coarsest border."""
-        skip = len(points) // 4
-        middle = self.curve[points[skip:-skip]]
-        return np.split(points, [skip + 1 + np.argmax(middle[1:] ^ middle[:-1])])
 
-    def _spanning_links(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class Linkage(Forest):
+    """A forest over points on the globe, which come sorted along the curve.
+
+    A link weighs the greatest of its length and its two core distances, in radians.
+    """
+
+    def __init__(
+        self,
+        lat: np.ndarray,
+        lon: np.ndarray,
+        curve: np.ndarray,
+        core: np.ndarray,
+        parent: np.ndarray,
+        weight: np.ndarray,
+    ) -> None:
+        super().__init__(parent, weight)
+        self.lat, self.lon, self.curve, self.core = lat, lon, curve, core
+        self._vectors = unit_vectors(lat, lon)
+
+    @classmethod
+    def of(cls, points: pa.Table) -> "Linkage":
+        """The points of a table, with their links to the ``spot`` of a ``parent`` if it has those."""
+        places = (points[name].to_numpy() for name in ("lat", "lon", "curve", "core"))
+        if "parent" not in points.column_names:
+            return cls(*places, np.full(len(points), -1), np.full(len(points), np.inf))
+        parent = pc.index_in(points["parent"], points["spot"]).fill_null(-1)
+        return cls(*places, parent.to_numpy(), points["weight"].to_numpy())
+
+    def link_in_parts(self, points: np.ndarray) -> None:
+        """Link quarters of the points first, so that only their rims are compared with each other.
+
+        Rims that are too large for that, as on a line of points, stay exposed as they are.
+        """
+        if len(points) > _LEAF_POINTS:
+            for half in self._halves(points):
+                for quarter in self._halves(half):
+                    self.link_in_parts(quarter)
+        if len(rims := points[self.exposed[points]]) <= MOST_COMPARED_POINTS:
+            self.link(rims)
+
+    def link(self, points: np.ndarray, alone: bool = False) -> None:
+        """Join exposed points into one tree. ``alone`` says that there is no other tile."""
+        self.exposed[points] = False if alone else self._faces_outward(points)
+        linked = points[self.parent[points] >= 0]
+        known = (linked, self.parent[linked], self.weight[linked])
+        self.join(points, *map(np.concatenate, zip(known, self.spanning_links(points))))
+
+    def spanning_links(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Prim's minimum spanning tree, as the two ends and the weight of each link."""
         # A column per point. Those that have joined the tree are swapped to the back.
         floor = to_squared_chord(self.core[points])
@@ -127,6 +162,12 @@ class Linkage:
         core = np.maximum(self.core[a], self.core[b])
         return a, b, np.where(length > core + _SAME_DISTANCE, length, core)
 
+    def _halves(self, points: np.ndarray) -> list[np.ndarray]:
+        """Cut near the middle, where the curve crosses its coarsest border."""
+        skip = len(points) // 4
+        middle = self.curve[points[skip:-skip]]
+        return np.split(points, [skip + 1 + np.argmax(middle[1:] ^ middle[:-1])])
+
     def _faces_outward(self, points: np.ndarray) -> np.ndarray:
         """Which points might need a link to somewhere outside their stretch of the curve.
 

@@ -1,40 +1,34 @@
 """The first half of HDBSCAN: line the sites up so that every possible cluster is a stretch.
 
 HDBSCAN links any two sites, so there is no radius to join on. Instead each tile links its own
-points and hands on only its rim, the points that another tile could matter to. Rims of adjacent
-tiles are linked in turn until one tile is left; a rim has about the square root of the points
-it encloses. Going back down gives every point its path from the root of the resulting tree, and
-sorting by path is the line-up.
-
-The one layout whose rim does not shrink is a single straight line of sites with nothing beside
-it. The result is still exact, but the time grows with the square of the sites on that line.
+points and hands on only its rim, the points that another tile could matter to. The rims are linked
+in turn, by one task if they fit in a tile and otherwise by ``rims``. Going back down gives every
+point its path from the root of the resulting tree, and sorting by path is the line-up.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import EARTH_RADIUS_M, MEAN_EARTH_RADIUS_M
-from kerbside.kernels.linkage import Linkage
+from kerbside.kernels.linkage import LINKED_POINT, MOST_COMPARED_POINTS, Linkage
+from kerbside.operators.clustering.rims import link_rims
 from kerbside.operators.nearest import nearest
 from kerbside.operators.spatial import POSITION, count_per_position, located
-from kerbside.operators.tiles import into_tiles, map_tiles, tile_count, with_curve_position
-from kerbside.sources.scratch import checkpoint, measure
+from kerbside.operators.tiles import into_tiles, map_tiles, tile_count, tile_rows, with_curve_position
+from kerbside.sources.scratch import checkpoint, measure, observed_checkpoint
 
 # No link weighs less, so that sites on one spot have a finite density.
 LIGHTEST_LINK_M = 1.0
 
-_TILES_PER_MERGE = 8
-_POINT_COLUMNS = ["tile", "spot", "sites", "lat", "lon", "curve", "core"]
-_LINKED_POINT = (
-    "tile int, spot bigint, sites bigint, lat double, lon double, curve bigint, core double, "
-    "parent bigint, weight double, path array<struct<weight: double, spot: bigint>>"
-)
+_POINT_COLUMNS = ["sites", "lat", "lon", "curve", "core"]
+_POINT = "sites bigint, lat double, lon double, curve bigint, core double"
+
+# A point joins the line of the point ``above`` it before every link that is no heavier than its own.
+_WHOLE_PATH = "if(size(path) = 0, above, concat(filter(above, step -> step.weight > path[0].weight), path)) AS path"
 
 
 def line_up(sites: DataFrame, min_samples: int) -> DataFrame:
@@ -46,17 +40,12 @@ def line_up(sites: DataFrame, min_samples: int) -> DataFrame:
     spots = measure(count_per_position(located(sites), "sites"))
     tiles = tile_count(spots)
     points = _core_distances(spots.frame, min_samples).join(spots.join_side, POSITION)
-    points = with_curve_position(points).withColumn("spot", F.monotonically_increasing_id())
-
-    top, *lower = reversed(_link_upwards(checkpoint(points), tiles))
-    routed = top.select("spot", "sites", *POSITION, "core", "path")
-    for level in lower:
-        # A point joins its parent's line above every link that is no heavier than its own.
-        path = "concat(filter(above, step -> step.weight > path[0].weight), path) AS path"
-        parents = routed.selectExpr("spot AS parent", "path AS above")
-        children = level.where("size(path) > 0").join(parents, "parent")
-        routed = checkpoint(routed.union(children.selectExpr(*routed.columns[:-1], path)))
+    tiled = into_tiles(checkpoint(with_curve_position(points)), tiles, "curve")
+    linked, seen = observed_checkpoint(_link_tiles(tiled), "count_if(size(path) = 0) AS rim")
 
+    rim_paths = _rim_paths(linked.where("size(path) = 0"), seen["rim"]).toDF("on_rim", "above")
+    routed = linked.withColumn("on_rim", F.expr("if(size(path) = 0, spot, parent)")).join(rim_paths, "on_rim")
+    routed = checkpoint(routed.selectExpr("sites", *POSITION, "core", _WHOLE_PATH))
     gap = F.element_at("path", -1)["weight"].alias("gap")
     return checkpoint(into_tiles(routed, tiles, "path").select("tile", *POSITION, "sites", "core", gap))
 
@@ -69,38 +58,32 @@ def _core_distances(spots: DataFrame, min_samples: int) -> DataFrame:
     return neighbours.where(f"rank = {min_samples}").selectExpr(*POSITION, f"{core} AS core")
 
 
-def _link_upwards(points: DataFrame, tiles: int) -> list[DataFrame]:
-    """Link ever larger tiles. Returns each level's points; those on a rim have an empty path."""
-    unlinked = points.withColumns({"parent": F.lit(-1).cast("long"), "weight": F.lit(math.inf)})
-    levels = [_link_tiles(into_tiles(unlinked, tiles, "curve"), is_first=True, is_last=tiles == 1)]
-    while tiles > 1:
-        tiles = math.ceil(tiles / _TILES_PER_MERGE)
-        rims = levels[-1].where("size(path) = 0")
-        merged = rims.withColumn("tile", F.expr(f"int(tile DIV {_TILES_PER_MERGE})"))
-        merged = merged.repartitionById(tiles, "tile").sortWithinPartitions("curve")
-        levels.append(_link_tiles(merged, is_first=False, is_last=tiles == 1))
-    return levels
+def _link_tiles(tiled: DataFrame) -> DataFrame:
+    """Number the points along the curve as ``spot``, and link each tile. Rim points get an empty path."""
+
+    def link(tile: pa.Table) -> Iterator[pa.Table]:
+        linkage = Linkage.of(tile)
+        linkage.link_in_parts(np.arange(len(tile)))
+        yield pa.table({name: tile[name] for name in _POINT_COLUMNS} | linkage.columns(tile["spot"].to_numpy()))
+
+    return map_tiles(tiled.withColumn("spot", F.monotonically_increasing_id()), link, f"{_POINT}, {LINKED_POINT}")
+
 
+def _rim_paths(rim: DataFrame, points: int) -> DataFrame:
+    """Each ``spot`` of the rim with its whole ``path``."""
 
-def _link_tiles(tiled: DataFrame, is_first: bool, is_last: bool) -> DataFrame:
     def link(tile: pa.Table) -> Iterator[pa.Table]:
-        spot = tile["spot"].to_numpy()
-        linkage = Linkage(
-            *(tile[name].to_numpy() for name in ("lat", "lon", "curve", "core")),
-            parent=pc.index_in(tile["parent"], tile["spot"]).fill_null(-1).to_numpy(),
-            weight=tile["weight"].to_numpy(),
-        )
-        if is_first:
-            linkage.link_in_parts(np.arange(len(tile)))
-        if is_last or not is_first:
-            linkage.link(np.flatnonzero(linkage.exposed), alone=is_last)
-        parent, offsets, noted = linkage.paths()
-        steps = pa.StructArray.from_arrays([linkage.weight[noted], spot[noted]], ["weight", "spot"])
-        yield (
-            tile.select(_POINT_COLUMNS)
-            .append_column("parent", [np.where(parent < 0, -1, spot[parent])])
-            .append_column("weight", [linkage.weight])
-            .append_column("path", pa.ListArray.from_arrays(offsets.astype(np.int32), steps))
-        )
-
-    return checkpoint(map_tiles(tiled, link, _LINKED_POINT))
+        linkage = Linkage.of(tile)
+        linkage.link(np.arange(len(tile)), alone=True)
+        yield pa.table(linkage.columns(tile["spot"].to_numpy()))
+
+    if points <= min(tile_rows(rim.sparkSession), MOST_COMPARED_POINTS):
+        return map_tiles(rim.repartition(1), link, LINKED_POINT).select("spot", "path")
+
+    passes = link_rims(rim, points)
+    as_root = "if(size(path) = 0, array(struct(weight, spot)), path) AS path"
+    routed = passes[-1].where("parent < 0").selectExpr("spot", as_root).distinct()
+    for settled in reversed(passes):
+        children = settled.where("size(path) > 0").join(routed.toDF("parent", "above"), "parent")
+        routed = checkpoint(routed.union(children.selectExpr("spot", _WHOLE_PATH)))
+    return routed

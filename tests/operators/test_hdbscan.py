@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.kernels.linkage import Forest, Linkage
+from kerbside.operators.clustering import lineup, rims
 from kerbside.operators.clustering.hdbscan import clustered_positions, label_clusters
 from kerbside.operators.tiles import TILE_ROWS_SETTING
 from kerbside.settings import ClusterOptions
@@ -63,6 +65,24 @@ def test_a_tile_that_is_linked_in_parts_gives_the_clusters_of_the_definition(spa
     assert found[options] == brute_force.hdbscan(site_rows(points), options)
 
 
+def test_no_task_holds_a_whole_line_of_sites(spark, monkeypatch):
+    def bounded(kind):
+        class Bounded(kind):
+            def __init__(self, *columns):
+                assert len(columns[0]) <= 2 * 150, "a task holds too many points"
+                super().__init__(*columns)
+
+        return Bounded
+
+    for module, kind in ((lineup, Linkage), (rims, Linkage), (rims, Forest)):
+        monkeypatch.setattr(module, kind.__name__, bounded(kind))
+    along = np.cumsum(np.random.default_rng(0).exponential(80, 1500)) * METRE
+    points, options = np.column_stack([50 + along, 9 + along]), ClusterOptions()
+    with session_settings(spark, {TILE_ROWS_SETTING: "150"}):
+        found = clusters_by_setting(spark, points, [options])
+    assert found[options] == brute_force.hdbscan(site_rows(points), options)
+
+
 def test_clusters_are_numbered_by_their_smallest_site(spark, either_size):
     points = towns(5)
     clusters = brute_force.hdbscan(site_rows(points), ClusterOptions())

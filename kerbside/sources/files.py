@@ -1,6 +1,6 @@
 """Saving and loading tables whose name says their format."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbside.sources.schemas import INPUT_TABLES
@@ -36,8 +36,8 @@ def save_table(frame: DataFrame, path: str) -> None:
     frame.write.save(path, file_format, mode="overwrite", **_FORMAT_OPTIONS[file_format])
 
 
-def load_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table that ``save_table`` wrote."""
+def load_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a table that ``save_table`` wrote. Without a schema, the columns of a CSV table are its header, as text."""
     file_format = table_format(path)
     return spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format], **CSV_KEEP_EMPTY_TEXT)
 
@@ -53,6 +53,11 @@ def load_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load_table(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 
 
+def marking_success(writer: DataFrameWriter) -> DataFrameWriter:
+    """A writer that replaces an unfinished attempt and leaves ``_SUCCESS``, whatever the cluster's default."""
+    return writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on whichever file system it names."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

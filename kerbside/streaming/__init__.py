@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as feeds arrive.
 
 Each is a ``StreamJob`` that runs on any streaming DataFrame with the feed's columns, and comes with
-a function that backfills it from the stored feed and returns the result.
+a function that backfills it from the stored feed and returns the result. Given the same
+``output_dir`` again, that function resumes where it stopped.
 """

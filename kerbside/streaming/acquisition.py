@@ -9,7 +9,7 @@ from kerbside.operators.responses import assess_responses
 from kerbside.operators.skew import attach
 from kerbside.sources import schemas
 from kerbside.sources.scratch import checkpoint
-from kerbside.streaming.job import StreamJob, replay_feed
+from kerbside.streaming.job import BY_ELEMENT, StreamJob
 
 _HEALTH = (
     "window_start timestamp, scope string, requests bigint, good bigint, empty bigint, "
@@ -22,13 +22,14 @@ class StagedPoiStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        self.pois = self.table("pois", f"{schemas.STAGED_POI}, last_fetched_at timestamp", POI_KEY)
+        self.pois = self.table("pois", f"{schemas.STAGED_POI}, last_fetched_at timestamp", POI_KEY, BY_ELEMENT)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return poi_copies(feed, "nodes", "tags", F.col("fetched_at").alias("last_fetched_at"))
 
     def update(self, batch: DataFrame, version: int) -> None:
-        held = attach(self.pois.read(version - 1), batch.select(*POI_KEY), POI_KEY, "semi")
+        batch = checkpoint(batch)
+        held = attach(self.pois.read_for(batch, version - 1), batch.select(*POI_KEY), POI_KEY, "semi")
         merged = first_copies(held.unionByName(batch), last_fetched_at=F.max("last_fetched_at"))
         self.pois.commit(merged, version=version)
 
@@ -46,7 +47,7 @@ class FetchHealthStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        self.health = self.table("health", _HEALTH, ["window_start", "scope"])
+        self.health = self.table("health", _HEALTH, ["window_start", "scope"], "unix_seconds(window_start) DIV 86400")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         outcomes = assess_responses(feed).select(
@@ -73,11 +74,13 @@ class FetchHealthStream(StreamJob):
         return self.health.read()
 
 
-def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_to_silver(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the staged POIs batch by batch from the fetched elements, never rereading a file."""
-    return StagedPoiStream(spark).catch_up(replay_feed(spark, data_dir, "fetched_pois")).drop("nodes", "tags")
+    job = StagedPoiStream(spark, output_dir)
+    return job.catch_up(job.replay(data_dir, "fetched_pois")).drop("nodes", "tags")
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the map service's responses and report how the lookups fared in each sliding hour."""
-    return FetchHealthStream(spark).catch_up(replay_feed(spark, data_dir, "area_responses"))
+    job = FetchHealthStream(spark, output_dir)
+    return job.catch_up(job.replay(data_dir, "area_responses"))

@@ -9,11 +9,11 @@ from kerbside.operators.changes import Precedence, unseen
 from kerbside.operators.ordered import SlicedWindow
 from kerbside.operators.pois import ELEMENT_KEY, POI_KEY, classify
 from kerbside.operators.sites import clean_sites
-from kerbside.operators.spatial import POSITION, in_vicinity, located, radius_join
+from kerbside.operators.spatial import POSITION, located, radius_join
 from kerbside.operators.unions import union_all
 from kerbside.settings import SEARCH_RADIUS_M
-from kerbside.sources.scratch import measure, observed_checkpoint
-from kerbside.streaming.job import StreamJob, replay_feed
+from kerbside.sources.scratch import checkpoint, measure, observed_checkpoint
+from kerbside.streaming.job import BY_ELEMENT, BY_REGION, StreamJob, stored_near
 
 _VERSION = "type string, poi_id bigint, version int, change_id bigint, op string, uid bigint, lat double, lon double"
 _JUMP = "type string, poi_id bigint, version int, previous_version int, uid bigint, moved_m double"
@@ -38,8 +38,8 @@ class PoiJumpStream(StreamJob):
         super().__init__(spark, output_dir)
         self.jump_m = jump_m
         self.resent = Precedence(["poi_id", "type", "version"], ["change_id"])
-        self.versions = self.table("versions", _VERSION)
-        self.alerts = self.table("alerts", _JUMP, ELEMENT_KEY)
+        self.versions = self.table("versions", _VERSION, together=BY_ELEMENT)
+        self.alerts = self.table("alerts", _JUMP, ELEMENT_KEY, BY_ELEMENT)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return classify(feed, "version", "change_id", "op", "uid").drop("category")
@@ -47,7 +47,8 @@ class PoiJumpStream(StreamJob):
     def update(self, batch: DataFrame, version: int) -> None:
         self.versions.commit(batch, version=version)
         touched = measure(batch.select(*ELEMENT_KEY).distinct())
-        history = self.resent.winners(self.versions.read(version).join(touched.join_side, ELEMENT_KEY, "semi"))
+        history = self.versions.read_for(touched.frame, version)
+        history = self.resent.winners(history.join(touched.join_side, ELEMENT_KEY, "semi"))
         by_version = SlicedWindow(["poi_id", "type"], ["version"])
         sightings = by_version.slice(located(history).where("op IN ('create', 'modify')"))
         jumps = (
@@ -72,21 +73,19 @@ class EditsNearSitesStream(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None, hours: int = 168) -> None:
         super().__init__(spark, output_dir)
         self.lag_micros = hours * 3600 * 10**6
-        self.events = self.table("events", _EVENT)
+        self.events = self.table("events", _EVENT, together=BY_REGION)
         self.matches = self.table("matches", _MATCH)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        earlier = self.events.read(version - 1)
-        new, span = observed_checkpoint(
-            unseen(batch, earlier, ["change_id", "is_site"]),
-            f"min(micros) - {self.lag_micros} AS earliest",
-            f"max(micros) + {self.lag_micros} AS latest",
+        batch, span = observed_checkpoint(
+            batch, f"min(micros) - {self.lag_micros} AS earliest", f"max(micros) + {self.lag_micros} AS latest"
         )
+        # Of all history, only what is close to this batch in place and time is read. Its repeats are among that.
+        nearby = stored_near(self.events, version - 1, batch, SEARCH_RADIUS_M)
+        partners = checkpoint(nearby.where(F.col("micros").between(span["earliest"], span["latest"])))
+        new = checkpoint(unseen(batch, partners, ["change_id", "is_site"]))
         self.events.commit(new, version=version)
 
-        # Of all history, only what is close to this batch in time and place enters the join.
-        recent = earlier.where(F.col("micros").between(span["earliest"], span["latest"]))
-        partners = in_vicinity(recent, new, SEARCH_RADIUS_M)
         events = union_all([new.withColumn("is_new", F.lit(True)), partners.withColumn("is_new", F.lit(False))])
         self.matches.commit(self._new_matches(events), version=version)
 
@@ -127,12 +126,13 @@ def both_feeds(site_changes: DataFrame, element_changes: DataFrame) -> DataFrame
     return sites.unionByName(edits, allowMissingColumns=True)
 
 
-def stream_poi_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_poi_jumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the map's edits and flag those that move an element by over 100 m, as likely errors."""
-    return PoiJumpStream(spark).catch_up(replay_feed(spark, data_dir, "element_changes"))
+    job = PoiJumpStream(spark, output_dir)
+    return job.catch_up(job.replay(data_dir, "element_changes"))
 
 
-def stream_edits_near_changed_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edits_near_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream both feeds and list the map edits that outdate a site's fresh enrichment within a week."""
-    feeds = (replay_feed(spark, data_dir, name) for name in ("site_changes", "element_changes"))
-    return EditsNearSitesStream(spark).catch_up(both_feeds(*feeds))
+    job = EditsNearSitesStream(spark, output_dir)
+    return job.catch_up(both_feeds(job.replay(data_dir, "site_changes"), job.replay(data_dir, "element_changes")))

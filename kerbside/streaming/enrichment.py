@@ -6,15 +6,18 @@ from kerbside.functions import tags
 from kerbside.operators import changes
 from kerbside.operators.changes import ELEMENT_PRECEDENCE, unseen
 from kerbside.operators.enrich import any_nearby, summarise_surroundings
+from kerbside.operators.pois import ELEMENT_KEY
 from kerbside.operators.sites import clean_sites, rejected_sites
-from kerbside.operators.spatial import POSITION, in_vicinity
+from kerbside.operators.skew import attach
+from kerbside.operators.spatial import POSITION
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources import schemas
 from kerbside.sources.scratch import checkpoint, measure
-from kerbside.streaming.job import StreamJob, replay_feed
+from kerbside.streaming.job import BY_CHANGE, BY_ELEMENT, BY_REGION, StreamJob, stored_near
 
 _REJECTED_CHANGE = f"{schemas.INPUT_TABLES['site_changes']}, reason string"
+_COUNTED_SITE = f"site_id string, lat double, lon double, {schemas.POI_COUNTS}"
 _ENRICHED_CHANGE = (
     f"change_id bigint, site_id string, lon double, lat double, {schemas.POI_COUNTS}, "
     "any_toilet boolean, any_wifi boolean, any_seating boolean, any_open_24hr boolean"
@@ -29,9 +32,10 @@ class SiteEnrichmentStream(StreamJob):
 
     def __init__(self, pois: DataFrame, output_dir: str | None = None) -> None:
         super().__init__(pois.sparkSession, output_dir)
-        self.pois = checkpoint(pois)
-        self.enriched = self.table("enriched", _ENRICHED_CHANGE)
-        self.quarantine = self.table("quarantine", _REJECTED_CHANGE, ["change_id"])
+        self.pois = self.table("pois", pois.schema.toNullable().toDDL(), together=BY_REGION)
+        self.enriched = self.table("enriched", _ENRICHED_CHANGE, together=BY_CHANGE)
+        self.quarantine = self.table("quarantine", _REJECTED_CHANGE, ["change_id"], BY_CHANGE)
+        self.pois.start_with(pois)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.where("op = 'upsert'")
@@ -39,8 +43,8 @@ class SiteEnrichmentStream(StreamJob):
     def update(self, batch: DataFrame, version: int) -> None:
         self.quarantine.commit(rejected_sites(batch).distinct(), version=version)
         arrived = clean_sites(batch, "change_id").select("change_id", "site_id", *POSITION)
-        sites = checkpoint(unseen(arrived, self.enriched.read(version - 1), ["change_id"]))
-        summary = summarise_surroundings(sites, in_vicinity(self.pois, sites, SEARCH_RADIUS_M), tags.AMENITY_FLAGS)
+        sites = checkpoint(unseen(arrived, self.enriched.read_for(batch, version - 1), ["change_id"]))
+        summary = summarise_surroundings(sites, stored_near(self.pois, 0, sites, SEARCH_RADIUS_M), tags.AMENITY_FLAGS)
         self.enriched.commit(summary.select("*", *map(any_nearby, tags.AMENITY_FLAGS)), version=version)
 
     def result(self) -> DataFrame:
@@ -50,42 +54,49 @@ class SiteEnrichmentStream(StreamJob):
 class SitePoiCountStream(StreamJob):
     """Keeps every site's POI counts current while map edits arrive.
 
-    A batch recounts only the sites near where its winning edits took a POI away or put one.
+    A batch recounts only the sites near where its winning edits took a POI away or put one. Elements
+    are stored by id, to judge the edits, and the POIs among them once more by region, to be counted.
     """
 
     def __init__(self, sites: DataFrame, extract: DataFrame, output_dir: str | None = None) -> None:
         super().__init__(sites.sparkSession, output_dir)
-        self.sites = checkpoint(sites.select("site_id", *POSITION))
-        self.elements = self.table("elements", schemas.ELEMENT_RECORD, ELEMENT_PRECEDENCE.keys)
-        self.counts = self.table("counts", f"site_id string, {schemas.POI_COUNTS}", ["site_id"])
+        self.elements = self.table("elements", schemas.ELEMENT_RECORD, ELEMENT_PRECEDENCE.keys, BY_ELEMENT)
+        self.pois = self.table("pois", schemas.ELEMENT_RECORD, [*ELEMENT_KEY, *POSITION], BY_REGION)
+        self.counts = self.table("counts", _COUNTED_SITE, ["site_id", *POSITION], BY_REGION)
         self.elements.start_with(changes.element_records(extract).distinct())
+        self.pois.start_with(changes.live_pois(self.elements.read(0)))
         if self.counts.version() < 0:
-            self.counts.write_snapshot(summarise_surroundings(self.sites, changes.live_pois(self.elements.read())))
+            self.counts.write_snapshot(summarise_surroundings(sites, self.pois.read(0)))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return changes.edit_records(feed)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        held = self.elements.read(version - 1)
-        winners = measure(ELEMENT_PRECEDENCE.superseding(ELEMENT_PRECEDENCE.winners(batch), held))
+        batch = checkpoint(ELEMENT_PRECEDENCE.winners(batch))
+        held = self.elements.read_for(batch, version - 1)
+        held = checkpoint(attach(held, batch.select(ELEMENT_KEY), ELEMENT_KEY, "semi"))
+        winners = measure(ELEMENT_PRECEDENCE.superseding(batch, held))
         self.elements.commit(winners.frame, version=version)
+        replaced = changes.live_pois(held).join(winners.join_side, ELEMENT_KEY, "semi")
+        self.pois.commit(changes.live_pois(winners.frame), removed=replaced, version=version)
 
-        sites = checkpoint(in_vicinity(self.sites, changes.touched_positions(held, winners), SEARCH_RADIUS_M))
-        pois = in_vicinity(changes.live_pois(self.elements.read(version)), sites, SEARCH_RADIUS_M)
+        touched = changes.touched_positions(held, winners)
+        sites = checkpoint(stored_near(self.counts, version - 1, touched, SEARCH_RADIUS_M).select("site_id", *POSITION))
+        pois = stored_near(self.pois, version, sites, SEARCH_RADIUS_M)
         self.counts.commit(summarise_surroundings(sites, pois), version=version)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().drop(*POSITION)
 
 
-def stream_site_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_site_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the register's changes and enrich each new or changed site as its record arrives."""
-    job = SiteEnrichmentStream(Inputs(spark, data_dir).map_pois(*tags.amenity_flags()))
-    return job.catch_up(replay_feed(spark, data_dir, "site_changes"))
+    job = SiteEnrichmentStream(Inputs(spark, data_dir).map_pois(*tags.amenity_flags()), output_dir)
+    return job.catch_up(job.replay(data_dir, "site_changes"))
 
 
-def stream_site_poi_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_site_poi_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the map's edits and return every site's counts and closest category after the last."""
     inputs = Inputs(spark, data_dir)
-    job = SitePoiCountStream(inputs.sites(), inputs.table("map_elements"))
-    return job.catch_up(replay_feed(spark, data_dir, "element_changes"))
+    job = SitePoiCountStream(inputs.sites(), inputs.table("map_elements"), output_dir)
+    return job.catch_up(job.replay(data_dir, "element_changes"))

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.sources.files import load_input
+from kerbside.operators import grid
+from kerbside.operators.spatial import cells_around, in_vicinity
+from kerbside.sources.files import load_input, marking_success, matching_paths
 from kerbside.sources.schemas import INPUT_TABLES
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.versioned import VersionedTable
@@ -23,27 +25,31 @@ ARRIVAL_ORDER = {
 REPLAY_BATCHES = 3
 _ROWS_PER_FILE = 100_000
 
+# Which rows of a stored table share a bucket. Change ids rise with time, so a batch touches few runs of them.
+_REGIONS = grid.fixed_grid(25_000)
+BY_REGION = _REGIONS.cell_at("lat", "lon")
+BY_CHANGE = "change_id DIV 100000"
+BY_ELEMENT = "poi_id"
+
 
 def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow a folder in which Parquet files of the feed ``name`` land."""
     return spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_feed(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream all of a stored feed in a few batches. Files are stretches of the feed and come in any order."""
-    feed, folder = load_input(spark, data_dir, name), new_folder(spark, name)
-    files_per_batch = max(1, math.ceil(feed.count() / (batches * _ROWS_PER_FILE)))
-    feed.repartitionByRange(batches * files_per_batch, *ARRIVAL_ORDER[name]).write.parquet(folder)
-    return read_feed(spark, name, folder, files_per_batch)
+def stored_near(table: VersionedTable, version: int, centres: DataFrame, radius_m: float) -> DataFrame:
+    """A superset of the rows within ``radius_m`` of a centre, read from just their buckets of a table ``BY_REGION``."""
+    regions = cells_around(centres, _REGIONS, radius_m)
+    return in_vicinity(table.read_for(regions, version, grid.CELL), centres, radius_m)
 
 
 class StreamJob(ABC):
     """Applies the batches of a feed to versioned tables under ``output_dir``.
 
     Rows can be weeks late and must still count, so no watermark could ever release streaming
-    state. History therefore lives in Parquet tables, which scale like any other. Batch ``n`` reads
-    their version ``n`` and commits version ``n + 1``. After a crash Spark repeats the batch, which
-    sees the same versions and completes just the commits that are missing.
+    state. History therefore lives in Parquet tables, of which a batch reads only the buckets that
+    it touches. Batch ``n`` reads their version ``n`` and commits version ``n + 1``. After a crash Spark
+    repeats the batch, which sees the same versions and completes just the commits that are missing.
     """
 
     output_mode = "append"
@@ -80,6 +86,19 @@ class StreamJob(ABC):
         self.start(feed, availableNow=True).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> VersionedTable:
+    def replay(self, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+        """Stream all of a stored feed in a few batches. Files are stretches of the feed and come in any order.
+
+        They are written once under ``output_dir``, so a job that is started again meets the same files.
+        """
+        folder = f"{self.output_dir}/feeds/{name}"
+        if not matching_paths(self.spark, f"{folder}/_SUCCESS"):
+            feed = load_input(self.spark, data_dir, name)
+            files = batches * max(1, math.ceil(feed.count() / (batches * _ROWS_PER_FILE)))
+            marking_success(feed.repartitionByRange(files, *ARRIVAL_ORDER[name]).write).parquet(folder)
+        files = len(matching_paths(self.spark, f"{folder}/*.parquet"))
+        return read_feed(self.spark, name, folder, math.ceil(files / batches))
+
+    def table(self, name: str, schema: str, keys: Sequence[str] = (), together: str | None = None) -> VersionedTable:
         """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
+        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, keys, together)

@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbside.functions import tags
+from kerbside.jobs import JOBS
 from kerbside.plans.inputs import Inputs
 from kerbside.sources.versioned import VersionedTable
 from kerbside.streaming.acquisition import FetchHealthStream, StagedPoiStream
 from kerbside.streaming.alerts import EditsNearSitesStream, PoiJumpStream, both_feeds
 from kerbside.streaming.enrichment import SiteEnrichmentStream, SitePoiCountStream
-from kerbside.streaming.job import read_feed, replay_feed
+from kerbside.streaming.job import BY_REGION, read_feed, stored_near
 from tests.odd_tables import FUEL, TABLES, at, change, node, write_table
 from tests.support import assert_same_rows, plain_result
 
@@ -37,6 +38,21 @@ STREAMS = {
 }
 
 
+def commit_then_crash(table, *given, commit=VersionedTable.commit, **named):
+    commit(table, *given, **named)
+    assert named["version"] < 2, "crash"
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_backfill_that_crashed_resumes_from_its_output_folder(spark, odd_dir, tmp_path, monkeypatch, name):
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="crash"):
+        broken.setattr(VersionedTable, "commit", commit_then_crash)
+        JOBS[name](spark, odd_dir, str(tmp_path))
+    committed = set(tmp_path.glob("*/changes-*/**/*.parquet"))
+    assert_same_rows(JOBS[name](spark, odd_dir, str(tmp_path)), plain_result(odd_dir, name).fetchall())
+    assert committed <= set(tmp_path.glob("*/changes-*/**/*.parquet"))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_overlapping_batches_with_a_crash_in_the_middle(spark, odd_dir, tmp_path, monkeypatch, name):
     job_class, arguments, feed_names = STREAMS[name]
@@ -50,10 +66,6 @@ def test_shuffled_overlapping_batches_with_a_crash_in_the_middle(spark, odd_dir,
         job = job_class(*arguments(Inputs(spark, odd_dir)), f"{tmp_path}/out")
         return job.catch_up(both_feeds(*feeds) if len(feeds) == 2 else feeds[0])
 
-    def commit_then_crash(table, *given, commit=VersionedTable.commit, **named):
-        commit(table, *given, **named)
-        assert named["version"] < 2, "crash"
-
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="crash"):
         broken.setattr(VersionedTable, "commit", commit_then_crash)
         run()
@@ -74,6 +86,14 @@ def test_a_late_version_withdraws_an_alert(spark, tmp_path):
 
 def test_a_replay_comes_in_several_batches_and_quarantines_bad_upserts(spark, odd_dir):
     job = SiteEnrichmentStream(Inputs(spark, odd_dir).map_pois(*tags.amenity_flags()))
-    job.catch_up(replay_feed(spark, odd_dir, "site_changes"))
+    job.catch_up(job.replay(odd_dir, "site_changes"))
     assert job.enriched.version() == 3
     assert_same_rows(job.quarantine.read().select("id", "reason"), [("lonely", "swapped")])
+
+
+def test_a_small_batch_reads_only_the_buckets_around_it(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint, lat double, lon double", together=BY_REGION)
+    table.start_with(spark.range(6400).selectExpr("id", "47 + id % 80 / 10 AS lat", "6 + id DIV 80 / 10 AS lon"))
+    near = stored_near(table, 0, spark.sql("SELECT 50D AS lat, 10D AS lon"), 100)
+    assert_same_rows(near, [(3230, 50.0, 10.0)])
+    assert len(near.inputFiles()) == 1 and len(table.read().inputFiles()) == 16

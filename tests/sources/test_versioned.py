@@ -1,20 +1,26 @@
+import re
+
 import pytest
 
 from kerbside.sources import versioned
 from kerbside.sources.versioned import VersionedTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 SCHEMA = "key string, value int"
 
 
+def folders_read(frame):
+    return {re.search(r"\w+-\d{10}", path)[0] for path in frame.inputFiles()}
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *given: spark.createDataFrame(list(given), SCHEMA)
 
 
-@pytest.fixture
-def table(spark, tmp_path, rows):
-    started = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
+@pytest.fixture(params=[None, "key"], ids=["in one piece", "in buckets"])
+def table(request, spark, tmp_path, rows):
+    started = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], request.param)
     started.start_with(rows(("a", 1), ("a", 2), ("b", 3)))
     return started
 
@@ -47,17 +53,40 @@ def test_an_interrupted_commit_is_invisible_and_can_be_repeated(table, rows, tmp
     assert_same_rows(table.read(), [("a", 5), ("b", 3)])
 
 
-def test_snapshots_keep_reads_short(table, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "COMMITS_PER_SNAPSHOT", 2)
+def test_merges_keep_reads_short(table, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "COMMITS_PER_MERGE", 2)
     for value in range(5):
         table.commit(rows(("a", value)))
     assert_same_rows(table.read(), [("a", 4), ("b", 3)])
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    untouched = {"snapshot-0000000000"} if table.together else set()
+    assert folders_read(table.read()) == {"merged-0000000004", "changes-0000000005", *untouched}
+    assert len(table.obsolete_paths(5)) == 6
+
+    table.commit(rows(), removed=rows(("a", 0)))
+    assert_same_rows(table.read(), [("b", 3)])
+
+
+def test_a_snapshot_also_replaces_the_buckets_that_it_leaves_empty(table, rows):
+    table.write_snapshot(rows(("b", 9)))
+    assert_same_rows(table.read(), [("b", 9)])
+
+
+def test_a_table_keeps_its_number_of_buckets_and_reads_only_those_asked_for(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], "key")
+    with session_settings(spark, {versioned.BUCKETS_SETTING: "5"}):
+        table.start_with(rows(*((str(n), n) for n in range(100))))
+    table.commit(rows(("7", -7)))
+    held = table.read_for(rows(("7", 0)), 1)
+    assert_same_rows(held.where("key = '7'"), [("7", -7)])
+    assert len(held.inputFiles()) == 2 and len(table.read().inputFiles()) == 6
+    assert table.read_for(rows(), 1).inputFiles() == []
 
 
-def test_without_keys_rows_are_added(spark, tmp_path, rows):
+def test_without_keys_rows_are_added_and_never_rewritten(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "COMMITS_PER_MERGE", 1)
     log = VersionedTable(spark, str(tmp_path), SCHEMA)
     assert log.read().count() == 0
     log.commit(rows(("a", 1)))
     log.commit(rows(("a", 1)))
     assert_same_rows(log.read(), [("a", 1), ("a", 1)])
+    assert folders_read(log.read()) == {"changes-0000000000", "changes-0000000001"}

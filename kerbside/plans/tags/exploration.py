@@ -11,17 +11,13 @@ from pyspark.sql import functions as F
 from kerbside.functions.tags import filled_tags
 from kerbside.functions.text import folded
 from kerbside.operators.skew import top_per_group
-from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
 from kerbside.session import parallelism, side_by_side
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, observed_checkpoint
 
 # Nearly every POI has these, so they say nothing about what goes together.
 DEFINING_KEYS = ("amenity", "shop", "name")
 
-# The most items that Spark's frequent-items sketch can track.
-_LARGEST_SKETCH = 1_000_000
-
 _TAG_SET = "category string, tag_keys string, set_size int, pois bigint, support double"
 
 
@@ -83,32 +79,15 @@ def frequent_tag_sets(spark: SparkSession, data_dir: str, least_support: float =
     return reduce(DataFrame.union, side_by_side(spark, *per_category), spark.createDataFrame([], _TAG_SET).limit(0))
 
 
-def approx_frequent_tags(
-    spark: SparkSession, data_dir: str, least_share: float = 0.01, tolerance: float = 0.002
-) -> DataFrame:
+def approx_frequent_tags(spark: SparkSession, data_dir: str, least_share: float = 0.01) -> DataFrame:
     """Find the tags that 1 % or more of the tagged map elements carry, as ideas for new features.
 
-    Counts are off by at most ``tolerance`` of those elements, and a tag that close below the
-    share may be listed too. Most values occur once, and a sketch keeps them out of the shuffle.
+    Estimates would do, but the counts are exact: dropping repeated elements shuffles all tags
+    anyway, and counting them, first within each task, costs less than that.
     """
     extract = Inputs(spark, data_dir).table("map_elements").where("tags IS NOT NULL")
-    tagged = extract.select("id", "type", filled_tags().alias("tags")).dropDuplicates(["id", "type"])
-    tagged = checkpoint(tagged.select("tags")).where("size(tags) > 0")
-    elements, all_tags = tagged.selectExpr("count(*)", "ifnull(sum(size(tags)), 0)").first()
-    every_tag = tagged.select(F.explode("tags").alias("tag_key", "tag_value"))
-
-    # A sketch that tracks m items is off by less than 3.5 / m of all it has seen, and leaves out
-    # only items below twice that.
-    tracked = math.ceil(7 * max(all_tags, 1) / (tolerance * max(elements, 1)))
-    if tracked > _LARGEST_SKETCH:
-        counts = every_tag.withColumn("approx_elements", F.lit(1))
-    else:
-        counts = (
-            every_tag.groupBy(F.spark_partition_id().alias("partition"))
-            .agg(F.expr(f"approx_top_k(to_json(array(tag_key, tag_value)), {tracked}, {tracked}) AS top"))
-            .selectExpr("inline(top)")
-            .selectExpr("from_json(item, 'array<string>') AS tag", "count")
-            .selectExpr("tag[0] AS tag_key", "tag[1] AS tag_value", "count AS approx_elements")
-        )
-    totals = add_up([counts], every_tag.columns, ["approx_elements"])
-    return totals.where(F.col("approx_elements") >= (least_share - tolerance) * elements)
+    distinct = extract.select("id", "type", filled_tags().alias("tags")).dropDuplicates(["id", "type"])
+    tagged, seen = observed_checkpoint(distinct.select("tags"), "count_if(size(tags) > 0) AS elements")
+    counts = tagged.select(F.explode("tags").alias("tag_key", "tag_value")).groupBy("tag_key", "tag_value").count()
+    least = math.ceil(Fraction(str(least_share)) * seen["elements"])
+    return counts.where(F.col("count") >= least).withColumnRenamed("count", "approx_elements")

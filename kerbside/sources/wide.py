@@ -1,19 +1,16 @@
 """POIs as wide tables, with a column per tag key, for tools that cannot read a map column."""
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.tags import tag
 from kerbside.settings import CATEGORY_NAMES
 from kerbside.sources.files import save_table
 
 TAG_PREFIX = "tags."
 
-# Keys become a schema, which has to fit in every file's footer.
-MAX_TAG_COLUMNS = 10_000
-
 
 def case_sensitive_twin(spark: SparkSession) -> SparkSession:
     """A session like this one in which ``tags.brand`` and ``tags.Brand`` are different columns.
@@ -28,16 +25,21 @@ def case_sensitive_twin(spark: SparkSession) -> SparkSession:
     return twin
 
 
+def widened(pois: DataFrame, category: str) -> DataFrame:
+    """The POIs of a category, with a ``tags.<key>`` column for each key that occurs among them."""
+    rows = pois.where(F.col("category") == category)
+    keys = sorted(key for (key,) in rows.select(F.explode(F.map_keys("tags"))).distinct().collect())
+    values = F.transform(F.from_json(F.lit(json.dumps(keys)), "array<string>"), lambda key: F.col("tags")[key])
+    # Behind a generator the values are looked up once, and the columns are plain reads of that array.
+    return rows.withColumn("tags", F.explode(F.array(values))).selectExpr(
+        *rows.drop("tags").columns, *(f"tags[{place}] AS {tag_column(key)}" for place, key in enumerate(keys))
+    )
+
+
 def write_wide_tables(pois: DataFrame, folder: str) -> None:
-    """Write a table per category, with a ``tags.<key>`` column for each key that occurs in it."""
-    in_use = pois.select("category", F.explode(F.map_keys("tags")).alias("key")).distinct()
-    keys = in_use.groupBy("key").agg(F.collect_set("category").alias("categories")).take(MAX_TAG_COLUMNS + 1)
-    if len(keys) > MAX_TAG_COLUMNS:
-        raise ValueError(f"Over {MAX_TAG_COLUMNS} tag keys cannot be columns; use the tags map")
+    """Write the ``widened`` table of each category."""
     for category in CATEGORY_NAMES:
-        columns = [tag(key).alias(TAG_PREFIX + key) for key, users in sorted(keys) if category in users]
-        table = pois.where(F.col("category") == category).select(*pois.drop("tags").columns, *columns)
-        save_table(table, _table_path(folder, category))
+        save_table(widened(pois, category), _table_path(folder, category))
 
 
 def read_wide_tables(spark: SparkSession, folder: str) -> DataFrame:

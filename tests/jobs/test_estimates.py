@@ -50,26 +50,25 @@ def test_distance_quantiles(spark, data_dir):
             assert low - 1e-6 <= estimate <= high + 1e-6
 
 
-@pytest.mark.parametrize("tolerance", [0.002, 1e-9], ids=["sketched", "too tight for a sketch"])
-def test_frequent_tags(spark, data_dir, tolerance):
+def test_frequent_tags(spark, data_dir):
     elements = [row.tags for row in plain_rows(data_dir, "described_elements") if row.source == "map" and row.tags]
     exact = Counter(tag for tags in elements for tag in tags.items() if tag[1] is not None)
-    reported = JOBS["approx_frequent_tags"](spark, data_dir, tolerance=tolerance).collect()
+    reported = JOBS["approx_frequent_tags"](spark, data_dir).collect()
     estimates = {row[:2]: row.approx_elements for row in reported}
 
     assert len(estimates) == len(reported)
     assert {tag for tag, count in exact.items() if count >= 0.01 * len(elements)} <= set(estimates)
     for tag, estimate in estimates.items():
         assert exact[tag] >= 0.005 * len(elements)
-        assert abs(estimate - exact[tag]) <= tolerance * len(elements)
+        assert estimate == exact[tag]
 
 
-def test_frequent_tags_stand_out_among_more_values_than_a_sketch_tracks(spark, tmp_path, as_if_large):
+def test_frequent_tags_stand_out_among_very_many_rare_ones(spark, tmp_path, as_if_large):
     tags = "map('ref', string(id), 'common', string(id % 80), 'rare', string(id % 250)) AS tags"
     extract = spark.range(200_000, numPartitions=3).selectExpr("id", "'node' AS type", tags)
     extract.write.parquet(f"{tmp_path}/map_elements.parquet")
     found = JOBS["approx_frequent_tags"](spark, str(tmp_path)).collect()
-    assert [(row.tag_key, row.approx_elements) for row in found] == [("common", pytest.approx(2500, abs=400))] * 80
+    assert [(row.tag_key, row.approx_elements) for row in found] == [("common", 2500)] * 80
 
 
 def test_the_inspection_sample_is_stratified_unbiased_and_repeatable(spark, data_dir, tmp_path):

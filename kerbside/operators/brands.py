@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.tags import tag
 from kerbside.functions.text import empty_to_null, folded, or_false
 from kerbside.operators.components import connected_components
-from kerbside.operators.skew import attach, first_per_group
+from kerbside.operators.skew import attach, first_per_group, null_safe_join
 from kerbside.operators.unions import add_up
 from kerbside.sources.scratch import checkpoint
 
@@ -16,6 +16,9 @@ _GENERIC_WORD_BRANDS = 4
 # A name that is nowhere used as a brand needs this many places to count as a spelling of one.
 _LEAST_NAME_SUPPORT = 3
 
+# This many places of one trade that share a name and have no brand are a chain.
+_LEAST_UNBRANDED_CHAIN = 10
+
 
 def unify_brands(pois: DataFrame, brand_names: DataFrame) -> DataFrame:
     """Replace ``brand`` by its proper name, or by its folded spelling if the list lacks it.
@@ -40,10 +43,10 @@ def spelling_key(text: str) -> Column:
 def chain_spellings(extract: DataFrame) -> DataFrame:
     """Each ``spelling`` of a chain on the map, with a ``chain_id`` shared by all spellings of it.
 
-    Two kinds of evidence link spellings, and neither compares them in pairs: most places of a brand
-    go by one name, or brands of one trade are equal but for a generic last word. ``as_brand`` and
-    ``as_name`` count a spelling's uses. ``places`` counts each place once: under its brand, or under
-    its name if it has no brand.
+    A chain is a brand, or a name that many unbranded places of one trade share. Two kinds of evidence
+    link spellings, and neither compares them in pairs: most places of a brand go by one name, or one
+    spelling is another of the same trade with a generic last word. ``as_brand`` and ``as_name`` count
+    a spelling's uses. ``places`` counts each place once: under its brand, or else under its name.
     """
     trade = F.coalesce(tag("amenity"), tag("shop")).alias("trade")
     usage = checkpoint(
@@ -64,11 +67,19 @@ def chain_spellings(extract: DataFrame) -> DataFrame:
 
 def _chain_ids(usage: DataFrame) -> DataFrame:
     branded = usage.where("brand_key IS NOT NULL")
-    by_trade = branded.groupBy("brand_key", "trade").agg(F.sum("places").alias("places"))
-    brands = checkpoint(first_per_group(by_trade, ["brand_key"], [F.desc("places"), "trade"]))
-    edges = _usual_names(branded, brands).union(_stems(brands))
+    brands = checkpoint(_with_main_trade(branded, "brand_key"))
+    unbranded = usage.where("brand_key IS NULL AND name_key IS NOT NULL AND trade IS NOT NULL")
+    names = _with_main_trade(unbranded, "name_key").where(f"places >= {_LEAST_UNBRANDED_CHAIN}")
+    chains = checkpoint(brands.union(names.join(brands, "key", "anti")))
+    edges = _usual_names(branded, brands).union(_stems(chains)).union(chains.select("key", "key"))
     linked = connected_components(edges.withColumn("curve", F.xxhash64(F.substring_index("a", " ", 1))))
-    return linked.where("NOT contains(node, '|')").selectExpr("node AS key", "component AS chain_id")
+    return linked.selectExpr("node AS key", "component AS chain_id")
+
+
+def _with_main_trade(usage: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` with its commonest ``trade``, and its ``places`` in that trade."""
+    by_trade = usage.groupBy(F.col(key).alias("key"), "trade").agg(F.sum("places").alias("places"))
+    return first_per_group(by_trade, ["key"], [F.desc("places"), "trade"])
 
 
 def _usual_names(branded: DataFrame, brands: DataFrame) -> DataFrame:
@@ -77,15 +88,16 @@ def _usual_names(branded: DataFrame, brands: DataFrame) -> DataFrame:
     together = named.groupBy("brand_key", "name_key").agg(F.sum("places").alias("together"))
     totals = named.groupBy("brand_key").agg(F.sum("places").alias("total"))
     usual = attach(together, totals, ["brand_key"]).where("together * 2 > total")
-    also_brands = brands.selectExpr("brand_key AS name_key", "true AS is_brand")
+    also_brands = brands.selectExpr("key AS name_key", "true AS is_brand")
     credible = usual.join(also_brands, "name_key", "left").where(f"is_brand OR together >= {_LEAST_NAME_SUPPORT}")
     return credible.selectExpr("brand_key AS a", "name_key AS b")
 
 
-def _stems(brands: DataFrame) -> DataFrame:
-    """Link each brand to a ``stem|trade`` node, which no spelling key can be equal to."""
-    split = brands.withColumn("last_word", F.regexp_extract("brand_key", " ([^ ]+)$", 1))
-    generic = split.groupBy("last_word").agg((F.count("*") >= _GENERIC_WORD_BRANDS).alias("is_generic"))
-    stem = F.when(F.col("is_generic"), F.regexp_replace("brand_key", " [^ ]+$", "")).otherwise(F.col("brand_key"))
-    node = F.concat(stem, F.lit("|"), F.coalesce("trade", F.lit("")))
-    return attach(split, generic, ["last_word"]).select(F.col("brand_key").alias("a"), node.alias("b"))
+def _stems(chains: DataFrame) -> DataFrame:
+    """Link each chain that ends in a generic word to the chain of its trade that is spelt without it."""
+    split = chains.where("contains(key, ' ')").selectExpr(
+        "key AS a", "regexp_replace(key, ' [^ ]+$', '') AS b", "substring_index(key, ' ', -1) AS last_word", "trade"
+    )
+    generic = split.groupBy("last_word").count().where(f"count >= {_GENERIC_WORD_BRANDS}")
+    stems = chains.selectExpr("key AS b", "trade")
+    return null_safe_join(attach(split, generic, ["last_word"], "semi"), stems, ["b", "trade"]).select("a", "b")

@@ -96,3 +96,16 @@ def test_each_kind_of_evidence_links_spellings(spark, tmp_path):
     big = [(spelling, "Straßöl", 36, True) for spelling in aliases]
     small = [(spelling, spelling, 1, False) for spelling in ("Bun", "Bun Express", "Cee Express", "Dee Express")]
     assert_same_rows(found.select("spelling", "chain", "chain_places", "is_big"), big + small)
+
+
+def test_a_frequent_name_is_a_chain_and_a_shared_first_word_is_not(spark, tmp_path):
+    # Made-up places. "King" and "House" are generic last words here, but nothing is called just "Burger".
+    brands = [f"{stem} {word}" for stem in ("Burger", "Kebab", "Pizza", "Wok") for word in ("King", "House")]
+    names = ["Pommes Paul"] * 30 + ["pommes-paul"] * 20 + ["Corner Snack"] * 2
+    tags = [*({"brand": brand} for brand in brands), *({"name": name} for name in names)]
+    write_table(tmp_path, "map_elements", [node(number, at(0), BURGERS | each) for number, each in enumerate(tags)])
+    write_table(tmp_path, "brand_names", [])
+
+    found = JOBS["discover_brand_aliases"](spark, str(tmp_path)).select("spelling", "chain", "chain_places")
+    unbranded = [("Pommes Paul", "Pommes Paul", 50), ("pommes-paul", "Pommes Paul", 50)]
+    assert_same_rows(found, [*unbranded, *((brand, brand, 1) for brand in brands)])

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from kerbside.jobs import JOBS
-from kerbside.plans.acquisition.answers import ingest_responses
+from kerbside.jobs import JOBS, job_options
+from kerbside.plans.acquisition.answers import ingest_answer_files
 from kerbside.plans.layers import steps
 from kerbside.session import start_session
-from kerbside.settings import DEFAULT_CLUSTERING, GERMANY, SEARCH_RADIUS_M, Bounds, ClusterOptions
+from kerbside.settings import CATEGORY_NAMES, DEFAULT_CLUSTERING, GERMANY, SEARCH_RADIUS_M, Bounds, ClusterOptions
 from kerbside.sources.files import save_table, table_format
-from kerbside.sources.layers import read_answer_files
+from kerbside.sources.flat_silver import FlatSilver
 from kerbside.sources.register import read_register_csv
 from kerbside.sources.schemas import ELEMENT
 
@@ -24,8 +24,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         if args.command == "enrich":
             args.clustering = ClusterOptions(args.eps_km, args.min_cluster_size, args.min_samples)
-        elif args.command == "run" and args.save_as:
-            table_format(args.save_as)
+        elif args.command == "mart":
+            for path in (args.sites, args.pairs, *(getattr(args, category) for category in CATEGORY_NAMES)):
+                table_format(path)
+        elif args.command == "run":
+            folder = [f"output_dir={args.output_dir}"] if args.output_dir else []
+            args.options = job_options(args.job, [*args.set, *folder])
+            if args.save_as:
+                table_format(args.save_as)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -37,16 +43,23 @@ def _enrich(args: argparse.Namespace) -> None:
     spark = _session()
     bounds = Bounds(*args.bounds) if args.bounds else GERMANY
     if args.answers:
-        elements = ingest_responses(read_answer_files(spark, args.answers), f"{args.staging}/ingest")
+        elements = ingest_answer_files(spark, args.answers, f"{args.staging}/ingest")
         silver = steps.build_silver(read_register_csv(spark, args.sites), elements, args.staging, args.radius_m, bounds)
     else:
         extract = spark.read.schema(ELEMENT).parquet(args.map)
-        silver = steps.run_etl(spark, args.sites, extract, args.staging, args.clustering, args.radius_m, bounds)
+        silver = steps.run_etl(
+            spark, args.sites, extract, args.staging, args.clustering, args.radius_m, bounds, args.box_capacity
+        )
     steps.preview(steps.store_mart(silver, args.mart)).show(truncate=False)
 
 
+def _mart(args: argparse.Namespace) -> None:
+    silver = FlatSilver(args.sites, {category: getattr(args, category) for category in CATEGORY_NAMES}, args.pairs)
+    steps.preview(steps.store_mart_from_flat_silver(_session(), silver, args.mart)).show(truncate=False)
+
+
 def _run(args: argparse.Namespace) -> None:
-    result = JOBS[args.job](_session(), args.data)
+    result = JOBS[args.job](_session(), args.data, **args.options)
     if args.save_as:
         save_table(result, args.save_as)
     else:
@@ -88,12 +101,23 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("SOUTH", "NORTH", "WEST", "EAST"),
         help="sites outside these degrees are dropped (default: Germany)",
     )
+    enrich.add_argument("--box-capacity", type=int, help="cut search boxes until none holds more elements")
+
+    mart = commands.add_parser("mart", help="build only the mart, from five silver tables in .csv or .parquet")
+    mart.set_defaults(action=_mart)
+    mart.add_argument("--sites", required=True, help="the clean sites")
+    for category in CATEGORY_NAMES:
+        mart.add_argument(f"--{category.replace('_', '-')}", required=True, help="poi_id and tags.<key> columns")
+    mart.add_argument("--pairs", required=True, help="site_id, poi_id, distance_m and category")
+    mart.add_argument("--mart", required=True, help=f"folder for {steps.MART_NAME}")
 
     run = commands.add_parser("run", help="run one job on a folder of input tables")
     run.set_defaults(action=_run)
     run.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="a name that the jobs command lists")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--save-as", help="a .csv or .parquet path for the result, which is otherwise shown")
+    run.add_argument("--output-dir", help="folder for the job's own tables; merges and streams continue from it")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(action=_list)
     return parser

@@ -23,6 +23,9 @@ _ALWAYS_OPEN = (
     rf"{_WORD_START}00:00[-–]24:00{_WORD_END}",
 )
 
+# The tags that the amenity flags and the brand are read from.
+FEATURE_KEYS = ("toilets", "internet_access", "wifi", "indoor_seating", "outdoor_seating", "opening_hours", "brand")
+
 
 def tag(key: str) -> Column:
     """The value of a tag, null if the element lacks it."""

@@ -4,14 +4,19 @@ A job is a public function under ``plans`` or ``streaming`` whose first paramete
 ``spark`` and ``data_dir`` and that needs no others, so a new one is found without being listed.
 """
 
+import dataclasses
+import datetime
 import importlib
 import inspect
+import json
 import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 
 from kerbside import plans, streaming
+from kerbside.settings import ClusterOptions
 
 Job = Callable[..., DataFrame]
 
@@ -27,3 +32,31 @@ def _discover() -> Iterator[tuple[str, Job]]:
 
 
 JOBS: dict[str, Job] = dict(_discover())
+
+
+def job_options(name: str, assignments: Sequence[str]) -> dict[str, Any]:
+    """The keyword arguments of a job, from texts of the form ``name=value``.
+
+    Numbers and lists are JSON. The fields of a job's clustering ``options`` are set by their own names.
+    """
+    parameters = dict(list(inspect.signature(JOBS[name]).parameters.items())[2:])
+    clustering = parameters.pop("options").default if "options" in parameters else None
+    fields = [field.name for field in dataclasses.fields(clustering)] if clustering else []
+    given = {}
+    for option, _, text in (assignment.partition("=") for assignment in assignments):
+        if option in fields:
+            given["options"] = clustering = dataclasses.replace(clustering, **{option: json.loads(text)})
+        elif option in parameters:
+            given[option] = _parsed(text, parameters[option].annotation)
+        else:
+            raise ValueError(f"{name} has no option {option!r}; it has {[*parameters, *fields] or 'none'}")
+    return given
+
+
+def _parsed(text: str, annotation: Any) -> Any:
+    kinds = {annotation, *get_args(annotation)}
+    if ClusterOptions in kinds:
+        return [ClusterOptions(*values) for values in json.loads(text)]
+    if datetime.date in kinds:
+        return datetime.date.fromisoformat(text)
+    return text if str in kinds else json.loads(text)

@@ -80,10 +80,24 @@ def plan_areas(labelled: DataFrame, radius_m: int = SEARCH_RADIUS_M) -> DataFram
     return areas.select("area_id", scope(), "sites", *BOX, *POSITION, "radius_m")
 
 
-def answer_areas(areas: DataFrame, extract: DataFrame) -> DataFrame:
-    """What a map service would return: ``area_id`` with each searched element in it, whole."""
-    searched = extract.where(tags.is_searched()).select(*ELEMENT_COLUMNS)
-    elements = checkpoint(searched.dropDuplicates(["id", "type"]))
+def fit_areas(areas: DataFrame, points: DataFrame, capacity: int) -> DataFrame:
+    """Replace each box by the pieces of ``split_boxes``, with their ``candidates``; one without any goes.
+
+    A piece is named ``<area_id>_<path>``, but a box that needs no cut keeps its name. Circles stay.
+    """
+    pieces = split_boxes(valid_boxes(areas), points, capacity)
+    named = pieces.withColumn("area_id", F.expr("if(path = 'q', area_id, area_id || '_' || path)")).drop("path")
+    fitted = union_all([named, valid_circles(areas)])
+    return fitted.select("area_id", scope(), *BOX, *POSITION, "radius_m", "candidates")
+
+
+def searchable_elements(extract: DataFrame) -> DataFrame:
+    """The elements of an extract that a search can return, once each, checkpointed."""
+    return checkpoint(extract.where(tags.is_searched()).select(*ELEMENT_COLUMNS).dropDuplicates(["id", "type"]))
+
+
+def answer_areas(areas: DataFrame, elements: DataFrame) -> DataFrame:
+    """What a map service would return: ``area_id`` with each of the ``searchable_elements`` in it, whole."""
     # Only keys and positions pass through the spatial joins; tags and nodes follow afterwards.
     points = classify(elements).select(*ELEMENT_KEY, *POSITION)
     searches = partial(box_join, valid_boxes(areas), points), partial(circle_join, valid_circles(areas), points)

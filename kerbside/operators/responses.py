@@ -1,10 +1,10 @@
 """Raw answers of a map service: telling good from broken ones, and typing their elements."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import ColumnOrName, matches_whole
-from kerbside.operators.skew import across_cores, first_per_group
+from kerbside.operators.skew import across_cores, attach, first_per_group
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -13,6 +13,7 @@ _RAW_ELEMENT = (
     "type variant, id variant, lat string, lon string, center struct<lat: string, lon: string>, "
     "nodes array<string>, tags map<string, string>"
 )
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _DECIMAL_NUMBER = r" *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 
 
@@ -37,6 +38,21 @@ def latest_answers(assessed: DataFrame, *details: ColumnOrName) -> DataFrame:
     return first_per_group(good, ["area_id"], [F.desc("response_id")]).drop("response_id")
 
 
+def latest_file_answers(assessed: DataFrame) -> DataFrame:
+    """As ``latest_answers``, for the parts of answer files. A file is good only if all of its parts are.
+
+    A row's ``first_pos`` is the place in the file of the first of its ``elements``.
+    """
+    parts = assessed.withColumn("entries", F.expr("if(problem IS NULL, size(elements) - int(NOT is_last), 0)"))
+    files = parts.groupBy("area_id", "response_id", "file").agg(F.count("problem").alias("problems"))
+    latest = first_per_group(files.where("problems = 0"), ["area_id"], [F.desc("response_id"), "file"])
+    before = F.sum("entries").over(Window.partitionBy("file").orderBy("part")) - F.col("entries")
+    offsets = parts.join(latest, "file", "semi").select("file", "part", before.alias("first_pos"))
+    return attach(parts, offsets, ["file", "part"], "inner").selectExpr(
+        "area_id", "first_pos", "slice(elements, 1, entries) AS elements"
+    )
+
+
 def typed_entries(answers: DataFrame, *details: str) -> DataFrame:
     """A row per array entry: its place, its ``raw`` text, the element fields and any ``problem``."""
     # One answer can hold a whole city, so its entries are dealt out before they are parsed.
@@ -72,7 +88,18 @@ def _array_entries(text: str) -> Column:
     sealed = F.concat(F.lit("["), text, F.lit(",["), seal, F.lit("]]"))
     parsed = F.array(F.from_json(sealed, "array<array<string>>", _STRICT_JSON))
     intact = F.transform(parsed, lambda outer: F.when(F.get(outer, 1) == F.array(seal), outer[0]))
-    return intact[0]
+    return F.when(F.col(text).rlike(r'"\s*+[{\\]'), _with_quotes(intact[0], text)).otherwise(intact[0])
+
+
+def _with_quotes(entries: Column, text: str) -> Column:
+    """Quote the entries again that were JSON strings, so that none passes for the object that it spells."""
+    blanked = F.from_json(F.regexp_replace(text, _JSON_STRING, '""'), "array<string>", _STRICT_JSON)
+
+    def as_sent(entry: Column, blank: Column) -> Column:
+        quoted = F.regexp_replace(F.to_json(F.array(entry)), r"\A\[|\]\z", "")
+        return F.when(blank == "", quoted).otherwise(entry)
+
+    return F.zip_with(entries, blanked, as_sent)
 
 
 def _if_json_type(variant: str, sql_type: str) -> Column:

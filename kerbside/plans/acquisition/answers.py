@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions import tags
-from kerbside.operators.areas import answer_areas, scope, scope_id
-from kerbside.operators.responses import assess_responses, latest_answers, sound_elements, typed_entries
+from kerbside.operators.areas import answer_areas, scope, scope_id, searchable_elements
+from kerbside.operators.responses import (
+    assess_responses,
+    latest_answers,
+    latest_file_answers,
+    sound_elements,
+    typed_entries,
+)
 from kerbside.plans.inputs import Inputs
+from kerbside.sources.answer_files import read_answer_files
 from kerbside.sources.files import save_and_load, save_table
-from kerbside.sources.layers import Bronze, read_answer_files
+from kerbside.sources.layers import Bronze
 from kerbside.sources.scratch import checkpoint, new_folder
 
 
@@ -17,15 +24,13 @@ def ingest_responses(responses: DataFrame, output_dir: str) -> DataFrame:
 
     Failed responses and entries that identify no element are kept aside with their ``problem``.
     """
-    assessed = assess_responses(responses)
-    assessed = checkpoint(assessed.withColumn("body", F.when(F.isnotnull("problem"), F.col("body"))))
-    failed = assessed.where("problem IS NOT NULL").drop("elements").distinct()
-    save_table(failed, f"{output_dir}/quarantine/responses.parquet")
+    return _store_entries(typed_entries(latest_answers(_assess(responses, output_dir))), output_dir)
 
-    entries = checkpoint(typed_entries(latest_answers(assessed)))
-    skipped = entries.where("problem IS NOT NULL").select("area_id", "file_pos", "raw", "problem")
-    save_table(skipped, f"{output_dir}/quarantine/entries.parquet")
-    return save_and_load(sound_elements(entries), f"{output_dir}/elements.parquet")
+
+def ingest_answer_files(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """As ``ingest_responses``, for a folder of ``<area_id>.json`` files of any size."""
+    entries = typed_entries(latest_file_answers(_assess(read_answer_files(spark, folder), output_dir)), "first_pos")
+    return _store_entries(entries.withColumn("file_pos", F.expr("first_pos + file_pos")).drop("first_pos"), output_dir)
 
 
 def poi_json_ingest(
@@ -35,11 +40,12 @@ def poi_json_ingest(
 
     The answers are the table ``area_responses``, or the ``<area_id>.json`` files in ``answers_dir``.
     """
+    output_dir = output_dir or new_folder(spark, "ingest")
     if answers_dir:
-        responses = read_answer_files(spark, answers_dir)
+        elements = ingest_answer_files(spark, answers_dir, output_dir)
     else:
-        responses = Inputs(spark, data_dir).table("area_responses")
-    return ingest_responses(responses, output_dir or new_folder(spark, "ingest")).select(
+        elements = ingest_responses(Inputs(spark, data_dir).table("area_responses"), output_dir)
+    return elements.select(
         "area_id",
         "file_pos",
         scope(),
@@ -66,9 +72,24 @@ def resume_acquisition(spark: SparkSession, data_dir: str, output_dir: str | Non
     progress = checkpoint(areas.join(answers, "area_id", "left").withColumn("origin", origin))
 
     answered = sound_elements(typed_entries(progress)).withColumn("origin", F.lit("response"))
-    searched = answer_areas(progress.where("origin = 'extract'"), inputs.table("map_elements"))
+    searched = answer_areas(progress.where("origin = 'extract'"), searchable_elements(inputs.table("map_elements")))
     elements = answered.unionByName(searched.withColumn("origin", F.lit("extract")), allowMissingColumns=True)
 
     bronze = Bronze(spark, f"{output_dir or new_folder(spark, 'resume')}/bronze")
     bronze.write(progress.drop("elements"), elements.select("*", scope()))
     return bronze.elements().selectExpr("area_id", "type", "id AS poi_id", "origin").distinct()
+
+
+def _assess(responses: DataFrame, output_dir: str) -> DataFrame:
+    assessed = assess_responses(responses)
+    assessed = checkpoint(assessed.withColumn("body", F.when(F.isnotnull("problem"), F.col("body"))))
+    failed = assessed.where("problem IS NOT NULL").drop("elements").distinct()
+    save_table(failed, f"{output_dir}/quarantine/responses.parquet")
+    return assessed
+
+
+def _store_entries(entries: DataFrame, output_dir: str) -> DataFrame:
+    entries = checkpoint(entries)
+    skipped = entries.where("problem IS NOT NULL").select("area_id", "file_pos", "raw", "problem")
+    save_table(skipped, f"{output_dir}/quarantine/entries.parquet")
+    return save_and_load(sound_elements(entries), f"{output_dir}/elements.parquet")

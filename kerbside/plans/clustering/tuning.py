@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.areas import split_boxes, widened_box
-from kerbside.operators.clustering.hdbscan import clustered_positions
+from kerbside.operators.areas import fit_areas, plan_areas, split_boxes, widened_box
+from kerbside.operators.clustering.hdbscan import clustered_positions, label_clusters
 from kerbside.operators.neighbourhood import with_nearest_sites
 from kerbside.operators.ordered import SlicedWindow
 from kerbside.operators.skew import attach, null_safe_join
 from kerbside.operators.spatial import BOX, POSITION, count_in_boxes
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import ClusterOptions
-from kerbside.sources.scratch import checkpoint, measure
+from kerbside.sources.files import save_table
+from kerbside.sources.scratch import checkpoint, measure, new_folder
 
 SWEEP = tuple(
     ClusterOptions(eps_km, min_cluster_size, min_samples)
@@ -29,7 +30,7 @@ SEARCH_SPACE = tuple(
 
 def k_distance(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Give each site the distance to its ``k``-th nearest site, counting itself, however far it is."""
-    sites = Inputs(spark, data_dir).sites().select("site_id", *POSITION)
+    sites = Inputs(spark, data_dir).site_positions()
     first, kth = F.get("neighbours", 0), F.get("neighbours", k - 2)
     return with_nearest_sites(sites, k - 1).select(
         "site_id",
@@ -45,7 +46,7 @@ def k_distance_elbow(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     The elbow is where the curve sags furthest below the straight line between its ends.
     """
     curve = ["level", "state"]
-    sites = Inputs(spark, data_dir).sites().select("site_id", "state", *POSITION)
+    sites = Inputs(spark, data_dir).site_positions("state")
     values = checkpoint(
         with_nearest_sites(sites, k - 1)
         .selectExpr(
@@ -85,33 +86,45 @@ def auto_tune_clustering(
     data_dir: str,
     box_capacity: int = 500,
     settings: Sequence[ClusterOptions] = SEARCH_SPACE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Rank settings without a person, by the lookups they need once every box can be answered.
 
     Each setting's boxes are tried against the map extract. A box with more than ``box_capacity``
     candidates is quartered until its pieces fit, and ``answerable_lookups`` counts those pieces in
-    its place. Fewer ``boxed_candidates``, which is less to fetch, break a tie.
+    its place. Fewer ``boxed_candidates``, which is less to fetch, break a tie. ``fullest_box`` is
+    the most candidates in a box before the cuts, and ``fullest_lookup`` after them.
+
+    The areas of the best setting, already cut, are stored as ``search_plan.parquet``. An acquisition
+    with that setting and ``box_capacity`` searches exactly these.
     """
     inputs = Inputs(spark, data_dir)
-    sites, candidates = measure(inputs.sites().select(*POSITION)), checkpoint(inputs.candidates().select(*POSITION))
+    sites = measure(inputs.sites().select("site_id", *POSITION))
+    candidates = checkpoint(inputs.candidates().select(*POSITION))
     members = clustered_positions(sites.frame, settings)
     boxes = members.groupBy("setting", "cluster", "cluster_size").agg(*widened_box())
     # Settings share many boxes; named by its bounds, each is split only once.
     boxes = checkpoint(count_in_boxes(boxes, candidates, "candidates").withColumn("area_id", F.concat_ws(" ", *BOX)))
     overfull = boxes.where(F.col("candidates") > box_capacity).select("area_id", *BOX).distinct()
-    pieces = split_boxes(overfull, candidates, box_capacity).groupBy("area_id").agg(F.count("*").alias("pieces"))
+    pieces = split_boxes(overfull, candidates, box_capacity).groupBy("area_id")
+    pieces = pieces.agg(F.count("*").alias("pieces"), F.max("candidates").alias("fullest_piece"))
     scores = _per_setting(
         attach(boxes, pieces, ["area_id"]),
         settings,
         sites.rows,
         "max(candidates) AS fullest_box",
+        "max(coalesce(fullest_piece, candidates)) AS fullest_lookup",
         "sum(candidates) AS boxed_candidates",
         "count(pieces) AS overfull_boxes",
         "sum(pieces) AS their_pieces",
     ).withColumn("answerable_lookups", F.expr("lookups - overfull_boxes + their_pieces"))
     # One row per setting, so a window without partitions is small.
     best_first = Window.orderBy("answerable_lookups", "boxed_candidates", "eps_km", "min_cluster_size", "min_samples")
-    ranked = scores.withColumn("choice_rank", F.row_number().over(best_first))
+    ranked = checkpoint(scores.withColumn("choice_rank", F.row_number().over(best_first)))
+
+    best = ClusterOptions(*ranked.where("choice_rank = 1").select("eps_km", "min_cluster_size", "min_samples").first())
+    plan = fit_areas(checkpoint(plan_areas(label_clusters(sites.frame, best))), candidates, box_capacity)
+    save_table(plan, f"{output_dir or new_folder(spark, 'tuning')}/search_plan.parquet")
     return ranked.withColumn("is_chosen", F.col("choice_rank") == 1)
 
 

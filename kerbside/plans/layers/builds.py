@@ -52,15 +52,17 @@ def bronze_acquisition(
     data_dir: str,
     output_dir: str | None = None,
     options: ClusterOptions = DEFAULT_CLUSTERING,
+    box_capacity: int | None = None,
 ) -> DataFrame:
     """Search the map by box for each cluster and by circle for each lone site, and land it as JSON.
 
-    Returns a row per area and element as stored. Areas overlap, so elements repeat.
+    Returns a row per area and element as stored. Areas overlap, so elements repeat. With a
+    ``box_capacity``, boxes are cut until none holds more elements.
     """
     inputs, output_dir = Inputs(spark, data_dir), output_dir or new_folder(spark, "acquisition")
     bronze, silver = Bronze(spark, f"{output_dir}/bronze"), Silver(spark, f"{output_dir}/silver")
     steps.store_sites(inputs.table("charging_sites"), silver)
-    steps.acquire_pois(silver.sites(), inputs.table("map_elements"), bronze, options)
+    steps.acquire_pois(silver.sites(), inputs.table("map_elements"), bronze, options, box_capacity=box_capacity)
     landed = classify(bronze.elements(), "area_id", size_or_zero("tags").alias("tag_count"))
     return landed.select("area_id", *ELEMENT_KEY, *POSITION, "tag_count")
 

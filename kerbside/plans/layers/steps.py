@@ -10,10 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.areas import answer_areas, plan_areas, scope
+from kerbside.operators.areas import answer_areas, fit_areas, plan_areas, scope, searchable_elements
 from kerbside.operators.clustering.hdbscan import label_clusters
 from kerbside.operators.enrich import enrich_sites, features_of, pair_sites
-from kerbside.operators.pois import first_copies, poi_copies
+from kerbside.operators.pois import classify, first_copies, poi_copies
 from kerbside.operators.sites import flag_outliers, staging_columns
 from kerbside.operators.spatial import POSITION
 from kerbside.session import side_by_side
@@ -25,10 +25,12 @@ from kerbside.settings import (
     Bounds,
     ClusterOptions,
 )
-from kerbside.sources.files import save_and_load
+from kerbside.sources.files import load_table, save_and_load
+from kerbside.sources.flat_silver import FlatSilver
 from kerbside.sources.layers import Bronze, Silver
 from kerbside.sources.register import read_register_csv
 from kerbside.sources.scratch import checkpoint
+from kerbside.sources.wide import case_sensitive_twin
 
 log = logging.getLogger(__name__)
 
@@ -50,11 +52,20 @@ def acquire_pois(
     bronze: Bronze,
     options: ClusterOptions = DEFAULT_CLUSTERING,
     radius_m: int = SEARCH_RADIUS_M,
+    box_capacity: int | None = None,
 ) -> None:
-    """Cluster the sites, search the map around each cluster and lone site, and store the finds."""
-    labelled = label_clusters(sites.select("site_id", *POSITION), options)
-    areas = checkpoint(plan_areas(labelled, radius_m))
-    bronze.write(areas, answer_areas(areas, extract).select("*", scope()))
+    """Cluster the sites, search the map around each cluster and lone site, and store the finds.
+
+    With a ``box_capacity``, boxes are first cut into pieces that hold no more elements than that.
+    """
+
+    def plan() -> DataFrame:
+        return checkpoint(plan_areas(label_clusters(sites.select("site_id", *POSITION), options), radius_m))
+
+    areas, elements = side_by_side(bronze.spark, plan, partial(searchable_elements, extract))
+    if box_capacity:
+        areas = checkpoint(fit_areas(areas, classify(elements), box_capacity))
+    bronze.write(areas, answer_areas(areas, elements).select("*", scope()))
 
 
 def store_pois(elements: DataFrame, silver: Silver) -> dict[str, int]:
@@ -79,10 +90,18 @@ def store_proximity(silver: Silver, radius_m: float = SEARCH_RADIUS_M) -> None:
 
 def store_mart(silver: Silver, mart_dir: str) -> DataFrame:
     """Build the gold mart from silver, write it as CSV and return it as stored."""
-    mart = enrich_sites(silver.sites(), silver.proximity(), features_of(silver.pois()))
-    stored = save_and_load(mart, f"{mart_dir}/{MART_NAME}")
-    log.info("Mart: %s/%s", mart_dir, MART_NAME)
-    return stored
+    return _save_mart(enrich_sites(silver.sites(), silver.proximity(), features_of(silver.pois())), mart_dir)
+
+
+def store_mart_from_flat_silver(spark: SparkSession, silver: FlatSilver, mart_dir: str) -> DataFrame:
+    """As ``store_mart``, from five tables of the caller's, which are only read.
+
+    Pairs count as they are stored, whatever their distance. One matches every POI of its category
+    and id, be it a node or a way, and keeps null features if there is none.
+    """
+    exact = case_sensitive_twin(spark)
+    mart = enrich_sites(silver.read_sites(exact), silver.read_pairs(exact), features_of(silver.read_pois(exact)))
+    return load_table(spark, f"{mart_dir}/{MART_NAME}", _save_mart(mart, mart_dir).schema)
 
 
 def build_silver(
@@ -107,11 +126,12 @@ def run_etl(
     options: ClusterOptions = DEFAULT_CLUSTERING,
     radius_m: int = SEARCH_RADIUS_M,
     bounds: Bounds = GERMANY,
+    box_capacity: int | None = None,
 ) -> Silver:
     """Go from a register CSV and a map extract to bronze and silver under ``staging_dir``."""
     bronze, silver = Bronze(spark, f"{staging_dir}/bronze"), Silver(spark, f"{staging_dir}/silver")
     store_sites(read_register_csv(spark, register_path), silver, bounds)
-    acquire_pois(silver.sites(), extract, bronze, options, radius_m)
+    acquire_pois(silver.sites(), extract, bronze, options, radius_m, box_capacity)
     store_pois(bronze.elements(), silver)
     store_proximity(silver, radius_m)
     return silver
@@ -120,3 +140,9 @@ def run_etl(
 def preview(mart: DataFrame, rows: int = 5) -> DataFrame:
     """The first rows of a mart, the same ones on every run."""
     return mart.orderBy(*mart.columns).limit(rows)
+
+
+def _save_mart(mart: DataFrame, mart_dir: str) -> DataFrame:
+    stored = save_and_load(mart, f"{mart_dir}/{MART_NAME}")
+    log.info("Mart: %s/%s", mart_dir, MART_NAME)
+    return stored

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from kerbside.settings import CATEGORY_NAMES
 from kerbside.sources import schemas
@@ -81,19 +80,6 @@ class Silver:
         return f"{self.path}/pois.parquet"
 
 
-def read_answer_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read files named ``<area_id>.json``, at any depth, as if each were a successful response."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    # File names are reported percent-encoded, but with plus signs as they are.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.unix_micros("_metadata.file_modification_time").alias("response_id"),
-        F.regexp_replace(name, r"\.json\z", "").alias("area_id"),
-        F.lit(200).alias("status"),
-        F.col("value").alias("body"),
-    )
-
-
 def _replacing_all(rows: DataFrame, partition: str) -> DataFrameWriter:
     """A writer that also drops the partitions that ``rows`` has nothing for."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition)

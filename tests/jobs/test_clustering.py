@@ -102,9 +102,10 @@ def test_cluster_drift(spark, sample_dir):
     assert_same_rows(JOBS["cluster_drift"](spark, sample_dir), expected)
 
 
-def test_auto_tuning_counts_real_boxes_and_chooses_the_fewest_lookups(spark, sample_dir):
+def test_auto_tuning_counts_real_boxes_and_chooses_the_fewest_lookups(spark, sample_dir, tmp_path):
     settings = [DEFAULT_CLUSTERING, ClusterOptions(2.0, 3, 4), ClusterOptions(0.1, 5000, 4)]
-    ranked = JOBS["auto_tune_clustering"](spark, sample_dir, 60, settings).orderBy("choice_rank").collect()
+    tuned = JOBS["auto_tune_clustering"](spark, sample_dir, 60, settings, str(tmp_path))
+    ranked = tuned.orderBy("choice_rank").collect()
     assert [row.is_chosen for row in ranked] == [True, False, False]
     assert ranked[0].answerable_lookups <= ranked[1].answerable_lookups < ranked[2].answerable_lookups
 
@@ -115,3 +116,10 @@ def test_auto_tuning_counts_real_boxes_and_chooses_the_fewest_lookups(spark, sam
     assert (default.fullest_box, default.boxed_candidates) == (held.max(), held.sum())
     assert default.overfull_boxes == (held > 60).sum() > 0
     assert default.answerable_lookups >= default.noise_sites + np.ceil(held / 60).sum()
+
+    assert all(row.fullest_lookup <= 60 for row in ranked)
+    plan = spark.read.parquet(f"{tmp_path}/search_plan.parquet")
+    fetched = JOBS["bronze_acquisition"](spark, sample_dir, str(tmp_path), ClusterOptions(*ranked[0][:3]), 60)
+    per_box = fetched.where("startswith(area_id, 'cluster')").groupBy("area_id").count()
+    assert_same_rows(per_box, plan.where("scope = 'cluster'").select("area_id", "candidates"))
+    assert per_box.where("count > 60").isEmpty() and plan.count() <= ranked[0].answerable_lookups

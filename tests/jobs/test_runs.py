@@ -2,17 +2,20 @@
 
 import csv
 import json
+from datetime import date
 
 import pytest
 
 from kerbside.cli import main
-from kerbside.jobs import JOBS
+from kerbside.jobs import JOBS, job_options
 from kerbside.plans.inputs import Inputs
 from kerbside.plans.layers import steps
+from kerbside.settings import ClusterOptions
+from kerbside.sources.files import load_table
 from kerbside.sources.layers import Bronze, Silver
 from kerbside.sources.register import export_register
 from tests import odd_tables
-from tests.odd_tables import FUEL
+from tests.odd_tables import BURGERS, FUEL, GROCER, at, change, filed, node, site, write_table
 from tests.support import assert_same_rows, plain_rows, plan_of, session_settings
 
 
@@ -110,3 +113,54 @@ def test_scans_read_only_what_they_need(spark, odd_dir):
 def test_wide_tables_leave_the_session_as_it_was(spark, odd_dir):
     JOBS["wide_tag_tables"](spark, odd_dir)
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_wide_tables_take_any_number_of_keys(spark, tmp_path):
+    kinds = (BURGERS, FUEL, GROCER)
+    pois = [node(n, at(n), kinds[n % 3] | {f"key {n}.{more}": "x" for more in range(556)}) for n in range(18)]
+    write_table(tmp_path, "fetched_pois", filed("cluster_0", *pois))
+    overview = JOBS["wide_tag_tables"](spark, str(tmp_path)).select("poi_id", "filled_tags", "table_tag_columns")
+    assert_same_rows(overview, [(n, 557, 6 * 556 + 1) for n in range(18)])
+
+
+def test_a_merge_from_the_command_line_continues_from_its_last_run(spark, tmp_path):
+    write_table(tmp_path, "charging_sites", [site("old", at(0))])
+    for number, name in enumerate(("monday", "tuesday")):
+        write_table(tmp_path, "site_changes", [change(number, number, "upsert", site(name, at(5)))])
+        paths = {"data": tmp_path, "output-dir": tmp_path / "kept", "save-as": tmp_path / "live.parquet"}
+        main(["run", "site_register_merge", *(f"--{flag}={path}" for flag, path in paths.items())])
+    live = spark.read.parquet(f"{tmp_path}/live.parquet").collect()
+    assert {row.site_id for row in live} == {"old", "monday", "tuesday"}
+
+
+def test_options_of_a_job_are_read_by_their_type():
+    assert job_options("cluster_sites", ["eps_km=0.5", "min_samples=2"]) == {"options": ClusterOptions(0.5, 5, 2)}
+    assert job_options("cluster_parameter_sweep", ["settings=[[1, 2, 3]]"]) == {"settings": [ClusterOptions(1, 2, 3)]}
+    assert job_options("opening_hours_calendar", ["last_date=2025-12-31"]) == {"last_date": date(2025, 12, 31)}
+    assert job_options("radius_sensitivity", ["radii_m=[10, 20]"]) == {"radii_m": [10, 20]}
+    for wrong in ("output_dir=out", "min_samples=0"):
+        with pytest.raises(ValueError, match=wrong.partition("=")[0]):
+            job_options("cluster_sites", [wrong])
+
+
+def test_a_mart_from_five_flat_tables(spark, tmp_path):
+    tables = {
+        "sites": "lat,lon,site_id,locality,postal_code,state,operator_id,operator_name\n"
+        '50,10,a," Two\nlines, ""quoted""",01067,,,\n51,11,lone,,,,,\n',
+        "fuel": "tags.Brand,poi_id,tags.toilets,tags.brand\nwrong,1,yes,Node\nwrong,1,,Way\n",
+        "fast-food": "poi_id\n2\n",
+        "supermarket": "",
+        "pairs": "site_id,poi_id,distance_m,category\n"
+        "a,1,5000,fuel\na,2,7,fast_food\na,9,3,supermarket\ngone,1,1,fuel\n",
+    }
+    for name, text in tables.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    main(["mart", f"--mart={tmp_path}", *(f"--{name}={tmp_path}/{name}.csv" for name in tables)])
+
+    mart = load_table(spark, f"{tmp_path}/{steps.MART_NAME}")
+    counted = (' Two\nlines, "quoted"', "01067", "3", "supermarket")
+    features = [("true", "Node"), ("false", "Way"), ("false", None), (None, None)]
+    assert_same_rows(
+        mart.select("locality", "postal_code", "total_num_pois", "closest_category", "has_toilet", "brand"),
+        [*((*counted, *each) for each in features), (None, None, "0", None, None, None)],
+    )

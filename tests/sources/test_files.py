@@ -1,10 +1,13 @@
+import json
+
 import pytest
 
 from kerbside.operators.sites import clean_sites
 from kerbside.plans.acquisition.answers import poi_json_ingest
+from kerbside.sources import answer_files
 from kerbside.sources.files import save_and_load, save_table
 from kerbside.sources.register import read_register_csv
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 # Made-up values that CSV writers and readers tend to damage.
 AWKWARD_TEXT = ["01067", " pad ", "", 'a "b", c', "back\\", '\\"', "a\r\nb", "a\rb", "\n", "#x", "null", "ü☕", None]
@@ -41,7 +44,40 @@ def test_a_register_without_a_needed_column_is_refused(spark, tmp_path):
         read_register_csv(spark, f"{tmp_path}/sites.csv")
 
 
-def test_a_folder_of_answer_files_is_ingested_and_broken_ones_are_set_aside(spark, tmp_path):
+@pytest.fixture(params=["whole", "in parts"])
+def either_way(request, spark, monkeypatch):
+    """Read answer files as small ones, and as large ones that span many tasks."""
+    in_parts = request.param == "in parts"
+    if in_parts:
+        monkeypatch.setattr(answer_files, "LARGEST_WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(answer_files, "OBJECTS_PER_PART", 3)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"} if in_parts else {}):
+        yield in_parts
+
+
+def test_every_entry_of_an_answer_file_keeps_its_place(spark, tmp_path, either_way):
+    # Made-up names that look like JSON, and an entry that is a string spelling an element.
+    names = ['}, {"', "\\", '\\"{', "ü{{[", "]}"]
+    entries = [{"type": "node", "id": n, "tags": {"name": names[n % 5]}} for n in range(60)]
+    entries[7:7] = [json.dumps(entries[0]), [entries[1]], 5]
+    body = json.dumps(entries, indent=1, ensure_ascii=False)
+    broken = {"cut": body[:-1], "twice": body + body, "brace": body + "{", "comma": body.replace("},\n {", "}\n {")}
+    (tmp_path / "in").mkdir()
+    for name, text in {"good": body, **broken}.items():
+        (tmp_path / "in" / f"{name}.json").write_text(text, encoding="utf-8")
+
+    rows = poi_json_ingest(spark, "", f"{tmp_path}/out", answers_dir=f"{tmp_path}/in")
+    expected = [("good", place, each["tags"]["name"]) for place, each in enumerate(entries) if isinstance(each, dict)]
+    assert_same_rows(rows.select("area_id", "file_pos", "name"), expected)
+    quarantine = f"{tmp_path}/out/quarantine"
+    skipped, failed = (spark.read.parquet(f"{quarantine}/{each}.parquet") for each in ("entries", "responses"))
+    assert {row.file_pos: json.loads(row.raw) for row in skipped.collect()} == {n: entries[n] for n in (7, 8, 9)}
+    assert {row.area_id for row in failed.collect()} == set(broken)
+    parts = answer_files.read_answer_files(spark, f"{tmp_path}/in").collect()
+    assert (max(len(part.body) for part in parts) < len(body) / 5) == either_way
+
+
+def test_a_folder_of_answer_files_is_ingested_and_broken_ones_are_set_aside(spark, tmp_path, either_way):
     answers = {
         "boxes/cluster_0.json": '[{"type": "node"},\n {"type": "way", "id": 7, "center": {"lat": 1, "lon": 2}}]',
         "circles/site_-a_b +ü%41.json": '[{"type": "node", "id": 8}]',

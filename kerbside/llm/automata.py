@@ -8,6 +8,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 
@@ -24,16 +25,12 @@ class Automaton:
     log_probs: np.ndarray
     follows: np.ndarray
 
-    def log_likelihoods(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The log-probability of each string ``symbols[start:end]``, from state 0. All advance together."""
-        totals, states = np.zeros(len(starts)), np.zeros(len(starts), np.int64)
-        reading = np.arange(len(starts))
-        for step in range((ends - starts).max(initial=0)):
-            reading = reading[starts[reading] + step < ends[reading]]
-            moves = states[reading], symbols[starts[reading] + step]
-            totals[reading] += self.log_probs[moves]
-            states[reading] = self.follows[moves]
-        return totals + self.log_probs[states, END]
+    def log_likelihoods(self, strings: np.ndarray) -> np.ndarray:
+        """The log-probability of each of some strings that lie end to end, each closed by ``END``."""
+        follows = [[0, *moves[1:]] for moves in self.follows.tolist()]
+        walk = accumulate(strings.tolist(), lambda state, symbol: follows[state][symbol], initial=0)
+        steps = self.log_probs[np.fromiter(walk, np.int64, len(strings)), strings]
+        return np.add.reduceat(steps, np.flatnonzero(np.roll(strings, 1) == END))
 
 
 @dataclass(eq=False)
@@ -56,7 +53,7 @@ def infer(strings: Iterable[Sequence[int]], symbols: int, significance: float =
     or becomes a state of the automaton.
     """
     states = [_prefix_tree(strings)]
-    while undecided := [(s, symbol, child) for s in states for symbol, child in s.follows.items() if child not in states]:
+    while undecided := _frontier(states):
         parent, symbol, child = max(undecided, key=lambda edge: edge[2].counts.total())
         if alike := [state for state in states if _compatible(state, child, significance)]:
             parent.follows[symbol] = max(alike, key=lambda state: _fit(state, child, symbols))
@@ -77,6 +74,11 @@ def _prefix_tree(strings: Iterable[Sequence[int]]) -> _State:
     return root
 
 
+def _frontier(states: list[_State]) -> list[tuple[_State, int, _State]]:
+    """The moves that lead from the states of the automaton into the rest of the tree."""
+    return [(state, *move) for state in states for move in state.follows.items() if move[1] not in states]
+
+
 def _compatible(state: _State, subtree: _State, significance: float) -> bool:
     """Whether every symbol's share stays within the Hoeffding bound, here and in all states that follow."""
     scale = math.sqrt(math.log(2 / significance) / 2)
@@ -94,7 +96,8 @@ def _compatible(state: _State, subtree: _State, significance: float) -> bool:
 
 def _fit(state: _State, other: _State, symbols: int) -> float:
     visits = state.counts.total() + 1
-    return sum(times * math.log((state.counts[symbol] + 1 / symbols) / visits) for symbol, times in other.counts.items())
+    shares = {symbol: (state.counts[symbol] + 1 / symbols) / visits for symbol in other.counts}
+    return sum(times * math.log(shares[symbol]) for symbol, times in other.counts.items())
 
 
 def _fold(state: _State, subtree: _State) -> None:

@@ -4,6 +4,7 @@ import re
 import string
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.llm import automata
 from kerbside.llm.corpus import Columns, annotate, gather, whole_text
 from kerbside.llm.flat import CharMap, Chars, ranges, stretches
-from kerbside.operators.skew import top_per_group
+from kerbside.sources.scratch import checkpoint
 
 # For each kind, the pattern whose last group is the credential, and the least length of that group.
 BASE_RULES = {
@@ -60,12 +61,13 @@ def learn_formats(
     runs = credentials.dropna(subset=["kind", "credential"]).select(
         "kind", F.explode(F.split("credential", f"[^{ALPHABET}]+")).alias("run")
     )
-    distinct = runs.where(F.length("run").between(1, longest_example)).distinct()
-    sample = top_per_group(distinct, ["kind"], [F.xxhash64("run"), "run"], examples_per_kind)
-    kinds = {
-        kind: automata.infer(([ALPHABET.index(char) + 1 for char in run] for run in sorted(examples)), _SYMBOL_COUNT)
-        for kind, examples in sorted(sample.groupBy("kind").agg(F.collect_list("run")).collect())
-    }
+    distinct = checkpoint(runs.where(F.length("run").between(1, longest_example)).distinct())
+
+    def format_of(kind: str) -> automata.Automaton:
+        sample = distinct.where(F.col("kind") == kind).orderBy(F.xxhash64("run"), "run").take(examples_per_kind)
+        return automata.infer(([ALPHABET.index(char) + 1 for char in row.run] for row in sample), _SYMBOL_COUNT)
+
+    kinds = {kind: format_of(kind) for (kind,) in sorted(distinct.select("kind").distinct().collect())}
     return SecretFormats(kinds, automata.from_pair_counts(_symbol_pairs(docs)))
 
 
@@ -78,7 +80,6 @@ def find_secrets(docs: DataFrame, formats: SecretFormats, min_log_odds: float =
 
     Every row gives one row, also a repeated one or one without ``doc_id``. A null or empty text has no spans.
     """
-    order = {kind: place for place, kind in enumerate(BASE_RULES)}
 
     def find(texts: pa.Array) -> Columns:
         chars = Chars.of(texts.to_pylist()).mapped(_SYMBOLS)
@@ -91,7 +92,7 @@ def find_secrets(docs: DataFrame, formats: SecretFormats, min_log_odds: float =
             if not covered[start:end].all():
                 text = np.searchsorted(chars.bounds, start, side="right") - 1
                 spans[text].append((*(start, end) - chars.bounds[text], f"{kind}_format", False, log_odds))
-        return {"secrets": [sorted(found, key=lambda span: (span[0], order.get(span[2], len(order)))) for found in spans]}
+        return {"secrets": [sorted(found, key=itemgetter(0)) for found in spans]}
 
     schema = "secrets array<struct<start: int, end: int, kind: string, base: boolean, log_odds: double>>"
     return annotate(docs, whole_text(), find, schema)
@@ -116,8 +117,9 @@ def _likely_secrets(symbols: np.ndarray, formats: SecretFormats, min_log_odds: f
     if not formats.kinds:
         return
     starts, ends = _candidates(symbols)
-    log_odds = np.array([kind.log_likelihoods(symbols, starts, ends) for kind in formats.kinds.values()])
-    log_odds -= formats.ordinary.log_likelihoods(symbols, starts, ends)
+    strings = symbols[ranges(starts, ends - starts + 1)]
+    log_odds = np.array([kind.log_likelihoods(strings) for kind in formats.kinds.values()])
+    log_odds -= formats.ordinary.log_likelihoods(strings)
     kinds = list(formats.kinds)
     for run in np.flatnonzero(log_odds.max(axis=0) >= min_log_odds):
         yield starts[run], ends[run], kinds[log_odds[:, run].argmax()], log_odds[:, run].max()
@@ -135,6 +137,7 @@ def _symbol_pairs(docs: DataFrame) -> np.ndarray:
         return {"pair": pairs, "times": counts[pairs]}
 
     totals = np.zeros(_SYMBOL_COUNT**2)
-    for pair, times in gather(docs.select(whole_text()), count, "pair int, times bigint").groupBy("pair").sum("times").collect():
+    counts = gather(docs.select(whole_text()), count, "pair int, times bigint")
+    for pair, times in counts.groupBy("pair").sum("times").collect():
         totals[pair] = times
     return totals.reshape(_SYMBOL_COUNT, _SYMBOL_COUNT)

@@ -62,13 +62,12 @@ def test_state_merging_recovers_a_small_grammar():
 
     automaton = automata.infer([sample() for _ in range(2000)], symbols=5)
     assert len(automaton.follows) == 4
-    symbols = np.array([1, 2, 3, 4, 1, 3, 2, 4])
-    right, wrong = automaton.log_likelihoods(symbols, np.array([0, 4]), np.array([4, 8]))
+    right, wrong = automaton.log_likelihoods(np.array([1, 2, 3, 4, automata.END, 1, 3, 2, 4, automata.END]))
     assert np.exp(right) == pytest.approx(np.exp(-0.3) * (1 - np.exp(-0.3)), abs=0.02) and wrong < -15
 
 
 def test_odd_rows(spark):
-    long = "word " * 300_000 + "f" * 30_000
+    long = "word " * 300_000 + "f" * 2_000_000
     rows = [(1, None), (2, ""), (None, "a" * 16), (3, "none"), (3, "none"), (4, long)]
     found = scanned(with_clashing_columns(numbered(spark, rows))).select("secrets.end", "kind").collect()
     assert [row.end for row in found] == [[], [], [16], [], [], [len(long)]] and found[0].kind == "mine"

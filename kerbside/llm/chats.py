@@ -103,4 +103,5 @@ def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
     window = SlicedWindow(["conversation"], ["place", "digest"])
     numbered = window.running_total(window.slice(turns), F.lit(1), "position")
     step = F.expr("cast(xxhash64(position, digest) AS decimal(19)) * 4294967296BD + hash(position, digest)")
-    return as_table(window.running_total(numbered, step, "through").withColumn("before", F.col("through") - step).drop(SLICE))
+    hashed = window.running_total(numbered, step, "through")
+    return as_table(hashed.withColumn("before", F.col("through") - step).drop(SLICE))

@@ -93,7 +93,9 @@ def annotate(
     return rows.withColumn(name, found).withColumns({field: F.col(name)[field] for field in fields.names}).drop(name)
 
 
-def gather(rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str, size: int = CHUNK_BYTES) -> DataFrame:
+def gather(
+    rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str, size: int = CHUNK_BYTES
+) -> DataFrame:
     """The rows, however many, that ``step`` makes of each chunk. The text is the last column of ``rows``."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
 

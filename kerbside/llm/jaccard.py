@@ -107,11 +107,12 @@ def _visits(nodes: DataFrame, options: JaccardOptions) -> DataFrame:
     cells = candidates.groupBy("node").agg(F.min("least").alias("cell"))
     placed = attach(nodes.select("node", load.alias("load")), cells, ["node"], "inner")
     sizes = placed.groupBy("cell").agg(F.ceil(F.sum("load")).alias("shards"))
-    blocks = attach(placed, sizes, ["cell"]).selectExpr("node", "cell", "shards", "pmod(xxhash64(node), shards) AS shard")
+    blocks = attach(placed.drop("load"), sizes, ["cell"]).withColumn("shard", F.expr("pmod(xxhash64(node), shards)"))
 
     housed = candidates.join(measure(blocks).join_side, "node")
     hosts = housed.selectExpr("bucket", "cell AS other_cell", "shards AS other_shards").distinct()
-    return checkpoint(attach(housed, hosts, ["bucket"]).select("node", "cell", "shard", "other_cell", "other_shards").distinct())
+    visits = attach(housed, hosts, ["bucket"]).select("node", "cell", "shard", "other_cell", "other_shards")
+    return checkpoint(visits.distinct())
 
 
 def _grams(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,9 @@ FIRST_NAMES = (
 ).split()
 
 # Words that end the name of a place, a body or a document.
-NOT_SURNAMES = "Airport Avenue Church City Commons Company Foundation Hospital License Road School Street University".split()
+NOT_SURNAMES = (
+    "Airport Avenue Church City Commons Company Foundation Hospital License Road School Street University"
+).split()
 
 # Words after which a number or name is rarely a person's.
 IMPERSONAL_CUES = "build|invoice|isbn|model|order|release|section|serial|sku|version"
@@ -93,6 +95,11 @@ def _is_card(value: Column) -> Column:
     return let(_digits(value), lambda digits: F.length(digits).between(12, 19) & F.call_function("luhn_check", digits))
 
 
+def _is_north_american_phone(value: Column) -> Column:
+    """True, or else null, as other countries group their digits in many ways."""
+    return F.when(value.rlike(r"\A(?:\([0-9]{3}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}\z"), True)
+
+
 def _is_iban(value: Column) -> Column:
     def carry(rest: Column, char: Column) -> Column:
         return F.concat(rest.cast("string"), F.conv(char, 36, 10)).cast("int") % 97
@@ -146,7 +153,7 @@ FINDERS = (
         "local_phone",
         r"(?:\([0-9]{2,5}\) ?|[0-9](?<![0-9+].)[0-9]{1,4}[ /.-])[0-9]{3,4}[ .-]?[0-9]{3,5}(?![0-9])",
         needs="[0-9]",
-        well_formed=lambda value: F.when(value.rlike(r"\A(?:\([0-9]{3}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}\z"), True),
+        well_formed=_is_north_american_phone,
         cues=_PHONE_CUES,
         harmless=r"\A\(?0?800|000\z",
     ),

@@ -17,7 +17,7 @@ def all_pairs(texts):
     pairs = itertools.combinations(range(len(texts)), 2)
     links = [(a, b) for a, b in pairs if 5 * len(grams[a] & grams[b]) >= 4 * len(grams[a] | grams[b])]
     least = components(len(texts), links)
-    return [(n, least[n], least.count(least[n]), sum(n in link for link in links), least[n] == n) for n in range(len(texts))]
+    return [(n, root, least.count(root), sum(n in link for link in links), root == n) for n, root in enumerate(least)]
 
 
 def edited(text: str, edits: int, draw: random.Random) -> str:

@@ -67,7 +67,8 @@ def test_votes_add_spans_that_no_base_rule_finds(spark):
 
 
 def test_masking_covers_overlaps_and_keeps_the_rest(spark, plain_vote):
-    rows = [(0, "\ufeffa 1.2.3.4@x.org\ufeff b", 0), (1, "+1 555 555 0100@x.org", 0), (2, "nothing", 99), (3, None, None)]
+    rows = [(0, "\ufeffa 1.2.3.4@x.org\ufeff b", 0), (1, "+1 555 555 0100@x.org", 0)]
+    rows += [(2, "nothing", 99), (3, None, None)]
     masked = mask_pii(spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), plain_vote)
     assert by_id(masked, "text") == ["\ufeffa [EMAIL]\ufeff b", "[PHONE][EMAIL]", "nothing", None]
     assert by_id(masked, "n_chars") == [13, 14, 99, None]

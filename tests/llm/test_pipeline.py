@@ -43,7 +43,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     # The insult and the address are made up for the test.
     item, clean = prose(1000, 30), {n: prose(n, 60) for n in range(40)}
     toxic = {n: f"{prose(n, 60)} blorgh" for n in range(40, 60)}
-    others = [(60, prose(40, 60)), (61, clean[0] + " again"), (62, f"{prose(62, 40)} {item}"), (63, "mail a@example.org")]
+    others = [(60, prose(40, 60)), (61, f"{clean[0]} too"), (62, f"{prose(62, 40)} {item}"), (63, "mail a@example.org")]
     odd = [(1, clean[1]), (None, "no id"), (70, None), (71, "")]
     folder = write_tables(
         spark,

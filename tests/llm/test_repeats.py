@@ -45,5 +45,6 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, line), (3, line), (None, line), (4, long), (5, long), (6, "ha " * 50_000)]
     result = remove_repeats(with_clashing_columns(numbered(spark, rows)))
     expected = [*rows[:4], (None, ""), (4, long), (5, "")]
-    assert_same_rows(result.where("NOT doc_id <=> 6").select("doc_id", "text", "start"), [(*row, "mine") for row in expected])
+    others = result.where("NOT doc_id <=> 6").select("doc_id", "text", "start")
+    assert_same_rows(others, [(*row, "mine") for row in expected])
     assert 0 < len(result.where("doc_id = 6").first().text.split()) < 50

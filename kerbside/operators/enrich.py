@@ -34,7 +34,7 @@ def pair_sites(sites: DataFrame, pois: DataFrame, radius_m: float = SEARCH_RADIU
 
 def features_of(pois: DataFrame) -> DataFrame:
     """The ``FEATURE_COLUMNS`` of POIs that carry their ``tags``, with as much of ``POI_KEY`` as they have."""
-    return pois.select(*(name for name in POI_KEY if name in pois.columns), *tags.amenity_flags(), tags.brand())
+    return pois.select(*_key_of(pois), *tags.amenity_flags(), tags.brand())
 
 
 def enrich_sites(sites: DataFrame, pairs: DataFrame, features: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def enrich_sites(sites: DataFrame, pairs: DataFrame, features: DataFrame) -> Dat
     }
     totals = tally(pairs.withColumns(one_each), ["site_id"]).drop("closest_m")
     counted = measure(sites.join(totals, "site_id", "left").fillna(0, COUNT_COLUMNS))
-    described = pairs.join(features, features.drop(*FEATURE_COLUMNS).columns, "left")
+    described = pairs.join(features, _key_of(features), "left")
     # An inner join can split the pairs of a crowded site over tasks, which an outer join cannot.
     return (
         described.select("site_id", *FEATURE_COLUMNS)
@@ -108,6 +108,11 @@ def any_nearby(flag: str) -> Column:
     return F.expr(f"num_{flag} > 0 AS any_{flag.removeprefix('has_')}")
 
 
+def _key_of(pois: DataFrame) -> list[str]:
+    """``POI_KEY``, less the ``type`` that flat silver tables do not have."""
+    return [name for name in POI_KEY if name in pois.columns]
+
+
 def _category_at(distance_m: Column) -> Column:
     """The alphabetically first category whose nearest POI is at this distance."""
     matches = (F.when(F.col(f"{name}_m") == distance_m, name) for name in sorted(CATEGORY_NAMES))

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.corpus import Columns, chunks, gather, whole_text
-from kerbside.llm.flat import CharMap, Chars, Words, find, is_word_char, owners, scrambled
+from kerbside.llm.corpus import Columns, gather, whole_text
+from kerbside.llm.flat import CharMap, Chars, Words, find, is_word_char, lists, owners, scrambled
 from kerbside.llm.window_network import Network
 from kerbside.sources.scratch import as_table
 
@@ -25,7 +25,39 @@ _KINDS = CharMap(lambda char: 0 if char.isspace() else 1 if is_word_char(char) e
 # Class 0 lies beyond the ends of a text. The next are shared by ending, and the rest are single tokens.
 _ENDINGS = 255
 _BATCH_TOKENS = 1024
-_COUNTING_BYTES = 1 << 21
+_BUNDLE_BYTES = 1 << 20
+_COUNTING_BYTES = 1 << 24
+
+
+@dataclass(frozen=True)
+class _Bundle:
+    """Some documents as their distinct ``tokens`` with ``endings``, and the number of each token in ``uses``."""
+
+    bounds: np.ndarray
+    tokens: np.ndarray
+    endings: np.ndarray
+    uses: np.ndarray
+
+    @classmethod
+    def each_of(cls, rows: pa.RecordBatch) -> Iterator["_Bundle"]:
+        for bounds, *packed in zip(*(rows[name] for name in ("bounds", "tokens", "endings", "uses"))):
+            tokens, endings, uses = (each.as_buffer() for each in packed)
+            arrays = map(np.frombuffer, (tokens, endings, uses), (np.int64, np.uint8, np.min_scalar_type(len(endings))))
+            yield cls(bounds.values.to_numpy(), *arrays)
+
+    def classes(self, own_class_tokens: np.ndarray) -> np.ndarray:
+        """The class of each distinct token."""
+        places = find(own_class_tokens, self.tokens)
+        return np.where(places < len(own_class_tokens), places + _ENDINGS + 1, self.endings)
+
+    def batches(self, classes: np.ndarray, window: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Some of the uses, the classes on both sides of each, and its own. A batch mixes all the documents."""
+        spaced = np.arange(len(self.uses)) + window * (owners(self.bounds) + 1)
+        padded = np.zeros(len(self.uses) + window * len(self.bounds), np.int32)
+        padded[spaced] = classes[self.uses]
+        sides, stride = np.r_[-window:0, 1 : window + 1], -(-len(self.uses) // _BATCH_TOKENS)
+        for batch in (slice(first, None, stride) for first in range(stride)):
+            yield batch, padded.take(spaced[batch, None] + sides), padded.take(spaced[batch])
 
 
 @dataclass(frozen=True)
@@ -42,18 +74,42 @@ class MaskedModel:
     token_counts: DataFrame
 
 
+def tokenize(docs: DataFrame) -> DataFrame:
+    """Cut all texts into tokens once, for the passes of training and scoring. Returns a table of packed bundles."""
+
+    def bundle(chunk: pa.RecordBatch) -> Columns:
+        chars = Chars.of(chunk["text"].to_pylist())
+        words = Words.runs(chars, _KINDS(chars.points))
+        coded = pa.array(words.hashes).dictionary_encode()
+        uses, example = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
+        example[uses] = np.arange(len(uses))
+        starts, ends = words.starts[example], words.ends[example]
+        last_two = chars.points[np.maximum(ends - 2, starts)].astype(np.int64) << 32 | chars.points[ends - 1]
+        return {
+            "doc_ids": [chunk["doc_id"].to_pylist()],
+            "bounds": [words.bounds],
+            "tokens": [coded.dictionary.to_numpy().tobytes()],
+            "endings": [(scrambled(last_two) % _ENDINGS + 1).astype(np.uint8).tobytes()],
+            "uses": [uses.astype(np.min_scalar_type(len(example))).tobytes()],
+        }
+
+    schema = "doc_ids array<bigint>, bounds array<bigint>, tokens binary, endings binary, uses binary"
+    bundles = gather(docs.select("doc_id", whole_text()), bundle, schema, _BUNDLE_BYTES)
+    return as_table(bundles.select(F.monotonically_increasing_id().alias("bundle"), "*"))
+
+
 def train_model(
-    docs: DataFrame, network: Network = Network(), epochs: int = 1, averagings: int = 4, rate: float = 0.01
+    corpus: DataFrame, network: Network = Network(), epochs: int = 1, averagings: int = 4, rate: float = 0.01
 ) -> MaskedModel:
-    """Count every token of ``docs``, and train the network on every one of them ``epochs`` times.
+    """Count every token of a ``tokenize``d corpus, and train the network on every one of them ``epochs`` times.
 
-    An epoch takes the documents in ``averagings`` shares. Every task trains on its part of a share,
+    An epoch takes the corpus in ``averagings`` shares. Every task trains on its part of a share,
     from the same weights, and Spark averages the results by their tokens. The weights so depend a
     little on the partitioning. Null and empty texts add nothing, and repeated rows count each time.
     """
     if network.classes <= _ENDINGS:
         raise ValueError(f"The network must have over {_ENDINGS} classes")
-    token_counts = _count_tokens(docs)
+    token_counts = _count_tokens(corpus)
     commonest = token_counts.orderBy(F.desc("count"), "token").take(network.classes - _ENDINGS - 1)
     commonest.sort(key=lambda row: row.token)
     class_counts = np.zeros(network.classes)
@@ -65,16 +121,16 @@ def train_model(
     own_class_tokens = np.array([row.token for row in commonest], np.int64)
     weights, steps = network.initial_weights(class_counts), epochs * averagings
     for step in range(steps):
-        share = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(averagings)) == step % averagings)
+        share = corpus.where(F.col("bundle") % averagings == step % averagings)
         weights = _trained_on(share, network, weights, own_class_tokens, rate * (1 - step / steps))
     return MaskedModel(network, weights, own_class_tokens, class_counts, token_counts)
 
 
-def score_documents(docs: DataFrame, model: MaskedModel, max_shipped_tokens: int = 1 << 22) -> DataFrame:
-    """One row per ``doc_id``: ``n_tokens``, their summed ``log_likelihood``, and the ``pseudo_perplexity``.
+def score_documents(corpus: DataFrame, model: MaskedModel, max_shipped_tokens: int = 1 << 22) -> DataFrame:
+    """For each ``doc_id`` of a ``tokenize``d corpus: ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     Rows that share an id, or have none, add up to one document. A null or empty text has no tokens,
-    a log-likelihood of 0 and a null perplexity. A token that the corpus lacks counts as seen once.
+    a log-likelihood of 0 and a null perplexity. A token that the model never saw counts as seen once.
 
     Tasks get the counts of the tokens that make up one in ``max_shipped_tokens`` of the corpus, of
     which there can be no more than that. Rarer tokens get theirs by a join, with the same result.
@@ -85,25 +141,21 @@ def score_documents(docs: DataFrame, model: MaskedModel, max_shipped_tokens: int
     common, log_counts = shipped["token"].to_numpy(), np.log(np.append(shipped["count"].to_numpy(), 1))
     log_class_counts = np.log(np.where(model.class_counts > 0, model.class_counts, model.class_counts.sum() + 1))
 
-    def score(chunk: pa.RecordBatch) -> Columns:
-        words = _tokens(chunk["text"])
-        contexts, targets = _examples(words, own_class_tokens, network.window)
-        tokens, texts = words.hashes.view(np.int64), owners(words.bounds)
-        places = find(common, tokens)
-        log_probs = log_counts[places] - log_class_counts[targets]
-        for start in range(0, len(targets), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            log_probs[batch] += network.log_probs(weights, contexts[batch], targets[batch])
-        rare = np.flatnonzero(places == len(common))
+    def score(row: pa.RecordBatch) -> Columns:
+        [bundle] = _Bundle.each_of(row)
+        classes, places = bundle.classes(own_class_tokens), find(common, bundle.tokens)
+        log_probs = (log_counts[places] - log_class_counts[classes])[bundle.uses]
+        for batch, contexts, targets in bundle.batches(classes, network.window):
+            log_probs[batch] += network.log_probs(weights, contexts, targets)
+        rare = np.flatnonzero((places == len(common))[bundle.uses])
         return {
-            "doc_id": chunk["doc_id"],
-            "n_tokens": np.diff(words.bounds),
-            "log_prob": np.bincount(texts, log_probs, len(chunk)),
-            "rare": pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), tokens[rare]),
+            "doc_id": row["doc_ids"].flatten(),
+            "n_tokens": np.diff(bundle.bounds),
+            "log_prob": np.bincount(owners(bundle.bounds), log_probs, len(bundle.bounds) - 1),
+            "rare": lists(np.searchsorted(rare, bundle.bounds), bundle.tokens[bundle.uses[rare]]),
         }
 
-    schema = "doc_id bigint, n_tokens bigint, log_prob double, rare array<bigint>"
-    scored = as_table(gather(docs.select("doc_id", whole_text()), score, schema))
+    scored = as_table(gather(corpus, score, "doc_id bigint, n_tokens bigint, log_prob double, rare array<bigint>", 1))
     rare_counts = model.token_counts.where(~is_common & (F.col("count") > 1)).select("token", "count")
     rare = scored.select("doc_id", F.explode("rare").alias("token")).join(rare_counts, "token")
     return (
@@ -115,59 +167,37 @@ def score_documents(docs: DataFrame, model: MaskedModel, max_shipped_tokens: int
     )
 
 
-def _tokens(texts: pa.Array) -> Words:
-    chars = Chars.of(texts.to_pylist())
-    return Words.runs(chars, _KINDS(chars.points))
-
-
-def _endings(words: Words) -> np.ndarray:
-    """The shared class of each token, from its last two characters."""
-    points = words.chars.points
-    last_two = points[np.maximum(words.ends - 2, words.starts)].astype(np.int64) << 32 | points[words.ends - 1]
-    return (scrambled(last_two) % _ENDINGS + 1).astype(np.int32)
-
+def _count_tokens(corpus: DataFrame) -> DataFrame:
+    def count(rows: pa.RecordBatch) -> Columns:
+        counts = pa.concat_tables(
+            pa.table({"token": bundle.tokens, "ending": bundle.endings, "count": np.bincount(bundle.uses)})
+            for bundle in _Bundle.each_of(rows)
+        )
+        total = counts.group_by("token", use_threads=False).aggregate([("ending", "min"), ("count", "sum")])
+        return {name.partition("_")[0]: total[name].to_numpy() for name in total.column_names}
 
-def _examples(words: Words, own_class_tokens: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, the classes of the ``window`` tokens before and after it, and its own class."""
-    places = find(own_class_tokens, words.hashes.view(np.int64))
-    classes = np.where(places < len(own_class_tokens), places + _ENDINGS + 1, _endings(words))
-    spaced = np.arange(len(classes)) + window * (owners(words.bounds) + 1)
-    padded = np.zeros(len(classes) + window * len(words.bounds), np.int64)
-    padded[spaced] = classes
-    return np.stack([padded[spaced + offset] for offset in range(-window, window + 1) if offset], axis=1), classes
-
-
-def _count_tokens(docs: DataFrame) -> DataFrame:
-    def count(chunk: pa.RecordBatch) -> Columns:
-        words = _tokens(chunk["text"])
-        coded = pa.array(words.hashes.view(np.int64)).dictionary_encode()
-        numbers, endings = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int32)
-        endings[numbers] = _endings(words)
-        return {"token": coded.dictionary, "ending": endings, "count": np.bincount(numbers)}
-
-    counts = gather(docs.select(whole_text()), count, "token bigint, ending int, count bigint", _COUNTING_BYTES)
+    counts = gather(corpus, count, "token bigint, ending int, count bigint", _COUNTING_BYTES)
     return as_table(counts.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("count").alias("count")))
 
 
 def _trained_on(
-    docs: DataFrame, network: Network, weights: np.ndarray, own_class_tokens: np.ndarray, rate: float
+    share: DataFrame, network: Network, weights: np.ndarray, own_class_tokens: np.ndarray, rate: float
 ) -> np.ndarray:
     """The average of the weights that the tasks reach, each on its own documents."""
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for chunk in chunks(batches):
-            contexts, targets = _examples(_tokens(chunk["text"]), own_class_tokens, network.window)
-            # Every batch takes tokens from all over the chunk, so that it mixes documents.
-            stride = -(-len(targets) // _BATCH_TOKENS)
-            yield from ((contexts[first::stride], targets[first::stride]) for first in range(stride))
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trained, tokens = network.train(weights, examples(batches), rate)
+    def train(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = (
+            (contexts, targets)
+            for rows in parts
+            for bundle in _Bundle.each_of(rows)
+            for _, contexts, targets in bundle.batches(bundle.classes(own_class_tokens), network.window)
+        )
+        trained, tokens = network.train(weights, examples, rate)
         if tokens:
             places = np.arange(len(trained))
             yield pa.record_batch({"place": places, "weight": trained, "tokens": np.full(len(places), tokens)})
 
-    reached = docs.select(whole_text()).mapInArrow(train, "place bigint, weight float, tokens bigint")
+    reached = share.mapInArrow(train, "place bigint, weight float, tokens bigint")
     mean = F.expr("sum(double(weight) * tokens) / sum(tokens) AS weight")
     averaged = reached.groupBy("place").agg(mean).toArrow().sort_by("place")
     return averaged["weight"].to_numpy().astype(weights.dtype) if len(averaged) else weights

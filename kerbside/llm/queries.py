@@ -26,13 +26,14 @@ def is_held_out() -> Column:
 
 def corpus_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
     """The toxicity lexicon learnt from the labelled documents that are not held out."""
-    return toxicity.learn_lexicon(load(spark, data_dir, "documents"), load(spark, data_dir, "labels").where(~is_held_out()))
+    labels = load(spark, data_dir, "labels").where(~is_held_out())
+    return toxicity.learn_lexicon(load(spark, data_dir, "documents"), labels)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a masked language model on all documents, and give the pseudo-likelihood of each."""
-    docs = load(spark, data_dir, "documents")
-    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_model(docs))
+    corpus = pseudo_likelihood.tokenize(load(spark, data_dir, "documents"))
+    return pseudo_likelihood.score_documents(corpus, pseudo_likelihood.train_model(corpus))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -68,7 +69,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report where each document holds credentials, by the rules and by the formats learnt from the corpus."""
     docs = load(spark, data_dir, "documents")
     formats = secret_scan.learn_formats(docs, secret_scan.labelled_credentials(docs))
-    return secret_scan.find_secrets(docs, formats).select("doc_id", *span_report(F.col("secrets"), secret_scan.BASE_RULES))
+    scanned = secret_scan.find_secrets(docs, formats)
+    return scanned.select("doc_id", *span_report(F.col("secrets"), secret_scan.BASE_RULES))
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ import numpy as np
 
 _FLOAT = np.float32
 
+Layers = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Network:
@@ -41,34 +43,22 @@ class Network:
     def log_probs(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target class, given the row of context classes beside it."""
         *_, heads = self._forward(self._layers(weights), contexts, targets)
-        columns = np.arange(len(targets))
-        return sum(np.log(chances[true, columns] + 1e-30, dtype=float) for _, chances, true in heads)
+        return sum(np.log(chances.take(true) + 1e-30, dtype=float) for _, chances, true in heads)
 
     def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the targets' summed negative log-probability."""
-        layers, gradient = self._layers(weights), np.empty_like(weights)
-        inputs, in_group, heads = self._forward(layers, contexts, targets)
-        slopes, back = self._layers(gradient), []
-        for name, (active, errors, true) in zip(("group", "member"), heads):
-            errors[true, np.arange(len(true))] -= 1
-            slopes[name][:] = errors @ active.T
-            back.append((layers[name].T @ errors) * (active > 0))
-        (_, group_errors, _), (_, member_errors, _) = heads
-        slopes["group_bias"][:, 0], slopes["member_bias"][:] = group_errors.sum(axis=1), member_errors @ in_group.T
-        slopes["steer"][:] = back[1] @ in_group.T
-        both = back[0] + back[1]
-        slopes["mix"][:], slopes["mix_bias"][:, 0] = both @ inputs, both.sum(axis=1)
-        cells = np.arange(slopes["embed"].size).reshape(self.classes, -1).take(contexts.ravel(), axis=0)
-        slopes["embed"].ravel()[:] = np.bincount(cells.ravel(), (both.T @ layers["mix"]).ravel(), slopes["embed"].size)
+        gradient = np.empty_like(weights)
+        self._backward(self._layers(weights), self._layers(gradient), contexts, targets)
         return gradient
 
     def train(
         self, weights: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
     ) -> tuple[np.ndarray, int]:
         """The weights after one RMSProp step per batch of contexts and targets, and the number of tokens seen."""
-        weights, squares, tokens = weights.copy(), np.zeros_like(weights), 0
+        weights, gradient, squares, tokens = weights.copy(), np.empty_like(weights), np.zeros_like(weights), 0
+        layers, slopes = self._layers(weights), self._layers(gradient)
         for step, (contexts, targets) in enumerate(batches, 1):
-            gradient = self.gradient(weights, contexts, targets)
+            self._backward(layers, slopes, contexts, targets)
             squares += (gradient * gradient + 1e-4 - squares) / min(step, 100)
             weights -= rate * gradient / np.sqrt(squares)
             tokens += len(targets)
@@ -86,26 +76,50 @@ class Network:
             "member_bias": (self.groups, self.groups),
         }
 
-    def _layers(self, weights: np.ndarray) -> dict[str, np.ndarray]:
+    def _layers(self, weights: np.ndarray) -> Layers:
         layers, start = {}, 0
         for name, shape in self._shapes().items():
             layers[name] = weights[start : (start := start + math.prod(shape))].reshape(shape)
         return layers
 
-    def _forward(self, layers: dict[str, np.ndarray], contexts: np.ndarray, targets: np.ndarray) -> tuple:
-        """The inputs, the one-hot true groups, and for each softmax its hidden layer, chances and true rows."""
-        group, member = np.divmod(targets, self.groups)
+    def _forward(self, layers: Layers, contexts: np.ndarray, targets: np.ndarray) -> tuple:
+        """The inputs, the one-hot true groups, and for each softmax its hidden layer, chances and true cells."""
+        group, member = (row * len(targets) + np.arange(len(targets)) for row in np.divmod(targets, self.groups))
         in_group = np.zeros((self.groups, len(targets)), layers["mix"].dtype)
-        in_group[group, np.arange(len(targets))] = 1
+        in_group.put(group, 1)
         inputs = layers["embed"].take(contexts.ravel(), axis=0).reshape(len(targets), -1)
-        mixed = layers["mix"] @ inputs.T + layers["mix_bias"]
-        plain, steered = np.maximum(mixed, 0), np.maximum(mixed + layers["steer"] @ in_group, 0)
-        group_chances = _softmax(layers["group"] @ plain + layers["group_bias"])
-        member_chances = _softmax(layers["member"] @ steered + layers["member_bias"] @ in_group)
+        plain, steered = layers["mix"] @ inputs.T, layers["steer"] @ in_group
+        plain += layers["mix_bias"]
+        steered += plain
+        group_chances = _softmax(layers["group"] @ _rectified(plain), layers["group_bias"])
+        member_chances = _softmax(layers["member"] @ _rectified(steered), layers["member_bias"] @ in_group)
         return inputs, in_group, ((plain, group_chances, group), (steered, member_chances, member))
 
+    def _backward(self, layers: Layers, slopes: Layers, contexts: np.ndarray, targets: np.ndarray) -> None:
+        """Fill ``slopes`` with the gradient."""
+        inputs, in_group, heads = self._forward(layers, contexts, targets)
+        back = []
+        for name, (active, errors, true) in zip(("group", "member"), heads):
+            errors.ravel()[true] -= 1
+            slopes[name][:] = errors @ active.T
+            back.append(layers[name].T @ errors)
+            back[-1] *= active > 0
+        (_, group_errors, _), (_, member_errors, _) = heads
+        slopes["group_bias"][:, 0], slopes["member_bias"][:] = group_errors.sum(axis=1), member_errors @ in_group.T
+        slopes["steer"][:] = back[1] @ in_group.T
+        both = np.add(*back, out=back[0])
+        slopes["mix"][:], slopes["mix_bias"][:, 0] = both @ inputs, both.sum(axis=1)
+        per_side, classes = (layers["mix"].T @ both).reshape(-1, self.embedding, len(targets)), contexts.T.ravel()
+        for axis in range(self.embedding):
+            slopes["embed"][:, axis] = np.bincount(classes, per_side[:, axis].ravel(), self.classes)
+
+
+def _rectified(values: np.ndarray) -> np.ndarray:
+    return np.maximum(values, np.zeros(values.shape[1], values.dtype), out=values)
+
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
+def _softmax(scores: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    scores += bias
     scores -= scores.max(axis=0)
     np.exp(scores, out=scores)
     scores *= 1 / scores.sum(axis=0)

@@ -70,7 +70,9 @@ def find_repeats(docs: DataFrame, options: RepeatOptions = RepeatOptions()) -> D
     units = as_table(gather(keyed_texts(docs), cut, schema))
     rank, firsts = F.coalesce("doc_id", F.lit(_LAST_RANK)), units.where("NOT again").drop("again")
     earliest = firsts.groupBy("digest").agg(F.min(rank).alias("source_id"), F.count("*").alias("uses"))
-    later = attach(firsts, earliest.where("uses > 1").drop("uses"), ["digest"], "inner").where(rank > F.col("source_id"))
+    # Stored first, so that both sides are shuffled afresh and Spark can split a very common unit.
+    repeated = as_table(earliest.where("uses > 1").drop("uses"))
+    later = firsts.join(repeated, "digest").where(rank > F.col("source_id"))
     within = units.where("again").drop("again").withColumn("source_id", F.col("doc_id"))
     return later.unionByName(within).select(F.struct("doc_id", "text_hash").alias("doc"), "start", "end", "source_id")
 

@@ -17,7 +17,7 @@ from kerbside.llm.flat import SPACE, CharMap, Chars, bounds_of, find, lists, ran
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Each distinct word of a chunk is merged once, so larger chunks than usual pay off.
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 20
 
 _BLANK, _LETTER, _NUMBER, _OTHER = range(4)
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")

@@ -25,6 +25,9 @@ TABLES = {
 # Small enough for a step's arrays to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
+# Spark's default of 64 MB is held several times over, in the executor and in each Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 Columns = Mapping[str, Any]
 
 
@@ -72,6 +75,8 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
         starts = np.flatnonzero(np.diff(filled // size, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+    # The worker outlives the task, and would keep these buffers through all later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def annotate(
@@ -81,6 +86,7 @@ def annotate(
 
     Only ``source``, which must not be null, leaves the JVM, and nothing is shuffled.
     """
+    _keep_batches_small(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -97,6 +103,7 @@ def gather(
     rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str, size: int = CHUNK_BYTES
 ) -> DataFrame:
     """The rows, however many, that ``step`` makes of each chunk. The text is the last column of ``rows``."""
+    _keep_batches_small(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,3 +112,9 @@ def gather(
                 yield found
 
     return rows.mapInArrow(run, schema)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it has a limit of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

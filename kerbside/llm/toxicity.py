@@ -49,6 +49,7 @@ LENGTH_POWERS = (0.25, 0.5, 0.75, 1.0)
 _LATIN = {twin: letter for letter, twins in HOMOGLYPHS.items() for twin in twins}
 _INVISIBLE = 0
 _STEM_LENGTHS = range(4, 9)
+_COUNTING_BYTES = 1 << 20
 
 
 def _plain(char: str) -> int:
@@ -206,7 +207,7 @@ def _telling_terms(examples: DataFrame, most: int) -> list[str]:
         }
 
     sums = ("sum(toxic) AS toxic", "sum(clean) AS clean")
-    counts = gather(examples, count, "term string, toxic bigint, clean bigint", 1 << 21).where("term != ''")
+    counts = gather(examples, count, "term string, toxic bigint, clean bigint", _COUNTING_BYTES).where("term != ''")
     words, total = observed_checkpoint(counts.groupBy("term").agg(*map(F.expr, sums)), *sums)
     if not (total["toxic"] and total["clean"]):
         return []

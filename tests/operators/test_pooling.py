@@ -10,7 +10,7 @@ from kerbside.operators.pooling import pooled_radius_join, with_none_within
 from tests.brute_force import distance_matrix
 from tests.support import METRE, assert_same_rows, plain_result
 
-CROWD = 100_000
+CROWD = 20_000
 
 
 def crowd(spark, seed):

@@ -54,10 +54,11 @@ class _Bundle:
         """Some of the uses, the classes on both sides of each, and its own. A batch mixes all the documents."""
         spaced = np.arange(len(self.uses)) + window * (owners(self.bounds) + 1)
         padded = np.zeros(len(self.uses) + window * len(self.bounds), np.int32)
-        padded[spaced] = classes[self.uses]
-        sides, stride = np.r_[-window:0, 1 : window + 1], -(-len(self.uses) // _BATCH_TOKENS)
+        padded[spaced] = classes.take(self.uses)
+        shifts, stride = np.r_[0, -window:0, 1 : window + 1][:, None], -(-len(self.uses) // _BATCH_TOKENS)
         for batch in (slice(first, None, stride) for first in range(stride)):
-            yield batch, padded.take(spaced[batch, None] + sides), padded.take(spaced[batch])
+            around = padded.take(spaced[batch].copy() + shifts)
+            yield batch, np.ascontiguousarray(around[1:].T, np.intp), around[0]
 
 
 @dataclass(frozen=True)

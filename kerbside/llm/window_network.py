@@ -8,6 +8,7 @@ root of a flat one. Activations have one column per token.
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -42,7 +43,7 @@ class Network:
 
     def log_probs(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target class, given the row of context classes beside it."""
-        *_, heads = self._forward(self._layers(weights), contexts, targets)
+        _, heads = self._forward(self._layers(weights), contexts, targets)
         return sum(np.log(chances.take(true) + 1e-30, dtype=float) for _, chances, true in heads)
 
     def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -59,7 +60,7 @@ class Network:
         layers, slopes = self._layers(weights), self._layers(gradient)
         for step, (contexts, targets) in enumerate(batches, 1):
             self._backward(layers, slopes, contexts, targets)
-            squares += (gradient * gradient + 1e-4 - squares) / min(step, 100)
+            squares += (gradient * gradient + 1e-4 - squares) * (1 / min(step, 100))
             weights -= rate * gradient / np.sqrt(squares)
             tokens += len(targets)
         return weights, tokens
@@ -83,35 +84,55 @@ class Network:
         return layers
 
     def _forward(self, layers: Layers, contexts: np.ndarray, targets: np.ndarray) -> tuple:
-        """The inputs, the one-hot true groups, and for each softmax its hidden layer, chances and true cells."""
-        group, member = (row * len(targets) + np.arange(len(targets)) for row in np.divmod(targets, self.groups))
-        in_group = np.zeros((self.groups, len(targets)), layers["mix"].dtype)
-        in_group.put(group, 1)
+        """The inputs, and for each softmax its hidden layer, chances and true cells."""
+        group = targets.astype(np.intp) // self.groups
+        true_group, true_member = np.stack([group, targets - group * self.groups]) * len(group) + np.arange(len(group))
         inputs = layers["embed"].take(contexts.ravel(), axis=0).reshape(len(targets), -1)
-        plain, steered = layers["mix"] @ inputs.T, layers["steer"] @ in_group
+        plain, steered = layers["mix"] @ inputs.T, _columns(layers["steer"], group)
         plain += layers["mix_bias"]
         steered += plain
-        group_chances = _softmax(layers["group"] @ _rectified(plain), layers["group_bias"])
-        member_chances = _softmax(layers["member"] @ _rectified(steered), layers["member_bias"] @ in_group)
-        return inputs, in_group, ((plain, group_chances, group), (steered, member_chances, member))
+        group_scores = _product(layers["group"], _rectified(plain))
+        member_scores = _product(layers["member"], _rectified(steered))
+        return inputs, (
+            (plain, _softmax(group_scores, layers["group_bias"]), true_group),
+            (steered, _softmax(member_scores, _columns(layers["member_bias"], group)), true_member),
+        )
 
     def _backward(self, layers: Layers, slopes: Layers, contexts: np.ndarray, targets: np.ndarray) -> None:
         """Fill ``slopes`` with the gradient."""
-        inputs, in_group, heads = self._forward(layers, contexts, targets)
+        inputs, heads = self._forward(layers, contexts, targets)
         back = []
         for name, (active, errors, true) in zip(("group", "member"), heads):
             errors.ravel()[true] -= 1
-            slopes[name][:] = errors @ active.T
-            back.append(layers[name].T @ errors)
+            slopes[name][:] = _product(errors, active.T)
+            back.append(_product(layers[name].T, errors))
             back[-1] *= active > 0
-        (_, group_errors, _), (_, member_errors, _) = heads
-        slopes["group_bias"][:, 0], slopes["member_bias"][:] = group_errors.sum(axis=1), member_errors @ in_group.T
-        slopes["steer"][:] = back[1] @ in_group.T
+        (_, group_errors, true_group), (_, member_errors, _) = heads
+        in_group = np.zeros_like(group_errors)
+        in_group.ravel()[true_group] = 1
+        slopes["group_bias"][:, 0] = group_errors.sum(axis=1)
+        slopes["member_bias"][:] = _product(member_errors, in_group.T)
+        slopes["steer"][:] = _product(back[1], in_group.T)
         both = np.add(*back, out=back[0])
-        slopes["mix"][:], slopes["mix_bias"][:, 0] = both @ inputs, both.sum(axis=1)
-        per_side, classes = (layers["mix"].T @ both).reshape(-1, self.embedding, len(targets)), contexts.T.ravel()
-        for axis in range(self.embedding):
-            slopes["embed"][:, axis] = np.bincount(classes, per_side[:, axis].ravel(), self.classes)
+        slopes["mix"][:], slopes["mix_bias"][:, 0] = _product(both, inputs), both.sum(axis=1)
+        cells = _cell_numbers(self.classes, self.embedding).take(contexts.ravel(), axis=0)
+        slopes["embed"][:] = 0
+        np.add.at(slopes["embed"].ravel(), cells.ravel(), (both.T @ layers["mix"]).ravel())
+
+
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left @ right``, a few rows at a time. BLAS multiplies pieces this small without copying them first."""
+    return (left.reshape(-1, math.gcd(len(left), 16), left.shape[1]) @ right).reshape(len(left), -1)
+
+
+def _columns(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    # All numbers are in range. Wrapping only spares the check, which would double the time.
+    return table.take(numbers, axis=1, mode="wrap")
+
+
+@cache
+def _cell_numbers(rows: int, columns: int) -> np.ndarray:
+    return np.arange(rows * columns).reshape(rows, columns)
 
 
 def _rectified(values: np.ndarray) -> np.ndarray:

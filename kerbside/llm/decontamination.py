@@ -2,7 +2,8 @@
 
 By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least
 m + 1 - q(k + 1) q-grams with that place, all on k + 1 neighbouring diagonals. Counting shared
-q-grams in overlapping bands of diagonals therefore loses no occurrence, and leaves few to align.
+q-grams in a window that slides along overlapping bands of diagonals therefore loses no occurrence,
+wherever in its item the passage begins, and leaves few to align.
 """
 
 import math
@@ -18,17 +19,19 @@ from pyspark.sql import functions as F
 from kerbside.llm.corpus import Columns, gather, keyed_texts, row_key, spare_name, whole_text
 from kerbside.llm.flat import LOWER_CASE_WORDS, Chars, bounds_of, find, owners, ranges, window_hashes
 from kerbside.operators.skew import attach
-from kerbside.sources.scratch import as_table, measure
+from kerbside.sources.scratch import as_table
 
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 12
+_PASSAGES_PER_SECTION = 1 << 12
+_PASSAGES_PER_RUN = 32
 
 
 @dataclass(frozen=True)
 class LeakOptions:
     """What counts as a leak. Characters are counted after case, punctuation and spacing are evened out.
 
-    An item is cut into half-overlapping passages of ``passage_chars``, so a part of it is found too.
+    Every stretch of ``passage_chars`` in an item is a passage, and a shorter item is one as a whole.
     A passage may differ by ``error_rate`` edits per character; for a very short one the budget is
     what still leaves one q-gram intact. Items under ``min_chars`` would match by chance, and are ignored.
     """
@@ -52,15 +55,16 @@ def find_leaks(
     ``end`` say about where in the original text the passages lie. Repeated rows count once, null
     ids are ids like any other, and null or empty texts match nothing.
 
-    Documents are never shuffled. The benchmark is sent to them in blocks of about
-    ``passages_per_block``, with one scan for each block.
+    Documents are never shuffled. The benchmark is sent to them in blocks about as long as
+    ``passages_per_block`` passages laid end to end, with one scan for each block.
     """
-    passages = measure(_passages(benchmark, options).distinct())
-    blocks = max(1, math.ceil(passages.rows / passages_per_block))
+    sections = as_table(_sections(benchmark, options).distinct())
+    [length] = sections.select(F.sum(F.ceil(F.length("section") / options.passage_chars))).first()
+    blocks = math.ceil((length or 1) / passages_per_block)
 
     def scan(block: int) -> DataFrame:
-        share = passages.frame.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == block).toArrow()
-        index = _PassageIndex(share["item_id"].combine_chunks(), share["passage"].to_pylist(), options)
+        share = sections.where(F.pmod(F.xxhash64("item_id", "section"), F.lit(blocks)) == block).toArrow()
+        index = _PassageIndex(share["item_id"].combine_chunks(), share["section"].to_pylist(), options)
         schema = "doc_id bigint, text_hash int, item_id bigint, edits int, start bigint, end bigint"
         return as_table(gather(keyed_texts(docs), index.search, schema))
 
@@ -95,59 +99,76 @@ def _evened(texts: pa.Array) -> tuple[Chars, np.ndarray]:
     return evened, places - np.repeat(chars.bounds[:-1], np.diff(evened.bounds))
 
 
-def _passages(benchmark: DataFrame, options: LeakOptions) -> DataFrame:
+def _sections(benchmark: DataFrame, options: LeakOptions) -> DataFrame:
+    """The evened items. A very long one comes in sections that overlap, so that each passage lies whole in one."""
+    step, overlap = _PASSAGES_PER_SECTION, options.passage_chars - 1
+
     def cut(chunk: pa.RecordBatch) -> Columns:
-        items, passages, size = [], [], options.passage_chars
+        items, sections = [], []
         for item, text in zip(chunk["item_id"].to_pylist(), map(str.rstrip, _evened(chunk["text"])[0].strings())):
             if len(text) >= options.min_chars:
-                last = max(0, len(text) - size)
-                starts = [*range(0, last, math.ceil(size / 2)), last]
+                starts = range(0, max(1, len(text) - overlap), step)
                 items += [item] * len(starts)
-                passages += [text[start : start + size] for start in starts]
-        return {"item_id": items, "passage": passages}
+                sections += [text[start : start + step + overlap] for start in starts]
+        return {"item_id": items, "section": sections}
+
+    return gather(benchmark.select("item_id", whole_text()), cut, "item_id bigint, section string")
+
+
+def _batches(columns: np.ndarray) -> Iterator[np.ndarray]:
+    return (columns[:, at : at + _BANDS_AT_ONCE] for at in range(0, columns.shape[1], _BANDS_AT_ONCE))
 
-    return gather(benchmark.select("item_id", whole_text()), cut, "item_id bigint, passage string")
+
+def _combined(found: np.ndarray) -> np.ndarray:
+    """One finding for each text and section, with the fewest edits, the first start and the last end."""
+    texts, sections, edits, starts, ends = found[:, np.lexsort(found[:2])]
+    heads = np.flatnonzero(np.diff(sections << 32 | texts, prepend=-1))
+    least = (np.minimum.reduceat(each, heads) for each in (edits, starts))
+    return np.stack([texts[heads], sections[heads], *least, np.maximum.reduceat(ends, heads)])
 
 
 class _PassageIndex:
-    """A hash table from q-grams to their places in one block of passages.
+    """A hash table from q-grams to their offsets in one block of sections.
 
-    Q-grams that share a slot only raise counts, which the alignment then corrects. A band is two
-    neighbouring strips of diagonals, each wider than any edit budget.
+    Q-grams that share a slot only raise counts, which the alignment then corrects. A diagonal is a
+    place in the texts less an offset in a section. A band is two neighbouring strips of diagonals, each
+    wider than any edit budget. A run is some passages at consecutive offsets, sought in one band.
     """
 
-    def __init__(self, item_ids: pa.Array, passages: list[str], options: LeakOptions):
+    def __init__(self, item_ids: pa.Array, sections: list[str], options: LeakOptions):
         self._item_ids, self._q = item_ids, options.q
-        self._chars = Chars.of(passages, ending="")
-        self._sizes = np.diff(self._chars.bounds)
+        self._chars = Chars.of(sections, ending="")
+        lengths = np.diff(self._chars.bounds)
+        self._sizes = np.minimum(lengths, options.passage_chars)
+        self._last_offsets = lengths - self._sizes
         self._budgets = np.minimum((self._sizes * options.error_rate + 1e-9).astype(int), self._sizes // self._q - 1)
         self._needed = self._sizes + 1 - self._q * (self._budgets + 1)
         self._strip = int(self._budgets.max(initial=0)) + 1
         self._reach = options.passage_chars + 2 * self._strip
+        self._least_diagonal = -int(lengths.max(initial=0)) - 2 * self._strip
 
-        grams = self._sizes - self._q + 1
+        grams = lengths - self._q + 1
         self._slot_bits = int(grams.sum()).bit_length() + 3
         slots = self._slots(self._chars.points)[ranges(self._chars.bounds[:-1], grams)]
         order = np.argsort(slots)
-        self._gram_passages = owners(bounds_of(grams))[order].astype(np.int32)
+        self._gram_sections = owners(bounds_of(grams))[order].astype(np.int32)
         self._gram_offsets = ranges(0, grams)[order].astype(np.int32)
         self._slot_bounds = bounds_of(np.bincount(slots, minlength=1 << self._slot_bits)).astype(np.int32)
 
     def search(self, chunk: pa.RecordBatch) -> Columns:
-        """Every occurrence of a passage, within its budget, in a chunk of documents."""
+        """A row for each document of a chunk and each section of which it holds a passage, within its budget."""
         chars, origins = _evened(chunk["text"])
-        found = [np.zeros((4, 0), np.int64)]
-        for passages, diagonals in self._shared_grams(chars.points):
-            bands = self._per_text(chars, *self._full_bands(passages, diagonals))
-            for at in range(0, bands.shape[1], _BANDS_AT_ONCE):
-                found.append(self._align(chars, *bands[:, at : at + _BANDS_AT_ONCE]))
-        texts, passages, edits, ends = np.unique(np.concatenate(found, axis=1), axis=1)
+        found = [np.zeros((5, 0), np.int64)]
+        for shared in self._shared_grams(chars.points):
+            for runs in _batches(self._per_text(chars, self._full_runs(*shared))):
+                found += [_combined(self._matches(chars, *some)) for some in _batches(self._hopeful(chars, runs))]
+        texts, sections, edits, starts, ends = _combined(np.concatenate(found, axis=1))
         return {
             "doc_id": chunk["doc_id"].take(texts),
             "text_hash": chunk["text_hash"].take(texts),
-            "item_id": self._item_ids.take(passages),
+            "item_id": self._item_ids.take(sections),
             "edits": edits,
-            "start": origins[np.maximum(ends - self._sizes[passages], chars.bounds[texts])],
+            "start": origins[starts],
             "end": origins[ends - 1] + 1,
         }
 
@@ -155,7 +176,10 @@ class _PassageIndex:
         return (window_hashes(points, self._q) >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
     def _shared_grams(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and diagonal of each shared q-gram, for overlapping stretches with a bounded number."""
+        """The strip and offset of each shared q-gram, for overlapping stretches with a bounded number.
+
+        The upper 32 bits of a strip, and of the band that begins with it, are its section.
+        """
         slots = self._slots(points)
         firsts = self._slot_bounds.take(slots)
         counts = self._slot_bounds[1:].take(slots) - firsts
@@ -165,44 +189,99 @@ class _PassageIndex:
         for start, end in zip(starts, [*starts[1:], len(places)]):
             part = slice(start, np.searchsorted(places, places[end - 1] + self._reach))
             grams = ranges(firsts[part], counts[part])
-            yield self._gram_passages[grams], np.repeat(places[part], counts[part]) - self._gram_offsets[grams]
+            offsets = self._gram_offsets[grams]
+            strips = (np.repeat(places[part] - self._least_diagonal, counts[part]) - offsets) // self._strip
+            yield self._gram_sections[grams].astype(np.int64) << 32 | strips, offsets
 
-    def _full_bands(self, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and first diagonal of each band that holds as many q-grams as the lemma asks for."""
-        keys = passages.astype(np.int64) << 32 | (diagonals + self._reach) // self._strip
-        strips, counts = np.unique(keys, return_counts=True)
+    def _full_bands(self, strips: np.ndarray) -> np.ndarray:
+        """The bands that hold, over their whole length, as many q-grams as the lemma asks for."""
+        strips, counts = np.unique(strips, return_counts=True)
         half_full = strips[2 * counts >= self._needed[strips >> 32]]
         bands, counts = np.union1d(half_full - 1, half_full), np.append(counts, 0)
-        bands = bands[counts[find(strips, bands)] + counts[find(strips, bands + 1)] >= self._needed[bands >> 32]]
-        return bands >> 32, (bands & 0xFFFFFFFF) * self._strip - self._reach
-
-    def _per_text(self, chars: Chars, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Each band once for every text that it touches and that is long enough to hold its passage."""
-        last_place = np.minimum(diagonals + self._sizes[passages] + 2 * self._strip, len(chars.points) - 1)
-        first, last = np.searchsorted(chars.bounds, [np.maximum(diagonals, 0), last_place], side="right") - 1
-        band = owners(bounds_of(last - first + 1))
-        texts, passages = ranges(first, last - first + 1), passages[band]
-        fits = np.diff(chars.bounds)[texts] >= (self._sizes - self._budgets)[passages]
-        return np.stack([texts, passages, diagonals[band]])[:, fits]
-
-    def _align(self, chars: Chars, texts: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """The text, passage, edits and end of each band whose best alignment is within the budget.
-
-        All bands advance together, one character of the passage at a time. ``cost`` holds the fewest
+        return bands[counts[find(strips, bands)] + counts[find(strips, bands + 1)] >= self._needed[bands >> 32]]
+
+    def _full_runs(self, strips: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The section, first diagonal, first offset and length of each run whose passages satisfy the lemma."""
+        bands, wanted = self._full_bands(strips), np.zeros(len(self._sizes), bool)
+        wanted[bands >> 32] = True
+        near = np.flatnonzero(wanted[strips >> 32])
+        hits = np.concatenate([find(bands, strips[near] - half) << 32 | offsets[near] for half in (0, 1)])
+        hits = np.unique(hits[hits >> 32 < len(bands)])
+        sections, zero = bands[hits >> 32] >> 32, hits >> 32 << 32
+
+        # The passages whose first hit is this one, and which reach as far as the last hit that they need.
+        last_needed = np.append(hits, (len(bands) + 1) << 32).take(
+            np.arange(len(hits)) + self._needed[sections] - 1, mode="clip"
+        )
+        starts = np.maximum(last_needed + self._q - self._sizes[sections], zero)
+        starts[1:] = np.maximum(starts[1:], hits[:-1] + 1)
+        ends = np.minimum(hits, zero + self._last_offsets[sections]) + 1
+        starts, ends = starts[starts < ends], ends[starts < ends]
+        starts, ends = starts[starts != np.roll(ends, 1)], ends[ends != np.roll(starts, -1)]
+
+        runs = -((starts - ends) // _PASSAGES_PER_RUN)
+        firsts = np.repeat(starts, runs) + ranges(0, runs) * _PASSAGES_PER_RUN
+        lengths, bands = np.minimum(np.repeat(ends, runs) - firsts, _PASSAGES_PER_RUN), bands[firsts >> 32]
+        diagonals = (bands & 0xFFFFFFFF) * self._strip + self._least_diagonal
+        return np.stack([bands >> 32, diagonals, firsts & 0xFFFFFFFF, lengths])
+
+    def _per_text(self, chars: Chars, runs: np.ndarray) -> np.ndarray:
+        """Each run once for every text that it touches and that is long enough to hold a passage, that text first."""
+        sections, diagonals, offsets, lengths = runs
+        places = [diagonals + offsets, diagonals + offsets + lengths + self._sizes[sections] + 2 * self._strip]
+        first, last = np.searchsorted(chars.bounds, np.clip(places, 0, len(chars.points) - 1), side="right") - 1
+        texts, run = ranges(first, last - first + 1), owners(bounds_of(last - first + 1))
+        fits = np.diff(chars.bounds)[texts] >= (self._sizes - self._budgets)[sections[run]]
+        return np.vstack([texts, runs[:, run]])[:, fits]
+
+    def _hopeful(self, chars: Chars, runs: np.ndarray) -> np.ndarray:
+        """The text, section, diagonal and offset of each passage in the runs whose common part is within the budget.
+
+        No passage needs fewer edits than a part of it, so one alignment can rule out a whole run.
+        """
+        texts, sections, diagonals, offsets, lengths = runs
+        common = offsets + lengths - 1, np.maximum(self._sizes[sections] - lengths + 1, 0)
+        edits, _ = self._align(chars, texts, sections, diagonals, *common)
+        lengths = np.where(edits <= self._budgets[sections], lengths, 0)
+        return np.vstack([np.repeat(runs[:3], lengths, axis=1), ranges(offsets, lengths)])
+
+    def _matches(
+        self, chars: Chars, texts: np.ndarray, sections: np.ndarray, diagonals: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """The text, section, edits, start and end of each passage whose best alignment is within the budget."""
+        sizes = self._sizes[sections]
+        edits, ends = self._align(chars, texts, sections, diagonals, offsets, sizes)
+        # A passage of a longer item can jut out of the quote, for an edit at every second character or more.
+        overhang = np.minimum(2 * edits, np.minimum(self._last_offsets[sections], sizes // 4))
+        starts = np.clip(ends - sizes + overhang, chars.bounds[texts], chars.bounds[texts + 1] - 2)
+        ends = np.clip(ends - overhang, starts + 1, chars.bounds[texts + 1] - 1)
+        return np.stack([texts, sections, edits, starts, ends])[:, edits <= self._budgets[sections]]
+
+    def _align(
+        self,
+        chars: Chars,
+        texts: np.ndarray,
+        sections: np.ndarray,
+        diagonals: np.ndarray,
+        offsets: np.ndarray,
+        sizes: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The edits and the end of the best alignment, in its band, of each of these stretches of the sections.
+
+        All bands advance together, one character of the stretch at a time. ``cost`` holds the fewest
         edits on each diagonal. Beyond its own text a band sees characters that match nothing.
         """
-        sizes, width = self._sizes[passages], 2 * self._strip
-        places = diagonals + np.arange(sizes.max() + width)[:, None]
+        firsts, width, rows = self._chars.bounds[sections] + offsets, 2 * self._strip, int(sizes.max())
+        places = diagonals + offsets + np.arange(rows + width)[:, None]
         inside = (places >= chars.bounds[texts]) & (places < chars.bounds[texts + 1] - 1)
         seen = np.where(inside, chars.points.take(places, mode="clip"), 0)
-        lanes = np.arange(width, dtype=np.int32)[:, None]
-        cost, final = np.zeros((2, width, len(texts)), np.int32)
-        for row in range(sizes.max()):
-            wanted = self._chars.points.take(self._chars.bounds[passages] + row, mode="clip")
-            step = cost + (seen[row : row + width] != wanted)
-            np.minimum(step[:-1], cost[1:] + 1, out=step[:-1])
-            cost = np.minimum.accumulate(step - lanes) + lanes
-            np.copyto(final, cost, where=sizes == row + 1)
-        edits = final.min(axis=0)
-        ends = np.minimum(diagonals + final.argmin(axis=0) + sizes, chars.bounds[texts + 1] - 1)
-        return np.stack([texts, passages, edits, ends])[:, edits <= self._budgets[passages]]
+        gaps = [1 << power for power in range((width - 1).bit_length())]
+        cost, final = np.zeros((2, width, len(texts)), np.min_scalar_type(rows + width))
+        for row in range(rows):
+            above, cost = cost, cost + (seen[row : row + width] != self._chars.points.take(firsts + row, mode="clip"))
+            np.minimum(cost[:-1], above[1:] + 1, out=cost[:-1])
+            for gap in gaps:
+                np.minimum(cost[gap:], cost[:-gap] + gap, out=cost[gap:])
+            if len(done := np.flatnonzero(sizes == row + 1)):
+                final[:, done] = cost[:, done]
+        return final.min(axis=0).astype(np.int64), diagonals + offsets + final.argmin(axis=0) + sizes

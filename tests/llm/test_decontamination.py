@@ -62,6 +62,31 @@ def test_a_part_of_a_long_item_is_found_at_its_original_offsets(spark):
     assert leak.edits == 0 and (leak.start, leak.end) == pytest.approx((len(lead), len(lead + part)), abs=2)
 
 
+@pytest.mark.parametrize("in_sections", [False, True])
+def test_a_quote_is_found_at_every_offset_of_a_long_item(spark, monkeypatch, in_sections):
+    if in_sections:
+        monkeypatch.setattr(decontamination, "_PASSAGES_PER_SECTION", 70)
+    item = prose(7, 60).replace(" ", "0")
+    quotes = [f"{prose(at, at % 4)} {item[at : at + 100]} {prose(999 + at, at % 3)}" for at in range(len(item) - 99)]
+    found = find_leaks(documents(spark, quotes), benchmark(spark, [item]))
+    assert_same_rows(found.select("doc.doc_id", "edits"), [(at, 0) for at in range(len(quotes))])
+
+
+def test_edited_quotes_of_long_items_are_judged_as_by_aligning_every_passage(spark):
+    draw, items = random.Random(1), [prose(8, 40), f"{prose(9, 2)} " * 8 + prose(10, 16)]
+    texts, expected = [], []
+    for doc in range(120):
+        item = items[doc % 2]
+        start = draw.randrange(len(item) - 99)
+        quote = corrupted(item[start : start + draw.randint(90, 130)], doc % 17, draw)
+        texts.append(" ".join(words_of(f"{prose(100 + doc, doc % 5)} {quote} {prose(500 + doc, doc % 3)}")))
+        if (edits := min(fewest_edits(item[at : at + 100], texts[-1]) for at in range(len(item) - 99))) <= 10:
+            expected.append((doc, doc % 2, edits))
+    found = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert 40 < len(expected) < 110
+    assert_same_rows(found.select("doc.doc_id", "item_id", "edits"), expected)
+
+
 def test_a_passage_does_not_match_across_two_documents(spark):
     item = prose(3, 30)[:90]
     assert find_leaks(documents(spark, [item[:45], item[45:]]).coalesce(1), benchmark(spark, [item])).isEmpty()

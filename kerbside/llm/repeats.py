@@ -1,9 +1,9 @@
 """Removing repeated lines and passages from a corpus, all but their earliest occurrence.
 
 Texts are cut into units, whose normalised words are hashed and grouped over the whole corpus. Every
-line is a unit. A passage that was pasted into the middle of a line, or wrapped anew, shares no line
-with its source, so excerpts of fixed length are units as well. Their places depend on the words
-alone (winnowing; Schleimer et al., 2003), and so coincide in all copies.
+line that is not blank is a unit. A passage that was pasted into the middle of a line, or wrapped anew,
+shares no line with its source, so excerpts of fixed length are units as well. Their places depend on
+the words alone (winnowing; Schleimer et al., 2003), and so coincide in all copies.
 """
 
 from dataclasses import dataclass
@@ -15,31 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import Columns, gather, keyed_texts, row_key, spare_name, whole_text, with_text
-from kerbside.llm.flat import Chars, Words, ranges, scrambled, sequence_hashes, window_hashes
+from kerbside.llm.flat import CharMap, Chars, Words, ranges, scrambled, sequence_hashes, window_hashes
 from kerbside.llm.spans import merged, replace_spans
 from kerbside.operators.skew import attach
 from kerbside.sources.scratch import as_table
 
 _LAST_RANK = 2**63 - 1
+_IS_SPACE = CharMap(str.isspace)
 
 Units = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class RepeatOptions:
-    """Lines under ``min_line_words`` repeat by chance, and stay.
+    """How repeats that are no whole line are found. Whole lines are found however short they are.
 
     Any repeat of ``passage_words`` or more is found wherever it lies. Of such a passage inside a line,
     at least ``excerpt_words`` go, and at most the difference of the two stays at either end.
     """
 
-    min_line_words: int = 5
     excerpt_words: int = 32
     passage_words: int = 50
 
     def __post_init__(self) -> None:
-        if self.min_line_words < 1 or not 1 <= self.excerpt_words <= self.passage_words:
-            raise ValueError("Needs 1 <= min_line_words and 1 <= excerpt_words <= passage_words")
+        if not 1 <= self.excerpt_words <= self.passage_words:
+            raise ValueError("Needs 1 <= excerpt_words <= passage_words")
 
 
 def find_repeats(docs: DataFrame, options: RepeatOptions = RepeatOptions()) -> DataFrame:
@@ -47,13 +47,14 @@ def find_repeats(docs: DataFrame, options: RepeatOptions = RepeatOptions()) -> D
 
     Occurrences rank by ``doc_id``, null last, and then by offset; ``source_id`` is the document of the
     first. Rows with one id tie, so they do not repeat each other. Case, punctuation and spacing are
-    ignored. Units count as equal if their 64-bit digests are.
+    ignored, but a line without words is compared by its signs. Blank lines stay. Units count as equal
+    if their 64-bit digests are.
     """
 
     def cut(chunk: pa.RecordBatch) -> Columns:
         chars = Chars.of(chunk["text"].to_pylist())
         words = Words.of(chars)
-        digests, starts, ends = map(np.concatenate, zip(_lines(chars, words, options), _excerpts(words, options)))
+        digests, starts, ends = map(np.concatenate, zip(_lines(chars, words), _excerpts(words, options)))
         texts = np.searchsorted(chars.bounds, starts, side="right") - 1
         again = np.ones(len(texts), bool)
         again[np.unique(digests + scrambled(texts), return_index=True)[1]] = False
@@ -90,12 +91,15 @@ def remove_repeats(docs: DataFrame, options: RepeatOptions = RepeatOptions()) ->
     return with_text(marked, replace_spans(whole_text(), F.col(found), lambda span: F.lit(""))).drop(key, found)
 
 
-def _lines(chars: Chars, words: Words, options: RepeatOptions) -> Units:
-    """The digest, start and end of each line that is long enough. It includes its line break."""
+def _lines(chars: Chars, words: Words) -> Units:
+    """The digest, start and end of each line that is not blank. It includes its line break."""
     cuts = np.append(0, np.flatnonzero(chars.points == ord("\n")) + 1)
     bounds = np.searchsorted(words.starts, cuts)
-    lines = np.flatnonzero(np.diff(bounds) >= options.min_line_words)
-    return sequence_hashes(words.hashes, bounds)[lines], cuts[lines], cuts[lines + 1]
+    wordless = ranges(cuts[:-1], np.where(np.diff(bounds) == 0, np.diff(cuts), 0))
+    signs = Chars(chars.points, cuts).only(wordless[_IS_SPACE(chars.points[wordless]) == 0])
+    digests = sequence_hashes(words.hashes, bounds) + sequence_hashes(signs.points, signs.bounds)
+    lines = np.flatnonzero(np.diff(bounds + signs.bounds))
+    return digests[lines], cuts[lines], cuts[lines + 1]
 
 
 def _excerpts(words: Words, options: RepeatOptions) -> Units:

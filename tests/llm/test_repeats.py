@@ -15,12 +15,18 @@ def test_lines_are_removed_as_one_pass_in_order_would(spark, either_size):
     for text in texts:
         expected.append("")
         for line in text.splitlines(keepends=True):
-            if len(words := tuple(words_of(line))) < 5 or words not in seen:
+            if (words := tuple(words_of(line))) not in seen:
                 expected[-1] += line
             seen.add(words)
     assert by_id(remove_repeats(documents(spark, texts)), "text") == expected
 
 
+def test_short_lines_and_lines_of_signs_go_but_blank_lines_stay(spark):
+    texts = [f"Menu\n\nPage {n}\n \n* * *\nAll rights reserved" for n in range(30)] + ["---\n***\nmenu!\n---\n"]
+    expected = [texts[0], *(f"\nPage {n}\n \n" for n in range(1, 30)), "---\n"]
+    assert by_id(remove_repeats(documents(spark, texts)), "text") == expected
+
+
 def test_a_passage_is_caught_inside_a_line_or_wrapped_anew(spark):
     passages = [prose(n, 50) for n in range(40)]
     sources = [f"{prose(100 + n, 30)} {passage} {prose(200 + n, 9)}" for n, passage in enumerate(passages)]

@@ -25,7 +25,7 @@ from kerbside.settings import (
     Bounds,
     ClusterOptions,
 )
-from kerbside.sources.files import load_table, save_and_load
+from kerbside.sources.files import load_saved, save_and_load
 from kerbside.sources.flat_silver import FlatSilver
 from kerbside.sources.layers import Bronze, Silver
 from kerbside.sources.register import read_register_csv
@@ -96,12 +96,12 @@ def store_mart(silver: Silver, mart_dir: str) -> DataFrame:
 def store_mart_from_flat_silver(spark: SparkSession, silver: FlatSilver, mart_dir: str) -> DataFrame:
     """As ``store_mart``, from five tables of the caller's, which are only read.
 
-    Pairs count as they are stored, whatever their distance. One matches every POI of its category
-    and id, be it a node or a way, and keeps null features if there is none.
+    Pairs count as they are stored, whatever their distance and category. One matches every POI of
+    its category and id, be it a node or a way, and keeps null features if there is none.
     """
     exact = case_sensitive_twin(spark)
     mart = enrich_sites(silver.read_sites(exact), silver.read_pairs(exact), features_of(silver.read_pois(exact)))
-    return load_table(spark, f"{mart_dir}/{MART_NAME}", _save_mart(mart, mart_dir).schema)
+    return load_saved(spark, f"{mart_dir}/{MART_NAME}", _save_mart(mart, mart_dir).schema)
 
 
 def build_silver(

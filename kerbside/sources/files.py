@@ -1,25 +1,15 @@
 """Saving and loading tables whose name says their format."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from kerbside.functions.text import empty_to_null
+from kerbside.sources import delimited
 from kerbside.sources.schemas import INPUT_TABLES
 
-# RFC 4180 quoting, with nothing trimmed and backslashes left alone.
-CSV_DIALECT = {
-    "header": "true",
-    "multiLine": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-# Spark reads a field with nothing in it as null, and a quoted empty one too unless nullValue is
-# something else. This is a text that no table holds.
-CSV_KEEP_EMPTY_TEXT = {"nullValue": "\0null\0"}
-
 # With a fixed line ending, carriage returns inside values come back unchanged.
-_FORMAT_OPTIONS = {"csv": {**CSV_DIALECT, "lineSep": "\n"}, "parquet": {}}
+_FORMAT_OPTIONS = {"csv": {**delimited.DIALECT, "multiLine": "true", "lineSep": "\n"}, "parquet": {}}
 
 
 def table_format(path: str) -> str:
@@ -37,15 +27,49 @@ def save_table(frame: DataFrame, path: str) -> None:
 
 
 def load_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a table that ``save_table`` wrote. Without a schema, the columns of a CSV table are its header, as text."""
+    """Read a table, whoever wrote it, finding the columns of ``schema`` by name.
+
+    Without a schema, the columns of a CSV table are its header, as text; see ``delimited.read_csv``.
+    """
+    if table_format(path) == "parquet":
+        return spark.read.load(path, "parquet", schema)
+    table = delimited.read_csv(spark, path)
+    return table if schema is None else conformed(table, schema, path)
+
+
+def load_saved(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read what ``save_table`` wrote with this schema, which needs no look at the files first."""
     file_format = table_format(path)
-    return spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format], **CSV_KEEP_EMPTY_TEXT)
+    return spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format], **delimited.KEEP_EMPTY_TEXT)
 
 
 def save_and_load(frame: DataFrame, path: str) -> DataFrame:
     """Write a table and return it as stored."""
     save_table(frame, path)
-    return load_table(frame.sparkSession, path, frame.schema)
+    return load_saved(frame.sparkSession, path, frame.schema)
+
+
+def conformed(table: DataFrame, schema: StructType | str, path: str) -> DataFrame:
+    """The columns of ``schema`` from the table at ``path``, in their types.
+
+    A missing column is an error, unless there are no rows, as an empty file has no header. Text may
+    spell a whole number as ``7.0``, as tools do that keep numbers with gaps as floats.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if missing := {name.lower() for name in fields.names} - {name.lower() for name in table.columns}:
+        if not table.isEmpty():
+            raise ValueError(f"The table at {path} lacks the columns {sorted(missing)}")
+        return table.sparkSession.createDataFrame([], fields)
+    texts = {name.lower() for name, kind in table.dtypes if kind == "string"}
+
+    def typed(field: StructField) -> Column:
+        value = F.col("`" + field.name.replace("`", "``") + "`")
+        if field.name.lower() in texts and not isinstance(field.dataType, StringType):
+            is_whole = isinstance(field.dataType, IntegralType)
+            value = empty_to_null(F.regexp_replace(value, r"\.0\z", "") if is_whole else value)
+        return value.cast(field.dataType).alias(field.name)
+
+    return table.select(*map(typed, fields))
 
 
 def load_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

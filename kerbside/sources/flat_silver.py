@@ -5,12 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbside.functions.tags import FEATURE_KEYS
 from kerbside.operators.unions import union_all
 from kerbside.sources import schemas, wide
-from kerbside.sources.files import load_table
+from kerbside.sources.files import conformed, load_table
 
 _PAIR = "site_id string, category string, poi_id bigint, distance_m double"
 
@@ -29,11 +28,11 @@ class FlatSilver:
 
     def read_sites(self, spark: SparkSession) -> DataFrame:
         """The clean sites."""
-        return _typed(load_table(spark, self.sites), schemas.STAGED_SITE)
+        return conformed(load_table(spark, self.sites), schemas.STAGED_SITE, self.sites)
 
     def read_pairs(self, spark: SparkSession) -> DataFrame:
         """The pairs, which name a POI by ``category`` and ``poi_id`` alone."""
-        return _typed(load_table(spark, self.pairs), _PAIR)
+        return conformed(load_table(spark, self.pairs), _PAIR, self.pairs)
 
     def read_pois(self, spark: SparkSession) -> DataFrame:
         """The ``category``, ``poi_id`` and ``tags`` of all POIs. Only the tags behind the features are read."""
@@ -43,15 +42,7 @@ class FlatSilver:
             keys = [key for key in wide.tag_keys(table) if key in FEATURE_KEYS]
             values = F.array(*(F.col(wide.tag_column(key)).cast("string") for key in keys))
             tags = F.map_from_arrays(F.lit(keys), values)
-            tagged = _typed(table.withColumn("tags", tags), "poi_id bigint, tags map<string, string>")
+            tagged = conformed(table.withColumn("tags", tags), "poi_id bigint, tags map<string, string>", path)
             return tagged.withColumn("category", F.lit(category))
 
         return union_all(of_category(*each) for each in self.pois.items())
-
-
-def _typed(table: DataFrame, schema: str) -> DataFrame:
-    """The columns of a schema. A table without rows need not have them, as an empty file has no header."""
-    fields = StructType.fromDDL(schema)
-    if set(fields.names) - set(table.columns) and table.isEmpty():
-        return table.sparkSession.createDataFrame([], fields)
-    return table.select(*(F.col(field.name).cast(field.dataType) for field in fields))

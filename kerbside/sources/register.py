@@ -1,10 +1,9 @@
 """The site register in its delivery format: CSV with a header."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
-from kerbside.session import parallelism
-from kerbside.sources.files import CSV_DIALECT, CSV_KEEP_EMPTY_TEXT, save_table
+from kerbside.sources.delimited import read_csv
+from kerbside.sources.files import save_table
 
 REQUIRED_COLUMNS = (
     "id",
@@ -28,18 +27,12 @@ HEADER_ALIASES = {
 def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a register file, or a folder of them, with every column declared as text.
 
-    Columns are found by name, in any order, and further ones are kept. Values may hold line
-    breaks, so a file is read by one task. If there are fewer files than cores, the rows are then
-    dealt out, so that the work on them is shared all the same.
+    Columns are found by name, in any order and either spelling, and further ones are kept.
     """
-    header = spark.read.options(**CSV_DIALECT).csv(path).columns
-    missing = set(REQUIRED_COLUMNS) - {HEADER_ALIASES.get(name, name) for name in header}
-    if missing:
+    register = read_csv(spark, path, HEADER_ALIASES)
+    if missing := set(REQUIRED_COLUMNS) - set(register.columns):
         raise ValueError(f"The site register at {path} lacks the columns {sorted(missing)}")
-    schema = StructType([StructField(name, StringType()) for name in header])
-    register = spark.read.options(**CSV_DIALECT, **CSV_KEEP_EMPTY_TEXT).csv(path, schema, enforceSchema=False)
-    register = register.withColumnsRenamed(HEADER_ALIASES)
-    return register.hint("rebalance") if len(register.inputFiles()) < parallelism(spark) else register
+    return register
 
 
 def export_register(register: DataFrame, folder: str) -> str:

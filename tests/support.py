@@ -61,6 +61,16 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def csv_text(rows: Iterable[Iterable], record_end: str) -> str:
+    """Rows as CSV. A null is an empty field, and only values that need quotes get them."""
+
+    def field(value: object) -> str:
+        text = "" if value is None else str(value)
+        return '"' + text.replace('"', '""') + '"' if value == "" or set(text) & set('",\r\n') else text
+
+    return "".join(",".join(map(field, row)) + record_end for row in rows)
+
+
 def site_rows(points: np.ndarray) -> list[tuple[str, float, float]]:
     """Sites at the given positions, with ids whose order says nothing about where they are."""
     numbers = np.random.default_rng(0).permutation(len(points))

@@ -37,16 +37,29 @@ def features_of(pois: DataFrame) -> DataFrame:
     return pois.select(*_key_of(pois), *tags.amenity_flags(), tags.brand())
 
 
+def count_pairs(pairs: DataFrame) -> DataFrame:
+    """``COUNT_COLUMNS`` and ``closest_category`` of each ``site_id`` in a proximity table.
+
+    Every row counts towards the total, also one whose category has no count of its own or is null.
+    The closest category is that of the least distance, and of several the first by name, with null
+    last. A pair without a distance is the closest only if none of the site's pairs has one.
+    """
+    distance = F.nanvl("distance_m", F.lit(None))
+    nearness = F.struct(distance.isNull(), distance, F.isnull("category"), "category")
+    return pairs.groupBy("site_id").agg(
+        F.count("*").alias("total_num_pois"),
+        *_counts_by_category(),
+        F.min(nearness)["category"].alias("closest_category"),
+    )
+
+
 def enrich_sites(sites: DataFrame, pairs: DataFrame, features: DataFrame) -> DataFrame:
-    """The mart: a row per pair, with the site's counts and that POI's features.
+    """The mart: a row per pair, with the site's ``count_pairs`` and that POI's features.
 
-    A site without pairs gets one row, with zero counts and null features.
+    A pair whose POI is unknown has null features, and one whose site is unknown is left out. A site
+    without pairs gets one row, with zero counts and null features.
     """
-    one_each = {
-        each.count_column: (F.col("category") == each.name).cast("long") for each in CATEGORIES
-    }
-    totals = tally(pairs.withColumns(one_each), ["site_id"]).drop("closest_m")
-    counted = measure(sites.join(totals, "site_id", "left").fillna(0, COUNT_COLUMNS))
+    counted = measure(sites.join(count_pairs(pairs), "site_id", "left").fillna(0, COUNT_COLUMNS))
     described = pairs.join(features, _key_of(features), "left")
     # An inner join can split the pairs of a crowded site over tasks, which an outer join cannot.
     return (
@@ -73,10 +86,8 @@ def summarise_surroundings(
 
 def stack_pois(pois: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     """One row per position, counting its POIs by category and by flag."""
-    return pois.groupBy(*POSITION).agg(
-        *(F.count_if(F.col("category") == each.name).alias(each.count_column) for each in CATEGORIES),
-        *(F.count_if(flag).alias(f"num_{flag}") for flag in flags),
-    )
+    by_flag = (F.count_if(flag).alias(f"num_{flag}") for flag in flags)
+    return pois.groupBy(*POSITION).agg(*_counts_by_category(), *by_flag)
 
 
 def tally(near: DataFrame, keys: Sequence[str], more_counts: Sequence[str] = ()) -> DataFrame:
@@ -108,6 +119,10 @@ def any_nearby(flag: str) -> Column:
     return F.expr(f"num_{flag} > 0 AS any_{flag.removeprefix('has_')}")
 
 
+def _counts_by_category() -> list[Column]:
+    return [F.count_if(F.col("category") == each.name).alias(each.count_column) for each in CATEGORIES]
+
+
 def _key_of(pois: DataFrame) -> list[str]:
     """``POI_KEY``, less the ``type`` that flat silver tables do not have."""
     return [name for name in POI_KEY if name in pois.columns]

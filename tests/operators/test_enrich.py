@@ -1,5 +1,7 @@
+import math
+
 from kerbside.operators.areas import plan_areas
-from kerbside.operators.enrich import enrich_sites, features_of, pair_sites
+from kerbside.operators.enrich import count_pairs, enrich_sites, features_of, pair_sites
 from kerbside.operators.pois import stage_pois
 from kerbside.operators.sites import clean_sites
 from kerbside.sources.schemas import INPUT_TABLES
@@ -36,6 +38,29 @@ def test_equally_close_categories_go_alphabetically(spark):
     assert {row.closest_category for row in mart(spark, [site("s", at(0))], bronze).collect()} == {"fast_food"}
 
 
+def test_every_pair_counts_and_can_be_the_closest_whatever_its_category(spark):
+    pairs = {
+        "other": [("convenience", 5.0)],
+        "mixed": [("fuel", 9.0), ("fuel", 9.0), ("bakery", 3.0), (None, 4.0), ("Fuel", 50.0)],
+        "unnamed": [(None, 1.0), ("fuel", 2.0)],
+        "tied": [(None, 1.0), ("supermarket", 1.0), ("zoo", 1.0)],
+        "unmeasured": [("bakery", None), ("cafe", math.nan), ("fuel", 7000.0)],
+        "all unmeasured": [("fuel", None), ("fast_food", math.nan)],
+    }
+    rows = [(site_id, *pair) for site_id, listed in pairs.items() for pair in listed]
+    assert_same_rows(
+        count_pairs(spark.createDataFrame(rows, "site_id string, category string, distance_m double")),
+        [
+            ("other", 1, 0, 0, 0, "convenience"),
+            ("mixed", 5, 0, 2, 0, "bakery"),
+            ("unnamed", 2, 0, 1, 0, None),
+            ("tied", 3, 0, 0, 1, "supermarket"),
+            ("unmeasured", 3, 0, 1, 0, "fuel"),
+            ("all unmeasured", 2, 1, 1, 0, "fast_food"),
+        ],
+    )
+
+
 def test_a_box_widens_by_its_margin_or_by_the_radius_if_that_is_more(spark):
     rows = [("a", 59.99, 10.0, 0), ("b", 60.0, 10.2, 0), ("c", 50.0, 9.0, -1)]
     labelled = spark.createDataFrame(rows, "site_id string, lat double, lon double, cluster_id bigint")

@@ -87,8 +87,14 @@ def _array_entries(text: str) -> Column:
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(",["), seal, F.lit("]]"))
     parsed = F.array(F.from_json(sealed, "array<array<string>>", _STRICT_JSON))
-    intact = F.transform(parsed, lambda outer: F.when(F.get(outer, 1) == F.array(seal), outer[0]))
-    return F.when(F.col(text).rlike(r'"\s*+[{\\]'), _with_quotes(intact[0], text)).otherwise(intact[0])
+
+    def entries(outer: Column) -> Column:
+        # A string among the entries either looks like no object, or shows in the text by how it begins.
+        may_hold_string = F.col(text).rlike(r'"[{\\]') | F.exists(outer[0], lambda entry: ~entry.startswith("{"))
+        as_sent = F.when(may_hold_string, _with_quotes(outer[0], text)).otherwise(outer[0])
+        return F.when(F.get(outer, 1) == F.array(seal), as_sent)
+
+    return F.transform(parsed, entries)[0]
 
 
 def _with_quotes(entries: Column, text: str) -> Column:

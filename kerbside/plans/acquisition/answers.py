@@ -24,12 +24,21 @@ def ingest_responses(responses: DataFrame, output_dir: str) -> DataFrame:
 
     Failed responses and entries that identify no element are kept aside with their ``problem``.
     """
-    return _store_entries(typed_entries(latest_answers(_assess(responses, output_dir))), output_dir)
+    assessed = assess_responses(responses)
+    assessed = checkpoint(assessed.withColumn("body", F.when(F.isnotnull("problem"), F.col("body"))))
+    _set_aside_failures(assessed, output_dir)
+    return _store_entries(typed_entries(latest_answers(assessed)), output_dir)
 
 
 def ingest_answer_files(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
-    """As ``ingest_responses``, for a folder of ``<area_id>.json`` files of any size."""
-    entries = typed_entries(latest_file_answers(_assess(read_answer_files(spark, folder), output_dir)), "first_pos")
+    """As ``ingest_responses``, for a folder of ``<area_id>.json`` files.
+
+    A file gives the same elements and the same quarantine whatever its size. A broken one is listed
+    there once, by its path and without a copy of its body.
+    """
+    parts = checkpoint(assess_responses(read_answer_files(spark, folder)).drop("body"))
+    _set_aside_failures(parts.drop("part", "is_last"), output_dir)
+    entries = typed_entries(latest_file_answers(parts), "first_pos")
     return _store_entries(entries.withColumn("file_pos", F.expr("first_pos + file_pos")).drop("first_pos"), output_dir)
 
 
@@ -80,12 +89,9 @@ def resume_acquisition(spark: SparkSession, data_dir: str, output_dir: str | Non
     return bronze.elements().selectExpr("area_id", "type", "id AS poi_id", "origin").distinct()
 
 
-def _assess(responses: DataFrame, output_dir: str) -> DataFrame:
-    assessed = assess_responses(responses)
-    assessed = checkpoint(assessed.withColumn("body", F.when(F.isnotnull("problem"), F.col("body"))))
+def _set_aside_failures(assessed: DataFrame, output_dir: str) -> None:
     failed = assessed.where("problem IS NOT NULL").drop("elements").distinct()
     save_table(failed, f"{output_dir}/quarantine/responses.parquet")
-    return assessed
 
 
 def _store_entries(entries: DataFrame, output_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from kerbside.sources.scratch import checkpoint
 LARGEST_WHOLE_FILE_BYTES = 4 * 1024 * 1024
 OBJECTS_PER_PART = 2000
 
+_BYTE_ORDER_MARK = "\ufeff"
 _FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 _FILE = "struct(_metadata.file_modification_time AS time, _metadata.file_path AS path, _metadata.file_size AS size)"
 
@@ -21,11 +22,12 @@ def read_answer_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files under a folder, at any depth, as successful responses in numbered ``part``s.
 
     The ``body`` of every part is a JSON array exactly if the whole ``file`` is one. All parts but
-    the one that ``is_last`` end in a filler entry that the file lacks.
+    the one that ``is_last`` end in a filler entry that the file lacks. A byte order mark is skipped.
     """
     is_large = F.col("_metadata.file_size") > LARGEST_WHOLE_FILE_BYTES
     small = spark.read.options(**_FILES).text(folder, wholetext=True).where(~is_large)
-    parts = small.selectExpr(f"{_FILE} AS file", "0L AS part", "true AS is_last", "value AS body")
+    body = f"if(startswith(value, '{_BYTE_ORDER_MARK}'), string(substr(binary(value), 4)), value) AS body"
+    parts = small.selectExpr(f"{_FILE} AS file", "0L AS part", "true AS is_last", body)
     pieces = spark.read.options(**_FILES).text(folder, lineSep="{").where(is_large)
     if not pieces.isEmpty():
         parts = parts.unionByName(_parts_of(pieces))
@@ -67,9 +69,12 @@ def _parts_of(pieces: DataFrame) -> DataFrame:
     rows = checkpoint(rows.withColumn("is_outer", is_outer))
     rows = in_order.following(in_order.running_total(rows, F.col("is_outer").cast("int"), "objects"), ["piece"], "next")
 
-    # A brace at the very end of a file begins no piece, and shows only in the count of bytes.
-    text = "if(is_first, '', '{') || value || if(next IS NULL AND bytes = file.size, '{', '') AS text"
-    as_array = "if(part > 0, '[', '') || array_join(sort_array(pieces).text, '') || if(is_last, '', '0]')"
+    # A brace at the very end of a file begins no piece, and shows only in the count of bytes. That
+    # count lacks the three bytes of a byte order mark, which the reader of pieces skips by itself.
+    ends_in_brace = "next IS NULL AND file.size - bytes IN (0, 3)"
+    text = f"if(is_first, '', '{{') || value || if({ends_in_brace}, '{{', '') AS text"
+    # The space keeps the filler from completing a number that stands right before the cut.
+    as_array = "if(part > 0, '[', '') || array_join(sort_array(pieces).text, '') || if(is_last, '', ' 0]')"
     return (
         rows.groupBy("file", F.expr(f"objects DIV {OBJECTS_PER_PART} AS part"))
         .agg(F.expr("any(next IS NULL) AS is_last"), F.expr(f"collect_list(struct(bytes, {text})) AS pieces"))

@@ -1,11 +1,12 @@
 import json
+import random
 
 import pytest
 
 from kerbside.operators.sites import clean_sites
-from kerbside.plans.acquisition.answers import poi_json_ingest
+from kerbside.plans.acquisition.answers import ingest_answer_files, poi_json_ingest
 from kerbside.sources import answer_files
-from kerbside.sources.files import save_and_load, save_table
+from kerbside.sources.files import load_table, save_and_load, save_table
 from kerbside.sources.register import read_register_csv
 from tests.support import assert_same_rows, session_settings
 
@@ -20,6 +21,7 @@ def test_values_survive_and_a_second_save_replaces_the_first(spark, tmp_path, na
     save_table(table.union(table).repartition(3), f"{tmp_path}/{name}")
     assert set(save_and_load(table, f"{tmp_path}/{name}").collect()) == set(rows)
     assert save_and_load(table, f"{tmp_path}/{name}").count() == len(rows)
+    assert_same_rows(load_table(spark, f"{tmp_path}/{name}", table.schema), rows)
 
 
 @pytest.mark.parametrize("name", ["table.json", "csv", "table.csv.bak", "my.csv/table"])
@@ -95,3 +97,46 @@ def test_a_folder_of_answer_files_is_ingested_and_broken_ones_are_set_aside(spar
     for table, aside in (("responses", ("site_cut", "broken_body")), ("entries", ("cluster_0", "no_id"))):
         quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/{table}.parquet")
         assert_same_rows(quarantine.select("area_id", "problem"), [aside])
+
+
+def made_up_answer(draw: random.Random) -> str:
+    """An array of elements and other entries, deliberately damaged in half of the cases."""
+    others = ["plain", " {", '{"type": "node", "id": 1}', "", 5, -2.5, None, True, [], [{"id": 2}], {}, {"type": "way"}]
+    names = ['}, {"', "\\", "ü{{[", "\ufeff", "Zap"]
+    entries = [
+        {"type": "node", "id": n, "tags": {"name": draw.choice(names)}} if draw.random() < 0.7 else draw.choice(others)
+        for n in range(draw.randint(0, 14))
+    ]
+    body = json.dumps(entries, indent=draw.choice([None, 1]), ensure_ascii=False).replace("\n", "\r\n", draw.randint(0, 9))
+    if draw.random() < 0.5:
+        at = draw.choice([0, len(body), draw.randrange(len(body)), max(body.find("{", draw.randrange(len(body))), 0)])
+        body = body[:at] + draw.choice(["", "{", "}", "[", "]", '"', ",", "7", "-", "\\"]) + body[at + draw.randint(0, 1) :]
+    return body or " "
+
+
+def test_a_file_gives_the_same_elements_and_quarantine_at_any_size(spark, tmp_path, monkeypatch):
+    draw, node = random.Random(0), '{"type": "node", "id": 1}'
+    bodies = [made_up_answer(draw) for _ in range(150)] + [f"[{node}]{{", f"[{node}, 7{node}]", f"[{node}]", node] * 2
+    (tmp_path / "in").mkdir()
+    for number, body in enumerate(bodies):
+        mark = "\ufeff" if number % 8 < 4 else ""
+        (tmp_path / "in" / f"site_{number}.json").write_bytes((mark + body).encode())
+
+    def ingested(name: str) -> list[list[str]]:
+        elements = ingest_answer_files(spark, f"{tmp_path}/in", f"{tmp_path}/{name}")
+        aside = (spark.read.parquet(f"{tmp_path}/{name}/quarantine/{each}.parquet") for each in ("entries", "responses"))
+        return [sorted(map(repr, table.collect())) for table in (elements, *aside)]
+
+    whole = ingested("whole")
+    monkeypatch.setattr(answer_files, "LARGEST_WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(answer_files, "OBJECTS_PER_PART", 2)
+    assert ingested("parts") == whole and all(len(rows) > 30 for rows in whole)
+
+    def is_array(body: str) -> bool:
+        try:
+            return isinstance(json.loads(body), list)
+        except ValueError:
+            return False
+
+    failed = spark.read.parquet(f"{tmp_path}/parts/quarantine/responses.parquet").select("area_id")
+    assert_same_rows(failed, [(f"site_{number}",) for number, body in enumerate(bodies) if not is_array(body)])

@@ -10,12 +10,15 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.kerbside.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+# The steps of a plan that work row by row, without a shuffle or a Python worker.
+_ROW_BY_ROW = ("Project", "Filter", "Generate", "Union")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -67,7 +70,7 @@ def as_table(frame: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed frame whose size was counted, not estimated."""
+    """A stored frame whose size was counted, not estimated."""
 
     frame: DataFrame
     rows: int
@@ -87,11 +90,38 @@ class Measured:
 
 
 def measure(frame: DataFrame) -> Measured:
-    """Checkpoint a frame, counting its rows and bytes in the same pass."""
+    """Count the rows and bytes of a frame, which can then be read again at little cost.
+
+    A frame that ``is_stored`` stays where it is. Any other is checkpointed in the pass that counts it.
+    """
     row_bytes = [f"{8 * (len(frame.columns) + 1)}L"] + [
         f"coalesce(octet_length(cast(`{field.name}` AS string)), 0)"
         for field in frame.schema
-        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
+        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType)
     ]
-    stored, size = observed_checkpoint(frame, "count(1) AS rows", f"sum({' + '.join(row_bytes)}) AS bytes")
-    return Measured(stored, size["rows"], size["bytes"] or 0)
+    sizes = "count(1) AS rows", f"sum({' + '.join(row_bytes)}) AS bytes"
+    if is_stored(frame):
+        size = frame.selectExpr(*sizes).collect()[0]
+    else:
+        frame, size = observed_checkpoint(frame, *sizes)
+    return Measured(frame, size["rows"], size["bytes"] or 0)
+
+
+def is_stored(frame: DataFrame) -> bool:
+    """Whether a frame only reads Parquet tables or checkpoints, row by row and alike on every read."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    if not plan.deterministic():
+        return False
+    steps = [plan]
+    while steps:
+        step = steps.pop()
+        kind = step.nodeName()
+        if kind in _ROW_BY_ROW and step.subqueries().isEmpty():
+            children = step.children()
+            steps += map(children.apply, range(children.size()))
+        elif not (
+            (kind == "LogicalRDD" and step.rdd().isCheckpointed())
+            or (kind == "LogicalRelation" and step.relation().toString() == "parquet")
+        ):
+            return False
+    return True

@@ -1,8 +1,12 @@
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from kerbside.sources.scratch import SHARED_FOLDER_SETTING, checkpoint, measure, new_folder, shared_folder
+from kerbside.operators.enrich import pair_sites
+from kerbside.sources.scratch import SHARED_FOLDER_SETTING, as_table, checkpoint, measure, new_folder, shared_folder
 from tests.support import session_settings
 
 
@@ -40,3 +44,45 @@ def test_measuring_counts_rows_and_text(spark):
     measured = measure(spark.range(100).selectExpr("id", "repeat('é', 500) AS text"))
     assert measured.rows == 100 and 100_000 < measured.size_bytes < 110_000
     assert measure(spark.range(100).where("id < 0")).size_bytes == 0
+
+
+def test_binary_values_count_with_their_length(spark):
+    assert measure(spark.range(10).selectExpr("unhex(repeat('ff', 1000)) AS blob")).size_bytes > 10_000
+
+
+def written(spark) -> set[Path]:
+    return set(Path(urlparse(shared_folder(spark)).path).iterdir())
+
+
+@pytest.mark.parametrize("store", [as_table, checkpoint])
+def test_what_is_stored_already_is_measured_without_another_copy(spark, store):
+    stored = store(spark.range(100).selectExpr("id", "repeat('x', 50) AS text"))
+    before = written(spark)
+    narrowed = stored.where("id < 40").withColumn("copy", F.explode(F.lit([1, 2])))
+    measured = measure(narrowed.union(narrowed))
+    assert (measured.rows, measured.size_bytes, measured.frame.count()) == (160, 160 * (32 + 50), 160)
+    assert written(spark) <= before
+
+
+def test_pairing_stored_tables_writes_nothing(spark):
+    sites = as_table(spark.sql("SELECT 'a' AS site_id, 50D AS lat, 10D AS lon"))
+    pois = as_table(spark.sql("SELECT 'fuel' AS category, 'node' AS type, 1L AS poi_id, 50D AS lat, 10D AS lon"))
+    before = written(spark)
+    assert pair_sites(sites, pois).count() == 1 and written(spark) <= before
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        lambda rows: rows.distinct(),
+        lambda rows: rows.withColumn("lot", F.rand()),
+        lambda rows: rows.withColumn("most", rows.agg(F.max("id")).scalar()),
+        lambda rows: rows.mapInArrow(lambda batches: batches, "id bigint"),
+    ],
+    ids=["shuffle", "chance", "subquery", "python"],
+)
+def test_what_is_costly_or_unsafe_to_repeat_is_checkpointed(spark, step):
+    stored = as_table(spark.range(10))
+    before = written(spark)
+    measured = measure(step(stored))
+    assert measured.rows == 10 and len(written(spark) - before) == 1

@@ -1,7 +1,7 @@
 """Operators that prepare text, chats and embeddings as training data for language models.
 
 Nothing else in the library depends on this package. Its modules travel with the tasks, so
-executors need NumPy, PyArrow and pyahocorasick but not the library itself.
+executors need the packages of the ``llm`` extra but not the library itself.
 
 Text operators take a DataFrame with ``doc_id`` and ``text`` and share these rules:
 

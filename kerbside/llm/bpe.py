@@ -56,8 +56,8 @@ class Tokenizer:
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), encoding="utf-8") as file:
             definition = json.load(file)
         model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-        plain = splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
-        if model["type"] != "BPE" or definition["normalizer"] or not plain:
+        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        if model["type"] != "BPE" or definition["normalizer"] or not plain or splitter["add_prefix_space"]:
             raise ValueError("Only byte-level BPE without a normalizer or prefix space is supported")
 
         vocabulary, letters = model["vocab"], _byte_letters()
@@ -79,7 +79,7 @@ class Tokenizer:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The token ids of each text. The spelling of a special token becomes that token."""
-        words, word_bounds = self._split(texts)
+        words, word_bounds = self.split(texts)
         coded = words.dictionary_encode()
         ids, bounds = self._merge(*self._symbols(coded.dictionary))
         encoded = lists(bounds, ids).take(coded.indices)
@@ -93,7 +93,7 @@ class Tokenizer:
         bounds = token_bounds[bounds_of(ids.value_lengths().to_numpy())]
         return [content[start:end].tobytes().decode(errors="replace") for start, end in zip(bounds, bounds[1:])]
 
-    def _split(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    def split(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """The words that merges stay within, as bytes, and the bounds of each text's words."""
         chars = Chars.of(texts, ending="")
         special = re.compile("|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or "(?!)")

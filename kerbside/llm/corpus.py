@@ -103,12 +103,17 @@ def gather(
     rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str, size: int = CHUNK_BYTES
 ) -> DataFrame:
     """The rows, however many, that ``step`` makes of each chunk. The text is the last column of ``rows``."""
+    return stream(rows, lambda batches: map(step, chunks(batches, size)), schema)
+
+
+def stream(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
+    """The rows that ``step`` makes of all the batches of a partition, for steps that carry something along."""
     _keep_batches_small(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, size):
-            if len(found := pa.RecordBatch.from_pydict(step(chunk), layout)):
+        for columns in step(batches):
+            if len(found := pa.RecordBatch.from_pydict(columns, layout)):
                 yield found
 
     return rows.mapInArrow(run, schema)

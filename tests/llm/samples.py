@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for columns of their own.
 CLASHING = (
     "score n_words terms row rank node doc key count token digest start end kind pii secrets removed leaks "
-    "fingerprint bands cell position hash n_tokens token_ids kept n_links vector toxic dotted.name"
+    "fingerprint bands cell position hash n_tokens token_ids kept n_links vector toxic dotted.name "
+    "decoded shard stretch lot word n form root subtree budget number place copies conversation cost audit"
 ).split()
 
 

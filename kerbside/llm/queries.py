@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import (
     bpe,
+    chat_repair,
     chats,
     decontamination,
     embedding_dedup,
@@ -13,10 +14,14 @@ from kerbside.llm import (
     pseudo_likelihood,
     repeats,
     secret_scan,
+    spelling,
+    token_store,
     toxicity,
 )
 from kerbside.llm.corpus import load
 from kerbside.llm.spans import span_report
+from kerbside.operators.unions import union_all
+from kerbside.sources.scratch import new_folder
 
 
 def is_held_out() -> Column:
@@ -106,6 +111,40 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_tokens(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Write all documents as a token store in a new folder, and read each one's place and checksum back from it."""
+    output_dir = output_dir or new_folder(spark, "tokens")
+    token_store.write_tokens(load(spark, data_dir, "documents"), output_dir, tokenizer_path)
+    return token_store.read_checksums(spark, output_dir)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the turns of all conversations, mended so that user and assistant take turns."""
+    return chat_repair.repair_conversations(load(spark, data_dir, "conversations")).turns
+
+
+def repair_summary(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """Mend ``turns``, and give each conversation's report with the ``repaired_sha256`` of what it has become.
+
+    A ``conv_id`` of ``expected`` that has no turns is reported as an empty conversation.
+    """
+    repairs = chat_repair.repair_conversations(turns)
+    digests = chat_repair.transcript_digests(repairs.turns)
+    parts = union_all([expected.select("conv_id").distinct(), repairs.report, digests])
+    return parts.groupBy("conv_id").agg(
+        *(F.expr(f"ifnull(max({name}), 0) AS {name}") for name in [*chat_repair.FAULTS, "cost"]),
+        F.expr("ifnull(max(audit), '') AS audit"),
+        F.expr("ifnull(max(sha256), sha2('', 256)) AS repaired_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every word of the documents the commoner spelling that it is a variant of, if any."""
+    return spelling.group_variants(spelling.words_of(load(spark, data_dir, "documents")))
+
+
 def _listed(spans: str) -> Column:
     """Spans as the text ``start:end,start:end``, which any table format can hold."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.start, span.end)), ",").alias(spans)

@@ -19,6 +19,9 @@ QUERIES = [
     queries.documents_without_repeats,
     queries.formatted_chats,
     queries.benchmark_leaks,
+    queries.stored_tokens,
+    queries.repaired_conversations,
+    queries.spelling_variants,
     corpus_pipeline.run,
 ]
 

@@ -47,21 +47,18 @@ def site_register_merge(spark: SparkSession, data_dir: str, output_dir: str | No
 def map_edit_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the map's edits into the stored extract by version, and return its candidates.
 
-    Untouched elements stream from the old extract to the new one. Deleted ones stay as rows that
-    are not live, so that an older edit arriving in a later merge cannot bring them back.
+    Only the winning edits are written. Deleted elements stay as rows that are not live, so that an
+    older edit arriving in a later merge cannot bring them back.
     """
     inputs, output_dir = Inputs(spark, data_dir), output_dir or new_folder(spark, "map")
-    table = VersionedTable(spark, f"{output_dir}/map_elements", schemas.MERGED_ELEMENT)
-    if table.version() >= 0:
-        held = table.read()
-    else:
-        held = inputs.table("map_elements").selectExpr("*", "bigint(NULL) AS last_change_id", "true AS is_live")
+    precedence = replace(ELEMENT_PRECEDENCE, keys=["id", "type"])
+    table = VersionedTable(spark, f"{output_dir}/map_elements", schemas.MERGED_ELEMENT, precedence.keys)
+    table.start_with(inputs.table("map_elements").selectExpr("*", "bigint(NULL) AS last_change_id", "true AS is_live"))
+
+    held = table.read()
     edits = inputs.table("element_changes").where(F.col("op").isin(*changes.EDIT_OPS))
     edits = edits.selectExpr("*", "change_id AS last_change_id", "op != 'delete' AS is_live").select(*held.columns)
-
-    precedence = replace(ELEMENT_PRECEDENCE, keys=["id", "type"])
-    winners = measure(precedence.superseding(precedence.winners(edits), held))
-    table.write_snapshot(precedence.replace(held, winners))
+    table.commit(precedence.superseding(precedence.winners(edits), held))
     candidates = select_candidates(table.read().where("is_live"), "version", "last_change_id")
     return candidates.select(*ELEMENT_KEY, "category", *POSITION, "version", "last_change_id")
 
@@ -116,7 +113,7 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str, output_dir: str
     mart = VersionedTable(spark, f"{output_dir}/site_mart", schemas.SITE_MART, ["site_id"])
     elements = as_table(changes.element_records(inputs.table("map_elements")))
     if mart.version() < 0:
-        mart.write_snapshot(summarise_surroundings(inputs.sites(), changes.live_pois(elements).distinct()))
+        mart.commit(summarise_surroundings(inputs.sites(), changes.live_pois(elements).distinct()))
 
     feeds = inputs.table("site_changes"), inputs.table("element_changes")
     differences = checkpoint(mart_differences(mart.read(), elements, *feeds))

@@ -1,11 +1,7 @@
-"""A Parquet table that is kept current by adding folders rather than rewriting it."""
+"""A Parquet table that is kept current by appending its changes rather than rewriting it."""
 
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from itertools import chain
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,56 +9,33 @@ from pyspark.sql.types import StructType
 
 from kerbside.sources.files import marking_success, matching_paths
 
-BUCKETS_SETTING = "spark.kerbside.tableBuckets"
-DEFAULT_BUCKETS = 16
-
-# After this many commits to a bucket its folders are merged, which bounds what a read has to combine.
-COMMITS_PER_MERGE = 24
-
-_FOLDER = re.compile(r"/(snapshot|merged|changes)-(\d+)(?:/bucket_of_(\d+)=(\d+))?\Z")
-
-
-class _Part(NamedTuple):
-    """What one write left of one bucket. A part that ``is_whole`` makes all before it obsolete."""
-
-    version: int
-    is_whole: bool
-    path: str
-
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A folder of ``snapshot-<version>``, ``changes-<version>`` and ``merged-<version>`` tables.
+    """One Parquet table, partitioned by ``_version`` and ``_part``.
 
-    The content is the last snapshot with the later changes applied: rows replace all earlier rows
-    with the same ``keys``, or are simply added if there are no keys. A folder counts only once
-    Spark has marked it complete, so an interrupted write is invisible and can be repeated.
-    There must be one writer at a time.
+    The rows of a version replace all earlier rows with the same ``keys``, or are simply added if there
+    are no keys. A version counts only once Spark has marked it complete, so an interrupted write is
+    invisible and can be repeated. There must be one writer at a time, and nothing is ever deleted.
 
-    ``together`` is SQL over the keys, or over any columns if there are none. Rows for which it is
-    equal share a bucket, so that ``read_for`` can skip the other buckets. A new table gets
-    ``spark.kerbside.tableBuckets`` of them. Only a bucket that has changed often is merged, and a table
-    without keys is never rewritten. No folder is deleted; ``obsolete_paths`` tells which could be.
+    ``part`` is SQL for a whole number, such as a range of ids or a cell of the map. It may use the
+    keys, or any columns if there are none.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
-    together: str | None = None
+    part: str = "0"
 
     def version(self) -> int:
         """The last complete version; -1 if nothing was written yet."""
-        return max((int(_FOLDER.search(folder)[2]) for folder in self._complete_folders()), default=-1)
-
-    def write_snapshot(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole content, as the next version or the given one."""
-        self._write("snapshot", self.version() + 1 if version is None else version, rows.select(*self._columns))
+        return max(self._versions(), default=-1)
 
     def start_with(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table exists."""
         if self.version() < 0:
-            self.write_snapshot(rows, 0)
+            self.commit(rows)
 
     def commit(self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None) -> None:
         """Store ``rows`` and drop the earlier rows of the keys in ``removed``, in one step.
@@ -80,89 +53,47 @@ class VersionedTable:
         if removed is not None:
             removals = removed.select(*self.keys, F.lit(True).alias("_is_removal"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write("changes", version, changes.withColumn("_version", F.lit(version).cast("long")))
-        if self.keys and version >= COMMITS_PER_MERGE:
-            self._merge_busy_buckets(version)
+        changes = changes.withColumn("_part", _part_number(self.part))
+        if self.part != VersionedTable.part:
+            changes = changes.hint("rebalance", "_part")
+        marking_success(changes.write).partitionBy("_part").parquet(f"{self.path}/_version={version}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The content now, or as it was at ``version``. Later commits do not affect the result."""
-        return self._content(self._current_parts(self.version() if version is None else version))
+        return self._content(version, F.lit(True))
 
-    def read_for(self, rows: DataFrame, version: int, together: str | None = None) -> DataFrame:
-        """As ``read``, but just the buckets that ``rows`` belong to, by their own ``together`` if given."""
-        wanted = rows.select(self._bucket(together or self.together)).distinct().collect()
-        return self._content(self._current_parts(version, [number for (number,) in wanted]) if wanted else [])
+    def read_for(self, rows: DataFrame, version: int, part: str | None = None) -> DataFrame:
+        """As ``read``, but just the parts that ``rows`` belong to, by their own ``part`` if given."""
+        wanted = rows.select(_part_number(part or self.part)).distinct().collect()
+        return self._content(version, F.col("_part").isin([number for (number,) in wanted]))
 
-    def obsolete_paths(self, oldest_version: int) -> list[str]:
-        """The folders that no read of this version or a later one needs."""
-        needed = {part for bucket in self._current_parts(oldest_version) for part in bucket}
-        return sorted(part.path for bucket in self._parts(oldest_version) for part in bucket if part not in needed)
+    def copy_to(self, path: str) -> "VersionedTable":
+        """A new table with the content and version of this one but none of its history, which is quicker to read."""
+        copy = replace(self, path=path)
+        copy.commit(self.read(), version=self.version())
+        return copy
 
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _complete_folders(self, kind: str = "*") -> list[str]:
-        markers = matching_paths(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
-
-    def _parts(self, version: int, buckets: Iterable[int] = ()) -> list[list[_Part]]:
-        """For each bucket, or each of the given ones, its parts up to a version, the oldest first."""
-        paths = complete = set(self._complete_folders())
-        if self.together:
-            found = matching_paths(self.spark, f"{self.path}/*/bucket_of_*={{{','.join(map(str, buckets)) or '*'}}}")
-            paths = [path for path in found if path.rpartition("/")[0] in complete]
-        parts = defaultdict(list)
-        for path in paths:
-            kind, written_at, _, bucket = _FOLDER.search(path).groups()
-            if int(written_at) <= version:
-                parts[bucket].append(_Part(int(written_at), kind != "changes", path))
-        return list(map(sorted, parts.values()))
-
-    def _current_parts(self, version: int, buckets: Iterable[int] = ()) -> list[list[_Part]]:
-        snapshots = (int(_FOLDER.search(folder)[2]) for folder in self._complete_folders("snapshot"))
-        snapshot = _Part(max((each for each in snapshots if each <= version), default=-1), True, "")
-
-        def since_last_whole(bucket: list[_Part]) -> list[_Part]:
-            base = max([snapshot, *(part for part in bucket if part.is_whole)])
-            return [part for part in bucket if part >= base]
-
-        return list(map(since_last_whole, self._parts(version, buckets)))
-
-    def _content(self, buckets: list[list[_Part]]) -> DataFrame:
-        return self._latest(buckets).where("_is_removal IS NOT TRUE").select(*self._columns)
-
-    def _latest(self, buckets: list[list[_Part]]) -> DataFrame:
-        """The rows in force, and the removals since the last merge, which mark a bucket even if it is empty now."""
-        reader = self.spark.read.schema(f"{self.schema}, _is_removal boolean, _version bigint")
-        parts = [part for bucket in buckets for part in bucket]
-        later = [part for part in parts if not part.is_whole]
-        whole = reader.parquet(*(part.path for part in parts if part.is_whole)).where("_is_removal IS NOT TRUE")
-        if not later:
-            return whole
-        changes = reader.parquet(*(part.path for part in later))
-        if self.keys:
-            newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-            whole = whole.join(newest, list(self.keys), "anti")
-            if len({part.version for part in later}) > 1:
-                changes = changes.join(newest, newest.columns, "semi")
-        return changes.unionByName(whole)
-
-    def _merge_busy_buckets(self, version: int) -> None:
-        buckets = self._current_parts(version)
-        if busy := [each for each in buckets if sum(not part.is_whole for part in each) >= COMMITS_PER_MERGE]:
-            self._write("merged", version, self._latest(busy))
-
-    def _bucket(self, together: str) -> Column:
-        """The bucket of a row. The column's name records how many there are, for good."""
-        written = (matching_paths(self.spark, f"{folder}/bucket*") for folder in self._complete_folders())
-        first = next(chain.from_iterable(written), None)
-        count = int(_FOLDER.search(first)[3] if first else self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        return F.expr(f"pmod(xxhash64({together}), {count}) AS bucket_of_{count}")
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        writer = rows.write
-        if self.together:
-            rows = rows.select("*", self._bucket(self.together))
-            writer = rows.hint("rebalance", rows.columns[-1]).write.partitionBy(rows.columns[-1])
-        marking_success(writer).parquet(f"{self.path}/{kind}-{version:010d}")
+    def _versions(self) -> list[int]:
+        markers = matching_paths(self.spark, f"{self.path}/_version=*/_SUCCESS")
+        return [int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers]
+
+    def _content(self, version: int | None, is_wanted: Column) -> DataFrame:
+        versions = [each for each in self._versions() if version is None or each <= version]
+        if not versions:
+            return self.spark.read.schema(self.schema).parquet()
+        reader = self.spark.read.schema(f"{self.schema}, _is_removal boolean, _version bigint, _part bigint")
+        rows = reader.parquet(self.path).where(F.col("_version").isin(versions) & is_wanted)
+        if self.keys and len(versions) > 1:
+            # The first version holds most rows and replaces none, so it can stay out of the aggregate.
+            changes = rows.where(F.col("_version") > min(versions))
+            newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+            rows = rows.join(newest, list(self.keys), "left").where("_version = coalesce(_newest, _version)")
+        return rows.where("NOT _is_removal").select(*self._columns)
+
+
+def _part_number(part: str) -> Column:
+    return F.expr(f"coalesce(bigint({part}), -1)")

@@ -38,7 +38,7 @@ class PoiJumpStream(StreamJob):
         super().__init__(spark, output_dir)
         self.jump_m = jump_m
         self.resent = Precedence(["poi_id", "type", "version"], ["change_id"])
-        self.versions = self.table("versions", _VERSION, together=BY_ELEMENT)
+        self.versions = self.table("versions", _VERSION, part=BY_ELEMENT)
         self.alerts = self.table("alerts", _JUMP, ELEMENT_KEY, BY_ELEMENT)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ class EditsNearSitesStream(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None, hours: int = 168) -> None:
         super().__init__(spark, output_dir)
         self.lag_micros = hours * 3600 * 10**6
-        self.events = self.table("events", _EVENT, together=BY_REGION)
+        self.events = self.table("events", _EVENT, part=BY_REGION)
         self.matches = self.table("matches", _MATCH)
 
     def update(self, batch: DataFrame, version: int) -> None:

@@ -32,8 +32,8 @@ class SiteEnrichmentStream(StreamJob):
 
     def __init__(self, pois: DataFrame, output_dir: str | None = None) -> None:
         super().__init__(pois.sparkSession, output_dir)
-        self.pois = self.table("pois", pois.schema.toNullable().toDDL(), together=BY_REGION)
-        self.enriched = self.table("enriched", _ENRICHED_CHANGE, together=BY_CHANGE)
+        self.pois = self.table("pois", pois.schema.toNullable().toDDL(), part=BY_REGION)
+        self.enriched = self.table("enriched", _ENRICHED_CHANGE, part=BY_CHANGE)
         self.quarantine = self.table("quarantine", _REJECTED_CHANGE, ["change_id"], BY_CHANGE)
         self.pois.start_with(pois)
 
@@ -66,7 +66,7 @@ class SitePoiCountStream(StreamJob):
         self.elements.start_with(changes.element_records(extract).distinct())
         self.pois.start_with(changes.live_pois(self.elements.read(0)))
         if self.counts.version() < 0:
-            self.counts.write_snapshot(summarise_surroundings(sites, self.pois.read(0)))
+            self.counts.commit(summarise_surroundings(sites, self.pois.read(0)))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return changes.edit_records(feed)

@@ -25,11 +25,11 @@ ARRIVAL_ORDER = {
 REPLAY_BATCHES = 3
 _ROWS_PER_FILE = 100_000
 
-# Which rows of a stored table share a bucket. Change ids rise with time, so a batch touches few runs of them.
-_REGIONS = grid.fixed_grid(25_000)
+# How the stored tables are partitioned. Change ids rise with time, so a batch touches few ranges of them.
+_REGIONS = grid.fixed_grid(200_000)
 BY_REGION = _REGIONS.cell_at("lat", "lon")
-BY_CHANGE = "change_id DIV 100000"
-BY_ELEMENT = "poi_id"
+BY_CHANGE = "change_id DIV 1000000"
+BY_ELEMENT = "poi_id DIV 4000000"
 
 
 def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -38,7 +38,7 @@ def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int
 
 
 def stored_near(table: VersionedTable, version: int, centres: DataFrame, radius_m: float) -> DataFrame:
-    """A superset of the rows within ``radius_m`` of a centre, read from just their buckets of a table ``BY_REGION``."""
+    """A superset of the rows within ``radius_m`` of a centre, read from just their cells of a table ``BY_REGION``."""
     regions = cells_around(centres, _REGIONS, radius_m)
     return in_vicinity(table.read_for(regions, version, grid.CELL), centres, radius_m)
 
@@ -47,9 +47,9 @@ class StreamJob(ABC):
     """Applies the batches of a feed to versioned tables under ``output_dir``.
 
     Rows can be weeks late and must still count, so no watermark could ever release streaming
-    state. History therefore lives in Parquet tables, of which a batch reads only the buckets that
-    it touches. Batch ``n`` reads their version ``n`` and commits version ``n + 1``. After a crash Spark
-    repeats the batch, which sees the same versions and completes just the commits that are missing.
+    state. History therefore lives in Parquet tables, of which a batch reads only the partitions
+    that it touches. Batch ``n`` reads their version ``n`` and commits version ``n + 1``. After a crash
+    Spark repeats the batch, which sees the same versions and completes just the commits that are missing.
     """
 
     output_mode = "append"
@@ -99,6 +99,6 @@ class StreamJob(ABC):
         files = len(matching_paths(self.spark, f"{folder}/*.parquet"))
         return read_feed(self.spark, name, folder, math.ceil(files / batches))
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = (), together: str | None = None) -> VersionedTable:
+    def table(self, name: str, schema: str, keys: Sequence[str] = (), part: str = VersionedTable.part) -> VersionedTable:
         """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, keys, together)
+        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, keys, part)

@@ -14,7 +14,7 @@ from kerbside.streaming.alerts import EditsNearSitesStream, PoiJumpStream, both_
 from kerbside.streaming.enrichment import SiteEnrichmentStream, SitePoiCountStream
 from kerbside.streaming.job import BY_REGION, read_feed, stored_near
 from tests.odd_tables import FUEL, TABLES, at, change, node, write_table
-from tests.support import assert_same_rows, plain_result
+from tests.support import assert_same_rows, most_files_scanned, plain_result
 
 STREAMS = {
     "stream_bronze_to_silver": (StagedPoiStream, lambda inputs: [inputs.spark], ["fetched_pois"]),
@@ -40,7 +40,7 @@ STREAMS = {
 
 def commit_then_crash(table, *given, commit=VersionedTable.commit, **named):
     commit(table, *given, **named)
-    assert named["version"] < 2, "crash"
+    assert named.get("version", 0) < 2, "crash"
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -48,9 +48,9 @@ def test_a_backfill_that_crashed_resumes_from_its_output_folder(spark, odd_dir,
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="crash"):
         broken.setattr(VersionedTable, "commit", commit_then_crash)
         JOBS[name](spark, odd_dir, str(tmp_path))
-    committed = set(tmp_path.glob("*/changes-*/**/*.parquet"))
+    committed = set(tmp_path.glob("*/_version=*/**/*.parquet"))
     assert_same_rows(JOBS[name](spark, odd_dir, str(tmp_path)), plain_result(odd_dir, name).fetchall())
-    assert committed <= set(tmp_path.glob("*/changes-*/**/*.parquet"))
+    assert committed and committed <= set(tmp_path.glob("*/_version=*/**/*.parquet"))
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -91,9 +91,9 @@ def test_a_replay_comes_in_several_batches_and_quarantines_bad_upserts(spark, od
     assert_same_rows(job.quarantine.read().select("id", "reason"), [("lonely", "swapped")])
 
 
-def test_a_small_batch_reads_only_the_buckets_around_it(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint, lat double, lon double", together=BY_REGION)
+def test_a_small_batch_reads_only_the_cells_around_it(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint, lat double, lon double", part=BY_REGION)
     table.start_with(spark.range(6400).selectExpr("id", "47 + id % 80 / 10 AS lat", "6 + id DIV 80 / 10 AS lon"))
     near = stored_near(table, 0, spark.sql("SELECT 50D AS lat, 10D AS lon"), 100)
     assert_same_rows(near, [(3230, 50.0, 10.0)])
-    assert len(near.inputFiles()) == 1 and len(table.read().inputFiles()) == 16
+    assert most_files_scanned(near) == 1 and most_files_scanned(table.read()) >= 16

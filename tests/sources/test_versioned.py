@@ -1,24 +1,18 @@
-import re
-
 import pytest
 
-from kerbside.sources import versioned
 from kerbside.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, session_settings
+from kerbside.streaming.job import BY_ELEMENT
+from tests.support import assert_same_rows, most_files_scanned
 
 SCHEMA = "key string, value int"
 
 
-def folders_read(frame):
-    return {re.search(r"\w+-\d{10}", path)[0] for path in frame.inputFiles()}
-
-
 @pytest.fixture
 def rows(spark):
     return lambda *given: spark.createDataFrame(list(given), SCHEMA)
 
 
-@pytest.fixture(params=[None, "key"], ids=["in one piece", "in buckets"])
+@pytest.fixture(params=["0", "nullif(ascii(key), 98)"], ids=["in one piece", "in parts"])
 def table(request, spark, tmp_path, rows):
     started = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], request.param)
     started.start_with(rows(("a", 1), ("a", 2), ("b", 3)))
@@ -47,46 +41,46 @@ def test_a_version_from_the_past_is_refused(table, rows):
 
 def test_an_interrupted_commit_is_invisible_and_can_be_repeated(table, rows, tmp_path):
     table.commit(rows(("a", 4), ("x", 0)))
-    next(tmp_path.glob("changes-*/_SUCCESS")).unlink()
+    (tmp_path / "_version=1/_SUCCESS").unlink()
     assert_same_rows(table.read(), [("a", 1), ("a", 2), ("b", 3)])
     table.commit(rows(("a", 5)))
     assert_same_rows(table.read(), [("a", 5), ("b", 3)])
 
 
-def test_merges_keep_reads_short(table, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "COMMITS_PER_MERGE", 2)
-    for value in range(5):
-        table.commit(rows(("a", value)))
-    assert_same_rows(table.read(), [("a", 4), ("b", 3)])
-    untouched = {"snapshot-0000000000"} if table.together else set()
-    assert folders_read(table.read()) == {"merged-0000000004", "changes-0000000005", *untouched}
-    assert len(table.obsolete_paths(5)) == 6
+def test_an_interrupted_commit_stays_invisible_under_later_versions(table, rows, tmp_path):
+    table.commit(rows(("x", 0)))
+    (tmp_path / "_version=1/_SUCCESS").unlink()
+    table.commit(rows(("a", 5)), version=2)
+    assert_same_rows(table.read(), [("a", 5), ("b", 3)])
 
-    table.commit(rows(), removed=rows(("a", 0)))
-    assert_same_rows(table.read(), [("b", 3)])
 
+def test_a_copy_has_the_content_and_version_without_the_history(table, rows, tmp_path_factory):
+    for value in range(3):
+        table.commit(rows(("a", value)))
+    table.commit(rows(), removed=rows(("b", 0)))
+    copy = table.copy_to(str(tmp_path_factory.mktemp("copy")))
+    assert copy.version() == 4 and len(copy.read().inputFiles()) == 1
+    copy.commit(rows(("c", 9)))
+    assert_same_rows(copy.read(), [("a", 2), ("c", 9)])
 
-def test_a_snapshot_also_replaces_the_buckets_that_it_leaves_empty(table, rows):
-    table.write_snapshot(rows(("b", 9)))
-    assert_same_rows(table.read(), [("b", 9)])
 
+def test_a_batch_of_neighbouring_ids_reads_a_small_share_of_the_files(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "poi_id bigint, value int", ["poi_id"], BY_ELEMENT)
+    elements = spark.range(10**10, 10**10 + 10**8, 1000).toDF("poi_id")
+    table.start_with(elements.selectExpr("*", "0 AS value"))
+    table.commit(elements.where("poi_id % 2000 = 0").selectExpr("*", "1 AS value"))
 
-def test_a_table_keeps_its_number_of_buckets_and_reads_only_those_asked_for(spark, tmp_path, rows):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], "key")
-    with session_settings(spark, {versioned.BUCKETS_SETTING: "5"}):
-        table.start_with(rows(*((str(n), n) for n in range(100))))
-    table.commit(rows(("7", -7)))
-    held = table.read_for(rows(("7", 0)), 1)
-    assert_same_rows(held.where("key = '7'"), [("7", -7)])
-    assert len(held.inputFiles()) == 2 and len(table.read().inputFiles()) == 6
-    assert table.read_for(rows(), 1).inputFiles() == []
+    batch = elements.where(f"poi_id < {10**10 + 10**6}")
+    assert_same_rows(table.read_for(batch, 1).join(batch, "poi_id").groupBy("value").count(), [(0, 500), (1, 500)])
+    assert (most_files_scanned(table.read_for(batch, 1)), most_files_scanned(table.read())) == (2, 50)
+    assert table.read_for(batch.limit(0), 1).isEmpty()
 
 
-def test_without_keys_rows_are_added_and_never_rewritten(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "COMMITS_PER_MERGE", 1)
+def test_without_keys_rows_are_added(spark, tmp_path, rows):
     log = VersionedTable(spark, str(tmp_path), SCHEMA)
     assert log.read().count() == 0
+    log.commit(rows())
+    assert log.read().count() == 0
     log.commit(rows(("a", 1)))
     log.commit(rows(("a", 1)))
     assert_same_rows(log.read(), [("a", 1), ("a", 1)])
-    assert folders_read(log.read()) == {"changes-0000000000", "changes-0000000001"}

@@ -61,6 +61,16 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def most_files_scanned(frame: DataFrame) -> int:
+    """Run a frame, and tell how many files its largest scan read after Spark had pruned the partitions."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        afresh = frame.select("*")
+        afresh.toArrow()
+    scans = afresh._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(at).metrics() for at in range(scans.size()))
+    return max(each.apply("numFiles").value() for each in metrics if each.contains("numFiles"))
+
+
 def csv_text(rows: Iterable[Iterable], record_end: str) -> str:
     """Rows as CSV. A null is an empty field, and only values that need quotes get them."""
 

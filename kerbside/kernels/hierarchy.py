@@ -15,6 +15,8 @@ import pyarrow as pa
 
 Gap = tuple[int, float]
 
+BLOCK = "tile int, first bigint, end bigint, next_weight double, places array<bigint>, weights array<double>"
+
 
 class Block(NamedTuple):
     """A block's first place, the unsurpassed gaps up to that place, and the gap after its end."""
@@ -23,6 +25,11 @@ class Block(NamedTuple):
     earlier: list[Gap]
     next_gap: Gap
 
+    @classmethod
+    def of(cls, row: dict) -> "Block":
+        """The block that a ``BLOCK`` row describes."""
+        return cls(row["first"], list(zip(row["places"], row["weights"])), (row["end"], row["next_weight"]))
+
 
 class Cluster(NamedTuple):
     """The places ``start`` to ``end``, which hold together from weight ``birth`` down to ``death``.
@@ -153,13 +160,25 @@ def eligible(clusters: Iterable[Cluster], eps: float) -> list[tuple[int, int]]:
 
 def outermost(ranges: list[tuple[int, int]], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each place the start and length of the outermost range around it; length 0 if none."""
-    start, end = np.array(sorted([(-1, 0), *ranges], key=lambda each: (each[0], -each[1]))).T
-    is_outermost = np.diff(np.maximum.accumulate(end), prepend=-1) > 0
-    start, end = start[is_outermost], end[is_outermost]
+    start, end = _disjoint(ranges)
     found = np.searchsorted(start, places, side="right") - 1
     return start[found], (end - start)[found] * (places < end[found])
 
 
+def reaching_into(ranges: list[tuple[int, int]], blocks: list[Block]) -> Iterator[list[tuple[int, int]]]:
+    """For each block, those of the outermost ranges that overlap it."""
+    start, end = _disjoint(ranges)
+    for block in blocks:
+        inside = slice(np.searchsorted(end, block.first, side="right"), np.searchsorted(start, block.next_gap[0]))
+        yield list(zip(start[inside].tolist(), end[inside].tolist()))
+
+
+def _disjoint(ranges: list[tuple[int, int]]) -> np.ndarray:
+    """The starts and ends of the outermost ranges, in order, after one that lies before all places."""
+    ordered = np.array(sorted([(-1, 0), *ranges], key=lambda each: (each[0], -each[1]))).T
+    return ordered[:, np.diff(np.maximum.accumulate(ordered[1]), prepend=-1) > 0]
+
+
 def _stand_in(siblings: list[Cluster]) -> Cluster:
     """One child that is worth as much to its parent as all of these, and is never selected itself."""
     return siblings[0]._replace(mass=0.0, below=sum(each.worth for each in siblings), forks=False)

@@ -6,35 +6,39 @@ Density-based Cluster Selection" (2020). Links of equal weight are cut together,
 depends on neither row order nor partitioning.
 
 ``lineup`` builds the hierarchy; this module selects from it. Each tile of the line-up settles the
-clusters inside it and reports a few dozen numbers on those that cross its edges. Only these
-reports are ever collected.
+clusters inside it and reports a few dozen numbers on those that cross its edges. One task
+settles these, and each tile gets the outcome for its own stretch by a join.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kerbside.functions.geo import MEAN_EARTH_RADIUS_M
 from kerbside.kernels import hierarchy
-from kerbside.kernels.hierarchy import Block, Cluster
+from kerbside.kernels.hierarchy import BLOCK, Block, Cluster
 from kerbside.operators.clustering.lineup import line_up
 from kerbside.operators.ordered import SlicedWindow
 from kerbside.operators.skew import attach
 from kerbside.operators.spatial import POSITION
-from kerbside.operators.tiles import map_tiles
+from kerbside.operators.tiles import confer, map_tiles, map_tiles_with
 from kerbside.session import side_by_side
 from kerbside.settings import DEFAULT_CLUSTERING, NOISE, ClusterOptions
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import Measured, checkpoint
 
-_UNFINISHED = (
-    "setting bigint, start bigint, end bigint, birth double, death double, mass double, "
-    "below double, forks boolean"
-)
+_OUTLINE = "tile int, sites bigint, gap double, places array<bigint>, weights array<double>"
+_CLUSTER = "start: bigint, end: bigint, birth: double, death: double, mass: double, below: double, forks: boolean"
+
+# These two have an entry for each setting.
+_REPORT = f"{BLOCK}, unfinished array<array<struct<{_CLUSTER}>>>"
+_OUTCOME = f"{BLOCK}, outcomes array<struct<eps: double, crossing: array<array<bigint>>>>"
 _MEMBERS = "lat double, lon double, setting bigint, cluster bigint, cluster_size bigint"
 
 
@@ -80,57 +84,63 @@ def _members_and_keys(sites: DataFrame, options: ClusterOptions) -> tuple[DataFr
 
 def _select(line: DataFrame, settings: dict[int, ClusterOptions]) -> DataFrame:
     """Label the positions of a line-up by excess of mass, under each of the settings."""
-    blocks = _blocks(line)
-    rules = {
-        setting: (options.min_cluster_size, options.eps_km * 1000 / MEAN_EARTH_RADIUS_M)
-        for setting, options in settings.items()
-    }
-
-    def condensed(tile: pa.Table) -> Iterator[tuple[int, list[Cluster], list[Cluster]]]:
-        block = blocks[tile["tile"][0].as_py()]
+    rules = [(each.min_cluster_size, each.eps_km * 1000 / MEAN_EARTH_RADIUS_M) for each in settings.values()]
+    numbers, as_reports, as_outcomes = list(settings), _tabulator(_REPORT), _tabulator(_OUTCOME)
+
+    def condensed(tile: pa.Table, block: Block) -> Iterator[tuple[list[Cluster], list[Cluster]]]:
         gaps = hierarchy.site_gaps(tile, block.first)[1:] + [block.next_gap]
-        for setting, (min_size, eps) in rules.items():
-            groups = hierarchy.large_groups(block.earlier, gaps, min_size)
-            yield setting, *hierarchy.condense(groups, block.first, eps)
-
-    def report(tile: pa.Table) -> Iterator[pa.Table]:
-        for setting, _, unfinished in condensed(tile):
-            if unfinished:
-                yield pa.Table.from_pylist([{"setting": setting, **c._asdict()} for c in unfinished])
-
-    reports = map_tiles(line, report, _UNFINISHED).collect()
-    verdicts = {
-        setting: hierarchy.settle([Cluster(*row[1:]) for row in reports if row.setting == setting], eps)
-        for setting, (_, eps) in rules.items()
-    }
-
-    def label(tile: pa.Table) -> Iterator[pa.Table]:
-        sites = tile["sites"].to_numpy()
-        places = blocks[tile["tile"][0].as_py()].first + sites.cumsum() - sites
-        for setting, finished, _ in condensed(tile):
-            crossing, eps = verdicts[setting]
-            start, size = hierarchy.outermost(crossing + hierarchy.eligible(finished, eps), places)
+        for min_size, eps in rules:
+            yield hierarchy.condense(hierarchy.large_groups(block.earlier, gaps, min_size), block.first, eps)
+
+    def report(tile: pa.Table, notes: pa.Table) -> Iterator[pa.Table]:
+        [note] = notes.to_pylist()
+        yield as_reports([note | {"unfinished": [unfinished for _, unfinished in condensed(tile, Block.of(note))]}])
+
+    def settle(reports: pa.Table) -> Iterator[pa.Table]:
+        tiles = [row | {"outcomes": []} for row in reports.sort_by("tile").to_pylist()]
+        for place, (_, eps) in enumerate(rules):
+            unfinished = [Cluster(**cluster) for tile in tiles for cluster in tile["unfinished"][place]]
+            crossing, eps = hierarchy.settle(unfinished, eps)
+            for tile, ranges in zip(tiles, hierarchy.reaching_into(crossing, list(map(Block.of, tiles)))):
+                tile["outcomes"].append({"eps": eps, "crossing": ranges})
+        yield as_outcomes(tiles)
+
+    def label(tile: pa.Table, notes: pa.Table) -> Iterator[pa.Table]:
+        [note], sites = notes.to_pylist(), tile["sites"].to_numpy()
+        places = note["first"] + sites.cumsum() - sites
+        for setting, outcome, (finished, _) in zip(numbers, note["outcomes"], condensed(tile, Block.of(note))):
+            selected = outcome["crossing"] + hierarchy.eligible(finished, outcome["eps"])
+            start, size = hierarchy.outermost(selected, places)
             labels = {"setting": np.full(len(tile), setting), "cluster": start, "cluster_size": size}
             yield pa.table({"lat": tile["lat"], "lon": tile["lon"], **labels}).filter(size > 0)
 
-    return map_tiles(line, label, _MEMBERS)
+    reports = map_tiles_with(line, _blocks(line), report, _REPORT)
+    return map_tiles_with(line, confer(reports, settle, _OUTCOME), label, _MEMBERS)
 
 
-def _blocks(line: DataFrame) -> dict[int, Block]:
+def _blocks(line: DataFrame) -> Measured:
     """What each tile of a line-up has to know about the tiles before and after it."""
+    as_outlines, as_blocks = _tabulator(_OUTLINE), _tabulator(BLOCK)
 
     def outline(tile: pa.Table) -> Iterator[pa.Table]:
         gaps = hierarchy.site_gaps(tile, 0)
         places, weights = zip(*hierarchy.unsurpassed(gaps))
-        values = tile["tile"][0].as_py(), tile["sites"].to_numpy().sum(), gaps[0][1], places, weights
-        yield pa.table([[value] for value in values], ["tile", "sites", "gap", "places", "weights"])
-
-    schema = "tile bigint, sites bigint, gap double, places array<bigint>, weights array<double>"
-    outlines = sorted(map_tiles(line, outline, schema).collect())
-    blocks, first, earlier = {}, 0, []
-    for tile, next_weight in zip(outlines, [each.gap for each in outlines[1:]] + [math.inf]):
-        opening = hierarchy.unsurpassed([*earlier, (first, tile.gap)])
-        blocks[tile.tile] = Block(first, opening, (first + tile.sites, next_weight))
-        own = [(first + place, weight) for place, weight in zip(tile.places, tile.weights)]
-        first, earlier = first + tile.sites, hierarchy.unsurpassed(earlier + own)
-    return blocks
+        extent = {"tile": tile["tile"][0].as_py(), "sites": tile["sites"].to_numpy().sum()}
+        yield as_outlines([extent | {"gap": gaps[0][1], "places": places, "weights": weights}])
+
+    def place(outlines: pa.Table) -> Iterator[pa.Table]:
+        tiles, blocks, first, earlier = outlines.sort_by("tile").to_pylist(), [], 0, []
+        for tile, next_weight in zip(tiles, [each["gap"] for each in tiles[1:]] + [math.inf]):
+            places, weights = zip(*hierarchy.unsurpassed([*earlier, (first, tile["gap"])]))
+            extent = {"tile": tile["tile"], "first": first, "end": first + tile["sites"]}
+            blocks.append(extent | {"next_weight": next_weight, "places": places, "weights": weights})
+            own = [(first + offset, weight) for offset, weight in zip(tile["places"], tile["weights"])]
+            first, earlier = extent["end"], hierarchy.unsurpassed(earlier + own)
+        yield as_blocks(blocks)
+
+    return confer(map_tiles(line, outline, _OUTLINE), place, BLOCK)
+
+
+def _tabulator(schema: str) -> Callable[[list[dict]], pa.Table]:
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    return lambda rows: pa.Table.from_pylist(rows, layout)

@@ -19,7 +19,7 @@ from kerbside.kernels.sphere import enclosing_angle, unit_vectors
 from kerbside.operators.pooling import Wanted, pooled_pairs
 from kerbside.operators.skew import top_per_group
 from kerbside.operators.spatial import POSITION, circle_search, located
-from kerbside.operators.tiles import into_tiles, map_tiles, tile_count, with_curve_position
+from kerbside.operators.tiles import confer, into_tiles, map_tiles, map_tiles_with, tile_count, with_curve_position
 from kerbside.sources.scratch import checkpoint, measure
 
 
@@ -74,17 +74,22 @@ def _enclosing_circles(tiled: DataFrame, k: int) -> DataFrame:
         kinds = pc.unique(rows["kind"]).to_pylist()
         return {kind: rows.filter(pc.equal(rows["kind"], kind)) for kind in kinds}
 
-    def outer_targets(tile: pa.Table) -> Iterator[pa.Table]:
-        for targets in by_kind(tile.filter(tile["is_target"])).values():
-            yield targets[:k]
-            yield targets[max(k, len(targets) - k) :]
-
-    # A tile may hold no target at all, so each lends the others its first and last k per kind.
-    lent = by_kind(map_tiles(tiled, outer_targets, tiled.schema).toArrow().sort_by("curve"))
-
-    def borrowed(offers: pa.Table, tile: int) -> list[pa.Table]:
-        before, after = np.searchsorted(offers["tile"].to_numpy(), [tile, tile + 1])
-        return [offers[max(before - k, 0) : before], offers[after : after + k]]
+    def report(tile: pa.Table) -> Iterator[pa.Table]:
+        """For each kind, the tile's first and last ``k`` targets, and one place if it has any."""
+        for rows in by_kind(tile).values():
+            targets = rows.filter(rows["is_target"])
+            yield from (targets[:k], targets[max(k, len(targets) - k) :], rows.filter(pc.invert(rows["is_target"]))[:1])
+
+    def lend(reports: pa.Table) -> Iterator[pa.Table]:
+        """A tile may hold no target at all, so each that has places gets the ``k`` before and after it."""
+        for rows in by_kind(reports).values():
+            offers = rows.filter(rows["is_target"]).sort_by("curve")
+            tiles = rows.filter(pc.invert(rows["is_target"]))["tile"].to_numpy()
+            before, after = np.searchsorted(offers["tile"].to_numpy(), [tiles, tiles + 1])[..., None]
+            places = np.hstack([before + np.arange(-k, 0), after + np.arange(k)])
+            exists = (places >= 0) & (places < len(offers))
+            lent = offers.take(places[exists])
+            yield lent.drop_columns("tile").append_column(lent.field("tile"), [tiles.repeat(exists.sum(axis=1))])
 
     def on_curve(*parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         lat, lon, curve = (
@@ -93,14 +98,15 @@ def _enclosing_circles(tiled: DataFrame, k: int) -> DataFrame:
         )
         return unit_vectors(lat, lon), curve
 
-    def circles(tile: pa.Table) -> Iterator[pa.Table]:
+    def circles(tile: pa.Table, borrowed: pa.Table) -> Iterator[pa.Table]:
         for kind, rows in by_kind(tile).items():
-            if kind in lent:
-                places = rows.filter(pc.invert(rows["is_target"]))
-                targets = rows.filter(rows["is_target"]), *borrowed(lent[kind], tile["tile"][0].as_py())
+            places = rows.filter(pc.invert(rows["is_target"]))
+            targets = rows.filter(rows["is_target"]), borrowed.filter(pc.equal(borrowed["kind"], kind))
+            if any(map(len, targets)):
                 angle = enclosing_angle(*on_curve(places), *on_curve(*targets), k)
                 # Rounded up, as the join measures the same distance by another formula.
                 radius_m = angle * EARTH_RADIUS_M * (1 + 1e-7) + 1e-6
                 yield places.select(["lat", "lon", "kind"]).append_column("radius_m", [radius_m])
 
-    return map_tiles(tiled, circles, "lat double, lon double, kind string, radius_m double")
+    loans = confer(map_tiles(tiled, report, tiled.schema), lend, tiled.schema)
+    return map_tiles_with(tiled, loans, circles, "lat double, lon double, kind string, radius_m double")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.kernels.sphere import BIT_SPREAD, CURVE_STEPS
 from kerbside.session import parallelism
-from kerbside.sources.scratch import Measured
+from kerbside.sources.scratch import Measured, measure
 
 TILE_ROWS_SETTING = "spark.kerbside.rowsPerTile"
 DEFAULT_TILE_ROWS = 250_000
@@ -21,6 +21,9 @@ DEFAULT_TILE_ROWS = 250_000
 # Smaller tiles would not repay the cost of a task.
 _FEWEST_TILE_ROWS = 1000
 
+# Spark's increasing ids begin at a multiple of this in every partition.
+_ROWS_PER_PARTITION_ID = 1 << 33
+
 
 def with_curve_position(points: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Add ``curve``, the place of ``lat``, ``lon`` along the Z-order curve."""
@@ -65,3 +68,39 @@ def map_tiles(
                 yield from result.to_batches()
 
     return tiled.mapInArrow(run, schema)
+
+
+def confer(reports: DataFrame, step: Callable[[pa.Table], Iterable[pa.Table]], schema: str) -> Measured:
+    """Work out what each tile must know of the others, from the few rows that each ``reports``.
+
+    ``step`` gets all reports, and addresses each row that it makes to a ``tile``. The result is for
+    ``map_tiles_with``. Nothing passes through the driver.
+    """
+    notes = map_tiles(reports.repartition(1), step, schema)
+    return measure(notes.groupBy("tile").agg(F.collect_list(F.struct("*")).alias("_notes")))
+
+
+def map_tiles_with(
+    tiled: DataFrame, notes: Measured, step: Callable[[pa.Table, pa.Table], Iterable[pa.Table]], schema: str
+) -> DataFrame:
+    """As ``map_tiles`` on checkpointed tiles, but ``step`` also gets the ``notes`` that are addressed to its tile.
+
+    They are joined onto the tile's first row. If they are too large to broadcast, that join scatters
+    the tiles, which are then put together again.
+    """
+    numbered = tiled.withColumn("_row", F.monotonically_increasing_id())
+    marked = numbered.withColumn("_is_first", F.col("_row") % _ROWS_PER_PARTITION_ID == 0)
+    joined = marked.join(notes.join_side.withColumn("_is_first", F.lit(True)), ["tile", "_is_first"], "left")
+
+    def with_notes(tile: pa.Table) -> Iterable[pa.Table]:
+        addressed = pa.Table.from_struct_array(tile["_notes"].chunk(0).flatten())
+        return step(tile.drop_columns(["_row", "_is_first", "_notes"]), addressed)
+
+    if notes.fits_broadcast:
+        return map_tiles(joined, with_notes, schema)
+
+    def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in with_notes(pa.Table.from_batches(batches).sort_by("_row")):
+            yield from result.to_batches()
+
+    return joined.groupBy("tile").applyInArrow(regrouped, schema)

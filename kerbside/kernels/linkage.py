@@ -31,6 +31,16 @@ def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     return least
 
 
+def pieces_of(edges: pa.Table) -> pa.Table:
+    """Each ``node`` of the edges ``a``-``b``, the least that it reaches as ``component``, and a ``curve`` near it."""
+    ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks)
+    number = pc.rank(ends, tiebreaker="dense").to_numpy().astype(np.int64) - 1
+    _, seen_at = np.unique(number, return_index=True)
+    nodes = ends.take(seen_at)
+    least = least_connected(*np.split(number, 2), len(nodes))
+    return pa.table({"node": nodes, "component": nodes.take(least), "curve": edges["curve"].take(seen_at % len(edges))})
+
+
 class Forest:
     """Trees that tell at which link weight any two of their points are first connected.
 

@@ -3,18 +3,17 @@
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import EARTH_RADIUS_M
-from kerbside.kernels.linkage import least_connected
+from kerbside.kernels.linkage import pieces_of
 from kerbside.operators.pooling import pooled_radius_join
 from kerbside.operators.skew import attach
 from kerbside.operators.spatial import POSITION
-from kerbside.operators.tiles import map_tiles, tile_count, with_curve_position
+from kerbside.operators.tiles import map_tiles, tile_count, tile_rows, with_curve_position
 from kerbside.sources.scratch import checkpoint, measure
 
 
@@ -26,20 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     per piece, and the pieces that share nodes form the next, far smaller graph. So the number of
     passes does not follow the length of a chain, and a giant component never meets in one task.
     """
-
-    def pieces(tile: pa.Table) -> Iterator[pa.Table]:
-        ends = pa.chunked_array(tile["a"].chunks + tile["b"].chunks)
-        number = pc.rank(ends, tiebreaker="dense").to_numpy().astype(np.int64) - 1
-        _, seen_at = np.unique(number, return_index=True)
-        nodes = ends.take(seen_at)
-        least = least_connected(*np.split(number, 2), len(nodes))
-        curve = tile["curve"].take(seen_at % len(tile))
-        yield pa.table({"node": nodes, "component": nodes.take(least), "curve": curve})
-
     measured = measure(edges.select("a", "b", "curve"))
     tiles = tile_count(measured)
     tiled = measured.frame.repartitionByRange(tiles, "curve", "a", "b")
-    local = map_tiles(tiled, pieces, "node string, component string, curve bigint")
+    local = map_tiles(tiled, lambda tile: [pieces_of(tile)], "node string, component string, curve bigint")
     if tiles == 1:
         return local.drop("curve")
 
@@ -55,6 +44,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("component", "piece").alias("component"))
 
 
+def spanning_edges(edges: DataFrame) -> DataFrame:
+    """Fewer edges that connect the same nodes, found where the edges are made, without a shuffle.
+
+    Of every tile's worth of edges, at most one per node remains.
+    """
+    most = tile_rows(edges.sparkSession)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            some = [first]
+            while sum(map(len, some)) < most and (further := next(batches, None)) is not None:
+                some.append(further)
+            stars = pieces_of(pa.Table.from_batches(some)).rename_columns(["a", "b", "curve"])
+            yield from stars.filter(pc.not_equal(stars["a"], stars["b"])).to_batches()
+
+    return edges.select("a", "b", "curve").mapInArrow(thin, "a string, b string, curve bigint")
+
+
 def chained_groups(
     points: DataFrame, radius_m: float, on: str | None = None, earth_radius_m: float = EARTH_RADIUS_M
 ) -> DataFrame:

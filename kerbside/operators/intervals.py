@@ -6,7 +6,7 @@ as the number of possible starts, such as the minutes of a week.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,37 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     gaps_so_far = F.count_if(F.col("gap") > 0).over(Window.partitionBy(*keys).orderBy("start"))
     runs = disjoint_pieces(intervals, keys).withColumn("_run", gaps_so_far).groupBy(*keys, "_run")
     return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("_run")
+
+
+def coverage(rows: DataFrame, keys: Sequence[str], counts: Sequence[str], period: int) -> DataFrame:
+    """What the non-empty lists of ``intervals`` cover together in each group, and the sums of its ``counts``.
+
+    ``covered`` is the length of their union, and ``longest_gap`` that of the longest stretch outside
+    it, in a ``period`` that repeats. The rows are read only once.
+    """
+    earlier = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.select(*keys, *counts, F.posexplode("intervals").alias("_place", "_interval"))
+        .groupBy(*keys, "_interval.start")
+        .agg(F.max("_interval.end").alias("end"), *(F.expr(f"sum(if(_place = 0, {n}, 0)) AS {n}") for n in counts))
+        .withColumn("_covered", F.max("end").over(earlier))
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(greatest(end - greatest(start, _covered), 0)) AS covered"),
+            F.expr(f"greatest(max(start - _covered), {period} - max(end) + min(start)) AS longest_gap"),
+            *(F.sum(name).alias(name) for name in counts),
+        )
+    )
+
+
+def united(intervals: Column) -> Column:
+    """A short array of intervals as its maximal ones, in order. Empty intervals are left out."""
+
+    def extended(so_far: Column, interval: Column) -> Column:
+        last = F.try_element_at(so_far, F.lit(-1))
+        longer = last.withField("end", F.greatest(last["end"], interval["end"]))
+        in_place_of_last = F.array_append(F.slice(so_far, 1, F.size(so_far) - 1), longer)
+        return F.when(interval["start"] <= last["end"], in_place_of_last).otherwise(F.array_append(so_far, interval))
+
+    in_order = F.sort_array(F.filter(intervals, lambda interval: interval["start"] < interval["end"]))
+    return F.aggregate(in_order, F.array().cast("array<struct<start: int, end: int>>"), extended)

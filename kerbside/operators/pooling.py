@@ -9,10 +9,11 @@ each with its box and totals. A centre starts at the largest pool and opens only
 cuts through, or that may hold one of its nearest points.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.chords import chord_of, enclosing_box, greatest_chord, least_chord, point_box
@@ -22,7 +23,7 @@ from kerbside.operators.skew import attach, salted_join
 from kerbside.operators.spatial import NEAR_POSITION, POSITION, Search, positions, radius_search
 from kerbside.operators.tiles import with_curve_position
 from kerbside.operators.unions import union_all
-from kerbside.sources.scratch import checkpoint, measure, observed_checkpoint
+from kerbside.sources.scratch import Measured, checkpoint, measure, observed_checkpoint
 
 # A cell is a crowd if both sides have more rows in it. Other cells make at most this many pairs per row.
 CROWD_ROWS = 128
@@ -36,35 +37,53 @@ class Wanted:
 
     Attributes:
         sums: Point columns whose totals must be exact.
-        per: Point columns, never null, for each value of which there are totals of their own.
+        merged: Further point columns, each with the aggregate that merges a few of its values into one.
+        per: Point columns that make up a *kind*. Only points of one kind are pooled.
+        rings_m: Radii up to the circle's own. Every row tells in ``ring_m`` the least that holds all its points.
         nearest: How many of the nearest points must be listed one by one, with all that tie.
+        of_each_kind: Whether that many are needed of every kind, rather than of all together.
         unlike: A centre column and a point column. The one nearest point is sought only where they differ.
     """
 
     sums: Sequence[str] = ()
+    merged: Mapping[str, Column] = field(default_factory=dict)
     per: Sequence[str] = ()
+    rings_m: Sequence[float] = ()
     nearest: int = 0
+    of_each_kind: bool = False
     unlike: tuple[str, str] | None = None
 
+    @property
+    def totals(self) -> dict[str, Column]:
+        """What a pool tells of its points, and the aggregates that give it."""
+        return {**{name: F.sum(name) for name in self.sums}, **self.merged}
+
+
+class _Pooled(NamedTuple):
+    """The rows of a search, and each point with the ``merged`` values of every pool that stood in for it."""
+
+    pairs: DataFrame
+    members: DataFrame | None = None
+
 
 def pooled_pairs(search: Search, wanted: Wanted) -> DataFrame:
     """The pairs of a search, in as few rows as still tell what is ``wanted``.
 
-    A row may stand for a pool that lies wholly in range. It has the pool's totals, and nulls for
-    the distance and the other point columns. Centres should be grouped by position already.
+    A row may stand for a pool that lies wholly in range. It has the pool's kind and totals, and nulls
+    for the distance and the other point columns. Centres should be grouped by position already.
     """
-    full = search.points.frame.groupBy(search.keys).count().where(f"count > {CROWD_ROWS}")
-    visited = search.visits.join(full, search.keys, "semi").groupBy(search.keys).count()
-    crowds = measure(visited.where(f"count > {CROWD_ROWS}").drop("count"))
-    if not crowds.rows:
-        return search.pairs()
+    return _pooled(search, wanted).pairs
 
-    def in_crowds(rows: DataFrame, how: str = "semi") -> DataFrame:
-        return rows.join(crowds.join_side, search.keys, how)
 
-    loose = replace(search, visits=in_crowds(search.visits, "anti")).pairs()
-    pooled = _descend(search, in_crowds(search.visits), in_crowds(search.points.frame), wanted)
-    return union_all([loose, *pooled]).select(loose.columns)
+def pooled_graph(search: Search, sums: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """For centres named by ``a`` and points named by ``b``: their ``pooled_pairs``, and the edges of a graph.
+
+    The edges, ``a`` and ``b`` with a position, connect exactly what all pairs would. A centre is joined to
+    the least point of a pool, and the other points of the pool are joined to that one once for all centres.
+    """
+    pairs, members = _pooled(search, Wanted(sums, merged={"b": F.min("b")}))
+    edges = pairs.select("a", "b", *POSITION)
+    return pairs, edges if members is None else edges.union(members.select("_totals.b", "b", *NEAR_POSITION))
 
 
 def pooled_radius_join(
@@ -85,6 +104,11 @@ def pooled_radius_join(
     return pooled_pairs(search, wanted).drop(*NEAR_POSITION, "distance_m")
 
 
+def kinds_within(centres: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    """Each distinct centre once with each kind of point in range. A kind is all that a point has but its position."""
+    return pooled_radius_join(centres, _one_each(points), radius_m, "_weight").drop("_weight").distinct()
+
+
 def with_any_within(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
     """The rows that have a point within ``radius_m``."""
     return attach(rows, _reached(rows, points, radius_m), POSITION, "semi")
@@ -96,57 +120,114 @@ def with_none_within(rows: DataFrame, points: DataFrame, radius_m: float) -> Dat
 
 
 def _reached(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
-    search = radius_search(positions(rows), positions(points).withColumn("points", F.lit(1)), radius_m)
-    return positions(pooled_pairs(search, Wanted(sums=["points"])))
+    search = radius_search(positions(rows), _one_each(points.select(*POSITION)), radius_m)
+    return positions(pooled_pairs(search, Wanted(sums=["_weight"])))
+
+
+def _one_each(points: DataFrame) -> DataFrame:
+    return points.distinct().withColumn("_weight", F.lit(1))
+
+
+def _pooled(search: Search, wanted: Wanted) -> _Pooled:
+    crowds = _crowded_cells(search)
+    if crowds is None:
+        return _Pooled(_with_ring(search.pairs(), wanted))
 
+    def in_crowds(rows: DataFrame, how: str = "semi") -> DataFrame:
+        return rows.join(crowds.join_side, search.keys, how)
+
+    loose = _with_ring(replace(search, visits=in_crowds(search.visits, "anti")).pairs(), wanted)
+    pooled = _descend(search, in_crowds(search.visits), in_crowds(search.points.frame), wanted)
+    return pooled._replace(pairs=union_all([loose, pooled.pairs]).select(loose.columns))
+
+
+def _crowded_cells(search: Search) -> Measured | None:
+    """The cells that are full on both sides, if any. The centres are looked at only if the points fill a cell."""
+
+    def full_cells(rows: DataFrame) -> Measured:
+        return measure(rows.groupBy(search.keys).count().where(f"count > {CROWD_ROWS}").drop("count"))
+
+    if search.points.rows <= CROWD_ROWS or not (full := full_cells(search.points.frame)).rows:
+        return None
+    crowds = full_cells(search.visits.join(full.join_side, search.keys, "semi"))
+    return crowds if crowds.rows else None
+
+
+def _with_ring(pairs: DataFrame, wanted: Wanted) -> DataFrame:
+    rings = [F.when(F.col("distance_m") <= ring, ring) for ring in sorted(wanted.rings_m)]
+    return pairs.withColumn("ring_m", F.coalesce(*rings)) if rings else pairs
+
+
+def _descend(search: Search, visits: DataFrame, points: DataFrame, wanted: Wanted) -> _Pooled:
+    """The whole pools that each level adds, and the single points of the pools that were opened to the end."""
+    kind = ["_kind"] if wanted.per else []
+    tree = [*search.keys, *kind]
+    points = with_curve_position(points.withColumns({name: F.struct(*wanted.per) for name in kind}), *NEAR_POSITION)
+    numbered = SlicedWindow(tree, ["curve"]).row_number(points, "_number")
+    leaves = numbered.withColumn("_pool", F.expr(f"shiftright(_number - 1, {_BITS_PER_LEVEL})"))
+    leaves, extent = observed_checkpoint(leaves.drop("curve", "_number"), "max(_pool) AS last")
 
-def _descend(search: Search, visits: DataFrame, points: DataFrame, wanted: Wanted) -> list[DataFrame]:
-    """The whole pools that each level adds, and last the single points of the pools opened to the end."""
-    tree = [*search.keys, *wanted.per]
-    numbered = SlicedWindow(tree, ["curve"]).row_number(with_curve_position(points, *NEAR_POSITION), "_number")
-    numbered, extent = observed_checkpoint(numbered.drop("curve"), "max(_number) - 1 AS last")
     opened = visits.selectExpr(
         "*",
         f"{point_box(*POSITION)} AS _centre",
-        f"{chord_of(f'{search.radius} / {search.earth_m}D')} AS _reach",
+        f"{_chord(search.radius, search)} AS _reach",
         "3D AS _bound",
         "0L AS _pool",
     )
-    carried, keys, whole = [*opened.columns, *wanted.per], search.keys, []
-    for bits in reversed(range(0, extent["last"].bit_length(), _BITS_PER_LEVEL)):
-        pools = _pools(numbered, tree, bits + _BITS_PER_LEVEL, wanted)
+    carried, keys, whole, members = [*opened.columns, *kind], search.keys, [], []
+    told = [*wanted.totals, *(["ring_m"] if wanted.rings_m else [])]
+    for level, pools in reversed(list(enumerate(_levels(leaves, tree, extent["last"], wanted)))):
         met = _judged(salted_join(opened, pools, [*keys, "_pool"], is_wide=not whole), search, wanted)
-        met = checkpoint(met.withColumn("_pool", F.col("_child")).select(*carried, *wanted.sums, "_opens"))
-        whole.append(met.where("NOT _opens"))
+        met = checkpoint(met.withColumn("_pool", F.col("_child")).select(*carried, *told, "_opens"))
         opened, keys = met.where("_opens").select(carried), tree
-    members = numbered.withColumn("_pool", F.expr(f"shiftright(_number - 1, {_BITS_PER_LEVEL})"))
-    return [*whole, search.in_range(salted_join(opened, members, [*keys, "_pool"]))]
-
-
-def _pools(numbered: DataFrame, tree: Sequence[str], bits: int, wanted: Wanted) -> DataFrame:
-    """The pools of ``2 ** bits`` points. Each is the ``_child`` of a ``_pool`` one level up."""
-    values = [f"{end}({wanted.unlike[1]}) AS _{end}" for end in ("min", "max")] if wanted.unlike else []
-    totals = [f"sum({name}) AS {name}" for name in wanted.sums]
-    return (
-        numbered.selectExpr("*", f"{point_box(*NEAR_POSITION)} AS _box", f"shiftright(_number - 1, {bits}) AS _child")
-        .groupBy(*tree, "_child")
-        .agg(*map(F.expr, ["count(1) AS _points", f"{enclosing_box('_box')} AS _box", *totals, *values]))
-        .withColumn("_pool", F.shiftright("_child", _BITS_PER_LEVEL))
-    )
+        whole.append(met.where("NOT _opens").select("*", *(f"{name}.*" for name in kind)))
+        if wanted.merged:
+            used = whole[-1].select(*tree, "_pool", F.struct(*wanted.merged).alias("_totals")).distinct()
+            above = leaves.withColumn("_pool", F.shiftright("_pool", level * _BITS_PER_LEVEL))
+            members.append(above.join(used, [*tree, "_pool"]))
+    singles = _with_ring(search.in_range(salted_join(opened, leaves, [*tree, "_pool"])), wanted)
+    return _Pooled(union_all([singles, *whole]), union_all(members) if members else None)
+
+
+def _levels(leaves: DataFrame, tree: Sequence[str], last_pool: int, wanted: Wanted) -> list[Measured]:
+    """The pools of eight points, of eight such pools, and so on. Each is the ``_child`` of a ``_pool`` one level up."""
+    outline = {"_points": F.sum("_points"), "_box": F.expr(enclosing_box("_box")), **wanted.totals}
+    below = leaves.selectExpr("*", "1L AS _points", f"{point_box(*NEAR_POSITION)} AS _box")
+    if wanted.unlike:
+        outline |= {"_min": F.min("_min"), "_max": F.max("_max")}
+        below = below.withColumns(dict.fromkeys(("_min", "_max"), F.col(wanted.unlike[1])))
+    levels = []
+    while not levels or last_pool >> (_BITS_PER_LEVEL * (len(levels) - 1)):
+        pools = below.groupBy(*tree, F.col("_pool").alias("_child"))
+        pools = pools.agg(*(total.alias(name) for name, total in outline.items()))
+        levels.append(measure(pools.withColumn("_pool", F.shiftright("_child", _BITS_PER_LEVEL))))
+        below = levels[-1].frame
+    return levels
 
 
 def _judged(met: DataFrame, search: Search, wanted: Wanted) -> DataFrame:
     """Keep the pools that matter to their centre, and say in ``_opens`` which must be looked into."""
     nearest, farthest = least_chord("_centre", "_box"), greatest_chord("_centre", "_box")
     met = met.selectExpr("*", f"{nearest} AS _near", f"{farthest} AS _far")
-    met = met.where("_near <= _reach" if wanted.sums else "_near <= least(_reach, _bound)")
-    opens = F.expr("_far > _reach" if wanted.sums else "false")
+    met = met.where("_near <= _reach" if wanted.totals else "_near <= least(_reach, _bound)")
+    opens = F.expr("_far > _reach" if wanted.totals else "false")
+    if wanted.rings_m:
+        chords = {ring: F.expr(_chord(f"{ring}D", search)) for ring in sorted(wanted.rings_m)}
+        inner, outer = (
+            F.coalesce(*(F.when(F.col(end) <= chord, ring) for ring, chord in chords.items()))
+            for end in ("_near", "_far")
+        )
+        met, opens = met.withColumn("ring_m", outer), opens | ~inner.eqNullSafe(outer)
     if wanted.nearest:
         own = wanted.unlike[:1] if wanted.unlike else ()
         counts = F.expr(f"_min != {own[0]} OR _max != {own[0]}" if own else "true")
         enough_within = F.when(counts & (F.col("_points") >= wanted.nearest), F.col("_far"))
-        per_centre = Window.partitionBy(*POSITION, *search.on, *own)
+        per_centre = Window.partitionBy(*POSITION, *search.on, *own, *(["_kind"] if wanted.of_each_kind else []))
         met = met.withColumn("_bound", F.least("_bound", F.min(enough_within).over(per_centre)))
         opens |= counts & F.expr("_near <= _bound")
     met = met.withColumn("_opens", opens)
-    return met if wanted.sums else met.where("_opens")
+    return met if wanted.totals else met.where("_opens")
+
+
+def _chord(metres: str, search: Search) -> str:
+    return chord_of(f"{metres} / {search.earth_m}D")

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import within
-from kerbside.operators.components import connected_components
+from kerbside.operators.components import connected_components, spanning_edges
 from kerbside.operators.enrich import CATEGORY_COUNTS, stack_pois
 from kerbside.operators.neighbourhood import greedy_spacing, with_neighbour_count
 from kerbside.operators.pois import ELEMENT_KEY
-from kerbside.operators.pooling import Wanted, pooled_pairs, pooled_radius_join, with_none_within
+from kerbside.operators.pooling import Wanted, pooled_graph, pooled_pairs, pooled_radius_join, with_none_within
 from kerbside.operators.skew import attach
-from kerbside.operators.spatial import POSITION, positions, radius_join, radius_search
+from kerbside.operators.spatial import POSITION, located, positions, radius_search
 from kerbside.operators.tiles import with_curve_position
+from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import GERMANY, SEARCH_RADIUS_M
 from kerbside.sources.scratch import checkpoint, measure
@@ -50,22 +51,26 @@ def competitor_sites(spark: SparkSession, data_dir: str, radius_m: float = 250)
 def site_poi_hubs(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """Find retail parks and high streets: sites and POIs that hang together by being near each other.
 
-    The graph has a node per position, so crowds on one spot add no links.
+    The graph has a node per position, crowds are pooled, and the links are thinned to a forest as
+    they are made. So no table of pairs is ever stored.
     """
     inputs = Inputs(spark, data_dir)
     sites = checkpoint(inputs.sites().select("site_id", "operator_id", *POSITION))
     # Site nodes sort before POI nodes, so a component is named after its smallest site.
     site_node = F.concat(F.lit("1"), F.min("site_id")).alias("a")
     spots = checkpoint(sites.groupBy(*POSITION).agg(site_node, F.count("*").alias("sites")))
-    stacks = stack_pois(inputs.staged_pois()).selectExpr(
-        "*", "concat_ws(' ', '2', lat, lon) AS b", f"{' + '.join(CATEGORY_COUNTS)} AS pois"
-    )
-    links = checkpoint(radius_join(spots, stacks, radius_m))
-    hubs = connected_components(with_curve_position(links)).where("startswith(node, '1')")
-    hubs = measure(hubs.selectExpr("node AS a", "substring(component, 2) AS hub_key")).join_side
-
-    members = attach(sites, spots.join(hubs, "a").select(*POSITION, "hub_key"), POSITION, "inner")
-    described = _hub_sites(members).join(_hub_pois(links.join(hubs, "a")), "hub_key")
+    poi_node = "concat_ws(' ', '2', lat, lon) AS b", f"{' + '.join(CATEGORY_COUNTS)} AS pois"
+    stacks = checkpoint(stack_pois(located(inputs.staged_pois())).selectExpr("*", *poi_node))
+    near, links = pooled_graph(radius_search(spots, stacks.select(*POSITION, "b", "pois"), radius_m), ["pois"])
+    hubs = connected_components(spanning_edges(with_curve_position(links)))
+    hubs = measure(hubs.selectExpr("node", "substring(component, 2) AS hub_key")).join_side
+
+    def in_hubs(rows: DataFrame, node: str) -> DataFrame:
+        return rows.join(hubs.withColumnRenamed("node", node), node)
+
+    members = attach(sites, in_hubs(spots, "a").select(*POSITION, "hub_key"), POSITION, "inner")
+    pairs = add_up([in_hubs(near.groupBy("a").agg(F.expr("sum(sites * pois) AS pairs")), "a")], ["hub_key"], ["pairs"])
+    described = _hub_sites(members).join(_hub_pois(in_hubs(stacks, "b")), "hub_key").join(pairs, "hub_key")
     return described.select("hub_key", "sites", "pois", "pairs", "categories", "operators", *POSITION)
 
 
@@ -97,11 +102,6 @@ def _hub_sites(members: DataFrame) -> DataFrame:
     )
 
 
-def _hub_pois(links: DataFrame) -> DataFrame:
+def _hub_pois(stacks: DataFrame) -> DataFrame:
     categories = F.expr(" + ".join(f"int(max({count}) > 0)" for count in CATEGORY_COUNTS))
-    return (
-        links.groupBy("hub_key", "b", "pois", *CATEGORY_COUNTS)
-        .agg(F.expr("sum(sites * pois) AS pairs"))
-        .groupBy("hub_key")
-        .agg(F.sum("pois").alias("pois"), F.sum("pairs").alias("pairs"), categories.alias("categories"))
-    )
+    return stacks.groupBy("hub_key").agg(F.sum("pois").alias("pois"), categories.alias("categories"))

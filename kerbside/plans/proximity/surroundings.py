@@ -1,6 +1,7 @@
 """What lies within a fixed distance of the sites."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +11,15 @@ from kerbside.functions.geo import within
 from kerbside.operators.brands import unify_brands
 from kerbside.operators.enrich import CATEGORY_COUNTS, COUNT_COLUMNS, any_nearby, stack_pois, summarise_surroundings
 from kerbside.operators.pois import POI_KEY, classify_by_rules
-from kerbside.operators.pooling import with_none_within
+from kerbside.operators.pooling import Wanted, pooled_pairs, with_none_within
 from kerbside.operators.sites import SITE_COLUMNS, flag_outliers
 from kerbside.operators.skew import attach
-from kerbside.operators.spatial import (
-    NEAR_POSITION,
-    POSITION,
-    count_per_position,
-    located,
-    positions,
-    radius_join,
-)
+from kerbside.operators.spatial import POSITION, count_per_position, located, positions, radius_join, radius_search
 from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
+from kerbside.session import side_by_side
 from kerbside.settings import CATEGORY_NAMES, GLOBE, SEARCH_RADIUS_M
-from kerbside.sources.scratch import as_table, checkpoint
+from kerbside.sources.scratch import checkpoint
 
 
 def amenity_rollup(inputs: Inputs, *site_columns: str) -> DataFrame:
@@ -60,8 +55,9 @@ def rule_category_counts(spark: SparkSession, data_dir: str, radius_m: float = S
     inputs = Inputs(spark, data_dir)
     sites = inputs.sites().select("site_id", *POSITION)
     classified = classify_by_rules(inputs.table("map_elements"), inputs.table("category_rules"))
+    search = radius_search(positions(sites), count_per_position(classified, "pois", "category"), radius_m)
     counts = (
-        radius_join(positions(sites), count_per_position(classified, "pois", "category"), radius_m)
+        pooled_pairs(search, Wanted(sums=["pois"], per=["category"], nearest=1, of_each_kind=True))
         .groupBy(*POSITION, "category")
         .agg(F.sum("pois").alias("pois"), F.min("distance_m").alias("closest_m"))
     )
@@ -81,9 +77,10 @@ def poi_catchments(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_
         .groupBy(*POSITION, "operator_id", F.expr("total_num_pois = 1 AS is_dependent"))
         .agg(F.count("*").alias("sites"), F.min("site_id").alias("site_id"))
     )
-    closest = F.min(F.struct("distance_m", "site_id"))
+    wanted = Wanted(sums=["sites"], per=["operator_id", "is_dependent"], nearest=1)
+    closest = F.min(F.when(F.isnotnull("distance_m"), F.struct("distance_m", "site_id")))
     catchments = (
-        radius_join(positions(pois), site_groups, radius_m)
+        pooled_pairs(radius_search(positions(pois), site_groups, radius_m), wanted)
         .groupBy(*POSITION)
         .agg(
             F.sum("sites").alias("sites"),
@@ -101,30 +98,30 @@ def radius_sensitivity(
 ) -> DataFrame:
     """Show how pairs and coverage grow with the search radius, per category and for ``any``.
 
-    One join at the largest radius answers all of them. Its pairs are summed per position and ring,
-    and only those sums are repeated for the radii that include the ring.
+    Searches at the largest radius answer all of them: one sums the POIs around each site by ring, and
+    one finds the innermost ring around each POI that holds a site. Only those results are repeated
+    for the radii that include the ring, and no pair is stored.
     """
-    inputs = Inputs(spark, data_dir)
-    spots = checkpoint(count_per_position(inputs.sites(), "sites"))
+    inputs, kinds, case = Inputs(spark, data_dir), [*CATEGORY_NAMES, "any"], ["radius_m", "category"]
     stacks = stack_pois(inputs.map_pois()).withColumnsRenamed(dict(zip(CATEGORY_COUNTS, CATEGORY_NAMES)))
-    stacks = stacks.withColumn("any", F.expr(" + ".join(CATEGORY_NAMES)))
-    near = as_table(radius_join(spots, stacks, max(radii_m), is_wide=True))
-
-    kinds, case = [*CATEGORY_NAMES, "any"], ["radius_m", "category"]
+    sides = count_per_position(inputs.sites(), "sites"), stacks.withColumn("any", F.expr(" + ".join(CATEGORY_NAMES)))
+    spots, stacks = side_by_side(spark, *(partial(checkpoint, side) for side in sides))
     every_radius = F.explode(F.lit(list(radii_m))).alias("radius_m")
 
+    def by_ring(centres: DataFrame, points: DataFrame, sums: Sequence[str]) -> DataFrame:
+        return pooled_pairs(radius_search(centres, points, max(radii_m), is_wide=True), Wanted(sums, rings_m=radii_m))
+
     def per_case(rings: DataFrame) -> DataFrame:
         counts = rings.unpivot(rings.drop(*kinds).columns, kinds, "category", "pois").where("pois > 0")
         return counts.select("*", every_radius).where("ring_m <= radius_m")
 
-    ring = F.coalesce(*(F.when(F.col("distance_m") <= radius, radius) for radius in sorted(radii_m)))
-    site_rings = near.groupBy(*POSITION, "sites", ring.alias("ring_m"))
+    site_rings = by_ring(spots, stacks, kinds).groupBy(*POSITION, "sites", "ring_m")
     covered = (
         per_case(site_rings.agg(*(F.sum(kind).alias(kind) for kind in kinds)))
         .groupBy(*POSITION, *case)
         .agg(F.expr("sum(sites * pois) AS pairs"), F.max("sites").alias("covered_sites"))
     )
-    poi_rings = near.groupBy(*NEAR_POSITION, *kinds).agg(F.min("distance_m").alias("ring_m"))
+    poi_rings = by_ring(stacks, spots, ["sites"]).groupBy(*POSITION, *kinds).agg(F.min("ring_m").alias("ring_m"))
     reached = per_case(poi_rings).withColumnRenamed("pois", "reached_pois")
 
     every_case = spark.range(1).select(every_radius).withColumn("category", F.explode(F.lit(kinds)))

@@ -9,9 +9,10 @@ from kerbside.functions.text import empty_to_null, folded, matches_whole
 from kerbside.operators.components import chained_groups
 from kerbside.operators.neighbourhood import local_outlier_factor
 from kerbside.operators.polygons import containing_rings
+from kerbside.operators.pooling import pooled_radius_join
 from kerbside.operators.sites import flag_outliers, rejected_sites
 from kerbside.operators.skew import attach
-from kerbside.operators.spatial import POSITION, count_per_position, located, positions, radius_join
+from kerbside.operators.spatial import POSITION, count_per_position, located, positions
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources.files import save_and_load, save_table
@@ -112,7 +113,7 @@ def postal_code_check(spark: SparkSession, data_dir: str, radius_m: float = SEAR
     sites = inputs.sites().select("site_id", "postal_code", *POSITION)
     voters = inputs.staged_pois(tags.tag("addr:postcode").alias("code")).where(matches_whole("code", POSTAL_CODE))
     outcome = (
-        radius_join(positions(sites), count_per_position(voters, "votes", "code"), radius_m)
+        pooled_radius_join(positions(sites), count_per_position(voters, "votes", "code"), radius_m, "votes")
         .groupBy(*POSITION, "code")
         .agg(F.sum("votes").alias("votes"))
         .groupBy(*POSITION)

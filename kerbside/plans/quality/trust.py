@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.enrich import summarise_surroundings
 from kerbside.operators.ordered import SlicedWindow
+from kerbside.operators.pooling import kinds_within
 from kerbside.operators.sites import rejected_sites
 from kerbside.operators.skew import attach, null_safe_join
-from kerbside.operators.spatial import POSITION, count_per_position, radius_join
+from kerbside.operators.spatial import POSITION, count_per_position
 from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
@@ -42,8 +43,8 @@ def editor_reliance(spark: SparkSession, data_dir: str, stale_before: str = "202
         .groupBy(*POSITION, "uid")
         .agg(F.count("*").alias("pois"), F.count_if("is_stale").alias("stale_pois"))
     )
-    near = radius_join(count_per_position(inputs.sites(), "sites"), pois.select(*POSITION, "uid"), SEARCH_RADIUS_M)
-    sources = checkpoint(near.select(*POSITION, "sites", "uid").distinct())
+    spots = count_per_position(inputs.sites(), "sites")
+    sources = checkpoint(kinds_within(spots, pois.select(*POSITION, "uid"), SEARCH_RADIUS_M))
     served = attach(sources, count_per_position(sources, "editors"), POSITION)
     served = served.withColumn("sole_source_sites", F.expr("if(editors = 1, sites, 0)"))
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from kerbside.functions import tags
 from kerbside.functions.text import folded
 from kerbside.operators.brands import chain_spellings, unify_brands
+from kerbside.operators.pooling import kinds_within, with_any_within
 from kerbside.operators.skew import attach
-from kerbside.operators.spatial import POSITION, count_per_position, positions, radius_join
+from kerbside.operators.spatial import POSITION, count_per_position, positions
+from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources.scratch import checkpoint, measure
@@ -16,15 +18,10 @@ from kerbside.sources.scratch import checkpoint, measure
 def brand_reach(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """Unify brand spellings, and count each brand's POIs and the sites that it reaches."""
     inputs = Inputs(spark, data_dir)
-    pois = checkpoint(_branded_pois(inputs))
-    near = radius_join(count_per_position(inputs.sites(), "sites"), count_per_position(pois, "pois", "brand"), radius_m)
-    either_end = "stack(2, lat, lon, sites, 0L, near_lat, near_lon, 0L, pois) AS (lat, lon, sites, pois)"
-    reach = (
-        near.selectExpr("brand", either_end)
-        .distinct()
-        .groupBy("brand")
-        .agg(F.sum("pois").alias("pois_near_sites"), F.sum("sites").alias("sites"))
-    )
+    pois, spots = checkpoint(_branded_pois(inputs)), checkpoint(count_per_position(inputs.sites(), "sites"))
+    reached_sites = kinds_within(spots, pois.select("brand", *POSITION), radius_m)
+    near_sites = with_any_within(pois, spots, radius_m).withColumn("pois_near_sites", F.lit(1))
+    reach = add_up([reached_sites, near_sites], ["brand"], ["pois_near_sites", "sites"])
     sizes = pois.groupBy("brand").agg(F.count("*").alias("pois"), F.count_distinct("raw_brand").alias("raw_spellings"))
     listed = inputs.table("brand_names").groupBy("brand").agg(F.bool_or("is_big").alias("is_big"))
     return (
@@ -39,8 +36,8 @@ def operator_brand_affinity(spark: SparkSession, data_dir: str, radius_m: float
     """Show which operators stand next to which brands; a ``lift`` above 1 is more than chance."""
     inputs = Inputs(spark, data_dir)
     spots = checkpoint(count_per_position(inputs.sites().where("operator_id IS NOT NULL"), "sites", "operator_id"))
-    near = radius_join(positions(spots), _branded_pois(inputs).select("brand", *POSITION).distinct(), radius_m)
-    together = attach(spots, near.select(*POSITION, "brand").distinct(), POSITION, "inner")
+    near = kinds_within(positions(spots), _branded_pois(inputs).select("brand", *POSITION), radius_m)
+    together = attach(spots, near, POSITION, "inner")
     together = checkpoint(together.groupBy("operator_id", "brand").agg(F.sum("sites").alias("sites")))
 
     per_operator = spots.groupBy("operator_id").agg(F.sum("sites").alias("operator_sites"))

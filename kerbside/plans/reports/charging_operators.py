@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.pois import ELEMENT_KEY
-from kerbside.operators.skew import across_cores, first_per_group, null_safe_join
-from kerbside.operators.spatial import POSITION, count_per_position, radius_join
+from kerbside.operators.pooling import pooled_radius_join
+from kerbside.operators.skew import first_per_group, null_safe_join
+from kerbside.operators.spatial import POSITION, count_per_position
 from kerbside.operators.unions import add_up, union_all
 from kerbside.plans.inputs import Inputs
 from kerbside.plans.proximity.surroundings import amenity_rollup
@@ -39,19 +40,19 @@ def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_operator_reach(spark: SparkSession, data_dir: str, walk_m: float = 500) -> DataFrame:
     """Estimate how many different POIs are a walk from each operator's sites, per state and overall.
 
-    Pairs go straight into one HyperLogLog sketch per operator and state, and the coarser levels
-    are unions of those sketches, so the pairs themselves are never shuffled.
+    Each POI goes straight into the HyperLogLog sketch of every operator and state that has a site near
+    it. The coarser levels are unions of those sketches, so no pair is ever shuffled.
     """
     inputs = Inputs(spark, data_dir)
     network = ["operator_id", "state"]
-    spots = count_per_position(inputs.sites(), "sites", *network)
+    spots = checkpoint(count_per_position(inputs.sites(), "sites", *network))
     # POIs that share a position enter the join as one row with a sketch of their own.
     poi = F.xxhash64(*ELEMENT_KEY)
     several = F.when(F.count("*") > 1, F.hll_sketch_agg(poi, _SKETCH_BITS))
     stacks = inputs.map_pois().groupBy(*POSITION).agg(F.min(poi).alias("first"), several.alias("several"))
     singles, shared = F.hll_sketch_agg("first", _SKETCH_BITS), F.hll_union_agg("several")
     reached = F.when(F.count("several") > 0, F.hll_union(singles, shared)).otherwise(singles)
-    sketches = radius_join(across_cores(spots), stacks, walk_m).groupBy(*network).agg(reached.alias("pois"))
+    sketches = pooled_radius_join(stacks, spots, walk_m, "sites").groupBy(*network).agg(reached.alias("pois"))
     sizes = spots.groupBy(*network).agg(F.sum("sites").alias("sites"))
     level = "array('operator_state', 'operator', 'all')[grouping(operator_id) + grouping(state)] AS level"
     estimate = F.hll_sketch_estimate(F.hll_union_agg("pois", allowDifferentLgConfigK=True))

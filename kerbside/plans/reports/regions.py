@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import tags
 from kerbside.operators.enrich import CATEGORY_COUNTS, summarise_surroundings
+from kerbside.operators.pooling import kinds_within
 from kerbside.operators.skew import top_per_group
-from kerbside.operators.spatial import NEAR_POSITION, POSITION, count_per_position, located, radius_join
+from kerbside.operators.spatial import POSITION, count_per_position, located
 from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import CATEGORIES, CATEGORY_NAMES, SEARCH_RADIUS_M
@@ -20,7 +21,7 @@ REGION = ["state", "locality"]
 def regional_coverage(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """Report sites and their POI coverage per locality, per state and for the whole country."""
     inputs = Inputs(spark, data_dir)
-    sites = inputs.sites().select(*REGION, *POSITION)
+    sites = checkpoint(inputs.sites().select(*REGION, *POSITION))
     pois = checkpoint(inputs.staged_pois().select("category", *POSITION))
     level = F.expr("array('locality', 'state', 'country')[grouping(state) + grouping(locality)] AS level")
     totals = (
@@ -35,9 +36,9 @@ def regional_coverage(spark: SparkSession, data_dir: str, radius_m: float = SEAR
         )
     )
     # A POI is on one position, so distinct POIs are the sum over the distinct positions reached.
-    stack = [*NEAR_POSITION, "distinct_pois"]
+    stack = [*POSITION, "distinct_pois"]
     reached = (
-        radius_join(sites.distinct(), count_per_position(pois, "distinct_pois"), radius_m)
+        kinds_within(count_per_position(pois, "distinct_pois"), sites, radius_m)
         .groupingSets([[*REGION[:depth], *stack] for depth in (2, 1, 0)], *REGION, *stack)
         .agg(level)
     )

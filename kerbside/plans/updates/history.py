@@ -7,11 +7,11 @@ from kerbside.functions import tags
 from kerbside.operators import changes
 from kerbside.operators.changes import ELEMENT_PRECEDENCE, SITE_PRECEDENCE, Precedence
 from kerbside.operators.enrich import summarise_surroundings
-from kerbside.operators.intervals import disjoint_pieces
 from kerbside.operators.ordered import SlicedWindow
+from kerbside.operators.pooling import pooled_radius_join
 from kerbside.operators.sites import SITE_ATTRIBUTES
 from kerbside.operators.skew import first_per_group
-from kerbside.operators.spatial import POSITION, count_per_position, in_vicinity, radius_join
+from kerbside.operators.spatial import POSITION, in_vicinity, positions
 from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
@@ -53,26 +53,21 @@ def site_history(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def weekly_coverage_history(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """Count sites, POIs, pairs and covered sites at the end of every week in which something changed.
 
-    Every version of a site or POI gets the weeks in which it held. One spatial join of the versions
-    then serves all weeks, and the counts are running sums of what begins and ends.
+    Each position gets the weeks in which its number of sites or POIs rose or fell. One spatial join
+    sums the POIs' steps around every site position, which serves all weeks and stores no pair. The
+    counts are then running sums of steps, first at each position and then over all of them.
     """
-    inputs = Inputs(spark, data_dir)
-    sites = checkpoint(count_per_position(_site_versions(inputs), "sites", "start", "end"))
-    pois = checkpoint(count_per_position(_poi_versions(inputs), "pois", "start", "end"))
-
-    site = [*POSITION, "sites", "site_start", "site_end"]
-    pairs = checkpoint(
-        radius_join(sites.withColumnsRenamed({"start": "site_start", "end": "site_end"}), pois, radius_m)
-        .withColumns({"start": F.greatest("start", "site_start"), "end": F.least("end", "site_end")})
-        .where("start < end")
-        .withColumn("pairs", F.col("sites") * F.col("pois"))
-    )
-    covered = disjoint_pieces(pairs, site).withColumnRenamed("sites", "covered_sites")
-
-    measures = {"sites": sites, "pois": pois, "pairs": pairs, "covered_sites": covered}
-    steps = [
-        rows.selectExpr(f"stack(2, start, {name}, end, -{name}) AS (week, {name})") for name, rows in measures.items()
-    ]
+    inputs, measures = Inputs(spark, data_dir), ["sites", "pois", "pairs", "covered_sites"]
+    sites, pois = _weekly_steps(_site_versions(inputs), "sites"), _weekly_steps(_poi_versions(inputs), "pois")
+    near = pooled_radius_join(positions(sites), pois, radius_m, "pois")
+
+    # A position has at most one row per week, which bounds this window.
+    in_time = Window.partitionBy(*POSITION).orderBy("week")
+    standing = add_up([sites, near], [*POSITION, "week"], ["sites", "pois"])
+    standing = standing.withColumns({name: F.sum(name).over(in_time) for name in ("sites", "pois")})
+    levels = {"pairs": F.expr("sites * pois"), "covered_sites": F.expr("if(pois > 0, sites, 0)")}
+    rises = ((level - F.lag(level, default=0).over(in_time)).alias(name) for name, level in levels.items())
+    steps = [sites, pois, standing.select("week", *rises)]
     activity = [
         inputs.table(feed).select(_week(time).alias("week"), F.lit(1).alias("changes"))
         for feed, time in (("site_changes", "changed_at"), ("element_changes", "edited_at"))
@@ -109,6 +104,12 @@ def site_amenity_changes(spark: SparkSession, data_dir: str, radius_m: float = S
     )
 
 
+def _weekly_steps(versions: DataFrame, name: str) -> DataFrame:
+    """By how much the number of versions in force on a position changes in a ``week``, where it does."""
+    steps = versions.selectExpr(*POSITION, f"stack(2, start, 1L, end, -1L) AS (week, {name})")
+    return checkpoint(add_up([steps.where(f"week < {_LAST_WEEK}")], [*POSITION, "week"], [name]).where(f"{name} != 0"))
+
+
 def _site_versions(inputs: Inputs) -> DataFrame:
     dated = changes.site_change_records(inputs.table("site_changes")).withColumn("start", _week("changed_at"))
     weekly = SITE_PRECEDENCE.winners(dated, "start")

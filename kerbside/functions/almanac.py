@@ -5,13 +5,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.text import ColumnOrName, as_column
+
 TIME_ZONE = "Europe/Berlin"
 
 # The sun's centre is this many degrees below the horizon when its rim appears.
 _HORIZON_DEGREES = -0.833
 
 
-def sun_minutes(date: str, lat: str = "lat", lon: str = "lon", zone: str = TIME_ZONE) -> tuple[Column, Column]:
+def sun_minutes(date: ColumnOrName, lat: str = "lat", lon: str = "lon", zone: str = TIME_ZONE) -> tuple[Column, Column]:
     """Sunrise and sunset in minutes after local midnight, good to a few minutes.
 
     Declination and the equation of time are the leading terms of Spencer's series (1971).
@@ -24,7 +26,7 @@ def sun_minutes(date: str, lat: str = "lat", lon: str = "lon", zone: str = TIME_
 
     declination = series(0.006918, (-0.399912, 0.070257), (-0.006758, 0.000907), (-0.002697, 0.00148))
     sundial_lead = 229.18 * series(0.000075, (0.001868, -0.032077), (-0.014615, -0.040849))
-    midday = F.expr(f"cast({date} AS timestamp_ntz) + INTERVAL 12 HOURS")
+    midday = as_column(date).cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")
     zone_lead = F.timestamp_diff("MINUTE", midday, F.convert_timezone(F.lit("UTC"), F.lit(zone), midday))
     noon = 720 - 4 * F.col(lon) - sundial_lead + zone_lead
 

@@ -20,9 +20,9 @@ from kerbside.functions.opening_hours import (
     range_pattern,
     selects,
 )
-from kerbside.functions.text import empty_to_null, folded, matches_whole, or_false
-from kerbside.operators.intervals import disjoint_pieces, merge_intervals
-from kerbside.operators.skew import attach, first_per_group, salted_join
+from kerbside.functions.text import matches_whole
+from kerbside.operators.intervals import merge_intervals, united
+from kerbside.operators.skew import across_cores, attach, first_per_group, salted_join
 from kerbside.sources.scratch import checkpoint
 
 TEXT = "opening_hours"
@@ -35,17 +35,24 @@ _SPAN = f"{_TIME}-(?:{_TIME}|24:00)"
 _DAYS = f"{range_pattern(WEEKDAYS)}(?:,{range_pattern(WEEKDAYS)})*+"
 _WEEKLY_RULE = f"(?:{_DAYS} )?(?:off|{_SPAN}(?:,{_SPAN})*+)"
 
-# The lenient dated form adds months, "ph" for public holidays, bare hours and the sun.
-_LOOSE_TIME = "(?:sunrise|sunset|24(?::00)?|(?:2[0-3]|[01]?[0-9])(?::[0-5][0-9])?)"
-_LOOSE_SPAN = f"{_LOOSE_TIME}-{_LOOSE_TIME}"
-_LOOSE_DAY = f"(?:ph|{range_pattern(WEEKDAYS)})"
+# The dated form adds a leading range of months, "ph" for public holidays, the sun and a trailing remark.
+_SEASON = range_pattern(MONTHS)
+_DAY = f"(?:ph|{range_pattern(WEEKDAYS)})"
+_SUN_SPAN = f"(?:{_TIME}|sunrise|sunset)-(?:{_TIME}|24:00|sunrise|sunset)"
 _DATED_RULE = (
-    rf"\A(?:({range_pattern(MONTHS)}(?:, ?{range_pattern(MONTHS)})*+):?(?: |\z))?"
-    rf"(?:({_LOOSE_DAY}(?:, ?{_LOOSE_DAY})*+)(?: |\z))?"
-    rf"(off|closed|open|{_LOOSE_SPAN}(?:, ?{_LOOSE_SPAN})*+|)\z"
+    rf"\A(?:({_SEASON}) )?(?:({_DAY}(?:,{_DAY})*+) (?!24/7))?"
+    rf"(24/7|off|closed|{_SUN_SPAN}(?:,{_SUN_SPAN})*+)\z"
 )
 _REMARK = '"([^"]*)"'
-_RULE_WITH_REMARKS = r'(?:"[^"]*+"|[^;\n])++'
+
+# The lenient form also takes what mappers often write instead: stray spaces, bare hours, lists of
+# months, days without times, and rules that are parted by a line break or a comma.
+_LOOSE_TIME = "(?:sunrise|sunset|24(?::00)?|(?:2[0-3]|[01]?[0-9])(?::[0-5][0-9])?)"
+_LOOSE_SPAN = f"{_LOOSE_TIME}-{_LOOSE_TIME}"
+_LOOSE_RULE = (
+    rf"\A(?:({_SEASON}(?:, ?{_SEASON})*+):?(?: |\z))?(?:({_DAY}(?:, ?{_DAY})*+)(?: |\z))?"
+    rf"(24/7|off|closed|open|{_LOOSE_SPAN}(?:, ?{_LOOSE_SPAN})*+|)\z"
+)
 
 # A comma begins a further rule if it stands outside remarks, between times and a day or month.
 _COMMA_BETWEEN_RULES = (
@@ -54,6 +61,10 @@ _COMMA_BETWEEN_RULES = (
 )
 _SHUT = ("off", "closed")
 
+# In a parsed span these stand for the sun's times, and in a rule's days this bit for public holidays.
+_SUNRISE, _SUNSET = -1, -2
+_HOLIDAY_BIT = len(WEEKDAYS)
+
 
 def weekly_intervals(places: DataFrame) -> DataFrame:
     """The maximal intervals ``[start, end)`` of each readable text, in minutes from Monday 00:00.
@@ -82,110 +93,155 @@ def weekly_intervals(places: DataFrame) -> DataFrame:
 
 
 def daily_hours(
-    places: DataFrame, keys: list[str], holidays: DataFrame, first_date: datetime.date, last_date: datetime.date
+    places: DataFrame,
+    keys: list[str],
+    holidays: DataFrame,
+    first_date: datetime.date,
+    last_date: datetime.date,
+    lenient: bool = False,
 ) -> DataFrame:
     """A row per place and date, honouring months, public holidays, the sun and remarks.
 
-    A ``holiday_date`` counts for the places of its ``state``, or for all if that is null. A rule after
-    a semicolon replaces earlier ones on its days, and one after a comma adds to them.
+    A ``holiday_date`` counts for the places of its ``state``, whatever the case and surrounding spaces,
+    or for all if that is null. A date follows the last rule that matches it. If ``lenient``, more texts
+    are readable, and a rule after a comma adds to the one before.
 
-    ``status`` is ``open``, ``closed``, ``see_remark`` where a remark qualifies the hours, or
-    ``unknown`` where the text is missing or unreadable; unreadable text is passed on as the
+    ``status`` is ``open``, ``closed``, ``see_remark`` where a remark qualifies the hours or stands in for
+    them, or ``unknown`` where the text is missing or unreadable; unreadable text is passed on as the
     ``remark``. ``opens_minute``, ``closes_minute`` and ``open_minutes`` are local time and include
     what runs over from the night before.
+
+    Places with one text and state share a schedule, unless it follows the sun. The dates of a schedule
+    are worked out once, each from its own row, so they meet no shuffle before the last join.
     """
-    eve = first_date - datetime.timedelta(1)
-    places = places.fillna("", [TEXT, "state"]).withColumn("state", folded("state"))
-    rules = _rules_by_date(places, _calendar(places, holidays, eve, last_date))
-    dated = checkpoint(attach(places, rules, [TEXT, "state"], "inner"))
+    by_the_sun = F.col(TEXT).rlike("(?i)sunrise|sunset")
+    position = (F.when(by_the_sun, F.col(axis)).alias(axis) for axis in ("lat", "lon"))
+    places = checkpoint(places.select(*keys, F.struct(TEXT, _caseless("state"), *position).alias("schedule")))
+    schedules = places.select("schedule").distinct().select("schedule", "schedule.*")
+    parsed = attach(schedules, places.select(f"schedule.{TEXT}").distinct().select(TEXT, _rules(lenient)), [TEXT])
+    observing = _with_holidays(parsed, holidays, first_date - datetime.timedelta(1), last_date)
+
+    date, eve = F.col("date"), F.date_sub("date", 1)
+    every_date = F.explode(F.sequence(F.lit(first_date), F.lit(last_date)))
+    spans = _open_spans(F.col("rule"), date, 0), _open_spans(_in_force(eve), eve, -MINUTES_PER_DAY)
+    # Behind a generator a value is computed once, however often it is used.
+    days = (
+        across_cores(observing)
+        .withColumn("date", every_date)
+        .withColumn("rule", F.explode(F.array(_in_force(date))))
+        .withColumn("open", F.explode(F.array(united(F.concat(*spans)))))
+    )
     status = (
-        F.when(~F.col("is_readable"), "unknown")
-        .when(F.isnotnull("remark") & ~F.col("times").isin(*_SHUT), "see_remark")
-        .when(F.isnull("open_minutes"), "closed")
+        F.when(F.isnull("rules"), "unknown")
+        .when(F.isnotnull("rule.remark") & ~F.col("rule.is_shut"), "see_remark")
+        .when(F.size("open") == 0, "closed")
         .otherwise("open")
     )
-    return (
-        dated.where(F.col("date") > eve)
-        .join(_open_times(dated, keys), [*keys, "date"], "left")
-        .withColumn("status", status)
-        .withColumn("open_minutes", F.expr("if(status = 'closed', 0, open_minutes)"))
-        .select(*keys, "date", "is_holiday", "status", "opens_minute", "closes_minute", "open_minutes", "remark")
+    minutes = F.aggregate("open", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    hours = days.select(
+        "schedule",
+        "date",
+        F.array_contains("holidays", date).alias("is_holiday"),
+        status.alias("status"),
+        F.array_min("open.start").alias("opens_minute"),
+        F.array_max("open.end").alias("closes_minute"),
+        F.when((F.size("open") > 0) | (status == "closed"), minutes).alias("open_minutes"),
+        F.when(F.isnull("rules"), F.nullif(F.trim(TEXT), F.lit(""))).otherwise(F.col("rule.remark")).alias("remark"),
     )
+    return salted_join(hours, places, ["schedule"]).select(*keys, *hours.columns[1:])
 
 
-def _open_times(dated: DataFrame, keys: list[str]) -> DataFrame:
-    """Sum up the spans of each place and date, moving what lies after midnight to the next date."""
-    sunrise, sunset = sun_minutes("date")
-
-    def minutes(time: Column) -> Column:
-        return F.when(time == "sunrise", sunrise).when(time == "sunset", sunset).otherwise(clock_minutes(time))
-
-    spans = dated.withColumn("span", F.explode(F.regexp_extract_all("times", F.lit(_LOOSE_SPAN), 0)))
-    opens, closes = (minutes(F.substring_index("span", "-", side)) for side in (1, -1))
-    timed = spans.withColumns({"opens": opens, "closes": closes})
-    timed = timed.withColumn("closes", closing_minute(F.col("opens"), F.col("closes")))
-    today = f"date, greatest(opens, 0), least(closes, {MINUTES_PER_DAY})"
-    tomorrow = f"date_add(date, 1), 0, closes - {MINUTES_PER_DAY}"
-    pieces = timed.selectExpr(*keys, f"stack(2, {today}, {tomorrow}) AS (date, start, end)")
-    return (
-        disjoint_pieces(pieces, [*keys, "date"])
-        .groupBy(*keys, "date")
-        .agg(
-            F.min("start").alias("opens_minute"),
-            F.max("end").alias("closes_minute"),
-            F.expr("int(sum(end - start)) AS open_minutes"),
-        )
-    )
+def _caseless(name: str) -> Column:
+    """Upper case after lower case, which also spells out both forms of the sharp s."""
+    return F.upper(F.lower(F.trim(name))).alias(name)
 
 
-def _calendar(places: DataFrame, holidays: DataFrame, first_date: datetime.date, last_date: datetime.date) -> DataFrame:
-    """Each ``state`` of the places with each ``date``, and whether that ``is_holiday`` there."""
-    named = F.struct(F.isnull("state").alias("everywhere"), folded("state").alias("state"))
-    listed = holidays.groupBy(F.col("holiday_date").alias("date")).agg(F.collect_set(named).alias("kept_in"))
-    is_holiday = F.exists("kept_in", lambda kept: kept["everywhere"] | (kept["state"] == F.col("state")))
-    every_date = F.explode(F.sequence(F.lit(first_date), F.lit(last_date)))
-    dates = places.select("state").distinct().withColumn("date", every_date)
-    return dates.join(listed, "date", "left").select("state", "date", or_false(is_holiday).alias("is_holiday"))
+def _with_holidays(rows: DataFrame, holidays: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+    """Add the ``holidays`` of each row's ``state`` between these dates."""
+    listed = holidays.where(F.col("holiday_date").between(first, last))
+    by_state = checkpoint(listed.groupBy(_caseless("state")).agg(F.collect_set("holiday_date").alias("holidays")))
+    nationwide = by_state.where("state IS NULL").select("holidays").scalar()
+    both = (F.coalesce(dates, F.array()) for dates in (nationwide, F.col("holidays")))
+    return attach(rows, by_state, ["state"]).withColumn("holidays", F.concat(*both))
 
 
-def _rules_by_date(places: DataFrame, calendar: DataFrame) -> DataFrame:
-    """For each text, state and date, the ``times`` and ``remark`` of the rules in force, if any."""
-    separated = F.regexp_replace(TEXT, _COMMA_BETWEEN_RULES, ";,")
-    written = F.filter(F.regexp_extract_all(separated, F.lit(_RULE_WITH_REMARKS), 0), lambda rule: rule.rlike(r"\S"))
-    is_readable = (F.size("rules") > 0) & F.forall("rules", lambda rule: rule["is_readable"])
+def _in_force(date: Column) -> Column:
+    """The last of the ``rules`` that matches a date, with the spans of those that it adds to; null if none does."""
 
-    def applies(rule: Column) -> Column:
-        in_season = (rule["months"] == "") | selects(rule["months"], MONTHS, F.month("date") - 1)
-        on_weekday = (rule["days"] == "") | selects(rule["days"], WEEKDAYS, F.weekday("date"))
-        return in_season & (on_weekday | (F.col("is_holiday") & rule["days"].contains("ph")))
+    def matches(rule: Column) -> Column:
+        as_holiday = F.array_contains("holidays", date) & (F.getbit(rule["days"], F.lit(_HOLIDAY_BIT)) == 1)
+        on_weekday = F.getbit(rule["days"], F.weekday(date)) == 1
+        return (F.getbit(rule["months"], F.month(date) - 1) == 1) & (on_weekday | as_holiday)
 
     def then(earlier: Column, rule: Column) -> Column:
-        both = rule.withField("times", F.concat_ws(",", earlier["times"], rule["times"]))
-        return F.when(rule["adds"] & ~rule["times"].isin(*_SHUT), both).otherwise(rule)
-
-    in_force = F.aggregate(F.filter("rules", applies), F.get("rules", -1), then)
-    remark = F.when(F.col("is_readable"), F.col("rule.remark")).otherwise(F.trim(TEXT))
-    texts = places.select(TEXT, "state").distinct().withColumn("rules", F.transform(written, _dated_rule))
-    return (
-        salted_join(checkpoint(texts.withColumn("is_readable", is_readable)), calendar, ["state"], is_wide=True)
-        .withColumn("rule", F.when(F.col("is_readable"), in_force))
-        .select(TEXT, "state", "date", "is_holiday", "is_readable", "rule.times", empty_to_null(remark).alias("remark"))
-    )
+        both = rule.withField("spans", F.concat(earlier["spans"], rule["spans"]))
+        return F.when(rule["adds"] & ~rule["is_shut"] & earlier.isNotNull(), both).otherwise(rule)
+
+    return F.aggregate(F.filter("rules", matches), F.get("rules", -1), then)
+
+
+def _open_spans(rule: Column, date: Column, midnight: int) -> Column:
+    """What falls within the day of the spans that a rule gives on a date which begins at minute ``midnight``."""
+    sunrise, sunset = sun_minutes(date)
+
+    def within_the_day(span: Column) -> Column:
+        opens, closes = (
+            F.when(span[end] == _SUNRISE, sunrise).when(span[end] == _SUNSET, sunset).otherwise(span[end])
+            for end in ("opens", "closes")
+        )
+        start, end = midnight + opens, midnight + closing_minute(opens, closes)
+        return F.struct(F.greatest(start, F.lit(0)).alias("start"), F.least(end, F.lit(MINUTES_PER_DAY)).alias("end"))
+
+    return F.coalesce(F.transform(rule["spans"], within_the_day), F.array())
+
+
+def _rules(lenient: bool) -> Column:
+    """The ``rules`` of a text, taken apart; null if it has none or any is unreadable."""
+    if lenient:
+        separated = F.regexp_replace(TEXT, _COMMA_BETWEEN_RULES, ";,")
+        written = F.regexp_extract_all(separated, F.lit(r'(?!\s)(?:"[^"]*+"|[^;\n])++'), 0)
+    else:
+        written = F.regexp_extract_all(TEXT, F.lit('(?! )(?:"[^"]*+"|[^;])++'), 0)
+
+    def if_readable(rules: Column) -> Column:
+        is_readable = F.forall(rules, lambda rule: rule["is_readable"])
+        return F.when((F.size(rules) > 0) & (is_readable | F.forall(rules, lambda rule: rule["is_remark"])), rules)
+
+    rules = F.transform(written, lambda rule: _dated_rule(F.trim(rule), lenient))
+    return F.transform(F.array(rules), if_readable)[0].alias("rules")
+
+
+def _dated_rule(written: Column, lenient: bool) -> Column:
+    """One rule, with a bit for each month and day that it names. Days without times or remark are open throughout."""
+    if lenient:
+        bare = F.regexp_replace(normalised(F.regexp_replace(written, f"^,|{_REMARK}", " ")), r"\s*-\s*", "-")
+        bare, form = F.trim(F.regexp_replace(bare, r"\s+", " ")), _LOOSE_RULE
+    else:
+        bare, form = normalised(F.regexp_replace(written, rf" {_REMARK}\z", "")), _DATED_RULE
+    months, days, times = (F.regexp_extract(bare, form, group) for group in (1, 2, 3))
+    remark = F.when(written.rlike(_REMARK), F.regexp_extract(written, _REMARK, 1))
+    is_all_day = times.isin("24/7", "open") | ((times == "") & remark.isNull())
+    spans = F.regexp_extract_all(F.when(is_all_day, _WHOLE_DAY).otherwise(times), F.lit(_LOOSE_SPAN), 0)
+
+    def bits(selector: Column, names: tuple[str, ...]) -> Column:
+        named = F.filter(F.lit(list(range(len(names)))), lambda at: (selector == "") | selects(selector, names, at))
+        return F.aggregate(named, F.lit(0), lambda mask, at: mask + F.call_function("shiftleft", F.lit(1), at))
+
+    def minutes(span: Column, side: int) -> Column:
+        time = F.substring_index(span, "-", side)
+        return F.when(time == "sunrise", _SUNRISE).when(time == "sunset", _SUNSET).otherwise(clock_minutes(time))
 
+    def in_minutes(span: Column) -> Column:
+        return F.struct(minutes(span, 1).alias("opens"), minutes(span, -1).alias("closes"))
 
-def _dated_rule(written: Column) -> Column:
-    """One rule taken apart. Days without times mean all day, unless a remark stands in for them."""
-    bare = F.regexp_replace(normalised(F.regexp_replace(written, f"^,|{_REMARK}", " ")), r"\s*-\s*", "-")
-    rule = F.regexp_replace(F.trim(F.regexp_replace(bare, r"\s+", " ")), "24/7$", _WHOLE_DAY)
-    months, days, times = (F.regexp_extract(rule, _DATED_RULE, group) for group in (1, 2, 3))
-    remark = F.regexp_extract(written, _REMARK, 1)
-    is_all_day = (times == "open") | (F.concat(times, remark) == "")
     return F.struct(
-        rule.rlike(_DATED_RULE).alias("is_readable"),
+        bare.rlike(form).alias("is_readable"),
+        matches_whole(written, _REMARK).alias("is_remark"),
         written.startswith(",").alias("adds"),
-        months.alias("months"),
-        days.alias("days"),
-        F.when(is_all_day, _WHOLE_DAY).otherwise(times).alias("times"),
+        times.isin(*_SHUT).alias("is_shut"),
+        bits(months, MONTHS).alias("months"),
+        (bits(days, WEEKDAYS) + days.contains("ph").cast("int") * (1 << _HOLIDAY_BIT)).alias("days"),
+        F.transform(spans, in_minutes).alias("spans"),
         remark.alias("remark"),
     )
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import tags
 from kerbside.functions.opening_hours import MINUTES_PER_WEEK
-from kerbside.functions.text import folded
-from kerbside.operators.intervals import disjoint_pieces
+from kerbside.operators.intervals import coverage, united
 from kerbside.operators.pois import POI_KEY
+from kerbside.operators.pooling import Wanted, pooled_pairs
 from kerbside.operators.schedules import TEXT, daily_hours, weekly_intervals
-from kerbside.operators.skew import attach, salted_join
-from kerbside.operators.spatial import POSITION, count_per_position, positions, radius_join
+from kerbside.operators.skew import attach
+from kerbside.operators.spatial import POSITION, count_per_position, positions, radius_join, radius_search
 from kerbside.plans.inputs import Inputs
 from kerbside.settings import SEARCH_RADIUS_M
 from kerbside.sources.scratch import checkpoint
@@ -28,7 +28,8 @@ def weekly_opening_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_open_hours(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """Tell how much of the week something is open near each site, and the longest wait.
 
-    ``false_24hr_pois`` counts the POIs that the quick round-the-clock guess gets wrong.
+    ``false_24hr_pois`` counts the POIs that the quick round-the-clock guess gets wrong. No pair is
+    stored, and in a crowd a whole pool of POIs brings the union of its hours.
     """
     inputs = Inputs(spark, data_dir)
     sites = inputs.site_positions()
@@ -39,53 +40,54 @@ def site_open_hours(spark: SparkSession, data_dir: str, radius_m: float = SEARCH
         F.collect_list(F.struct("start", "end")).alias("intervals"),
         F.expr(f"sum(end - start) = {MINUTES_PER_WEEK} AS never_closes"),
     )
-    with_hours = attach(stacks, weeks, [TEXT], "inner").drop(TEXT)
-    near = checkpoint(radius_join(positions(sites), with_hours, radius_m, is_wide=True).select(with_hours.columns))
-    counts = near.groupBy(*POSITION).agg(
-        F.expr("sum(pois) AS pois_with_hours"),
-        F.expr("sum(if(never_closes, pois, 0)) AS always_open_pois"),
-        F.expr("sum(if(open_24hr AND NOT never_closes, pois, 0)) AS false_24hr_pois"),
-    )
-    over_the_weekend = f"{MINUTES_PER_WEEK} - max(end) + min(start)"
-    cover = (
-        disjoint_pieces(near.select(*POSITION, F.inline("intervals")), POSITION)
-        .groupBy(*POSITION)
-        .agg(
-            F.expr("int(sum(end - start)) AS open_minutes"),
-            F.expr(f"greatest(max(gap), {over_the_weekend}) AS longest_gap_minutes"),
-        )
-    )
+    counts = {
+        "pois_with_hours": F.col("pois"),
+        "always_open_pois": F.expr("if(never_closes, pois, 0)"),
+        "false_24hr_pois": F.expr("if(open_24hr AND NOT never_closes, pois, 0)"),
+    }
+    with_hours = attach(stacks, weeks, [TEXT], "inner").withColumns(counts).select(*POSITION, *counts, "intervals")
+    any_open = united(F.flatten(F.collect_set("intervals")))
+    search = radius_search(positions(sites), with_hours, radius_m, is_wide=True)
+    near = pooled_pairs(search, Wanted(sums=list(counts), merged={"intervals": any_open}))
     return (
-        attach(sites, counts.join(cover, POSITION), POSITION)
-        .select(
-            "site_id", "pois_with_hours", "open_minutes", "longest_gap_minutes", "always_open_pois", "false_24hr_pois"
+        attach(sites, coverage(near, POSITION, list(counts), MINUTES_PER_WEEK), POSITION)
+        .fillna({"longest_gap": MINUTES_PER_WEEK, "covered": 0, **dict.fromkeys(counts, 0)})
+        .selectExpr(
+            "site_id",
+            "pois_with_hours",
+            "int(covered) AS open_minutes",
+            "longest_gap AS longest_gap_minutes",
+            "always_open_pois",
+            "false_24hr_pois",
         )
-        .fillna(MINUTES_PER_WEEK, "longest_gap_minutes")
-        .fillna(0)
     )
 
 
 def opening_hours_calendar(
-    spark: SparkSession, data_dir: str, first_date: datetime.date | None = None, last_date: datetime.date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first_date: datetime.date = datetime.date(2025, 1, 1),
+    last_date: datetime.date = datetime.date(2025, 12, 31),
+    lenient: bool = False,
 ) -> DataFrame:
-    """Tell for each site, date and nearby POI whether and when it is open.
+    """Tell for each site, date and nearby POI whether it is open, and for how many minutes.
 
-    Seasons, sunrise and sunset, quoted remarks, and the ``public_holidays`` of the site's state are
-    honoured; see ``operators.schedules.daily_hours``. The dates default to the first and the last on
-    which POIs were fetched.
+    Seasons, the sun at the site, quoted remarks, and the ``public_holidays`` of the site's state are
+    honoured; see ``operators.schedules.daily_hours``. ``is_open`` and ``open_minutes`` are null where
+    the hours are missing, unreadable or only a remark.
     """
-    inputs = Inputs(spark, data_dir)
-    day = "date_from_unix_date(int(floor(unix_seconds(fetched_at) / 86400)))"
-    span = (f"ifnull({end}({day}), current_date())" for end in ("min", "max"))
-    first_fetch, last_fetch = inputs.table("fetched_pois").selectExpr(*span).first()
-    first_date, last_date = first_date or first_fetch, last_date or last_fetch
     if last_date < first_date:
         raise ValueError(f"The calendar would end on {last_date}, before it begins on {first_date}")
-
-    sites = inputs.sites().select("site_id", *POSITION, F.coalesce(folded("state"), F.lit("")).alias("state"))
+    inputs = Inputs(spark, data_dir)
     pois = inputs.staged_pois(tags.tag(TEXT).alias(TEXT)).select(*POI_KEY, *POSITION, TEXT)
-    pairs, place = checkpoint(radius_join(sites, pois, SEARCH_RADIUS_M)), [*POI_KEY, "state"]
-    places = pairs.selectExpr(*place, TEXT, "near_lat AS lat", "near_lon AS lon").distinct()
-    hours = daily_hours(places, place, inputs.table("public_holidays"), first_date, last_date)
-    calendar = salted_join(hours, pairs.select("site_id", *place, "distance_m"), place)
-    return calendar.select("site_id", "date", *POI_KEY, "distance_m", *hours.drop("date", *place).columns)
+    pairs = radius_join(inputs.sites().select("site_id", "state", *POSITION), pois, SEARCH_RADIUS_M)
+    hours = daily_hours(pairs, ["site_id", *POI_KEY], inputs.table("public_holidays"), first_date, last_date, lenient)
+    return hours.selectExpr(
+        "site_id",
+        "date AS calendar_date",
+        *POI_KEY,
+        "is_holiday",
+        "open_minutes > 0 AS is_open",
+        "open_minutes",
+        "if(status = 'unknown', NULL, remark) AS remark",
+    )

@@ -1,17 +1,79 @@
+"""The calendar agrees with the weekly hours, and with hours worked out by hand."""
+
 from collections import Counter
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from kerbside.jobs import JOBS
-from tests.odd_tables import FETCHED_POIS
+from tests.odd_tables import FUEL, at, filed, node, site, write_table
 from tests.support import assert_same_rows, plain_rows
 
+# A Wednesday that is a holiday everywhere, the Thursday after, a Monday that is one in the site's state, a Sunday.
+DATES = [date(2025, 1, 1), date(2025, 1, 2), date(2025, 6, 9), date(2025, 6, 15)]
+UNKNOWN = [None] * 4
+
+# Made-up opening hours, with the open minutes on those dates, and the remark where there is one.
+HOURS = {
+    "24/7; PH off": [0, 1440, 0, 1440],
+    "PH off; 24/7": [1440] * 4,
+    "Su,PH 09:00–12:00,11:00-13:00": [240, 0, 240, 240],
+    "Tu 22:00-02:00; We 01:00-03:00,23:30-00:10": [210, 10, 0, 0],
+    "Dec 10:00-10:00": [600, 0, 0, 0],
+    "PH 20:00-01:00": [300, 60, 240, 0],
+    "Nov-Feb 24/7 ;; Jun Su 08:00-09:00;": [1440, 1440, 0, 60],
+    "closed": [0] * 4,
+    'Mo-We 09:00-10:00 "Ring; WAIT – ok"; Th closed ""': [(60, "Ring; WAIT – ok"), (0, ""), (60, "Ring; WAIT – ok"), 0],
+    ' "By appointment" ': [(None, "By appointment")] * 4,
+    'Mo 09:00-10:00; "or ring"': UNKNOWN,
+    'Mo 09:00-10:00"ring"': UNKNOWN,
+    "Mo-Sa 10:00-21:00, Su 11:00-21:00": UNKNOWN,
+    "Sa-PH 09:00-10:00": UNKNOWN,
+    "Jan,Jun 09:00-10:00": UNKNOWN,
+    "Mo 24/7": UNKNOWN,
+    "Mo  09:00-10:00": UNKNOWN,
+    "9-17": UNKNOWN,
+    " ; ": UNKNOWN,
+    None: UNKNOWN,
+}
+
+
+@pytest.fixture(scope="module")
+def calendar(spark, tmp_path_factory):
+    folder, berlin = tmp_path_factory.mktemp("hours"), {"lat": 52.52, "lon": 13.405}
+    pois = [node(n, at(n), FUEL | {"opening_hours": text}) for n, text in enumerate(HOURS)]
+    pois.append(node(99, berlin, FUEL | {"opening_hours": "sunrise-sunset; Su sunset-sunrise"}))
+    holidays = [(DATES[0], None), (DATES[0], "Elsewhere"), (DATES[2], " GROSSE AU"), (date(2024, 12, 31), "große au")]
+    write_table(folder, "charging_sites", [site("near", at(0), state="Große Au "), site("sunny", berlin, state=None)])
+    write_table(folder, "fetched_pois", filed("cluster_0", *pois))
+    write_table(folder, "public_holidays", [{"holiday_date": day, "state": state} for day, state in holidays])
+    rows = JOBS["opening_hours_calendar"](spark, str(folder)).collect()
+    assert len(rows) == 365 * len(pois)
+    return {(row.poi_id, row.calendar_date): row for row in rows}
+
+
+@pytest.mark.parametrize("poi_id, text", list(enumerate(HOURS)))
+def test_hours_worked_out_by_hand(calendar, poi_id, text):
+    for day, expected in zip(DATES, HOURS[text]):
+        minutes, remark = expected if isinstance(expected, tuple) else (expected, None)
+        is_open = None if minutes is None else minutes > 0
+        assert calendar[poi_id, day] == ("near", day, "fuel", "node", poi_id, day in DATES[::2], is_open, minutes, remark)
+
+
+def test_the_sun_is_that_of_the_site_and_one_without_a_state_has_the_nationwide_holidays(calendar):
+    assert [calendar[99, day].is_holiday for day in DATES] == [True, False, False, False]
+    # From 4:43 to 21:33 on Saturday; Sunday from sunset; Monday on from midnight until sunset.
+    minutes = [calendar[99, date(2025, 6, day)].open_minutes for day in (21, 22, 23)]
+    assert minutes == pytest.approx([1010, 147, 1293], abs=5)
+
 
 def test_in_an_ordinary_week_the_calendar_equals_the_weekly_hours(spark, sample_dir):
     weekly = Counter()
     for row in plain_rows(sample_dir, "weekly_opening_intervals"):
         weekly[row[:3]] += row.close_minute - row.open_minute
     calendar = JOBS["opening_hours_calendar"](spark, sample_dir, date(2031, 3, 10), date(2031, 3, 16))
-    totals = calendar.groupBy("site_id", "category", "type", "poi_id").agg({"open_minutes": "sum"}).collect()
+    totals = calendar.groupBy("site_id", "category", "type", "poi_id").agg(F.sum("open_minutes")).collect()
 
     assert_same_rows([row[:4] for row in totals], [row[:4] for row in plain_rows(sample_dir, "silver_build")])
     comparable = [row for row in totals if row[1:4] in weekly]
@@ -19,10 +81,8 @@ def test_in_an_ordinary_week_the_calendar_equals_the_weekly_hours(spark, sample_
     assert [row[4] for row in comparable] == [weekly[row[1:4]] for row in comparable]
 
 
-def test_the_calendar_spans_the_fetches_and_keeps_the_holidays_of_the_sites_state(spark, odd_dir):
-    days = JOBS["opening_hours_calendar"](spark, odd_dir).select("site_id", "date", "is_holiday").distinct().collect()
-    fetches = [row["fetched_at"].date() for row in FETCHED_POIS]
-    dates = {day.date for day in days}
-    assert (min(dates), max(dates), len(dates)) == (min(fetches), max(fetches), (max(fetches) - min(fetches)).days + 1)
+def test_a_site_keeps_the_holidays_of_its_state(spark, odd_dir, as_if_large):
+    calendar = JOBS["opening_hours_calendar"](spark, odd_dir, date(2025, 2, 1), date(2025, 2, 28))
+    days = calendar.where("is_holiday").select("site_id", F.day("calendar_date")).distinct().collect()
     for site_id, holidays in {"-first_": [24], "nobody": [24], "stack0": [24, 25]}.items():
-        assert sorted(day.date.day for day in days if day.site_id == site_id and day.is_holiday) == holidays
+        assert sorted(day for each, day in days if each == site_id) == holidays

@@ -44,7 +44,7 @@ def calendar(spark):
     places = spark.createDataFrame(rows, "place int, opening_hours string, state string, lat double, lon double")
     listed = [(GOOD_FRIDAY, None), (GOOD_FRIDAY, "North"), (SATURDAY, " NORTH"), (SUNDAY, "South")]
     holidays = spark.createDataFrame(listed, "holiday_date date, state string")
-    days = daily_hours(places, ["place"], holidays, MARCH_MONDAY, date(2025, 4, 20)).collect()
+    days = daily_hours(places, ["place"], holidays, MARCH_MONDAY, date(2025, 4, 20), lenient=True).collect()
     assert len(days) == 21 * len(texts)
     return {(texts[row.place], row.date): row[3:] for row in days}
 

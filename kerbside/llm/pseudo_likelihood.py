@@ -7,8 +7,11 @@ and the corpus counts give the token's share of it:
     P(token | context) = P(class | context) * count(token) / count(class)
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ _KINDS = CharMap(lambda char: 0 if char.isspace() else 1 if is_word_char(char) e
 
 # Class 0 lies beyond the ends of a text. The next are shared by ending, and the rest are single tokens.
 _ENDINGS = 255
+_ROUNDS_PER_EPOCH = 4
 _BATCH_TOKENS = 1024
 _BUNDLE_BYTES = 1 << 20
 _COUNTING_BYTES = 1 << 24
@@ -75,8 +79,12 @@ class MaskedModel:
     token_counts: DataFrame
 
 
-def tokenize(docs: DataFrame) -> DataFrame:
-    """Cut all texts into tokens once, for the passes of training and scoring. Returns a table of packed bundles."""
+def tokenize(docs: DataFrame, shard_bytes: int = 1 << 24) -> DataFrame:
+    """Cut all texts into tokens once, for the passes of training and scoring. Returns a table of packed bundles.
+
+    A hash of id and text deals the documents into shards of about ``shard_bytes``, and orders each shard.
+    What is trained on what, and in which order, so does not depend on how the input is partitioned.
+    """
 
     def bundle(chunk: pa.RecordBatch) -> Columns:
         chars = Chars.of(chunk["text"].to_pylist())
@@ -95,18 +103,19 @@ def tokenize(docs: DataFrame) -> DataFrame:
         }
 
     schema = "doc_ids array<bigint>, bounds array<bigint>, tokens binary, endings binary, uses binary"
-    bundles = gather(docs.select("doc_id", whole_text()), bundle, schema, _BUNDLE_BYTES)
-    return as_table(bundles.select(F.monotonically_increasing_id().alias("bundle"), "*"))
+    texts, lot = docs.select("doc_id", whole_text()), F.xxhash64("doc_id", "text")
+    [size] = texts.select(F.sum(F.octet_length("text") + 1)).first()
+    shards = _ROUNDS_PER_EPOCH * math.ceil((size or 1) / (_ROUNDS_PER_EPOCH * shard_bytes))
+    dealt = texts.repartitionById(shards, F.pmod(lot, F.lit(shards)).cast("int")).sortWithinPartitions(lot)
+    return as_table(gather(dealt, bundle, schema, _BUNDLE_BYTES).select(F.spark_partition_id().alias("shard"), "*"))
 
 
-def train_model(
-    corpus: DataFrame, network: Network = Network(), epochs: int = 1, averagings: int = 4, rate: float = 0.01
-) -> MaskedModel:
+def train_model(corpus: DataFrame, network: Network = Network(), epochs: int = 1, rate: float = 0.01) -> MaskedModel:
     """Count every token of a ``tokenize``d corpus, and train the network on every one of them ``epochs`` times.
 
-    An epoch takes the corpus in ``averagings`` shares. Every task trains on its part of a share,
-    from the same weights, and Spark averages the results by their tokens. The weights so depend a
-    little on the partitioning. Null and empty texts add nothing, and repeated rows count each time.
+    An epoch has four rounds, each over a quarter of the shards. Every shard of a round is trained on
+    from the same weights, and Spark averages the results by their tokens. Null and empty texts add
+    nothing, and repeated rows count each time.
     """
     if network.classes <= _ENDINGS:
         raise ValueError(f"The network must have over {_ENDINGS} classes")
@@ -120,9 +129,9 @@ def train_model(
         class_counts[[ending, own_class]] += -count, count
 
     own_class_tokens = np.array([row.token for row in commonest], np.int64)
-    weights, steps = network.initial_weights(class_counts), epochs * averagings
+    weights, steps = network.initial_weights(class_counts), epochs * _ROUNDS_PER_EPOCH
     for step in range(steps):
-        share = corpus.where(F.col("bundle") % averagings == step % averagings)
+        share = corpus.where(F.col("shard") % _ROUNDS_PER_EPOCH == step % _ROUNDS_PER_EPOCH)
         weights = _trained_on(share, network, weights, own_class_tokens, rate * (1 - step / steps))
     return MaskedModel(network, weights, own_class_tokens, class_counts, token_counts)
 
@@ -184,19 +193,20 @@ def _count_tokens(corpus: DataFrame) -> DataFrame:
 def _trained_on(
     share: DataFrame, network: Network, weights: np.ndarray, own_class_tokens: np.ndarray, rate: float
 ) -> np.ndarray:
-    """The average of the weights that the tasks reach, each on its own documents."""
+    """The average of the weights that are reached on each shard. A shard is one row group, so no scan splits it."""
 
     def train(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = (
-            (contexts, targets)
-            for rows in parts
-            for bundle in _Bundle.each_of(rows)
-            for _, contexts, targets in bundle.batches(bundle.classes(own_class_tokens), network.window)
-        )
-        trained, tokens = network.train(weights, examples, rate)
-        if tokens:
-            places = np.arange(len(trained))
-            yield pa.record_batch({"place": places, "weight": trained, "tokens": np.full(len(places), tokens)})
+        bundles = (each for rows in parts for each in zip(rows["shard"].to_pylist(), _Bundle.each_of(rows)))
+        for _, shard in groupby(bundles, itemgetter(0)):
+            examples = (
+                (contexts, targets)
+                for _, bundle in shard
+                for _, contexts, targets in bundle.batches(bundle.classes(own_class_tokens), network.window)
+            )
+            trained, tokens = network.train(weights, examples, rate)
+            if tokens:
+                places = np.arange(len(trained))
+                yield pa.record_batch({"place": places, "weight": trained, "tokens": np.full(len(places), tokens)})
 
     reached = share.mapInArrow(train, "place bigint, weight float, tokens bigint")
     mean = F.expr("sum(double(weight) * tokens) / sum(tokens) AS weight")

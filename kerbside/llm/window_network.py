@@ -8,7 +8,6 @@ root of a flat one. Activations have one column per token.
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 
@@ -115,7 +114,7 @@ class Network:
         slopes["steer"][:] = _product(back[1], in_group.T)
         both = np.add(*back, out=back[0])
         slopes["mix"][:], slopes["mix_bias"][:, 0] = _product(both, inputs), both.sum(axis=1)
-        cells = _cell_numbers(self.classes, self.embedding).take(contexts.ravel(), axis=0)
+        cells = np.arange(self.classes * self.embedding).reshape(self.classes, -1).take(contexts.ravel(), axis=0)
         slopes["embed"][:] = 0
         np.add.at(slopes["embed"].ravel(), cells.ravel(), (both.T @ layers["mix"]).ravel())
 
@@ -130,11 +129,6 @@ def _columns(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return table.take(numbers, axis=1, mode="wrap")
 
 
-@cache
-def _cell_numbers(rows: int, columns: int) -> np.ndarray:
-    return np.arange(rows * columns).reshape(rows, columns)
-
-
 def _rectified(values: np.ndarray) -> np.ndarray:
     return np.maximum(values, np.zeros(values.shape[1], values.dtype), out=values)
 

@@ -1,10 +1,14 @@
 """The masked model is a proper distribution, learns from both sides, and scores every token."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from kerbside.llm.flat import Chars, sequence_hashes
 from kerbside.llm.pseudo_likelihood import score_documents, tokenize, train_model
 from kerbside.llm.window_network import Network
 from tests.llm.samples import by_id, documents, numbered, prose, with_clashing_columns
@@ -18,7 +22,7 @@ def fluent(seed: int, phrases: int = 150) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_model(tokenize(documents(spark, map(fluent, range(900)))), averagings=2)
+    return train_model(tokenize(documents(spark, map(fluent, range(900)))))
 
 
 def test_the_gradient_matches_finite_differences():
@@ -60,6 +64,42 @@ def test_counts_fetched_by_join_give_the_same_scores(spark, model):
     assert joined == pytest.approx(shipped) and np.isfinite(shipped).all()
 
 
+def test_scores_equal_a_loop_over_the_tokens(spark, model):
+    network, counts = model.network, Counter(" ".join(map(fluent, range(900))).split())
+    chars, layers = Chars.of(list(counts), ending=""), network._layers(model.weights.astype(float))
+    own, endings = model.own_class_tokens.tolist(), dict(model.token_counts.select("token", "ending").collect())
+    hashes = sequence_hashes(chars.points, chars.bounds).view(np.int64).tolist()
+    classes = {word: 256 + own.index(each) if each in own else endings[each] for word, each in zip(counts, hashes)}
+
+    def log_chance(hidden: np.ndarray, layer: str, bias: np.ndarray, true: int) -> float:
+        scores = layers[layer] @ np.maximum(hidden, 0) + bias
+        return scores[true] - math.log(np.exp(scores).sum())
+
+    def log_likelihood(text: str) -> float:
+        words, total = re.findall(r"\w+", text), 0.0
+        padded = [0, 0, *map(classes.get, words), 0, 0]
+        for at, word in enumerate(words):
+            context, (group, member) = padded[at : at + 2] + padded[at + 3 : at + 5], divmod(classes[word], 32)
+            hidden = layers["mix"] @ layers["embed"][context].ravel() + layers["mix_bias"][:, 0]
+            total += log_chance(hidden, "group", layers["group_bias"][:, 0], group)
+            total += log_chance(hidden + layers["steer"][:, group], "member", layers["member_bias"][:, group], member)
+            total += math.log(counts[word] / sum(n for other, n in counts.items() if classes[other] == classes[word]))
+        return total
+
+    texts = [fluent(5000 + n, n) for n in range(12)] + [" ".join(sorted(counts)[:60])]
+    scores = by_id(score_documents(tokenize(documents(spark, texts)), model), "log_likelihood")
+    assert scores == pytest.approx(list(map(log_likelihood, texts)), rel=1e-4)
+
+
+def test_scores_do_not_depend_on_the_partitioning(spark):
+    def scores(partitions: int) -> list[float]:
+        corpus = tokenize(documents(spark, map(fluent, range(200))).repartition(partitions), shard_bytes=50_000)
+        assert corpus.select("shard").distinct().count() == 12
+        return by_id(score_documents(corpus, train_model(corpus)), "pseudo_perplexity")
+
+    assert scores(48) == pytest.approx(scores(1), rel=1e-3)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, " "), (None, "no id"), (3, "Hi, you!!"), (3, "Hi, you!!"), (4, fluent(0, 60_000))]
     docs = tokenize(with_clashing_columns(numbered(spark, rows)))

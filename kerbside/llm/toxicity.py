@@ -1,5 +1,6 @@
 """Toxicity scores from a weighted lexicon, matched with Aho-Corasick on text freed of disguises."""
 
+import math
 import unicodedata
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -50,6 +51,7 @@ _LATIN = {twin: letter for letter, twins in HOMOGLYPHS.items() for twin in twins
 _INVISIBLE = 0
 _STEM_LENGTHS = range(4, 9)
 _COUNTING_BYTES = 1 << 20
+_LEAST_SHARE = 1e-6
 
 
 def _plain(char: str) -> int:
@@ -155,19 +157,18 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTION_PHRASES,
-    max_terms: int = 5000,
     max_fit_rows: int = 100_000,
 ) -> Lexicon:
     """Learn terms and weights from the documents whose ``doc_id`` has a ``toxic`` flag in ``labels``.
 
-    Words and stems are counted over all of them, and the ``max_terms`` most clearly toxic become
-    the terms. Their weights are fitted on at most ``max_fit_rows`` distinct texts, drawn by hash.
+    Words and stems are counted over all of them, and every one that is significantly toxic becomes a
+    term. Their weights are fitted on at most ``max_fit_rows`` distinct texts, drawn by hash.
     A null flag is no label, and a document flagged both ways is toxic. Without toxic and clean
     examples the lexicon is empty.
     """
     flags = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
     examples = as_table(attach(docs.select("doc_id", "text"), flags, ["doc_id"], "inner").select("toxic", whole_text()))
-    terms = _telling_terms(examples, max_terms)
+    terms = _telling_terms(examples)
     if not terms:
         return Lexicon({}, exceptions=exceptions)
     matcher = _Matcher(terms, exceptions)
@@ -190,8 +191,13 @@ def learn_lexicon(
     return Lexicon({term: weight for term, weight in zip(terms, weights) if weight >= 1e-3}, power, exceptions)
 
 
-def _telling_terms(examples: DataFrame, most: int) -> list[str]:
-    """The words and stems that are mostly found in toxic texts, the least likely to be chance first."""
+def _telling_terms(examples: DataFrame) -> list[str]:
+    """The words and stems that are mostly found in toxic texts, more so than chance explains.
+
+    A term's log-likelihood ratio must pay for its weight by the Bayesian information criterion, and
+    make up ``_LEAST_SHARE`` of what all toxic uses could yield. So the test grows with the corpus,
+    and the number of terms that can pass it does not.
+    """
 
     def count(chunk: pa.RecordBatch) -> Columns:
         words = pc.split_pattern(pa.array(fold(chunk["text"].to_pylist())), " ")
@@ -224,7 +230,9 @@ def _telling_terms(examples: DataFrame, most: int) -> list[str]:
         for kind, uses in total.items()
     )
     telling = words.unionByName(stems).where("toxic >= 3 AND toxic > 2 * clean").withColumn("surprise", surprise)
-    return [row.term for row in telling.where("surprise > 3").orderBy(F.desc("surprise"), "term").take(most)]
+    attainable = total["toxic"] * math.log(sum(total.values()) / total["toxic"])
+    significant = telling.where(F.col("surprise") > max(math.log(examples.count()) / 2, _LEAST_SHARE * attainable))
+    return sorted(significant.select("term").toArrow()["term"].to_pylist())
 
 
 def _fit_weights(sample: pa.Table, terms: int, power: float, steps: int = 200) -> tuple[float, float, list[float]]:

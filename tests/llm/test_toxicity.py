@@ -1,6 +1,8 @@
 """Toxicity scores see through disguises, spare exceptions, and can be learnt from labels."""
 
 import math
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +33,35 @@ def test_matches_are_weighed_against_the_length(spark):
     assert by_id(scored, "terms")[0] == ["get lost", "idiot"]
 
 
+def test_scores_equal_those_of_a_naive_search(spark):
+    exceptions, undisguised = ["trash can", "idiot proof"], str.maketrans("10345lіоа", "ioeasiioa", "\u200b")
+
+    def naive_score(text: str) -> float:
+        found = re.findall(r"[\w\u200b]+", text.lower())
+        words, load = [word if word.isdigit() else word.translate(undisguised) for word in found], 0.0
+        for at in range(len(words)):
+            excused = any(" ".join(words[max(start, 0) : start + 2]) in exceptions for start in (at - 1, at))
+            for term, weight in LEXICON.weights.items():
+                wanted = term.translate(undisguised)
+                if f"{' '.join(words[at:])} ".startswith(wanted[:-1] if "*" in term else f"{wanted} ") and not excused:
+                    load += weight
+        return 1 - math.exp(-load / math.sqrt(len(words) or 1))
+
+    draw = random.Random(0)
+    words = "idiot 1d10t IDІОT idiots tr45h Trash tra\u200bsh can proof l0sers closer get lost 10 a fine day".split()
+    texts = ["".join(draw.choice(words) + draw.choice("  ,\n-") for _ in range(n % 40)) for n in range(400)]
+    scored = score_toxicity(documents(spark, texts), Lexicon(LEXICON.weights, exceptions=exceptions))
+    assert by_id(scored, "score") == pytest.approx(list(map(naive_score, texts)))
+
+
+def test_every_significant_term_is_learnt_however_many_there_are(spark):
+    insult = "translate(lpad(id % 6000, 4, '0'), '0123456789', 'bcdfghjkmn')"
+    text = f"if(id < 24000, {insult}, 'a b c d e f g h') || repeat(' ', id DIV 6000) AS text"
+    docs = spark.range(60_000).selectExpr("id AS doc_id", text)
+    lexicon = learn_lexicon(docs, docs.selectExpr("doc_id", "int(doc_id < 24000) AS toxic"))
+    assert len(lexicon.weights) == 6000
+
+
 def test_odd_rows_are_scored_and_filtered(spark):
     rows = [(1, None), (2, ""), (None, "idiot"), (3, "fine"), (3, "fine"), (4, prose(0, 200_000) + " idiot")]
     docs = with_clashing_columns(numbered(spark, rows))

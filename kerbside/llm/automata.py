@@ -13,10 +13,17 @@ from itertools import accumulate
 import numpy as np
 
 END = 0
+_ANY = -1
 
 # A state that fewer strings pass is too thinly attested to differ from any other.
 _FEWEST_VISITS = 8
 
+# Symbols with less than this share of a state's visits are taken for random draws.
+_COMMON_SHARE = 0.25
+
+_LOOK_AHEAD = 48
+_FEWEST_WALKERS = 16
+
 
 @dataclass(frozen=True)
 class Automaton:
@@ -26,11 +33,22 @@ class Automaton:
     follows: np.ndarray
 
     def log_likelihoods(self, strings: np.ndarray) -> np.ndarray:
-        """The log-probability of each of some strings that lie end to end, each closed by ``END``."""
-        follows = [[0, *moves[1:]] for moves in self.follows.tolist()]
-        walk = accumulate(strings.tolist(), lambda state, symbol: follows[state][symbol], initial=0)
-        steps = self.log_probs[np.fromiter(walk, np.int64, len(strings)), strings]
-        return np.add.reduceat(steps, np.flatnonzero(np.roll(strings, 1) == END))
+        """The log-probability of each of some strings that lie end to end, each closed by ``END``.
+
+        All strings advance together, a symbol at a time. The last few, which may be very long, would
+        not repay an array step each, and finish on their own.
+        """
+        starts, states = np.flatnonzero(np.roll(strings, 1) == END), np.zeros(len(strings), np.intp)
+        places = starts[strings[starts] != END]
+        while len(places) >= _FEWEST_WALKERS:
+            states[places + 1] = self.follows[states[places], strings[places]]
+            places += 1
+            places = places[strings[places] != END]
+        follows, ends = self.follows.tolist(), np.flatnonzero(strings == END)
+        for place, end in zip(places, ends[np.searchsorted(ends, places)]):
+            rest = [states[place], *strings[place:end].tolist()]
+            states[place : end + 1] = list(accumulate(rest, lambda state, symbol: follows[state][symbol]))
+        return np.add.reduceat(self.log_probs[states, strings], starts)
 
 
 @dataclass(eq=False)
@@ -49,10 +67,11 @@ def from_pair_counts(counts: np.ndarray) -> Automaton:
 def infer(strings: Iterable[Sequence[int]], symbols: int, significance: float = 0.01) -> Automaton:
     """Build the prefix tree of the strings, and merge the states whose futures do not differ significantly.
 
-    The most visited undecided state goes next. It joins the compatible state that predicts it best,
-    or becomes a state of the automaton.
+    Siblings are merged first. Then the most visited undecided state goes next. It joins the compatible
+    state that predicts it best, or becomes a state of the automaton.
     """
     states = [_prefix_tree(strings)]
+    _merge_siblings(states[0], significance)
     while undecided := _frontier(states):
         parent, symbol, child = max(undecided, key=lambda edge: edge[2].counts.total())
         if alike := [state for state in states if _compatible(state, child, significance)]:
@@ -74,23 +93,41 @@ def _prefix_tree(strings: Iterable[Sequence[int]]) -> _State:
     return root
 
 
+def _merge_siblings(root: _State, significance: float) -> None:
+    """Turn the compatible rare moves of each state into one move for ``_ANY`` symbol.
+
+    Random symbols would otherwise thin the tree out, until nothing behind them, such as a fixed
+    length or a separator, is attested often enough to be learnt.
+    """
+    waiting = [root]
+    while waiting:
+        state, merged = waiting.pop(), _State()
+        least_common = _COMMON_SHARE * state.counts.total()
+        for symbol in sorted(state.follows, key=state.counts.get):
+            if state.counts[symbol] < least_common and _compatible(merged, state.follows[symbol], significance):
+                _fold(merged, state.follows.pop(symbol))
+                state.follows[_ANY] = merged
+        waiting += state.follows.values()
+
+
 def _frontier(states: list[_State]) -> list[tuple[_State, int, _State]]:
     """The moves that lead from the states of the automaton into the rest of the tree."""
     return [(state, *move) for state in states for move in state.follows.items() if move[1] not in states]
 
 
 def _compatible(state: _State, subtree: _State, significance: float) -> bool:
-    """Whether every symbol's share stays within the Hoeffding bound, here and in all states that follow."""
+    """Whether every symbol's share stays within the Hoeffding bound, here and for ``_LOOK_AHEAD`` moves on."""
     scale = math.sqrt(math.log(2 / significance) / 2)
-    pairs = [(state, subtree)]
+    pairs = [(state, subtree, 0)]
     while pairs:
-        one, other = pairs.pop()
+        one, other, moves = pairs.pop()
         n, m = one.counts.total(), other.counts.total()
-        if min(n, m) >= _FEWEST_VISITS:
+        if min(n, m) >= _FEWEST_VISITS and moves <= _LOOK_AHEAD:
             gap = max(abs(one.counts[symbol] / n - other.counts[symbol] / m) for symbol in one.counts | other.counts)
             if gap > scale * (n**-0.5 + m**-0.5):
                 return False
-            pairs += [(one.follows[symbol], child) for symbol, child in other.follows.items() if symbol in one.follows]
+            shared = one.follows.keys() & other.follows.keys()
+            pairs += [(one.follows[symbol], other.follows[symbol], moves + 1) for symbol in shared]
     return True
 
 
@@ -117,8 +154,8 @@ def _smoothed(states: list[_State], symbols: int) -> Automaton:
     counts = np.array([[state.counts[symbol] for symbol in range(symbols)] for state in states], float)
     follows = np.full(counts.shape, counts.sum(axis=1).argmax())
     for number, state in enumerate(states):
-        for symbol, child in state.follows.items():
-            follows[number, symbol] = states.index(child)
+        for symbol, child in sorted(state.follows.items()):
+            follows[number, slice(None) if symbol == _ANY else symbol] = states.index(child)
     overall = counts.sum(axis=0) + 1 / symbols
     counts += np.maximum(np.count_nonzero(counts, axis=1), 1)[:, None] * overall / overall.sum()
     return Automaton(np.log(counts / counts.sum(axis=1, keepdims=True)), follows)

@@ -24,12 +24,16 @@ BASE_RULES = {
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 
-# A candidate is a long enough run of these characters. Each is the symbol of its place, counted from 1.
-ALPHABET = string.digits + string.ascii_letters + "+/_-"
-SHORTEST_CANDIDATE = 16
+# The characters and least length of an assigned credential. Each character is the symbol of its place, from 1.
+ALPHABET = string.digits + string.ascii_letters + "+/_.=-"
+SHORTEST_CANDIDATE = 12
+
+# UUIDs look as random as a credential, but only name things.
+HARMLESS = "(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
 _SYMBOLS = CharMap(lambda char: ALPHABET.find(char) + 1)
 _SYMBOL_COUNT = len(ALPHABET) + 1
+_DOT, _EQUALS = (ALPHABET.index(char) + 1 for char in ".=")
 
 
 @dataclass(frozen=True)
@@ -74,22 +78,24 @@ def learn_formats(
 def find_secrets(docs: DataFrame, formats: SecretFormats, min_log_odds: float = 25) -> DataFrame:
     """Add ``secrets``: spans with ``start``, ``end``, ``kind``, ``base`` and ``log_odds``, by start and kind.
 
-    Base spans are the whole matches of ``BASE_RULES``, and always stay. Every candidate is scored, and
-    is added as ``<kind>_format`` if that kind's automaton finds it likelier than the ordinary one by
-    ``min_log_odds``, unless a base span holds it already.
+    Base spans are the whole matches of ``BASE_RULES``, and always stay. A candidate is a long enough run
+    of the ``ALPHABET`` outside anything ``HARMLESS``, less a closing full stop, or a part of one between
+    ``.`` and ``=``. Each is scored, and is added as ``<kind>_format`` if that kind's automaton finds it likelier
+    than the ordinary one by ``min_log_odds``, unless it overlaps a likelier one or base spans cover it.
 
     Every row gives one row, also a repeated one or one without ``doc_id``. A null or empty text has no spans.
     """
 
     def find(texts: pa.Array) -> Columns:
-        chars = Chars.of(texts.to_pylist()).mapped(_SYMBOLS)
+        chars = _symbols_of(texts)
         spans: list[list[tuple]] = [[] for _ in texts]
-        covered = np.zeros(len(chars.points), bool)
+        covered, taken = np.zeros((2, len(chars.points)), bool)
         for text, kind, match in _base_matches(texts):
             spans[text].append((*match.span(), kind, True, None))
             covered[slice(*chars.bounds[text] + match.span())] = True
         for start, end, kind, log_odds in _likely_secrets(chars.points, formats, min_log_odds):
-            if not covered[start:end].all():
+            if not (covered[start:end].all() or taken[start:end].any()):
+                taken[start:end] = True
                 text = np.searchsorted(chars.bounds, start, side="right") - 1
                 spans[text].append((*(start, end) - chars.bounds[text], f"{kind}_format", False, log_odds))
         return {"secrets": [sorted(found, key=itemgetter(0)) for found in spans]}
@@ -98,31 +104,48 @@ def find_secrets(docs: DataFrame, formats: SecretFormats, min_log_odds: float =
     return annotate(docs, whole_text(), find, schema)
 
 
+def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
+    """The number of the text and the match. Arrow first picks the few texts worth reading."""
+    for text in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
+        for match in re.finditer(pattern, texts[text].as_py(), re.ASCII):
+            yield text, match
+
+
 def _base_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
-    """The number of the text, the kind and the match. Arrow first picks the few texts worth reading."""
     for kind, (pattern, least) in BASE_RULES.items():
-        for text in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            for match in re.finditer(pattern, texts[text].as_py(), re.ASCII):
-                if len(match[match.lastindex]) >= least:
-                    yield text, kind, match
+        for text, match in _matches(texts, pattern):
+            if len(match[match.lastindex]) >= least:
+                yield text, kind, match
+
+
+def _symbols_of(texts: pa.Array) -> Chars:
+    chars = Chars.of(texts.to_pylist()).mapped(_SYMBOLS)
+    for text, match in _matches(texts, HARMLESS):
+        chars.points[slice(*chars.bounds[text] + match.span())] = automata.END
+    return chars
 
 
 def _candidates(symbols: np.ndarray) -> np.ndarray:
-    runs = stretches(symbols != automata.END)
-    return runs[:, runs[1] - runs[0] >= SHORTEST_CANDIDATE]
+    """The starts and the ends of the candidates, which may overlap."""
+    in_alphabet = symbols != automata.END
+    whole, parts = stretches(in_alphabet), stretches(in_alphabet & (symbols != _DOT) & (symbols != _EQUALS))
+    whole[1] -= symbols[whole[1] - 1] == _DOT
+    starts, ends = np.hstack([runs[:, runs[1] - runs[0] >= SHORTEST_CANDIDATE] for runs in (whole, parts)])
+    return np.stack(np.divmod(np.unique(starts << 32 | ends), 1 << 32))
 
 
 def _likely_secrets(symbols: np.ndarray, formats: SecretFormats, min_log_odds: float) -> Iterator[tuple]:
-    """The start, end, likeliest kind and log-odds of each candidate that looks like a credential."""
+    """The start, end, likeliest kind and log-odds of each candidate that looks like a credential, best first."""
     if not formats.kinds:
         return
     starts, ends = _candidates(symbols)
     strings = symbols[ranges(starts, ends - starts + 1)]
+    strings[np.cumsum(ends - starts + 1) - 1] = automata.END
     log_odds = np.array([kind.log_likelihoods(strings) for kind in formats.kinds.values()])
     log_odds -= formats.ordinary.log_likelihoods(strings)
-    kinds = list(formats.kinds)
-    for run in np.flatnonzero(log_odds.max(axis=0) >= min_log_odds):
-        yield starts[run], ends[run], kinds[log_odds[:, run].argmax()], log_odds[:, run].max()
+    kinds, best = list(formats.kinds), log_odds.max(axis=0)
+    for run in sorted(np.flatnonzero(best >= min_log_odds), key=lambda run: -best[run]):
+        yield starts[run], ends[run], kinds[log_odds[:, run].argmax()], best[run]
 
 
 def _symbol_pairs(docs: DataFrame) -> np.ndarray:

@@ -2,14 +2,16 @@
 
 import hashlib
 import random
+import re
 import string
+import uuid
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import automata
-from kerbside.llm.secret_scan import BASE_RULES, find_secrets, labelled_credentials, learn_formats
+from kerbside.llm.secret_scan import ALPHABET, BASE_RULES, find_secrets, labelled_credentials, learn_formats
 from kerbside.llm.spans import span_report
 from tests.llm.samples import by_id, documents, numbered, prose, with_clashing_columns
 
@@ -54,6 +56,53 @@ def test_formats_can_be_learnt_from_a_table_of_credentials(spark):
     assert by_id(find_secrets(docs, formats), "secrets.kind") == [[], ["service_format"]]
 
 
+def test_short_credentials_and_those_with_dots_are_scored_whole(spark):
+    def code(seed: int) -> str:
+        return "Q7.{}.Z{}=".format(*random.Random(seed).choices(range(100, 1000), k=2))
+
+    docs = documents(spark, [prose(0, 50_000), f"It is {code(500)}."])
+    examples = spark.createDataFrame([("door", code(n)) for n in range(300)], "kind string, credential string")
+    _, [span] = by_id(find_secrets(docs, learn_formats(docs, examples)), "secrets")
+    assert span[:3] == (6, 18, "door_format")
+
+
+def test_spans_equal_those_of_plain_patterns_and_a_walk_by_hand(spark):
+    draw = random.Random(0)
+
+    def piece() -> str:
+        key, digest = service_key(draw.randrange(10**6)), f"{draw.getrandbits(128):032x}"
+        made_up = [f"token = {key}", key, f"x={key}.", f"{key}.{key}", digest, digest[:14], f"AKIA{digest.upper()}"]
+        return draw.choice([*made_up, f"id={uuid.UUID(digest)}", *(prose(draw.randrange(10**6), 30) for _ in range(4))])
+
+    texts = [" ".join(piece() for _ in range(n % 9)) for n in range(400)] + [str(uuid.UUID(int=draw.getrandbits(128)))]
+    docs = documents(spark, texts)
+    formats = learn_formats(docs, labelled_credentials(docs))
+
+    def walk(automaton: automata.Automaton, candidate: str) -> float:
+        state, total = 0, 0.0
+        for symbol in [*(ALPHABET.index(char) + 1 for char in candidate), 0]:
+            state, total = automaton.follows[state, symbol], total + automaton.log_probs[state, symbol]
+        return total
+
+    def spans(text: str) -> set[tuple]:
+        hits = [(kind, least, hit) for kind, (rule, least) in BASE_RULES.items() for hit in re.finditer(rule, text)]
+        found = {(*hit.span(), kind) for kind, least, hit in hits if len(hit.groups()[-1]) >= least}
+        covered, taken, scored = {at for start, end, _ in found for at in range(start, end)}, set(), []
+        bare = re.sub(r"\w{8}-\w{4}-\w{4}-\w{4}-\w{12}", " " * 36, text)
+        for match in [*re.finditer(r"[\w+/.=-]{11,}[\w+/=-]", bare), *re.finditer(r"[\w+/-]{12,}", bare)]:
+            chance, kind = max((walk(automaton, match[0]), kind) for kind, automaton in formats.kinds.items())
+            scored.append((walk(formats.ordinary, match[0]) - chance, *match.span(), f"{kind}_format"))
+        for against, start, end, kind in sorted(scored):
+            if against <= -25 and not covered.issuperset(range(start, end)) and taken.isdisjoint(range(start, end)):
+                found.add((start, end, kind))
+                taken.update(range(start, end))
+        return found
+
+    found = [{span[:3] for span in listed} for listed in by_id(find_secrets(docs, formats), "secrets")]
+    assert found == list(map(spans, texts)) and not found[-1]
+    assert sum(kind == "assign_format" for listed in found for *_, kind in listed) > 200
+
+
 def test_state_merging_recovers_a_small_grammar():
     draw = random.Random(0)
 

@@ -4,6 +4,7 @@ A chat service often logs the whole conversation again after every turn. Such sn
 copies, are recognised by rolling hashes of their turns, and only the longest is rendered.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from operator import add
 
@@ -15,14 +16,27 @@ from kerbside.operators.ordered import SLICE, SlicedWindow
 from kerbside.operators.skew import attach
 from kerbside.sources.scratch import as_table
 
+_MERGING_GROUPS = 32
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is its ``header``, in which ``%s`` is the role, its text and the ``footer``. The default is ChatML."""
+    """A turn is its ``header``, in which ``%s`` is the role, its text and the ``footer``. The default is ChatML.
+
+    The fixed parts of header and footer are markers, as are the ``reserved`` tokens.
+    """
 
     header: str = "<|im_start|>%s\n"
     footer: str = "<|im_end|>\n"
     trained_role: str = "assistant"
+    reserved: Sequence[str] = ("<|endoftext|>",)
+
+    def escaped(self, text: Column) -> Column:
+        """The text with the first character of every marker as a Unicode escape, so that it cannot forge a turn."""
+        for marker in filter(None, map(str.strip, [*self.header.split("%s"), self.footer, *self.reserved])):
+            first, *rest = (f"\\x{{{ord(char):x}}}" for char in marker)
+            text = F.regexp_replace(text, f"{first}(?={''.join(rest)})", rf"\\u{ord(marker[0]):04x}")
+        return text
 
 
 def maximal_turns(turns: DataFrame) -> DataFrame:
@@ -34,7 +48,8 @@ def maximal_turns(turns: DataFrame) -> DataFrame:
 
     Roles are trimmed and lower-cased, a null role is "unknown", and a null text is empty. Repeated
     rows count once. Turns without a number come last, and those with the same number go by a hash of
-    their content. Rows without ``conv_id`` form one conversation, which ranks last.
+    their content. Rows without ``conv_id`` form one conversation, which ranks last. Texts are compared
+    whole however long they are, and an empty table gives no rows.
     """
     role, text = F.coalesce(F.lower(F.trim("role")), F.lit("unknown")), F.coalesce("text", F.lit(""))
     tidy = turns.select(
@@ -45,35 +60,42 @@ def maximal_turns(turns: DataFrame) -> DataFrame:
         text.alias("text"),
     )
     identity = ["conversation", "place", "digest"]
-    prefixes = _with_prefix_hashes(tidy.select(identity).distinct())
+    prefixes = _with_prefix_hashes(tidy.groupBy(identity).agg((F.count("*") > 1).alias("is_repeated")))
 
     whole = prefixes.groupBy("conversation").agg(F.max_by("through", "position").alias("hash"))
-    distinct = whole.groupBy("hash").agg(F.min("conversation").alias("conversation"))
-    continued = prefixes.select(F.col("before").alias("hash")).distinct()
-    maximal = distinct.join(continued, "hash", "left_anti").select("conversation")
+    continued = prefixes.where("position > 1").select(F.col("before").alias("hash"), "conversation")
+    longer = _least_per_hash(continued).toDF("beginning", "longer")
+    maximal = _least_per_hash(whole).join(as_table(longer), F.expr("hash = beginning"), "left_anti").drop("hash")
 
-    kept = attach(prefixes.select(*identity, "position"), maximal, ["conversation"], "left_semi")
-    return attach(tidy, kept, identity, "inner").select("conversation.conv_id", "position", "role", "text")
+    kept = attach(prefixes.select(*identity, "position", "is_repeated"), maximal, ["conversation"], "left_semi")
+    filled = attach(tidy, kept, identity, "inner")
+    once = filled.where("NOT is_repeated").union(filled.where("is_repeated").distinct())
+    return once.select("conversation.conv_id", "position", "role", "text")
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 4096) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
+) -> DataFrame:
     """Render the ``maximal_turns`` as ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``.
 
-    The spans cover the text and footer of each turn of the trained role, for masking the loss. A
-    conversation is one row, with ``part`` 0, unless it has over ``turns_per_part`` turns; then its
-    parts in order make up its text, and none of them outgrows a task.
+    The spans cover the text and footer of each turn of the trained role, for masking the loss. Markers
+    in a text or role are escaped, and white space in a role becomes ``_``. No text is shortened.
+
+    A conversation is one row, with ``part`` 0. Where one could outgrow a task, give ``turns_per_part``;
+    its parts in order then make up its text. An empty table gives no rows.
     """
+    role = template.escaped(F.regexp_replace("role", r"(?U)\s+", "_"))
     rendered = maximal_turns(turns).select(
         "conv_id",
-        F.expr(f"(position - 1) div {turns_per_part} AS part"),
+        F.expr(f"(position - 1) div {turns_per_part}" if turns_per_part else "0L").alias("part"),
         F.struct(
             "position",
-            F.format_string(template.header, "role").alias("header"),
-            F.concat("text", F.lit(template.footer)).alias("body"),
+            F.format_string(template.header, role).alias("header"),
+            F.concat(template.escaped(F.col("text")), F.lit(template.footer)).alias("body"),
             (F.col("role") == template.trained_role).alias("trained"),
         ).alias("turn"),
     )
-    parts = rendered.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+    parts = rendered.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
     def span(turn: Column, end: Column) -> Column:
         return F.when(turn.trained, F.struct((end - F.length(turn.body)).alias("start"), end.alias("end")))
@@ -89,6 +111,12 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     )
 
 
+def _least_per_hash(rows: DataFrame) -> DataFrame:
+    """The least ``conversation`` of each ``hash``, merged in two steps, as a common hash comes from every task."""
+    least, group = F.min("conversation").alias("conversation"), F.spark_partition_id() % _MERGING_GROUPS
+    return rows.withColumn("group", group).groupBy("hash", "group").agg(least).groupBy("hash").agg(least)
+
+
 def _nulls_last(name: str) -> Column:
     """A key that is never null itself, and sorts null after every value."""
     return F.struct(F.isnull(name).alias("missing"), name)

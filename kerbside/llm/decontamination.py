@@ -7,20 +7,26 @@ wherever in its item the passage begins, and leaves few to align.
 """
 
 import math
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbside.llm.corpus import Columns, gather, keyed_texts, row_key, spare_name, whole_text
+from kerbside.llm.corpus import Columns, chunks, gather, keyed_texts, row_key, spare_name, stream, whole_text
 from kerbside.llm.flat import LOWER_CASE_WORDS, Chars, bounds_of, find, owners, ranges, window_hashes
 from kerbside.operators.skew import attach
-from kerbside.sources.scratch import as_table
+from kerbside.sources.scratch import as_table, measure
 
+_SECTION_FILE_BYTES = 1 << 26
+_TEXT_BYTES_AT_ONCE = 1 << 25
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 12
 _PASSAGES_PER_SECTION = 1 << 12
@@ -33,13 +39,18 @@ class LeakOptions:
 
     Every stretch of ``passage_chars`` in an item is a passage, and a shorter item is one as a whole.
     A passage may differ by ``error_rate`` edits per character; for a very short one the budget is
-    what still leaves one q-gram intact. Items under ``min_chars`` would match by chance, and are ignored.
+    what still leaves one q-gram intact. An item under ``min_chars`` must occur exactly, as whole words.
+
+    Such a short item can be an everyday phrase. It is *common*, and no leak, if more distinct texts
+    hold it than both ``common_texts`` and ``common_share`` of the documents.
     """
 
     error_rate: float = 0.1
     passage_chars: int = 100
     min_chars: int = 20
     q: int = 8
+    common_texts: int = 100
+    common_share: float = 0.001
 
     def __post_init__(self) -> None:
         if not (1 <= self.q <= self.min_chars <= self.passage_chars and 0 <= self.error_rate * self.q < 1):
@@ -52,45 +63,84 @@ def find_leaks(
     """A row for each document and benchmark item (``item_id``, ``text``) of which it holds a passage.
 
     ``doc`` is the document's ``row_key``, ``edits`` the fewest edits of any passage, and ``start`` and
-    ``end`` say about where in the original text the passages lie. Repeated rows count once, null
-    ids are ids like any other, and null or empty texts match nothing.
+    ``end`` say about where in the original text the passages lie. ``is_common`` marks the findings of a
+    common item. Repeated rows count once, null ids are ids like any other, and texts or items without
+    a letter or digit match nothing.
 
-    Documents are never shuffled. The benchmark is sent to them in blocks about as long as
-    ``passages_per_block`` passages laid end to end, with one scan for each block.
+    Documents are scanned once and never shuffled. Each task streams the stored benchmark past its
+    texts, in blocks about as long as ``passages_per_block`` passages laid end to end.
     """
-    sections = as_table(_sections(benchmark, options).distinct())
-    [length] = sections.select(F.sum(F.ceil(F.length("section") / options.passage_chars))).first()
-    blocks = math.ceil((length or 1) / passages_per_block)
-
-    def scan(block: int) -> DataFrame:
-        share = sections.where(F.pmod(F.xxhash64("item_id", "section"), F.lit(blocks)) == block).toArrow()
-        index = _PassageIndex(share["item_id"].combine_chunks(), share["section"].to_pylist(), options)
-        schema = "doc_id bigint, text_hash int, item_id bigint, edits int, start bigint, end bigint"
-        return as_table(gather(keyed_texts(docs), index.search, schema))
-
+    sections, seen = measure(_sections(benchmark, options).distinct()), Observation()
+    block_bytes = passages_per_block * options.passage_chars
+    files = _sent_to_executors(sections.frame, sections.size_bytes)
+    is_one_block = len(files) == 1 and sections.size_bytes < block_bytes and sections.rows <= passages_per_block
+
+    def blocks() -> Iterator[_Block]:
+        for file in files:
+            batches = pq.ParquetFile(SparkFiles.get(file)).iter_batches(passages_per_block, use_threads=False)
+            yield from (_Block(block, options) for block in chunks(batches, block_bytes))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for texts in [batches] if is_one_block else _windows(batches):
+            for block in blocks():
+                yield from map(block.search, chunks(texts))
+
+    schema = "doc_id bigint, text_hash int, item_id bigint, is_short boolean, edits int, start bigint, end bigint"
+    counted = keyed_texts(docs).observe(seen, F.count("*").alias("docs"))
+    found = as_table(stream(counted, search, schema)).withColumn("item", F.struct("item_id", "is_short"))
+    holders = measure(found.where("is_short").groupBy("item").agg(F.count_distinct("text_hash").alias("texts")))
+    most = max(options.common_texts, options.common_share * seen.get["docs"]) if holders.rows else 0
     return (
-        reduce(DataFrame.union, map(scan, range(blocks)))
+        found.join(holders.join_side, "item", "left")
         .groupBy(F.struct("doc_id", "text_hash").alias("doc"), "item_id")
-        .agg(F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(
+            *map(F.expr, ("min(edits) AS edits", "min(start) AS start", "max(end) AS end")),
+            F.every(F.coalesce("texts", F.lit(0)) > most).alias("is_common"),
+        )
     )
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
-    """Add ``contaminated``, and ``leaks`` with the findings of ``find_leaks``. Every row gives one row."""
-    key, found = spare_name(), spare_name()
-    leaks = F.sort_array(F.collect_list(F.struct("item_id", "edits", "start", "end")))
-    per_doc = find_leaks(docs, benchmark, options).groupBy(F.col("doc").alias(key)).agg(leaks.alias(found))
-    added = {"contaminated": F.col(found).isNotNull(), "leaks": F.coalesce(found, F.array())}
-    return attach(docs.withColumn(key, row_key()), per_doc, [key]).withColumns(added).drop(key, found)
+    """Add ``contaminated``, the findings of ``find_leaks`` as ``leaks``, and the ``common_items`` that were let pass.
+
+    Every row gives one row.
+    """
+    key, found, is_common = spare_name(), spare_name(), F.col("is_common")
+    kinds = {
+        "leaks": F.when(~is_common, F.struct("item_id", "edits", "start", "end")),
+        "common_items": F.when(is_common, F.col("item_id")),
+    }
+    listed = F.struct(*(F.sort_array(F.collect_list(each)).alias(name) for name, each in kinds.items()))
+    per_doc = find_leaks(docs, benchmark, options).groupBy(F.col("doc").alias(key)).agg(listed.alias(found))
+    added = {name: F.coalesce(F.col(found)[name], F.array()) for name in kinds}
+    marked = attach(docs.withColumn(key, row_key()), per_doc, [key])
+    return marked.withColumns({"contaminated": F.size(added["leaks"]) > 0, **added}).drop(key, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, unchanged."""
+    """The rows in which ``find_leaks`` finds nothing but common items, unchanged."""
     key = spare_name()
-    leaking = find_leaks(docs, benchmark, options).select(F.col("doc").alias(key)).distinct()
+    leaking = find_leaks(docs, benchmark, options).where("NOT is_common").select(F.col("doc").alias(key)).distinct()
     return attach(docs.withColumn(key, row_key()), leaking, [key], "left_anti").drop(key)
 
 
+def _sent_to_executors(rows: DataFrame, size_bytes: int) -> list[str]:
+    """Store rows in a few files that Spark hands to every executor, also to a later one, and name these."""
+    paths = as_table(rows.repartition(max(1, math.ceil(size_bytes / _SECTION_FILE_BYTES)))).inputFiles()
+    for path in paths:
+        rows.sparkSession.sparkContext.addFile(path)
+    return [path.rpartition("/")[2] for path in paths]
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Enough texts at a time to repay indexing every block for them."""
+    for first in batches:
+        window = [first]
+        while sum(batch.nbytes for batch in window) < _TEXT_BYTES_AT_ONCE and (further := next(batches, None)):
+            window.append(further)
+        yield window
+
+
 def _evened(texts: pa.Array) -> tuple[Chars, np.ndarray]:
     """The lower-case words of texts, each followed by a space, and each character's original offset."""
     chars = Chars.of(texts.to_pylist()).mapped(LOWER_CASE_WORDS)
@@ -106,7 +156,7 @@ def _sections(benchmark: DataFrame, options: LeakOptions) -> DataFrame:
     def cut(chunk: pa.RecordBatch) -> Columns:
         items, sections = [], []
         for item, text in zip(chunk["item_id"].to_pylist(), map(str.rstrip, _evened(chunk["text"])[0].strings())):
-            if len(text) >= options.min_chars:
+            if text:
                 starts = range(0, max(1, len(text) - overlap), step)
                 items += [item] * len(starts)
                 sections += [text[start : start + step + overlap] for start in starts]
@@ -127,6 +177,47 @@ def _combined(found: np.ndarray) -> np.ndarray:
     return np.stack([texts[heads], sections[heads], *least, np.maximum.reduceat(ends, heads)])
 
 
+class _Block:
+    """Some sections of the benchmark, ready to be sought."""
+
+    def __init__(self, sections: pa.RecordBatch, options: LeakOptions):
+        is_short = pc.less(pc.utf8_length(sections["section"]), options.min_chars)
+        long, short = sections.filter(pc.invert(is_short)), sections.filter(is_short)
+        self._item_ids, self._first_short = pa.concat_arrays([long["item_id"], short["item_id"]]), len(long)
+        self._passages = _PassageIndex(long["section"].to_pylist(), options)
+        self._phrases = ahocorasick.Automaton()
+        for number, phrase in enumerate(short["section"].to_pylist(), len(long)):
+            # Scripts with wide characters put no spaces between words.
+            before, after = ("" if unicodedata.east_asian_width(phrase[at]) == "W" else " " for at in (0, -1))
+            pattern = before + phrase + after
+            self._phrases.add_word(pattern, [*self._phrases.get(pattern, []), (number, len(phrase), len(after))])
+        self._phrases.make_automaton()
+
+    def search(self, chunk: pa.RecordBatch) -> Columns:
+        """A row for each document of a chunk and each section of which it holds a passage, within its budget."""
+        chars, origins = _evened(chunk["text"])
+        found = np.concatenate([self._exact_matches(chars), *self._passages.search(chars)], axis=1)
+        texts, sections, edits, starts, ends = _combined(found)
+        return {
+            "doc_id": chunk["doc_id"].take(texts),
+            "text_hash": chunk["text_hash"].take(texts),
+            "item_id": self._item_ids.take(sections),
+            "is_short": sections >= self._first_short,
+            "edits": edits,
+            "start": origins[starts],
+            "end": origins[ends - 1] + 1,
+        }
+
+    def _exact_matches(self, chars: Chars) -> np.ndarray:
+        found = [
+            (text, number, 0, chars.bounds[text] + last - spaces - length, chars.bounds[text] + last - spaces)
+            for text, evened in enumerate(chars.strings() if len(self._phrases) else [])
+            for last, phrases in self._phrases.iter(" " + evened)
+            for number, length, spaces in phrases
+        ]
+        return np.array(found, np.int64).reshape(-1, 5).T
+
+
 class _PassageIndex:
     """A hash table from q-grams to their offsets in one block of sections.
 
@@ -135,9 +226,8 @@ class _PassageIndex:
     wider than any edit budget. A run is some passages at consecutive offsets, sought in one band.
     """
 
-    def __init__(self, item_ids: pa.Array, sections: list[str], options: LeakOptions):
-        self._item_ids, self._q = item_ids, options.q
-        self._chars = Chars.of(sections, ending="")
+    def __init__(self, sections: list[str], options: LeakOptions):
+        self._chars, self._q = Chars.of(sections, ending=""), options.q
         lengths = np.diff(self._chars.bounds)
         self._sizes = np.minimum(lengths, options.passage_chars)
         self._last_offsets = lengths - self._sizes
@@ -155,22 +245,11 @@ class _PassageIndex:
         self._gram_offsets = ranges(0, grams)[order].astype(np.int32)
         self._slot_bounds = bounds_of(np.bincount(slots, minlength=1 << self._slot_bits)).astype(np.int32)
 
-    def search(self, chunk: pa.RecordBatch) -> Columns:
-        """A row for each document of a chunk and each section of which it holds a passage, within its budget."""
-        chars, origins = _evened(chunk["text"])
-        found = [np.zeros((5, 0), np.int64)]
+    def search(self, chars: Chars) -> Iterator[np.ndarray]:
+        """The text, section, edits, start and end of the passages that evened texts hold, a few at a time."""
         for shared in self._shared_grams(chars.points):
             for runs in _batches(self._per_text(chars, self._full_runs(*shared))):
-                found += [_combined(self._matches(chars, *some)) for some in _batches(self._hopeful(chars, runs))]
-        texts, sections, edits, starts, ends = _combined(np.concatenate(found, axis=1))
-        return {
-            "doc_id": chunk["doc_id"].take(texts),
-            "text_hash": chunk["text_hash"].take(texts),
-            "item_id": self._item_ids.take(sections),
-            "edits": edits,
-            "start": origins[starts],
-            "end": origins[ends - 1] + 1,
-        }
+                yield from (_combined(self._matches(chars, *some)) for some in _batches(self._hopeful(chars, runs)))
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         return (window_hashes(points, self._q) >> np.uint64(64 - self._slot_bits)).view(np.int64)

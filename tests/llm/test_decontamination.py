@@ -92,14 +92,43 @@ def test_a_passage_does_not_match_across_two_documents(spark):
     assert find_leaks(documents(spark, [item[:45], item[45:]]).coalesce(1), benchmark(spark, [item])).isEmpty()
 
 
+def test_short_items_are_found_exactly_and_on_word_bounds(spark):
+    items = ["What is 1273 * 4419?", "一二三四五六七八九十加起来是多少？", "what is 1273 4419"]
+    texts = ["So: WHAT is 1273*4419", "what is 1273 * 44190", "somewhat is 1273 4419", "请问一二三四五六七八九十加起来是多少呢"]
+    found = find_leaks(documents(spark, texts), benchmark(spark, items))
+    expected = [(0, 0, 4, 21), (0, 2, 4, 21), (3, 1, 2, 18)]
+    assert_same_rows(found.select("doc.doc_id", "item_id", "start", "end"), expected)
+
+
+def test_a_short_item_is_let_pass_and_reported_only_if_many_different_texts_hold_it(spark):
+    texts = [f"{prose(n, 5)} yes" for n in range(150)] + ["a rare answer"] * 150
+    flagged = flag_contaminated(documents(spark, texts), benchmark(spark, ["Yes.", "Rare answer"]))
+    counts = flagged.groupBy("contaminated", "leaks.item_id", "common_items").count()
+    assert_same_rows(counts, [(False, [], [0], 150), (True, [1], [], 150)])
+
+
+def test_documents_are_scanned_once_however_many_blocks_the_benchmark_has(spark):
+    items, scanned = [prose(n, 25) for n in range(60)], spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    docs = documents(spark, items).mapInArrow(counting, "doc_id bigint, text string")
+    found = find_leaks(docs, benchmark(spark, [*items, items[7].split()[0]]), passages_per_block=3)
+    assert_same_rows(found.select("doc.doc_id", "item_id"), [(7, 60), *((n, n) for n in range(60))])
+    assert scanned.value == len(items)
+
+
 def test_odd_rows_and_items(spark, either_size):
     item = prose(4, 25)
-    rows = [(1, None), (2, ""), (None, item), (None, "yes"), (3, item), (3, item), (3, "clean"), (5, "a " * 3000)]
-    docs = with_clashing_columns(numbered(spark, [*rows, (4, f"{prose(5, 200_000)} {item}")]))
+    rows = [(1, None), (2, ""), (None, item), (None, "eyes"), (6, "Yes!"), (3, item), (3, item), (3, "clean")]
+    docs = with_clashing_columns(numbered(spark, [*rows, (5, "a " * 3000), (4, f"{prose(5, 200_000)} {item}")]))
     items = numbered(spark, [(1, None), (2, ""), (3, "yes"), (None, item), (None, item), (4, "a " * 60)])
     kept = drop_contaminated(docs, items.withColumnRenamed("doc_id", "item_id"))
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text"), [(1, None), (2, ""), (None, "yes"), (3, "clean")])
+    assert_same_rows(kept.select("doc_id", "text"), [(1, None), (2, ""), (None, "eyes"), (3, "clean")])
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):

@@ -85,9 +85,15 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the lines and passages that occurred before, and say what was cut."""
+    total, in_lines = (
+        F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")
+        for spans in ("removed", "removed_lines")
+    )
     return repeats.remove_repeats(load(spark, data_dir, "documents")).select(
         "doc_id",
-        F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars"),
+        total.alias("removed_chars"),
+        in_lines.alias("line_chars"),
+        (total - in_lines).alias("excerpt_chars"),
         _listed("removed"),
         "text",
     )
@@ -96,7 +102,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the conversations as ChatML, leaving out copies and snapshots of longer ones."""
     rendered = chats.format_chats(load(spark, data_dir, "conversations"))
-    return rendered.select("conv_id", "part", "n_turns", "text", _listed("trained_spans"))
+    return rendered.select("conv_id", "n_turns", "text", _listed("trained_spans"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +114,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(leaks)) AS n_items",
         "array_join(leaks.item_id, ',') AS items",
         "array_min(leaks.edits) AS fewest_edits",
+        "array_join(common_items, ',') AS common_items",
     )
 
 

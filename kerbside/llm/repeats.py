@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import Columns, gather, keyed_texts, row_key, spare_name, whole_text, with_text
-from kerbside.llm.flat import CharMap, Chars, Words, ranges, scrambled, sequence_hashes, window_hashes
+from kerbside.llm.flat import SPACE, CharMap, Chars, Words, ranges, scrambled, sequence_hashes, window_hashes
 from kerbside.llm.spans import merged, replace_spans
 from kerbside.operators.skew import attach
 from kerbside.sources.scratch import as_table
 
 _LAST_RANK = 2**63 - 1
-_IS_SPACE = CharMap(str.isspace)
+_LOWER_CASE = CharMap(lambda char: SPACE if char.isspace() else ord(char.lower()[0]))
 
 Units = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -43,18 +43,20 @@ class RepeatOptions:
 
 
 def find_repeats(docs: DataFrame, options: RepeatOptions = RepeatOptions()) -> DataFrame:
-    """Every unit that occurred before: its ``doc`` (a ``row_key``), ``start``, ``end`` and ``source_id``.
+    """Every unit that occurred before: its ``doc`` (a ``row_key``), ``start``, ``end``, ``is_line`` and ``source_id``.
 
     Occurrences rank by ``doc_id``, null last, and then by offset; ``source_id`` is the document of the
-    first. Rows with one id tie, so they do not repeat each other. Case, punctuation and spacing are
-    ignored, but a line without words is compared by its signs. Blank lines stay. Units count as equal
-    if their 64-bit digests are.
+    first. Rows with one id tie, so they do not repeat each other. Only case and the amount of white
+    space are ignored: a word is whatever stands between spaces, signs included. Blank lines stay.
+    Units count as equal if their 64-bit digests are.
     """
 
     def cut(chunk: pa.RecordBatch) -> Columns:
         chars = Chars.of(chunk["text"].to_pylist())
-        words = Words.of(chars)
-        digests, starts, ends = map(np.concatenate, zip(_lines(chars, words), _excerpts(words, options)))
+        lowered = chars.mapped(_LOWER_CASE)
+        words = Words.runs(lowered, lowered.points != SPACE)
+        lines = _lines(chars, words)
+        digests, starts, ends = map(np.concatenate, zip(lines, _excerpts(words, options)))
         texts = np.searchsorted(chars.bounds, starts, side="right") - 1
         again = np.ones(len(texts), bool)
         again[np.unique(digests + scrambled(texts), return_index=True)[1]] = False
@@ -64,10 +66,11 @@ def find_repeats(docs: DataFrame, options: RepeatOptions = RepeatOptions()) -> D
             "digest": digests.view(np.int64),
             "start": starts - chars.bounds[texts],
             "end": np.minimum(ends, chars.bounds[texts + 1] - 1) - chars.bounds[texts],
+            "is_line": np.arange(len(texts)) < len(lines[0]),
             "again": again,
         }
 
-    schema = "doc_id bigint, text_hash int, digest bigint, start int, end int, again boolean"
+    schema = "doc_id bigint, text_hash int, digest bigint, start int, end int, is_line boolean, again boolean"
     units = as_table(gather(keyed_texts(docs), cut, schema))
     rank, firsts = F.coalesce("doc_id", F.lit(_LAST_RANK)), units.where("NOT again").drop("again")
     earliest = firsts.groupBy("digest").agg(F.min(rank).alias("source_id"), F.count("*").alias("uses"))
@@ -75,31 +78,31 @@ def find_repeats(docs: DataFrame, options: RepeatOptions = RepeatOptions()) -> D
     repeated = as_table(earliest.where("uses > 1").drop("uses"))
     later = firsts.join(repeated, "digest").where(rank > F.col("source_id"))
     within = units.where("again").drop("again").withColumn("source_id", F.col("doc_id"))
-    return later.unionByName(within).select(F.struct("doc_id", "text_hash").alias("doc"), "start", "end", "source_id")
+    doc = F.struct("doc_id", "text_hash").alias("doc")
+    return later.unionByName(within).select(doc, "start", "end", "is_line", "source_id")
 
 
 def remove_repeats(docs: DataFrame, options: RepeatOptions = RepeatOptions()) -> DataFrame:
     """Cut what ``find_repeats`` finds out of ``text``, and add its spans, as ``removed``, in the original offsets.
 
-    Every row gives one row, even if nothing is left of it, and repeated rows get the same result.
-    A null or empty text stays as it is.
+    ``removed_lines`` has just the spans that went as whole lines. Every row gives one row, even if nothing
+    is left of it, and repeated rows get the same result. A null or empty text stays as it is.
     """
-    key, found = spare_name(), spare_name()
-    spans = merged(F.sort_array(F.collect_set(F.struct("start", "end"))))
+    key, found, span = spare_name(), spare_name(), F.struct("start", "end")
+    kinds = {"removed": span, "removed_lines": F.when(F.col("is_line"), span)}
+    spans = F.struct(*(merged(F.sort_array(F.collect_set(each))).alias(name) for name, each in kinds.items()))
     per_doc = find_repeats(docs, options).groupBy(F.col("doc").alias(key)).agg(spans.alias(found))
-    marked = attach(docs.withColumn(key, row_key()), per_doc, [key]).withColumn("removed", F.coalesce(found, F.array()))
-    return with_text(marked, replace_spans(whole_text(), F.col(found), lambda span: F.lit(""))).drop(key, found)
+    marked = attach(docs.withColumn(key, row_key()), per_doc, [key])
+    marked = marked.withColumns({name: F.coalesce(F.col(found)[name], F.array()) for name in kinds})
+    return with_text(marked, replace_spans(whole_text(), F.col("removed"), lambda span: F.lit(""))).drop(key, found)
 
 
 def _lines(chars: Chars, words: Words) -> Units:
     """The digest, start and end of each line that is not blank. It includes its line break."""
     cuts = np.append(0, np.flatnonzero(chars.points == ord("\n")) + 1)
     bounds = np.searchsorted(words.starts, cuts)
-    wordless = ranges(cuts[:-1], np.where(np.diff(bounds) == 0, np.diff(cuts), 0))
-    signs = Chars(chars.points, cuts).only(wordless[_IS_SPACE(chars.points[wordless]) == 0])
-    digests = sequence_hashes(words.hashes, bounds) + sequence_hashes(signs.points, signs.bounds)
-    lines = np.flatnonzero(np.diff(bounds + signs.bounds))
-    return digests[lines], cuts[lines], cuts[lines + 1]
+    lines = np.flatnonzero(np.diff(bounds))
+    return sequence_hashes(words.hashes, bounds)[lines], cuts[lines], cuts[lines + 1]
 
 
 def _excerpts(words: Words, options: RepeatOptions) -> Units:

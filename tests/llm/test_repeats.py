@@ -22,11 +22,24 @@ def test_lines_are_removed_as_one_pass_in_order_would(spark, either_size):
 
 
 def test_short_lines_and_lines_of_signs_go_but_blank_lines_stay(spark):
-    texts = [f"Menu\n\nPage {n}\n \n* * *\nAll rights reserved" for n in range(30)] + ["---\n***\nmenu!\n---\n"]
+    texts = [f"Menu\n\nPage {n}\n \n* * *\nAll rights reserved" for n in range(30)] + ["---\n*  *\t*\n MENU\r\n---\n"]
     expected = [texts[0], *(f"\nPage {n}\n \n" for n in range(1, 30)), "---\n"]
     assert by_id(remove_repeats(documents(spark, texts)), "text") == expected
 
 
+def test_text_that_differs_in_a_sign_stays(spark):
+    sums = [" ".join(f"x{n} {sign}" for n in range(60)) for sign in "+-"]
+    texts = [f"Balance: 5\nx = a + b;\n{sums[0]}", f"Balance: -5\nx = a - b;\n{sums[1]}"]
+    assert by_id(remove_repeats(documents(spark, texts)), "text") == texts
+
+
+def test_cut_lines_are_reported_apart_from_cut_excerpts(spark):
+    passage = prose(0, 80)
+    result = remove_repeats(documents(spark, [f"Menu\n{passage}", f"Menu\nquoting {passage}"])).orderBy("doc_id")
+    _, copy = result.collect()
+    assert copy.removed_lines == copy.removed[:1] == [(0, 5)] and len(copy.removed) == 2
+
+
 def test_a_passage_is_caught_inside_a_line_or_wrapped_anew(spark):
     passages = [prose(n, 50) for n in range(40)]
     sources = [f"{prose(100 + n, 30)} {passage} {prose(200 + n, 9)}" for n, passage in enumerate(passages)]

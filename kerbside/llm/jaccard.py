@@ -4,6 +4,10 @@ Documents that agree on a band of their signatures are candidates. Each is place
 least candidate that it has, so a group of near copies mostly shares one cell and its texts are
 shuffled once, not once per band. Crowded cells are cut into blocks. Any two blocks that may hold a
 candidate pair meet, and those pairs are verified on their full n-gram sets.
+
+In a crowded cell, each member's full set is first compared with the cell's consensus. Those that
+differ so little from it that any two of them must be similar form its *core*. They are linked to
+each other by counting, without meeting, so a large group of close copies takes linear time.
 """
 
 import math
@@ -15,13 +19,25 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.corpus import Columns, annotate, row_key, spare_name, whole_text
-from kerbside.llm.flat import Chars, Words, bounds_of, lists, owners, ranges, scrambled, sequence_hashes, window_hashes
+from kerbside.llm.corpus import Columns, annotate, gather, row_key, spare_name, whole_text
+from kerbside.llm.flat import (
+    Chars,
+    Words,
+    bounds_of,
+    find,
+    lists,
+    owners,
+    ranges,
+    scrambled,
+    sequence_hashes,
+    window_hashes,
+)
 from kerbside.llm.links import Pairs, collapse_copies, tally_links, with_classes
-from kerbside.operators.skew import attach, first_per_group
+from kerbside.operators.skew import attach, first_per_group, top_per_group
 from kerbside.sources.scratch import as_table, checkpoint, measure
 
 _COLUMNS_AT_ONCE = 1 << 13
+_CONSENSUS_VOTERS = 9
 
 
 @dataclass(frozen=True)
@@ -89,30 +105,72 @@ def _classes(docs: DataFrame, options: JaccardOptions) -> DataFrame:
     rows = as_table(signed.select(rank.alias("rank"), "fingerprint", "n_words", "bands"))
     nodes = collapse_copies(rows, "n_words", "bands")
 
-    visits = _visits(nodes, options)
-    visitors = visits.where("cell = other_cell").select("node")
-    wanted = attach(nodes.select("node", "rank.doc", "copies"), visitors, ["node"], "left_semi")
-    their_texts = attach(texts, wanted, ["doc"], "inner").drop("doc").dropDuplicates(["node"])
-    tallies = tally_links(visits.join(their_texts, "node"), lambda meeting: _similar_pairs(meeting, options))
-    return with_classes(rows.select("rank", "fingerprint"), nodes, tallies)
-
-
-def _visits(nodes: DataFrame, options: JaccardOptions) -> DataFrame:
-    """Each node that has candidates, with its own block and every cell that holds one of them."""
-    load = F.greatest(F.col("n_words") / options.block_words, F.lit(1 / options.block_docs))
+    candidates = _candidates(nodes)
+    cells = candidates.groupBy("node").agg(F.min("least").alias("cell"))
+    load = F.greatest(F.col("n_words") / options.block_words, F.lit(1 / options.block_docs)).alias("load")
+    wanted = attach(nodes.select("node", "rank.doc", "copies", load), cells, ["node"], "inner")
+    members = as_table(attach(texts, wanted, ["doc"], "inner").drop("doc").dropDuplicates(["node"]))
+
+    cores = _cores(members, options)
+    marked = attach(members.select("node", "cell", "load"), cores.selectExpr("node", "true AS in_core"), ["node"])
+    visits = _visits(candidates, marked.selectExpr("node", "if(in_core, ~cell, cell) AS cell", "load"))
+    visitors = visits.join(members.select("node", "copies", "text"), "node")
+    met = tally_links(visitors, lambda meeting: _similar_pairs(meeting, options))
+    whole_cores = cores.groupBy("cell").agg(F.sum("copies").alias("all_copies"), F.min("node").alias("parent"))
+    counted = attach(cores, whole_cores, ["cell"]).selectExpr("node", "all_copies - copies AS links", "parent")
+    return with_classes(rows.select("rank", "fingerprint"), nodes, met.union(counted))
+
+
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``bucket`` that it shares with another, and the ``least`` node in that."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("size")).where("size > 1")
-    candidates = as_table(attach(members, shared.drop("size"), ["bucket"], "inner"))
+    return as_table(attach(members, shared.drop("size"), ["bucket"], "inner"))
 
-    cells = candidates.groupBy("node").agg(F.min("least").alias("cell"))
-    placed = attach(nodes.select("node", load.alias("load")), cells, ["node"], "inner")
+
+def _cores(members: DataFrame, options: JaccardOptions) -> DataFrame:
+    """The ``node``, ``cell`` and ``copies`` of the members of crowded cells that are in their cell's core.
+
+    Two sets that lack ``m`` of ``r`` consensus n-grams between them, and add ``e``, have a similarity
+    of at least ``(r - m) / (r + e)``. A member of the core uses up no more than half of that room.
+    """
+
+    def sets_of(texts: pa.Array) -> list[np.ndarray]:
+        grams, bounds = _grams(Words.of(Chars.of(texts.to_pylist())), options.words)
+        return list(map(np.unique, np.split(grams, bounds[1:-1])))
+
+    def vote(voters: pa.Table) -> pa.Table:
+        grams, votes = np.unique(np.concatenate(sets_of(voters["text"])), return_counts=True)
+        return pa.table({"cell": voters["cell"][:1], "consensus": [grams[2 * votes > len(voters)].tobytes()]})
+
+    def close_enough(chunk: pa.RecordBatch) -> Columns:
+        in_core = []
+        for grams, packed in zip(sets_of(chunk["text"]), chunk["consensus"].to_pylist()):
+            consensus = np.frombuffer(packed, np.uint64)
+            shared = np.count_nonzero(find(consensus, grams) < len(consensus))
+            used = len(consensus) - shared + options.threshold * (len(grams) - shared)
+            in_core.append(2 * used + 1e-6 < (1 - options.threshold) * len(consensus))
+        return {name: chunk[name].filter(in_core) for name in ("node", "cell", "copies")}
+
+    crowded = measure(members.groupBy("cell").agg(F.sum("load").alias("blocks")).where("blocks > 1"))
+    if not crowded.rows:
+        return members.select("node", "cell", "copies").limit(0)
+    crowds = members.join(crowded.join_side, "cell", "semi").select("node", "cell", "copies", "text")
+    voters = top_per_group(crowds, ["cell"], [F.xxhash64("node")], _CONSENSUS_VOTERS).groupBy("cell")
+    compared = attach(crowds, voters.applyInArrow(vote, "cell bigint, consensus binary"), ["cell"])
+    compared = compared.select("node", "cell", "copies", "consensus", "text")
+    return as_table(gather(compared, close_enough, "node bigint, cell bigint, copies bigint"))
+
+
+def _visits(candidates: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each node with its own block and every cell that it must meet. A core has a negative number, and skips itself."""
     sizes = placed.groupBy("cell").agg(F.ceil(F.sum("load")).alias("shards"))
     blocks = attach(placed.drop("load"), sizes, ["cell"]).withColumn("shard", F.expr("pmod(xxhash64(node), shards)"))
 
     housed = candidates.join(measure(blocks).join_side, "node")
     hosts = housed.selectExpr("bucket", "cell AS other_cell", "shards AS other_shards").distinct()
     visits = attach(housed, hosts, ["bucket"]).select("node", "cell", "shard", "other_cell", "other_shards")
-    return checkpoint(visits.distinct())
+    return checkpoint(visits.where("cell >= 0 OR cell != other_cell").distinct())
 
 
 def _grams(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,8 +5,9 @@ import random
 
 import pytest
 
+from kerbside.llm import jaccard
 from kerbside.llm.jaccard import JaccardOptions, drop_near_duplicates, jaccard_join
-from kerbside.llm.links import connected_roots
+from kerbside.llm.links import connected_roots, tally_links
 from tests.llm.samples import components, documents, numbered, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
@@ -47,6 +48,20 @@ def test_crowded_cells_lose_no_link_when_cut_into_blocks(spark, texts, as_if_lar
     assert_same_rows(jaccard_join(documents(spark, texts), JaccardOptions(block_docs=7)), all_pairs(texts))
 
 
+def test_a_large_group_of_close_copies_shuffles_each_text_only_a_few_times(spark, monkeypatch):
+    shuffled, draw, original, size = [], random.Random(1), prose(60, 300), 4000
+
+    def counting(visits, link):
+        shuffled.append(visits.groupBy().sum("other_shards").first()[0])
+        return tally_links(visits, link)
+
+    monkeypatch.setattr(jaccard, "tally_links", counting)
+    texts = [edited(original, 1, draw) for _ in range(size - 1)] + [edited(original, 5, draw)]
+    classes = jaccard_join(documents(spark, texts)).groupBy("class_id", "class_size", "n_links").count()
+    assert_same_rows(classes, [(0, size, size - 1, size)])
+    assert shuffled[0] < 2 * size
+
+
 @pytest.mark.parametrize("threshold, recall", [(0.8, 0.9999), (0.5, 0.99), (0.95, 0.9), (1.0, 0.999)])
 def test_the_banding_reaches_the_recall(threshold, recall):
     bands, rows = JaccardOptions(threshold=threshold, recall=recall).banding()

@@ -1,5 +1,6 @@
 """BPE agrees with the tokenizers library, and gives every text back."""
 
+import hashlib
 import os
 import random
 import string
@@ -11,8 +12,9 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbside.llm import bpe
+from kerbside.llm import bpe, queries
 from tests.llm.samples import numbered, prose, with_clashing_columns
+from tests.support import assert_same_rows
 
 AWKWARD = ["'s", "'", "'re", "'ll", "'S", "l", " ", "  ", "\n", "\t", "a", "aaa", "é", "1", "٣", "!", "😀", "\0", "\x1c"]
 AWKWARD += ["\x85", "\xa0", "<|endoftext|>", "<|"]
@@ -76,3 +78,13 @@ def test_null_and_unknown_ids_are_skipped(spark, tokenizer):
 
 def test_no_rows_give_no_rows(spark, tokenizer):
     assert bpe.encode_texts(numbered(spark, []), tokenizer).collect() == []
+
+
+def test_the_query_gives_the_digests_of_the_library_ids_and_text(spark, library, sample_dir):
+    def digests(text: str | None) -> tuple:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        both = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        return len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in both)
+
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
+    assert_same_rows(queries.bpe_round_trip(spark, sample_dir), [(doc.doc_id, *digests(doc.text)) for doc in docs])

@@ -47,7 +47,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     item, clean = prose(1000, 30), {n: prose(n, 60) for n in range(40)}
     toxic = {n: f"{prose(n, 60)} blorgh" for n in range(40, 60)}
     others = [(60, prose(40, 60)), (61, f"{clean[0]} too"), (62, f"{prose(62, 40)} {item}"), (63, "mail a@example.org")]
-    odd = [(1, clean[1]), (None, "no id"), (70, None), (71, "")]
+    odd = [(1, clean[1]), (None, "no id"), (70, None), (71, ""), (72, prose(72, 150_000))]
     folder = write_tables(
         spark,
         tmp_path,
@@ -61,9 +61,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         before, docs = docs.dtypes, spark.read.parquet(f"{folder}/{name}")
         counts.append(docs.count())
         assert docs.dtypes == before or name == "bpe"
-    assert counts == [48, 45, 44, 44, 44]
+    assert counts == [49, 46, 45, 45, 45]
+    assert_same_rows(docs.select("decoded").distinct(), [("mine",)])
 
-    kept = [*clean.items(), others[0], (63, "mail [EMAIL]"), (None, "no id"), (70, "")]
+    kept = [*clean.items(), others[0], (63, "mail [EMAIL]"), (None, "no id"), (70, ""), odd[-1]]
     expected = [(n, text, len(text), True) for n, text in kept]
     for result in (docs, corpus_pipeline.run(spark, folder)):
         decoded = bpe.decode_ids(result, bpe.Tokenizer.from_file())

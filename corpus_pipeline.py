@@ -3,7 +3,7 @@
 A stage takes the session, what the stage before it kept, and the folder of corpus tables. All but
 the last return the columns that they were given. Null and empty texts pass every filter, though as
 copies of each other only one of them remains. Rows without ``doc_id`` are judged by their text like
-any other, repeated rows become one, and no documents give no rows.
+any other, repeated rows become one, texts of any length are read whole, and no documents give no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm import bpe, decontamination, jaccard, pii, toxicity
-from kerbside.llm.corpus import load, whole_text
+from kerbside.llm.corpus import load, spare_name, whole_text
 from kerbside.llm.queries import corpus_lexicon
 from kerbside.session import start_session
 from kerbside.sources.scratch import as_table
@@ -41,9 +41,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, and ``lossless``: whether the ids decode to the text again."""
-    encoded = bpe.encode_texts(docs, bpe.Tokenizer.from_file(), decode_again=True)
-    return encoded.withColumn("lossless", F.col("decoded") == whole_text()).drop("decoded")
+    """Add ``token_ids`` and ``n_tokens``, and ``lossless``: whether the ids decode to the text again.
+
+    These replace input columns of the same names. All others stay as they are.
+    """
+    aside = spare_name()
+    encoded = bpe.encode_texts(docs.withColumnRenamed("decoded", aside), bpe.Tokenizer.from_file(), decode_again=True)
+    checked = encoded.withColumn("lossless", F.col("decoded") == whole_text())
+    return checked.drop("decoded").withColumnRenamed(aside, "decoded")
 
 
 STAGES = [

@@ -26,6 +26,9 @@ LATIN_LETTERS = r"[A-Za-zÀ-ÿ]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LETTER_GROUPS = 32
 
+# Blocks shrink so that every task gets some, but smaller ones than this would not repay their trie.
+_FEWEST_BLOCK_WORDS = 500
+
 # A subtree is named by a long with four bits for each of its counts.
 _MOST_UPPER_LEVELS = 15
 
@@ -34,7 +37,7 @@ _MOST_UPPER_LEVELS = 15
 class VariantOptions:
     """A word takes part with ``min_letters`` and ``min_count``, and yields to one ``dominance`` times as common.
 
-    A task holds about ``block_words`` words of the trie and eight times as many visitors.
+    A task holds up to about ``block_words`` words of the trie and eight times as many visitors.
     """
 
     min_letters: int = 5
@@ -95,6 +98,8 @@ def near_words(vocabulary: DataFrame, block_words: int = VariantOptions.block_wo
     The ``vocabulary`` has each ``word``, which is not empty, once, with its count ``n``.
     """
     size = measure(vocabulary.select("word", "n"))
+    tasks = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_words = min(block_words, max(size.rows // tasks, _FEWEST_BLOCK_WORDS))
     letters = size.frame.select(F.explode(F.split("word", "")).alias("letter")).groupBy("letter").count()
     by_use = sorted(letters.collect(), key=lambda row: (-row["count"], row.letter))
     groups = [by_use[first::_LETTER_GROUPS] for first in range(_LETTER_GROUPS)]

@@ -60,7 +60,7 @@ class Tokenizer:
         if model["type"] != "BPE" or definition["normalizer"] or not plain or splitter["add_prefix_space"]:
             raise ValueError("Only byte-level BPE without a normalizer or prefix space is supported")
 
-        vocabulary, letters = model["vocab"], _byte_letters()
+        vocabulary, letters = model["vocab"], byte_letters()
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         keys = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], np.int64)
         ranks = np.argsort(keys)
@@ -172,7 +172,7 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return annotate(rows, ids, lambda chunk: {"decoded": tokenizer.decode(chunk)}, "decoded string")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The character by which a vocabulary spells each byte: itself if printable, else one from U+0100 on."""
     spare = map(chr, range(256, 512))
     return [chr(byte) if chr(byte).isprintable() and byte != SPACE else next(spare) for byte in range(256)]

@@ -11,35 +11,34 @@ Shards go through Spark's own file writer, which names them ``.txt``. They so re
 that Spark does, and a task that is lost or repeated leaves nothing behind.
 """
 
-import hashlib
-import os
+import math
 import zlib
-from array import array
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
 import pyarrow.parquet as pq
-import tokenizers
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import bpe
 from kerbside.llm.corpus import Columns, chunks, stream, whole_text
 from kerbside.llm.flat import bounds_of, lists
+from kerbside.llm.id_encoder import WINDOW_BYTES, IdEncoder
 from kerbside.llm.token_shards import HEADER_BYTES, HEADER_FIELDS, INDEX_ENTRY, Codec, Decoder, Entry, pack_shards
 from kerbside.operators.ordered import SLICE, SlicedWindow
+from kerbside.session import parallelism
 from kerbside.sources.scratch import checkpoint, measure
 
-_TEXT_BYTES_AT_ONCE = 1 << 21
+# A task nearly fills one window of the encoder, as a larger one repeats fewer words.
+_TEXT_BYTES_PER_TASK = WINDOW_BYTES * 3 // 4
+_CHUNK_BYTES = 1 << 20
 _TOKENS_AT_ONCE = 1 << 20
 _DOCUMENTS_AT_ONCE = 1 << 13
-_REMEMBERED_WORDS = 600_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +54,7 @@ class StoreOptions:
     dictionary_bytes: int = 112_640
     sample_docs: int = 2000
     sample_doc_bytes: int = 8192
-    shard_bytes: int = 16 << 20
+    shard_bytes: int = 8 << 20
 
 
 def write_tokens(
@@ -69,16 +68,19 @@ def write_tokens(
     ignored, and an empty table gives an empty store.
     """
     spark = docs.sparkSession
-    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_TOKENIZER)
-    encoder = _Encoder(tokenizer_path, options.end_id)
-    samples = encoder.packed(_sample(docs, options), {})
-    codec = Codec.trained_on(samples, encoder.id_bytes, options.dictionary_bytes, options.level)
+    encoder = IdEncoder(tokenizer_path, options.end_id)
+    sample, text_bytes = _sample_and_size(docs, options)
+    codec = Codec.trained_on(list(encoder.packed([sample])), encoder.id_bytes, options.dictionary_bytes, options.level)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Entry]:
-        compressor, known_words = codec.compressor(options.level), {}
-        for chunk in chunks(batches, _TEXT_BYTES_AT_ONCE):
-            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.packed(chunk["text"].to_pylist(), known_words)):
-                yield doc_id, len(ids) // codec.id_bytes, compressor.compress(ids)
+        compressor, doc_ids = codec.compressor(options.level), deque()
+
+        def texts_of(chunk: pa.RecordBatch) -> list[str]:
+            doc_ids.extend(chunk["doc_id"].to_pylist())
+            return chunk["text"].to_pylist()
+
+        for ids in encoder.packed(map(texts_of, chunks(batches, _CHUNK_BYTES))):
+            yield doc_ids.popleft(), len(ids) // codec.id_bytes, compressor.compress(ids)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for first in batches:
@@ -88,7 +90,8 @@ def write_tokens(
 
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    stretches = max(parallelism(spark), math.ceil(text_bytes / _TEXT_BYTES_PER_TASK))
+    ordered = texts.repartitionByRange(stretches, *order).sortWithinPartitions(*order)
     packed = stream(ordered.select(F.spark_partition_id().alias("stretch"), "*"), shards, "shard binary")
     packed.select(F.col("shard").cast("string")).write.option("maxRecordsPerFile", 1).text(f"{path}/shards", "none")
     _catalog(spark, path).write.parquet(f"{path}/catalog.parquet")
@@ -150,52 +153,13 @@ class TokenReader:
         return pq.read_table(f"{self._root}/{name}.parquet", filesystem=self._files, filters=condition)
 
 
-class _Encoder:
-    """Turns texts into serialized ids with the tokenizers library.
-
-    A plain byte-level BPE merges only within words. The library is then asked once for each distinct
-    word, which gives the same ids several times faster. Any other tokenizer gets the whole texts.
-    """
-
-    def __init__(self, path: str, end_id: int):
-        self.sha256 = hashlib.sha256(Path(path).read_bytes()).hexdigest()
-        self._library = tokenizers.Tokenizer.from_file(path)
-        self._library.no_truncation()
-        self._library.no_padding()
-        self.id_bytes = 2 if max(end_id, *self._library.get_vocab().values()) < 1 << 16 else 4
-        self._end = end_id.to_bytes(self.id_bytes, "little")
-        try:
-            self._split = bpe.Tokenizer.from_file(path).split
-        except ValueError:
-            self._split = None
-
-    def packed(self, texts: list[str], known_words: dict[str, bytes]) -> list[bytes]:
-        """The ids of each text and the end id. ``known_words`` keeps a bounded number of words between calls."""
-        if not (self._split and texts):
-            return [ids + self._end for ids in self._encoded(texts)]
-        if len(known_words) > _REMEMBERED_WORDS:
-            known_words.clear()
-        words, bounds = self._split(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in known_words]
-        known_words.update(zip(new, self._encoded(new)))
-        pieces = pa.array(list(map(known_words.__getitem__, distinct)), pa.binary()).take(coded.indices)
-        return [ids + self._end for ids in pc.binary_join(lists(bounds, pieces), b"").to_pylist()]
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        code = "H" if self.id_bytes == 2 else "I"
-        encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(code, encoding.ids).tobytes() for encoding in encodings]
-
-
-def _sample(docs: DataFrame, options: StoreOptions) -> list[str]:
-    """The texts that the dictionary is trained on. They are thinned before they leave their tasks."""
-    drawn = docs.select(F.xxhash64("doc_id", "text").alias("lot"), whole_text()).where(
-        (F.pmod("lot", F.lit(max(docs.count(), 1))) < 2 * options.sample_docs)
-        & (F.octet_length("text") <= options.sample_doc_bytes)
-    )
-    return [row.text for row in drawn.distinct().orderBy("lot").take(options.sample_docs)]
+def _sample_and_size(docs: DataFrame, options: StoreOptions) -> tuple[list[str], int]:
+    """The texts that the dictionary is trained on, thinned before they leave their tasks, and the bytes of all."""
+    seen, size = Observation(), F.octet_length("text")
+    lots = docs.select(F.xxhash64("doc_id", "text").alias("lot"), whole_text()).observe(seen, F.sum(size).alias("bytes"))
+    is_drawn = F.pmod("lot", F.lit(max(docs.count(), 1))) < 2 * options.sample_docs
+    drawn = checkpoint(lots.where(is_drawn & (size <= options.sample_doc_bytes)))
+    return [row.text for row in drawn.distinct().orderBy("lot").take(options.sample_docs)], seen.get["bytes"] or 0
 
 
 def _shard_files(spark: SparkSession, path: str) -> DataFrame:

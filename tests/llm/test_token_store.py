@@ -14,7 +14,7 @@ import tokenizers
 import zstandard
 from pyspark.errors import PythonException
 
-from kerbside.llm import queries, token_store
+from kerbside.llm import id_encoder, queries
 from kerbside.llm.token_store import StoreOptions, TokenReader, read_checksums, read_tokens, write_tokens
 from tests.llm.samples import documents, numbered, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -78,7 +78,7 @@ def test_a_shard_can_be_read_by_its_description_and_the_dictionary_pays_off(corp
 
 
 def test_odd_rows(spark, tmp_path, monkeypatch, as_if_large):
-    monkeypatch.setattr(token_store, "_REMEMBERED_WORDS", 1)
+    monkeypatch.setattr(id_encoder, "WINDOW_BYTES", 1)
     rows = [(None, "no id"), (4, prose(0, 350_000)), (2, ""), (1, None), (3, "twice"), (3, "twice"), (5, "twice")]
     write_tokens(with_clashing_columns(numbered(spark, rows)), f"{tmp_path}/store")
     found = read_tokens(spark, f"{tmp_path}/store").toArrow().sort_by("start")

@@ -12,6 +12,7 @@ that Spark does, and a task that is lost or repeated leaves nothing behind.
 """
 
 import math
+import os
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -132,7 +133,7 @@ class TokenReader:
     """Fetches single documents of a store without Spark, as a training job or a viewer does."""
 
     def __init__(self, path: str):
-        self._files, self._root = pyarrow.fs.FileSystem.from_uri(path)
+        self._files, self._root = pyarrow.fs.FileSystem.from_uri(path if ":" in path else os.path.abspath(path))
         [manifest] = self._table("manifest").to_pylist()
         self._decoder = Decoder(Codec(manifest["dictionary"], manifest["id_bytes"]))
 

@@ -157,9 +157,10 @@ class TokenReader:
 def _sample_and_size(docs: DataFrame, options: StoreOptions) -> tuple[list[str], int]:
     """The texts that the dictionary is trained on, thinned before they leave their tasks, and the bytes of all."""
     seen, size = Observation(), F.octet_length("text")
-    lots = docs.select(F.xxhash64("doc_id", "text").alias("lot"), whole_text()).observe(seen, F.sum(size).alias("bytes"))
+    lots = docs.select(F.xxhash64("doc_id", "text").alias("lot"), whole_text())
     is_drawn = F.pmod("lot", F.lit(max(docs.count(), 1))) < 2 * options.sample_docs
-    drawn = checkpoint(lots.where(is_drawn & (size <= options.sample_doc_bytes)))
+    counted = lots.observe(seen, F.sum(size).alias("bytes"))
+    drawn = checkpoint(counted.where(is_drawn & (size <= options.sample_doc_bytes)))
     return [row.text for row in drawn.distinct().orderBy("lot").take(options.sample_docs)], seen.get["bytes"] or 0
 
 

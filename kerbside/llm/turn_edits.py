@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from kerbside.llm.corpus import Columns
-from kerbside.llm.flat import bounds_of, lists, owners, ranges
+from kerbside.llm.flat import bounds_of, lists, owners
 from kerbside.llm.least_paths import NO_ARC, Lattices
 
 DELETE, INSERT, KEEP, REROLE = b"DIKR"

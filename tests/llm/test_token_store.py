@@ -19,7 +19,8 @@ from kerbside.llm.token_store import StoreOptions, TokenReader, read_checksums,
 from tests.llm.samples import documents, numbered, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
-PIECES = ["'s", "'", "'ll", " ", "  ", "\n", "\t", "a", "Word", "é", "12", "!", "😀", "\0", "\xa0", "<|endoftext|>", "<|"]
+PIECES = ["'s", "'", "'ll", " ", "  ", "\n", "\t", "a", "Word", "é", "12", "!", "😀", "\0", "\xa0"]
+PIECES += ["<|endoftext|>", "<|"]
 
 
 def library_ids(texts, name="byte_bpe_50k.json", end_id=0) -> list[list[int]]:

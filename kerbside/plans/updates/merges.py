@@ -21,7 +21,7 @@ from kerbside.operators.spatial import POSITION
 from kerbside.plans.inputs import Inputs
 from kerbside.sources import schemas
 from kerbside.sources.files import save_table
-from kerbside.sources.scratch import as_table, checkpoint, measure, new_folder
+from kerbside.sources.scratch import as_table, checkpoint, new_folder
 from kerbside.sources.versioned import VersionedTable
 
 

@@ -99,6 +99,8 @@ class StreamJob(ABC):
         files = len(matching_paths(self.spark, f"{folder}/*.parquet"))
         return read_feed(self.spark, name, folder, math.ceil(files / batches))
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = (), part: str = VersionedTable.part) -> VersionedTable:
+    def table(
+        self, name: str, schema: str, keys: Sequence[str] = (), part: str = VersionedTable.part
+    ) -> VersionedTable:
         """One of the job's tables."""
         return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, keys, part)

@@ -65,7 +65,8 @@ def crowd_dir(spark, tmp_path_factory) -> str:
 
     sites = [site(f"s{n}", at(*10 * spot), operator_id="AB"[n % 2]) for n, spot in enumerate(site_spots)]
     pois = [
-        node(n, at(*10 * spot + (75 if n % 2 else 30, 0)), tags(n), uid=n % 2 or None) for n, spot in enumerate(poi_spots)
+        node(n, at(*10 * spot + (75 if n % 2 else 30, 0)), tags(n), uid=n % 2 or None)
+        for n, spot in enumerate(poi_spots)
     ]
     tables = {
         "charging_sites": sites,

@@ -58,7 +58,8 @@ def test_hours_worked_out_by_hand(calendar, poi_id, text):
     for day, expected in zip(DATES, HOURS[text]):
         minutes, remark = expected if isinstance(expected, tuple) else (expected, None)
         is_open = None if minutes is None else minutes > 0
-        assert calendar[poi_id, day] == ("near", day, "fuel", "node", poi_id, day in DATES[::2], is_open, minutes, remark)
+        key = "near", day, "fuel", "node", poi_id
+        assert calendar[poi_id, day] == (*key, day in DATES[::2], is_open, minutes, remark)
 
 
 def test_the_sun_is_that_of_the_site_and_one_without_a_state_has_the_nationwide_holidays(calendar):

@@ -107,10 +107,11 @@ def made_up_answer(draw: random.Random) -> str:
         {"type": "node", "id": n, "tags": {"name": draw.choice(names)}} if draw.random() < 0.7 else draw.choice(others)
         for n in range(draw.randint(0, 14))
     ]
-    body = json.dumps(entries, indent=draw.choice([None, 1]), ensure_ascii=False).replace("\n", "\r\n", draw.randint(0, 9))
+    body = json.dumps(entries, indent=draw.choice([None, 1]), ensure_ascii=False)
+    body = body.replace("\n", "\r\n", draw.randint(0, 9))
     if draw.random() < 0.5:
         at = draw.choice([0, len(body), draw.randrange(len(body)), max(body.find("{", draw.randrange(len(body))), 0)])
-        body = body[:at] + draw.choice(["", "{", "}", "[", "]", '"', ",", "7", "-", "\\"]) + body[at + draw.randint(0, 1) :]
+        body = body[:at] + draw.choice(["", *'{}[]",7-\\']) + body[at + draw.randint(0, 1) :]
     return body or " "
 
 
@@ -124,7 +125,8 @@ def test_a_file_gives_the_same_elements_and_quarantine_at_any_size(spark, tmp_pa
 
     def ingested(name: str) -> list[list[str]]:
         elements = ingest_answer_files(spark, f"{tmp_path}/in", f"{tmp_path}/{name}")
-        aside = (spark.read.parquet(f"{tmp_path}/{name}/quarantine/{each}.parquet") for each in ("entries", "responses"))
+        quarantine = f"{tmp_path}/{name}/quarantine"
+        aside = (spark.read.parquet(f"{quarantine}/{each}.parquet") for each in ("entries", "responses"))
         return [sorted(map(repr, table.collect())) for table in (elements, *aside)]
 
     whole = ingested("whole")

@@ -58,6 +58,11 @@ class Wanted:
         """What a pool tells of its points, and the aggregates that give it."""
         return {**{name: F.sum(name) for name in self.sums}, **self.merged}
 
+    @property
+    def any_point_bounds(self) -> bool:
+        """Whether the distance to any one point bounds that of all the nearest that are needed."""
+        return self.nearest == 1 and not self.unlike
+
 
 class _Pooled(NamedTuple):
     """The rows of a search, and each point with the ``merged`` values of every pool that stood in for it."""
@@ -165,7 +170,7 @@ def _descend(search: Search, visits: DataFrame, points: DataFrame, wanted: Wante
     points = with_curve_position(points.withColumns({name: F.struct(*wanted.per) for name in kind}), *NEAR_POSITION)
     numbered = SlicedWindow(tree, ["curve"]).row_number(points, "_number")
     leaves = numbered.withColumn("_pool", F.expr(f"shiftright(_number - 1, {_BITS_PER_LEVEL})"))
-    leaves, extent = observed_checkpoint(leaves.drop("curve", "_number"), "max(_pool) AS last")
+    leaves, extent = observed_checkpoint(leaves.drop("curve"), "max(_pool) AS last")
 
     opened = visits.selectExpr(
         "*",
@@ -196,6 +201,8 @@ def _levels(leaves: DataFrame, tree: Sequence[str], last_pool: int, wanted: Want
     if wanted.unlike:
         outline |= {"_min": F.min("_min"), "_max": F.max("_max")}
         below = below.withColumns(dict.fromkeys(("_min", "_max"), F.col(wanted.unlike[1])))
+    if wanted.any_point_bounds:
+        outline |= {name: F.min_by(name, "_number") for name in ("_number", *NEAR_POSITION)}
     levels = []
     while not levels or last_pool >> (_BITS_PER_LEVEL * (len(levels) - 1)):
         pools = below.groupBy(*tree, F.col("_pool").alias("_child"))
@@ -221,7 +228,8 @@ def _judged(met: DataFrame, search: Search, wanted: Wanted) -> DataFrame:
     if wanted.nearest:
         own = wanted.unlike[:1] if wanted.unlike else ()
         counts = F.expr(f"_min != {own[0]} OR _max != {own[0]}" if own else "true")
-        enough_within = F.when(counts & (F.col("_points") >= wanted.nearest), F.col("_far"))
+        bound = greatest_chord("_centre", point_box(*NEAR_POSITION)) if wanted.any_point_bounds else "_far"
+        enough_within = F.when(counts & (F.col("_points") >= wanted.nearest), F.expr(bound))
         per_centre = Window.partitionBy(*POSITION, *search.on, *own, *(["_kind"] if wanted.of_each_kind else []))
         met = met.withColumn("_bound", F.least("_bound", F.min(enough_within).over(per_centre)))
         opens |= counts & F.expr("_near <= _bound")

@@ -2,18 +2,53 @@
 
 The classes of the context are embedded and feed one hidden layer. The output is a softmax in two
 steps, first over groups of classes and then within the true group, which costs twice the square
-root of a flat one. Activations have one column per token.
+root of a flat one. Activations have one row per token.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 _FLOAT = np.float32
 
+# Within this distance of 0, exponentials and their sums are ordinary numbers in single precision.
+_SAFE_SCORE = 75
+
 Layers = dict[str, np.ndarray]
+Batch = tuple[np.ndarray, np.ndarray]
+Exponential = Callable[..., np.ndarray]
+
+
+def rough_exp(values: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """``np.exp`` within 3 %, in single precision: the exponent is written into the bits (Schraudolph, 1999)."""
+    np.multiply(values, 2**23 / math.log(2), out=out)
+    out += 2**23 * (127 - 0.0437)
+    np.copyto(out.view(np.int32).ravel(), out.ravel(), casting="unsafe")
+    return out
+
+
+class Workspace:
+    """Arrays that every batch and softmax uses again, so that they stay in the processor's cache."""
+
+    def __init__(self) -> None:
+        self._held: dict[tuple[str, np.dtype], np.ndarray] = {}
+
+    def array(self, name: str, dtype: np.dtype, *shape: int) -> np.ndarray:
+        """The array of this name, with whatever its last use left in it."""
+        size = math.prod(shape)
+        if (name, dtype) not in self._held or len(self._held[name, dtype]) < size:
+            self._held[name, dtype] = np.empty(size, dtype)
+        return self._held[name, dtype][:size].reshape(shape)
+
+    def rows(self, name: str, table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """``table[numbers]``. All numbers are in range; wrapping only spares NumPy a check and a copy."""
+        return table.take(numbers, 0, self.array(name, table.dtype, *numbers.shape, table.shape[1]), "wrap")
+
+    def product(self, name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``left @ right``."""
+        return np.matmul(left, right, out=self.array(name, left.dtype, len(left), right.shape[1]))
 
 
 @dataclass(frozen=True)
@@ -40,25 +75,34 @@ class Network:
         layers["group_bias"][:, 0], layers["member_bias"][:] = np.log(counts.sum(axis=1)), np.log(counts.T)
         return weights
 
-    def log_probs(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def log_probs(
+        self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray, space: Workspace | None = None
+    ) -> np.ndarray:
         """The log-probability of each target class, given the row of context classes beside it."""
-        _, heads = self._forward(self._layers(weights), contexts, targets)
-        return sum(np.log(chances.take(true) + 1e-30, dtype=float) for _, chances, true in heads)
-
-    def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        layers, space, chances = self._layers(weights), space or Workspace(), np.ones(len(targets))
+        _, mixed = self._mixed(layers, contexts, space)
+        for _, _, odds, true in self._softmaxes(layers, mixed, targets, space, np.exp):
+            chances *= odds.take(true) / _row_sums(odds) + 1e-30
+        return np.log(chances)
+
+    def gradient(
+        self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray, exp: Exponential = np.exp
+    ) -> np.ndarray:
         """The gradient of the targets' summed negative log-probability."""
         gradient = np.empty_like(weights)
-        self._backward(self._layers(weights), self._layers(gradient), contexts, targets)
+        self._backward(self._layers(weights), self._layers(gradient), (contexts, targets), Workspace(), exp)
         return gradient
 
-    def train(
-        self, weights: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
-    ) -> tuple[np.ndarray, int]:
-        """The weights after one RMSProp step per batch of contexts and targets, and the number of tokens seen."""
-        weights, gradient, squares, tokens = weights.copy(), np.empty_like(weights), np.zeros_like(weights), 0
-        layers, slopes = self._layers(weights), self._layers(gradient)
+    def train(self, weights: np.ndarray, batches: Iterable[Batch], rate: float) -> tuple[np.ndarray, int]:
+        """The weights after one RMSProp step per batch of contexts and targets, and the number of tokens seen.
+
+        The gradients use ``rough_exp``, whose error is far below the noise between batches. Scores never do.
+        """
+        weights = weights.astype(_FLOAT)
+        gradient, squares, tokens = np.empty_like(weights), np.zeros_like(weights), 0
+        layers, slopes, space = self._layers(weights), self._layers(gradient), Workspace()
         for step, (contexts, targets) in enumerate(batches, 1):
-            self._backward(layers, slopes, contexts, targets)
+            self._backward(layers, slopes, (contexts, targets), space, rough_exp)
             squares += (gradient * gradient + 1e-4 - squares) * (1 / min(step, 100))
             weights -= rate * gradient / np.sqrt(squares)
             tokens += len(targets)
@@ -82,60 +126,61 @@ class Network:
             layers[name] = weights[start : (start := start + math.prod(shape))].reshape(shape)
         return layers
 
-    def _forward(self, layers: Layers, contexts: np.ndarray, targets: np.ndarray) -> tuple:
-        """The inputs, and for each softmax its hidden layer, chances and true cells."""
-        group = targets.astype(np.intp) // self.groups
-        true_group, true_member = np.stack([group, targets - group * self.groups]) * len(group) + np.arange(len(group))
-        inputs = layers["embed"].take(contexts.ravel(), axis=0).reshape(len(targets), -1)
-        plain, steered = layers["mix"] @ inputs.T, _columns(layers["steer"], group)
-        plain += layers["mix_bias"]
-        steered += plain
-        group_scores = _product(layers["group"], _rectified(plain))
-        member_scores = _product(layers["member"], _rectified(steered))
-        return inputs, (
-            (plain, _softmax(group_scores, layers["group_bias"]), true_group),
-            (steered, _softmax(member_scores, _columns(layers["member_bias"], group)), true_member),
-        )
-
-    def _backward(self, layers: Layers, slopes: Layers, contexts: np.ndarray, targets: np.ndarray) -> None:
+    def _mixed(self, layers: Layers, contexts: np.ndarray, space: Workspace) -> tuple[np.ndarray, np.ndarray]:
+        """The embedded contexts, and what they feed into the hidden layer."""
+        inputs = space.rows("inputs", layers["embed"], contexts).reshape(len(contexts), -1)
+        mixed = space.product("mixed", inputs, layers["mix"].T)
+        mixed += space.rows("spare", layers["mix_bias"].T, np.zeros(len(contexts), np.intp))
+        return inputs, mixed
+
+    def _softmaxes(
+        self, layers: Layers, mixed: np.ndarray, targets: np.ndarray, space: Workspace, exp: Exponential
+    ) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each softmax its name, hidden layer, exponentiated scores and true cells, valid until the next."""
+        group, firsts = (targets // self.groups).astype(np.intp), np.arange(0, len(targets) * self.groups, self.groups)
+        steps = ("group", np.zeros(len(group), np.intp), group), ("member", group, targets - group * self.groups)
+        for name, bias_rows, true in steps:
+            if name == "member":
+                mixed += space.rows("spare", layers["steer"].T, group)
+            active = space.array("active", mixed.dtype, *mixed.shape)
+            active.view(np.uint8).fill(0)
+            scores = space.product("scores", np.maximum(mixed, active, out=active), layers[name].T)
+            scores += space.rows("spare", layers[f"{name}_bias"].T, bias_rows)
+            if max(scores.max(), -scores.min()) > _SAFE_SCORE:
+                np.maximum(scores - scores.max(axis=1, keepdims=True), -_SAFE_SCORE, out=scores)
+            yield name, active, exp(scores, out=scores), firsts + true
+
+    def _backward(self, layers: Layers, slopes: Layers, batch: Batch, space: Workspace, exp: Exponential) -> None:
         """Fill ``slopes`` with the gradient."""
-        inputs, heads = self._forward(layers, contexts, targets)
+        contexts, targets = batch
+        inputs, mixed = self._mixed(layers, contexts, space)
         back = []
-        for name, (active, errors, true) in zip(("group", "member"), heads):
+        for name, active, errors, true in self._softmaxes(layers, mixed, targets, space, exp):
+            errors *= 1 / _row_sums(errors)[:, None]
             errors.ravel()[true] -= 1
-            slopes[name][:] = _product(errors, active.T)
-            back.append(_product(layers[name].T, errors))
+            np.matmul(errors.T, active, out=slopes[name])
+            back.append(space.product("spare" if back else "back", errors, layers[name]))
             back[-1] *= active > 0
-        (_, group_errors, true_group), (_, member_errors, _) = heads
-        in_group = np.zeros_like(group_errors)
-        in_group.ravel()[true_group] = 1
-        slopes["group_bias"][:, 0] = group_errors.sum(axis=1)
-        slopes["member_bias"][:] = _product(member_errors, in_group.T)
-        slopes["steer"][:] = _product(back[1], in_group.T)
+            if name == "group":
+                slopes["group_bias"][:, 0] = _row_sums(errors.T)
+            else:
+                in_group = space.rows("active", np.eye(self.groups, dtype=errors.dtype), targets // self.groups)
+                slopes["member_bias"][:], slopes["steer"][:] = errors.T @ in_group, back[-1].T @ in_group
         both = np.add(*back, out=back[0])
-        slopes["mix"][:], slopes["mix_bias"][:, 0] = _product(both, inputs), both.sum(axis=1)
-        cells = np.arange(self.classes * self.embedding).reshape(self.classes, -1).take(contexts.ravel(), axis=0)
-        slopes["embed"][:] = 0
-        np.add.at(slopes["embed"].ravel(), cells.ravel(), (both.T @ layers["mix"]).ravel())
-
-
-def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """``left @ right``, a few rows at a time. BLAS multiplies pieces this small without copying them first."""
-    return (left.reshape(-1, math.gcd(len(left), 16), left.shape[1]) @ right).reshape(len(left), -1)
-
-
-def _columns(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    # All numbers are in range. Wrapping only spares the check, which would double the time.
-    return table.take(numbers, axis=1, mode="wrap")
+        slopes["mix"][:], slopes["mix_bias"][:, 0] = both.T @ inputs, _row_sums(both.T)
+        _add_by_number(space.product("inputs", both, layers["mix"]), contexts, slopes["embed"], space)
 
 
-def _rectified(values: np.ndarray) -> np.ndarray:
-    return np.maximum(values, np.zeros(values.shape[1], values.dtype), out=values)
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """The sum of each row, as a product: NumPy is slow to reduce many short rows."""
+    return values @ np.ones(values.shape[1], values.dtype)
 
 
-def _softmax(scores: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    scores += bias
-    scores -= scores.max(axis=0)
-    np.exp(scores, out=scores)
-    scores *= 1 / scores.sum(axis=0)
-    return scores
+def _add_by_number(values: np.ndarray, numbers: np.ndarray, totals: np.ndarray, space: Workspace) -> None:
+    """Set each row of ``totals`` to the sum of the rows of ``values`` with its number."""
+    totals[:] = 0
+    if totals.shape[1] % 2 == 0:
+        # Read as complex numbers, two cells are added in each step.
+        totals, values = (each.view(np.result_type(each, np.complex64)) for each in (totals, values))
+    cells = space.rows("cells", np.arange(totals.size).reshape(totals.shape), numbers)
+    np.add.at(totals.ravel(), cells.ravel(), values.ravel())

@@ -10,7 +10,7 @@ import pytest
 
 from kerbside.llm.flat import Chars, sequence_hashes
 from kerbside.llm.pseudo_likelihood import score_documents, tokenize, train_model
-from kerbside.llm.window_network import Network
+from kerbside.llm.window_network import Network, Workspace, rough_exp
 from tests.llm.samples import by_id, documents, numbered, prose, with_clashing_columns
 
 PHRASES = [prose(n, 3) for n in range(400)]
@@ -37,6 +37,37 @@ def test_the_gradient_matches_finite_differences():
     assert network.gradient(weights, contexts, targets) == pytest.approx(numeric, abs=1e-4)
 
 
+def test_the_rough_exponential_is_within_three_percent():
+    values = np.linspace(-75, 75, 100_001, dtype=np.float32)
+    assert np.abs(rough_exp(values, np.empty_like(values)) / np.exp(values) - 1).max() <= 0.03
+
+
+@pytest.mark.parametrize("spread", [0.3, 5])
+def test_the_rough_gradient_is_far_closer_than_that_of_another_batch(spread):
+    network, draw = Network(), np.random.default_rng(0)
+    weights = draw.normal(0, spread, len(network.initial_weights(np.ones(1024)))).astype(np.float32)
+    batch, other = ((draw.integers(0, 1024, (1024, 4)), draw.integers(0, 1024, 1024)) for _ in range(2))
+    exact = network.gradient(weights, *batch)
+    error, noise = network.gradient(weights, *batch, rough_exp) - exact, network.gradient(weights, *other) - exact
+    assert np.linalg.norm(error) < 0.02 * np.linalg.norm(noise)
+
+
+def test_a_workspace_carries_nothing_over_from_batch_to_batch():
+    network, draw, space = Network(), np.random.default_rng(0), Workspace()
+    weights = network.initial_weights(draw.integers(1, 99, network.classes)) + np.float32(0.01)
+    for size in (50, 7, 300, 1):
+        batch = draw.integers(0, network.classes, (size, 4)), draw.integers(0, network.classes, size)
+        assert network.log_probs(weights, *batch, space) == pytest.approx(network.log_probs(weights, *batch))
+
+
+@pytest.mark.parametrize("spread", [0.1, 30])
+def test_the_chances_of_all_classes_add_up_to_one_however_large_the_weights(spread):
+    network, draw = Network(groups=4), np.random.default_rng(0)
+    weights = draw.normal(0, spread, len(network.initial_weights(np.ones(16)))).astype(np.float32)
+    chances = np.exp(network.log_probs(weights, np.tile([3, 1, 4, 1], (16, 1)), np.arange(16)))
+    assert chances.sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_the_chances_of_all_tokens_in_one_context_add_up_to_one(spark, model):
     scores = score_documents(tokenize(documents(spark, sorted(set(" ".join(PHRASES).split())))), model)
     assert np.exp(by_id(scores, "log_likelihood")).sum() == pytest.approx(1, abs=0.01)
@@ -106,3 +137,9 @@ def test_odd_rows(spark):
     scores = {row.doc_id: row for row in score_documents(docs, train_model(docs)).collect()}
     assert {number: row.n_tokens for number, row in scores.items()} == {1: 0, 2: 0, None: 2, 3: 8, 4: 180_000}
     assert scores[1][2:] == (0, None) and all(scores[number].log_likelihood < 0 for number in (None, 3, 4))
+
+
+@pytest.mark.parametrize("texts", [[], ["", None]])
+def test_a_corpus_without_tokens(spark, texts):
+    corpus = tokenize(documents(spark, texts))
+    assert by_id(score_documents(corpus, train_model(corpus)), "n_tokens") == [0] * len(texts)

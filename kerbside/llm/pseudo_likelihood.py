@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import Columns, gather, whole_text
 from kerbside.llm.flat import CharMap, Chars, Words, find, is_word_char, lists, owners, scrambled
-from kerbside.llm.window_network import Network
-from kerbside.sources.scratch import as_table
+from kerbside.llm.window_network import Network, Workspace
+from kerbside.sources.scratch import as_table, new_folder
 
 _KINDS = CharMap(lambda char: 0 if char.isspace() else 1 if is_word_char(char) else 2)
 
@@ -54,15 +54,16 @@ class _Bundle:
         places = find(own_class_tokens, self.tokens)
         return np.where(places < len(own_class_tokens), places + _ENDINGS + 1, self.endings)
 
-    def batches(self, classes: np.ndarray, window: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Some of the uses, the classes on both sides of each, and its own. A batch mixes all the documents."""
-        spaced = np.arange(len(self.uses)) + window * (owners(self.bounds) + 1)
-        padded = np.zeros(len(self.uses) + window * len(self.bounds), np.int32)
-        padded[spaced] = classes.take(self.uses)
-        shifts, stride = np.r_[0, -window:0, 1 : window + 1][:, None], -(-len(self.uses) // _BATCH_TOKENS)
-        for batch in (slice(first, None, stride) for first in range(stride)):
-            around = padded.take(spaced[batch].copy() + shifts)
-            yield batch, np.ascontiguousarray(around[1:].T, np.intp), around[0]
+    def batches(self, classes: np.ndarray, window: int, mixed: bool) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Some of the uses, the classes on both sides of each, and its own. A ``mixed`` batch spans all documents."""
+        spaced = np.arange(len(self.uses)) + window * owners(self.bounds)
+        padded = np.zeros(len(self.uses) + window * len(self.bounds), np.min_scalar_type(classes.max(initial=0)))
+        targets = padded[window:][spaced] = classes.astype(padded.dtype).take(self.uses)
+        contexts = np.column_stack([padded[shift:].take(spaced) for shift in range(2 * window + 1) if shift != window])
+        count = -(-len(self.uses) // _BATCH_TOKENS)
+        for number in range(count):
+            batch = slice(number, None, count) if mixed else slice(number * _BATCH_TOKENS, (number + 1) * _BATCH_TOKENS)
+            yield batch, contexts[batch].astype(np.intp), targets[batch].astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,7 @@ def tokenize(docs: DataFrame, shard_bytes: int = 1 << 24) -> DataFrame:
 
     A hash of id and text deals the documents into shards of about ``shard_bytes``, and orders each shard.
     What is trained on what, and in which order, so does not depend on how the input is partitioned.
+    The table is partitioned by the ``round`` of training that reads a shard.
     """
 
     def bundle(chunk: pa.RecordBatch) -> Columns:
@@ -107,7 +109,11 @@ def tokenize(docs: DataFrame, shard_bytes: int = 1 << 24) -> DataFrame:
     [size] = texts.select(F.sum(F.octet_length("text") + 1)).first()
     shards = _ROUNDS_PER_EPOCH * math.ceil((size or 1) / (_ROUNDS_PER_EPOCH * shard_bytes))
     dealt = texts.repartitionById(shards, F.pmod(lot, F.lit(shards)).cast("int")).sortWithinPartitions(lot)
-    return as_table(gather(dealt, bundle, schema, _BUNDLE_BYTES).select(F.spark_partition_id().alias("shard"), "*"))
+    shard, path = F.spark_partition_id(), new_folder(docs.sparkSession, "bundles")
+    bundles = gather(dealt, bundle, schema, _BUNDLE_BYTES)
+    bundles = bundles.select((shard % _ROUNDS_PER_EPOCH).alias("round"), shard.alias("shard"), "*")
+    bundles.sortWithinPartitions("round", F.monotonically_increasing_id()).write.partitionBy("round").parquet(path)
+    return docs.sparkSession.read.schema(bundles.schema).parquet(path).select(bundles.columns)
 
 
 def train_model(corpus: DataFrame, network: Network = Network(), epochs: int = 1, rate: float = 0.01) -> MaskedModel:
@@ -131,7 +137,7 @@ def train_model(corpus: DataFrame, network: Network = Network(), epochs: int = 1
     own_class_tokens = np.array([row.token for row in commonest], np.int64)
     weights, steps = network.initial_weights(class_counts), epochs * _ROUNDS_PER_EPOCH
     for step in range(steps):
-        share = corpus.where(F.col("shard") % _ROUNDS_PER_EPOCH == step % _ROUNDS_PER_EPOCH)
+        share = corpus.where(F.col("round") == step % _ROUNDS_PER_EPOCH)
         weights = _trained_on(share, network, weights, own_class_tokens, rate * (1 - step / steps))
     return MaskedModel(network, weights, own_class_tokens, class_counts, token_counts)
 
@@ -150,13 +156,14 @@ def score_documents(corpus: DataFrame, model: MaskedModel, max_shipped_tokens: i
     shipped = model.token_counts.where(is_common).select("token", "count").toArrow().sort_by("token")
     common, log_counts = shipped["token"].to_numpy(), np.log(np.append(shipped["count"].to_numpy(), 1))
     log_class_counts = np.log(np.where(model.class_counts > 0, model.class_counts, model.class_counts.sum() + 1))
+    space = Workspace()
 
     def score(row: pa.RecordBatch) -> Columns:
         [bundle] = _Bundle.each_of(row)
         classes, places = bundle.classes(own_class_tokens), find(common, bundle.tokens)
         log_probs = (log_counts[places] - log_class_counts[classes])[bundle.uses]
-        for batch, contexts, targets in bundle.batches(classes, network.window):
-            log_probs[batch] += network.log_probs(weights, contexts, targets)
+        for batch, contexts, targets in bundle.batches(classes, network.window, mixed=False):
+            log_probs[batch] += network.log_probs(weights, contexts, targets, space)
         rare = np.flatnonzero((places == len(common))[bundle.uses])
         return {
             "doc_id": row["doc_ids"].flatten(),
@@ -201,7 +208,7 @@ def _trained_on(
             examples = (
                 (contexts, targets)
                 for _, bundle in shard
-                for _, contexts, targets in bundle.batches(bundle.classes(own_class_tokens), network.window)
+                for _, contexts, targets in bundle.batches(bundle.classes(own_class_tokens), network.window, mixed=True)
             )
             trained, tokens = network.train(weights, examples, rate)
             if tokens:

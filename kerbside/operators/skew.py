@@ -1,5 +1,6 @@
 """Joins and per-group picks that hold up when one key owns a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -14,6 +15,9 @@ from kerbside.sources.scratch import Measured, measure
 
 ROWS_PER_SHARD = 1024
 
+# A Bloom filter is a table of 64-bit words. At this load it lets about 3 % of absent keys through.
+_KEYS_PER_WORD, _BITS_PER_KEY, _BYTES_PER_WORD = 8, 4, 24
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str = "rank"
@@ -59,6 +63,27 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(measure(per_key).join_side, list(keys), how)
 
 
+def attach_to_few(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``attach`` for bulky rows, most of which have no key in ``per_key``.
+
+    Where the values are too large to broadcast, a Bloom filter of their keys may still fit, at three
+    bytes a key. Only the rows that pass it are then shuffled. The result is the same either way.
+    """
+    values = measure(per_key)
+    hash_alike = rows.select(*keys).dtypes == per_key.select(*keys).dtypes
+    if hash_alike and values.rows and not values.fits_broadcast:
+        digest, words = F.xxhash64(*keys), math.ceil(values.rows / _KEYS_PER_WORD)
+        places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+        bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
+        word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), F.lit(words))
+        table = values.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        bloom = Measured(table, words, words * _BYTES_PER_WORD)
+        if bloom.fits_broadcast:
+            may_match = (table["_word"] == word) & (table["_bits"].bitwiseAND(bits) == bits)
+            rows = rows.join(bloom.join_side, may_match, "semi")
+    return rows.join(values.join_side, list(keys))
+
+
 def salted_join(left: DataFrame, right: DataFrame | Measured, keys: Sequence[str], is_wide: bool = False) -> DataFrame:
     """An inner many-to-many equi-join whose work is spread even when keys are crowded.
 

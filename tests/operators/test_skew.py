@@ -8,7 +8,7 @@ from kerbside.operators.clustering.dbscan import dbscan
 from kerbside.operators.enrich import summarise_surroundings
 from kerbside.operators.neighbourhood import with_nearest_sites
 from kerbside.operators.ordered import SLICE, SlicedWindow
-from kerbside.operators.skew import attach, salted_join, top_per_group
+from kerbside.operators.skew import attach, attach_to_few, salted_join, top_per_group
 from kerbside.sources.scratch import BROADCAST_LIMIT_SETTING
 from tests.support import assert_same_rows, plan_of, session_settings
 
@@ -56,6 +56,21 @@ def test_only_what_measures_small_is_broadcast(spark, skewed):
         assert is_broadcast(10) and not is_broadcast(1000)
 
 
+@pytest.mark.parametrize(
+    ("limit", "key_type", "is_filtered"),
+    [(10**6, "bigint", False), (1000, "bigint", True), (1000, "int", False), (10, "bigint", False)],
+    ids=["values fit", "filter fits", "keys hash differently", "nothing fits"],
+)
+def test_attaching_to_few_rows_equals_a_plain_join(spark, skewed, limit, key_type, is_filtered):
+    values = spark.range(0, 500, 5).selectExpr(f"cast(nullif(id, 5) AS {key_type}) AS key", "id AS mark")
+    rows = skewed.withColumn("_word", F.lit("kept"))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "0"}):
+        joined = attach_to_few(rows, values, ["key"])
+        assert ("LeftSemi" in plan_of(joined)) == is_filtered
+        assert_same_rows(joined, rows.join(values, "key"))
+        assert attach_to_few(rows, values.limit(0), ["key"]).isEmpty()
+
+
 def test_top_rows_are_picked_before_the_shuffle(skewed):
     assert "Partial" in plan_of(top_per_group(skewed, ["key"], ["id"], 3))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import Columns, annotate, gather, whole_text
 from kerbside.llm.flat import SPACE, CharMap, Chars, is_word_char, ranges, stretches
-from kerbside.operators.skew import attach
+from kerbside.operators.skew import attach_to_few
 from kerbside.sources.scratch import as_table, observed_checkpoint
 
 # Harmless English phrases that hold a word which is also an insult.
@@ -167,7 +167,7 @@ def learn_lexicon(
     examples the lexicon is empty.
     """
     flags = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
-    examples = as_table(attach(docs.select("doc_id", "text"), flags, ["doc_id"], "inner").select("toxic", whole_text()))
+    examples = as_table(attach_to_few(docs.select("doc_id", "text"), flags, ["doc_id"]).select("toxic", whole_text()))
     terms = _telling_terms(examples)
     if not terms:
         return Lexicon({}, exceptions=exceptions)

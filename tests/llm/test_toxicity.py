@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import queries
 from kerbside.llm.toxicity import Lexicon, drop_toxic, fold, learn_lexicon, score_toxicity
+from kerbside.sources.scratch import BROADCAST_LIMIT_SETTING
 from tests.llm.samples import by_id, documents, numbered, prose, with_clashing_columns
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, session_settings
 
 # The insults and their disguises in this file are made up for the tests.
 LEXICON = Lexicon({"idiot": 4.0, "trash": 3.0, "loser*": 2.0, "get lost": 1.0})
@@ -97,6 +98,12 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
     assert right[0] >= 0.97 and right[1] >= 0.8
 
 
+def test_labels_too_many_to_broadcast_give_the_same_lexicon(spark, sample_dir):
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "3000", "spark.sql.autoBroadcastJoinThreshold": "0"}):
+        filtered = queries.corpus_lexicon(spark, sample_dir)
+    assert filtered.weights and filtered == queries.corpus_lexicon(spark, sample_dir)
+
+
 def test_held_out_labels_have_no_effect(spark, sample_dir, tmp_path):
     spark.read.parquet(f"{sample_dir}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))

@@ -43,6 +43,8 @@ class Wanted:
         nearest: How many of the nearest points must be listed one by one, with all that tie.
         of_each_kind: Whether that many are needed of every kind, rather than of all together.
         unlike: A centre column and a point column. The one nearest point is sought only where they differ.
+        team: A centre column. Centres that share it need the points that any of them reaches, so a pool
+            that one of them holds whole is opened by none.
     """
 
     sums: Sequence[str] = ()
@@ -52,6 +54,7 @@ class Wanted:
     nearest: int = 0
     of_each_kind: bool = False
     unlike: tuple[str, str] | None = None
+    team: str | None = None
 
     @property
     def totals(self) -> dict[str, Column]:
@@ -64,7 +67,7 @@ class Wanted:
         return self.nearest == 1 and not self.unlike
 
 
-class _Pooled(NamedTuple):
+class Pooled(NamedTuple):
     """The rows of a search, and each point with the ``merged`` values of every pool that stood in for it."""
 
     pairs: DataFrame
@@ -77,7 +80,7 @@ def pooled_pairs(search: Search, wanted: Wanted) -> DataFrame:
     A row may stand for a pool that lies wholly in range. It has the pool's kind and totals, and nulls
     for the distance and the other point columns. Centres should be grouped by position already.
     """
-    return _pooled(search, wanted).pairs
+    return pooled_search(search, wanted).pairs
 
 
 def pooled_graph(search: Search, sums: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -86,7 +89,7 @@ def pooled_graph(search: Search, sums: Sequence[str]) -> tuple[DataFrame, DataFr
     The edges, ``a`` and ``b`` with a position, connect exactly what all pairs would. A centre is joined to
     the least point of a pool, and the other points of the pool are joined to that one once for all centres.
     """
-    pairs, members = _pooled(search, Wanted(sums, merged={"b": F.min("b")}))
+    pairs, members = pooled_search(search, Wanted(sums, merged={"b": F.min("b")}))
     edges = pairs.select("a", "b", *POSITION)
     return pairs, edges if members is None else edges.union(members.select("_totals.b", "b", *NEAR_POSITION))
 
@@ -133,10 +136,11 @@ def _one_each(points: DataFrame) -> DataFrame:
     return points.distinct().withColumn("_weight", F.lit(1))
 
 
-def _pooled(search: Search, wanted: Wanted) -> _Pooled:
+def pooled_search(search: Search, wanted: Wanted) -> Pooled:
+    """The ``pooled_pairs`` of a search, and the members of their pools if there is a crowd and anything is merged."""
     crowds = _crowded_cells(search)
     if crowds is None:
-        return _Pooled(_with_ring(search.pairs(), wanted))
+        return Pooled(_with_ring(search.pairs(), wanted))
 
     def in_crowds(rows: DataFrame, how: str = "semi") -> DataFrame:
         return rows.join(crowds.join_side, search.keys, how)
@@ -163,7 +167,7 @@ def _with_ring(pairs: DataFrame, wanted: Wanted) -> DataFrame:
     return pairs.withColumn("ring_m", F.coalesce(*rings)) if rings else pairs
 
 
-def _descend(search: Search, visits: DataFrame, points: DataFrame, wanted: Wanted) -> _Pooled:
+def _descend(search: Search, visits: DataFrame, points: DataFrame, wanted: Wanted) -> Pooled:
     """The whole pools that each level adds, and the single points of the pools that were opened to the end."""
     kind = ["_kind"] if wanted.per else []
     tree = [*search.keys, *kind]
@@ -186,12 +190,15 @@ def _descend(search: Search, visits: DataFrame, points: DataFrame, wanted: Wante
         met = checkpoint(met.withColumn("_pool", F.col("_child")).select(*carried, *told, "_opens"))
         opened, keys = met.where("_opens").select(carried), tree
         whole.append(met.where("NOT _opens").select("*", *(f"{name}.*" for name in kind)))
+        if wanted.team:
+            claim = [*tree, "_pool", wanted.team]
+            opened = attach(opened, whole[-1].select(claim).distinct(), claim, "anti")
         if wanted.merged:
             used = whole[-1].select(*tree, "_pool", F.struct(*wanted.merged).alias("_totals")).distinct()
             above = leaves.withColumn("_pool", F.shiftright("_pool", level * _BITS_PER_LEVEL))
             members.append(above.join(used, [*tree, "_pool"]))
     singles = _with_ring(search.in_range(salted_join(opened, leaves, [*tree, "_pool"])), wanted)
-    return _Pooled(union_all([singles, *whole]), union_all(members) if members else None)
+    return Pooled(union_all([singles, *whole]), union_all(members) if members else None)
 
 
 def _levels(leaves: DataFrame, tree: Sequence[str], last_pool: int, wanted: Wanted) -> list[Measured]:

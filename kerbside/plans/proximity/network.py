@@ -1,5 +1,7 @@
 """The charging network as a whole: competition, hubs and gaps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,13 @@ from kerbside.operators.enrich import CATEGORY_COUNTS, stack_pois
 from kerbside.operators.neighbourhood import greedy_spacing, with_neighbour_count
 from kerbside.operators.pois import ELEMENT_KEY
 from kerbside.operators.pooling import Wanted, pooled_graph, pooled_pairs, pooled_radius_join, with_none_within
-from kerbside.operators.skew import attach
+from kerbside.operators.reach import count_kinds_within
+from kerbside.operators.skew import attach, top_per_group
 from kerbside.operators.spatial import POSITION, located, positions, radius_search
 from kerbside.operators.tiles import with_curve_position
 from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
+from kerbside.session import side_by_side
 from kerbside.settings import GERMANY, SEARCH_RADIUS_M
 from kerbside.sources.scratch import checkpoint, measure
 
@@ -21,23 +25,19 @@ from kerbside.sources.scratch import checkpoint, measure
 def competitor_sites(spark: SparkSession, data_dir: str, radius_m: float = 250) -> DataFrame:
     """Count the sites of the same and of other operators around each site, and name the nearest rival.
 
-    Each position sums up its surroundings by operator once, however many sites stand on it.
+    Work is done per position and operator. Only sites of one operator are summed by operator, and
+    rivals are counted by pools, so a crowd of very many operators makes no row for each two of them.
     """
     sites = Inputs(spark, data_dir).site_positions("operator_id").where("operator_id IS NOT NULL")
     at_spot = [*POSITION, "operator_id"]
     stacks = checkpoint(sites.groupBy(*at_spot).agg(F.count("*").alias("sites"), F.min("site_id").alias("site_id")))
-    near = pooled_radius_join(positions(stacks), stacks.drop("site_id"), radius_m, "sites")
-    by_operator = checkpoint(near.groupBy(*at_spot).agg(F.sum("sites").alias("sites")))
-    totals = by_operator.groupBy(*POSITION).agg(F.sum("sites").alias("all_sites"), F.count("*").alias("operators"))
-
-    search = radius_search(stacks.selectExpr(*POSITION, "operator_id AS own"), stacks, radius_m, is_wide=True)
-    rivals = (
-        pooled_pairs(search, Wanted(nearest=1, unlike=("own", "operator_id")))
-        .where("own != operator_id")
-        .groupBy(*POSITION, F.col("own").alias("operator_id"))
-        .agg(F.min(F.struct("distance_m", "site_id")).alias("rival"))
+    own, operators, rivals = side_by_side(
+        spark,
+        partial(pooled_radius_join, stacks.select(at_spot), stacks.drop("site_id"), radius_m, "sites", ["operator_id"]),
+        partial(count_kinds_within, stacks, stacks.select(at_spot), radius_m, "operators"),
+        partial(_all_sites_and_rival, stacks, radius_m),
     )
-    rivalry = attach(by_operator.join(stacks, at_spot, "semi"), totals, POSITION).join(rivals, at_spot, "left")
+    rivalry = attach(add_up([own], at_spot, ["sites"]).join(rivals, at_spot), operators, POSITION)
     return attach(sites, rivalry, at_spot).selectExpr(
         "site_id",
         "sites - 1 AS own_sites",
@@ -48,6 +48,24 @@ def competitor_sites(spark: SparkSession, data_dir: str, radius_m: float = 250)
     )
 
 
+def _all_sites_and_rival(stacks: DataFrame, radius_m: float) -> DataFrame:
+    """For each position and operator, ``all_sites`` in range and the nearest ``rival``.
+
+    Ties go to the least id, so of all operators on one spot only the first two can be anyone's nearest
+    rival. The first stands for all the sites of the spot.
+    """
+    leading = top_per_group(stacks.drop("sites"), POSITION, ["site_id"], 2)
+    contenders = leading.join(add_up([stacks], POSITION, ["sites"]), POSITION)
+    contenders = contenders.withColumn("sites", F.expr("if(rank = 1, sites, 0)")).drop("rank")
+    search = radius_search(stacks.selectExpr(*POSITION, "operator_id AS own"), contenders, radius_m, is_wide=True)
+    rival = F.when(F.expr("own != operator_id"), F.struct("distance_m", "site_id"))
+    return (
+        pooled_pairs(search, Wanted(sums=["sites"], nearest=1, unlike=("own", "operator_id")))
+        .groupBy(*POSITION, F.col("own").alias("operator_id"))
+        .agg(F.sum("sites").alias("all_sites"), F.min(rival).alias("rival"))
+    )
+
+
 def site_poi_hubs(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """Find retail parks and high streets: sites and POIs that hang together by being near each other.
 

@@ -12,6 +12,7 @@ from kerbside.operators.brands import unify_brands
 from kerbside.operators.enrich import CATEGORY_COUNTS, COUNT_COLUMNS, any_nearby, stack_pois, summarise_surroundings
 from kerbside.operators.pois import POI_KEY, classify_by_rules
 from kerbside.operators.pooling import Wanted, pooled_pairs, with_none_within
+from kerbside.operators.reach import count_kinds_within
 from kerbside.operators.sites import SITE_COLUMNS, flag_outliers
 from kerbside.operators.skew import attach
 from kerbside.operators.spatial import POSITION, count_per_position, located, positions, radius_join, radius_search
@@ -71,26 +72,32 @@ def poi_catchments(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_
     """
     inputs = Inputs(spark, data_dir)
     pois = checkpoint(located(inputs.staged_pois()).select(*POI_KEY, *POSITION))
-    site_groups = (
+    served = checkpoint(
         summarise_surroundings(inputs.sites(), pois, radius_m=radius_m)
         .where("total_num_pois > 0")
-        .groupBy(*POSITION, "operator_id", F.expr("total_num_pois = 1 AS is_dependent"))
-        .agg(F.count("*").alias("sites"), F.min("site_id").alias("site_id"))
+        .selectExpr(*POSITION, "site_id", "operator_id", "total_num_pois = 1 AS is_dependent")
+    )
+    sums = ["sites", "dependent_sites"]
+    spots = served.groupBy(*POSITION).agg(
+        F.count("*").alias("sites"),
+        F.count_if("is_dependent").alias("dependent_sites"),
+        F.min("site_id").alias("site_id"),
     )
-    wanted = Wanted(sums=["sites"], per=["operator_id", "is_dependent"], nearest=1)
     closest = F.min(F.when(F.isnotnull("distance_m"), F.struct("distance_m", "site_id")))
     catchments = (
-        pooled_pairs(radius_search(positions(pois), site_groups, radius_m), wanted)
+        pooled_pairs(radius_search(positions(pois), spots, radius_m), Wanted(sums, nearest=1))
         .groupBy(*POSITION)
-        .agg(
-            F.sum("sites").alias("sites"),
-            F.count_distinct("operator_id").alias("operators"),
-            closest["site_id"].alias("nearest_site_id"),
-            closest["distance_m"].alias("nearest_m"),
-            F.expr("sum(if(is_dependent, sites, 0)) AS dependent_sites"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in sums), closest.alias("closest"))
+    )
+    operators = count_kinds_within(pois, served.select(*POSITION, "operator_id").dropna(), radius_m, "operators")
+    return attach(pois, catchments.join(operators, POSITION, "left"), POSITION).selectExpr(
+        *POI_KEY,
+        "ifnull(sites, 0) AS sites",
+        "ifnull(operators, 0) AS operators",
+        "closest.site_id AS nearest_site_id",
+        "closest.distance_m AS nearest_m",
+        "ifnull(dependent_sites, 0) AS dependent_sites",
     )
-    return attach(pois, catchments, POSITION).fillna(0, ["sites", "operators", "dependent_sites"]).drop(*POSITION)
 
 
 def radius_sensitivity(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.enrich import summarise_surroundings
 from kerbside.operators.ordered import SlicedWindow
-from kerbside.operators.pooling import kinds_within
+from kerbside.operators.reach import count_kinds_within, reach_of_kinds
 from kerbside.operators.sites import rejected_sites
-from kerbside.operators.skew import attach, null_safe_join
+from kerbside.operators.skew import null_safe_join
 from kerbside.operators.spatial import POSITION, count_per_position
 from kerbside.operators.unions import add_up
 from kerbside.plans.inputs import Inputs
@@ -43,10 +43,10 @@ def editor_reliance(spark: SparkSession, data_dir: str, stale_before: str = "202
         .groupBy(*POSITION, "uid")
         .agg(F.count("*").alias("pois"), F.count_if("is_stale").alias("stale_pois"))
     )
-    spots = count_per_position(inputs.sites(), "sites")
-    sources = checkpoint(kinds_within(spots, pois.select(*POSITION, "uid"), SEARCH_RADIUS_M))
-    served = attach(sources, count_per_position(sources, "editors"), POSITION)
-    served = served.withColumn("sole_source_sites", F.expr("if(editors = 1, sites, 0)"))
+    spots, sources = checkpoint(count_per_position(inputs.sites(), "sites")), pois.select(*POSITION, "uid")
+    spots = spots.join(count_kinds_within(spots, sources, SEARCH_RADIUS_M, "editors"), POSITION)
+    spots = spots.selectExpr(*POSITION, "sites", "if(editors = 1, sites, 0) AS sole_source_sites")
+    served = reach_of_kinds(sources, spots, SEARCH_RADIUS_M)
 
     elements = inputs.table("map_elements").select("uid", "type", "id").distinct().withColumn("elements", F.lit(1))
     counts = ["elements", "pois", "stale_pois", "sites", "sole_source_sites"]

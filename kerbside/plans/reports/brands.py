@@ -7,6 +7,7 @@ from kerbside.functions import tags
 from kerbside.functions.text import folded
 from kerbside.operators.brands import chain_spellings, unify_brands
 from kerbside.operators.pooling import kinds_within, with_any_within
+from kerbside.operators.reach import reach_of_kinds
 from kerbside.operators.skew import attach
 from kerbside.operators.spatial import POSITION, count_per_position, positions
 from kerbside.operators.unions import add_up
@@ -19,7 +20,7 @@ def brand_reach(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_RAD
     """Unify brand spellings, and count each brand's POIs and the sites that it reaches."""
     inputs = Inputs(spark, data_dir)
     pois, spots = checkpoint(_branded_pois(inputs)), checkpoint(count_per_position(inputs.sites(), "sites"))
-    reached_sites = kinds_within(spots, pois.select("brand", *POSITION), radius_m)
+    reached_sites = reach_of_kinds(pois.select("brand", *POSITION), spots, radius_m)
     near_sites = with_any_within(pois, spots, radius_m).withColumn("pois_near_sites", F.lit(1))
     reach = add_up([reached_sites, near_sites], ["brand"], ["pois_near_sites", "sites"])
     sizes = pois.groupBy("brand").agg(F.count("*").alias("pois"), F.count_distinct("raw_brand").alias("raw_spellings"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import tags
 from kerbside.operators.enrich import CATEGORY_COUNTS, summarise_surroundings
-from kerbside.operators.pooling import kinds_within
+from kerbside.operators.reach import reach_of_kinds
 from kerbside.operators.skew import top_per_group
 from kerbside.operators.spatial import POSITION, count_per_position, located
 from kerbside.operators.unions import add_up
@@ -36,12 +36,8 @@ def regional_coverage(spark: SparkSession, data_dir: str, radius_m: float = SEAR
         )
     )
     # A POI is on one position, so distinct POIs are the sum over the distinct positions reached.
-    stack = [*POSITION, "distinct_pois"]
-    reached = (
-        kinds_within(count_per_position(pois, "distinct_pois"), sites, radius_m)
-        .groupingSets([[*REGION[:depth], *stack] for depth in (2, 1, 0)], *REGION, *stack)
-        .agg(level)
-    )
+    regions = sites.groupingSets([[*REGION[:depth], *POSITION] for depth in (2, 1, 0)], *REGION, *POSITION).agg(level)
+    reached = reach_of_kinds(regions, count_per_position(pois, "distinct_pois"), radius_m)
     # The country has a row even when it has no sites.
     country = spark.sql("SELECT 'country' AS level")
     counts = [*totals.drop("level", *REGION).columns, "distinct_pois"]

@@ -53,9 +53,8 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
         yield
 
 
-@pytest.fixture
-def joined_rows(monkeypatch) -> list[int]:
-    """The number of rows that each spatial join makes, before any test of distance."""
+def count_joined_rows(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The number of rows that each spatial join makes from now on, before any test of distance."""
     counts = []
 
     def counting_join(*sides, **options):
@@ -68,6 +67,12 @@ def joined_rows(monkeypatch) -> list[int]:
     return counts
 
 
+@pytest.fixture
+def joined_rows(monkeypatch) -> list[int]:
+    """The rows that the spatial joins of one test make."""
+    return count_joined_rows(monkeypatch)
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request) -> None:
     """Run a test once on the paths for small data and once on those for large data."""

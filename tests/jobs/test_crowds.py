@@ -7,6 +7,7 @@ import pytest
 
 from kerbside.jobs import JOBS
 from kerbside.operators import pooling
+from tests.conftest import count_joined_rows
 from tests.odd_tables import BURGERS, FUEL, MONDAY, TABLES, at, change, filed, node, site, write_table
 from tests.support import assert_same_rows, plain_result
 
@@ -87,6 +88,59 @@ def test_a_crowd_is_summed_up_exactly_in_a_hundredth_of_its_pairs(spark, crowd_d
     assert max(joined_rows) < ALL_PAIRS / 100 and sum(joined_rows) < 600 * CROWD
 
 
+# In this crowd every site has an operator and a locality of its own, and every POI a brand and an editor.
+# Half of the sites share one spot.
+AMONG_MANY_KINDS = {
+    "competitor_sites": (
+        "SELECT count(*), own_sites, rival_sites, rival_operators, if(nearest_rival_m = 0, nearest_rival_id, NULL)",
+        [(n, 0, CROWD - 1, CROWD - 1, tie) for n, tie in ((1, "s10"), (HALF - 1, "s0"), (HALF, None))],
+    ),
+    "poi_catchments": ("SELECT count(nearest_m), sites, operators", [(CROWD, CROWD, CROWD)]),
+    "brand_reach": ("SELECT count(*), pois_near_sites, sites", [(CROWD, 1, CROWD)]),
+    "editor_reliance": ("SELECT count(*), pois, sites, sole_source_sites", [(CROWD, 1, CROWD, 0)]),
+    "regional_coverage": (
+        "SELECT count(*), level, distinct_pois",
+        [(CROWD, "locality", CROWD), (1, "state", CROWD), (1, "country", CROWD)],
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def many_kinds_dir(spark, tmp_path_factory) -> str:
+    folder, (site_spots, poi_spots) = tmp_path_factory.mktemp("kinds"), np.random.default_rng(1).random((2, CROWD, 2))
+    site_spots[::2] = 0.5
+    sites = [site(f"s{n}", at(*10 * spot), operator_id=f"o{n}", locality=f"l{n}") for n, spot in enumerate(site_spots)]
+    pois = [node(n, at(*10 * spot + (30, 0)), FUEL | {"brand": f"b{n}"}, uid=n) for n, spot in enumerate(poi_spots)]
+    tables = {"charging_sites": sites, "map_elements": pois, "fetched_pois": filed("cluster_0", *pois)}
+    for name, rows in (TABLES | tables).items():
+        write_table(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def among_many_kinds(spark, many_kinds_dir):
+    """The summary of each job, all run at once, and the sizes of their joins."""
+
+    def summarised(name: str) -> list:
+        summary, _ = AMONG_MANY_KINDS[name]
+        return spark.sql(summary + " FROM {rows} GROUP BY ALL", rows=JOBS[name](spark, many_kinds_dir)).collect()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        joined = count_joined_rows(patch)
+        return {name: pool.submit(summarised, name) for name in AMONG_MANY_KINDS}, joined
+
+
+@pytest.mark.parametrize("name", AMONG_MANY_KINDS)
+def test_distinct_values_of_a_crowd_are_counted_exactly(among_many_kinds, name):
+    summaries, _ = among_many_kinds
+    assert_same_rows(summaries[name].result(), AMONG_MANY_KINDS[name][1])
+
+
+def test_distinct_values_of_a_crowd_are_counted_without_its_pairs(among_many_kinds):
+    _, joined = among_many_kinds
+    assert max(joined) < ALL_PAIRS / 100
+
+
 @pytest.fixture(scope="module")
 def all_pooled(request, spark, sample_dir):
     """The selected jobs, run several at a time, with nearly every cell counting as a crowd."""

@@ -11,7 +11,6 @@ that order. The deals and the count are each calibrated to half of the misses th
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.corpus import Columns, annotate
+from kerbside.llm.corpus import Columns, annotate, gather
 from kerbside.llm.flat import lists
 from kerbside.llm.links import Pairs, collapse_copies, tally_links, with_classes
 from kerbside.operators.skew import attach
@@ -35,6 +34,9 @@ _QUERIES_AT_ONCE = 64
 # Cells shrink until about this many deals give every task one, but smaller ones would not repay their task.
 _USUAL_DEALS, _FEWEST_CELL_ROWS = 8, 256
 
+# Unit vectors are summed in whole steps, so that their middle does not depend on the order of the rows.
+_STEPS = 1 << 26
+
 # Some queries, some targets, and which of their pairs are still in the running.
 Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -44,14 +46,12 @@ class CosineOptions:
     """Vectors link if their cosine is ``threshold`` or more; a pair right at it is found with probability ``recall``.
 
     Cells hold up to about ``cell_rows`` distinct vectors, and one with over twice as many is cut into blocks.
-    The middle of the data, and its spread, are taken from at most ``sample_rows`` vectors drawn by hash.
     """
 
     threshold: float = 0.9
     recall: float = 0.999
     projections: int = 40
     cell_rows: int = 4096
-    sample_rows: int = 2048
 
     @property
     def gap(self) -> float:
@@ -78,21 +78,28 @@ class Dealing:
     half_window: float
 
     @classmethod
-    def calibrated(cls, sample: np.ndarray, vectors: int, options: CosineOptions) -> "Dealing":
-        """The dealing that reaches the recall with the least work, for this many vectors like the unit ``sample``.
+    def calibrated(cls, units: np.ndarray, vectors: int, options: CosineOptions) -> "Dealing":
+        """The dealing ``around`` the mean of unit vectors that are in memory, for this many that lie like them."""
+        middle = units.mean(axis=0)
+        radii = np.linalg.norm(units - middle, axis=1)
+        return cls.around(middle, radii.min(), radii.mean(), vectors, options)
+
+    @classmethod
+    def around(
+        cls, middle: np.ndarray, least_radius: float, mean_radius: float, vectors: int, options: CosineOptions
+    ) -> "Dealing":
+        """The dealing that reaches the recall with the least work, for unit vectors this far from their middle.
 
         A cut parts two vectors with a chance that is their angle, seen from the middle, over pi. The
         closer the vectors crowd around it, the fewer cuts therefore pay.
         """
-        middle = sample.mean(axis=0)
-        radii = np.linalg.norm(sample - middle, axis=1) + 1e-9
-        parted = 2 * math.asin(min(options.gap / (2 * min(radii.min(), 1)), 1)) / math.pi
+        parted = 2 * math.asin(min(options.gap / (2 * min(least_radius + 1e-9, 1)), 1)) / math.pi
         choices = []
         for cuts in range(max(vectors // options.cell_rows, 1).bit_length() + 1):
             for width in _LISTING_HALF_WINDOWS:
                 listed = min(max((1 - parted) ** cuts * math.erf(width / math.sqrt(2)), 1e-12), 1 - 1e-12)
                 deals = math.ceil(math.log((1 - options.recall) / 2) / math.log1p(-listed))
-                partners = vectors / 2**cuts * math.erf(width * options.gap / (2 * radii.mean()))
+                partners = vectors / 2**cuts * math.erf(width * options.gap / (2 * (mean_radius + 1e-9)))
                 shuffling = math.ceil(vectors / 2**cuts / (2 * options.cell_rows)) * options.cell_rows
                 choices.append((deals * (shuffling + partners), deals, cuts, width * options.gap))
         return cls(middle, *min(choices)[1:])
@@ -126,21 +133,38 @@ def link_embeddings(embeddings: DataFrame, options: CosineOptions = CosineOption
     distinct, tasks = nodes.count(), int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fair_share = max(_USUAL_DEALS * distinct // tasks, _FEWEST_CELL_ROWS)
     options = replace(options, cell_rows=min(options.cell_rows, fair_share))
-    dealing = Dealing.calibrated(_sample(nodes, distinct, options.sample_rows), distinct, options)
+    dealing = _dealing_for(nodes, distinct, options)
     tallies = tally_links(_visits(nodes, dealing, options), lambda meeting: _close_pairs(meeting, dealing, options))
     return with_classes(rows.drop("vector"), nodes, tallies).selectExpr(
         "rank.vec_id", "n_links", "leader.vec_id AS component_id", "rank = leader AS kept"
     )
 
 
-def _sample(nodes: DataFrame, distinct: int, rows: int) -> np.ndarray:
-    """Unit vectors drawn by hash: those of the commonest length among them."""
-    lot = F.col("fingerprint")[0]
-    thinned = nodes.where(F.pmod(lot, F.lit(max(distinct, 1))) < 2 * rows).orderBy(lot).limit(rows)
-    drawn = thinned.select("vector").toArrow()["vector"].to_numpy()
-    for length, _ in Counter(map(len, drawn)).most_common(1):
-        return _units(np.stack([vector for vector in drawn if len(vector) == length]))
-    return np.ones((1, 1))
+def _dealing_for(nodes: DataFrame, distinct: int, options: CosineOptions) -> Dealing:
+    """Calibrate on every vector of the commonest length; the others are cut through the origin.
+
+    The one vector nearest to the middle decides how many deals the recall takes, so none may be left out.
+    """
+    commonest = nodes.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if commonest is None:
+        return Dealing.calibrated(np.ones((1, 1)), distinct, options)
+    length, count = commonest
+    vectors = nodes.where(F.size("vector") == length).select("vector")
+
+    def units(chunk: pa.RecordBatch) -> np.ndarray:
+        return _units(chunk["vector"].flatten().to_numpy().reshape(-1, length))
+
+    def totals(chunk: pa.RecordBatch) -> Columns:
+        return {"axis": np.arange(length), "total": np.rint(units(chunk) * _STEPS).astype(np.int64).sum(axis=0)}
+
+    summed = gather(vectors, totals, "axis bigint, total bigint").groupBy("axis").sum("total")
+    middle = np.array([total for _, total in sorted(summed.collect())]) / (count * _STEPS)
+
+    def radii(chunk: pa.RecordBatch) -> Columns:
+        return {"radius": np.linalg.norm(units(chunk) - middle, axis=1)}
+
+    least, mean = gather(vectors, radii, "radius double").agg(F.min("radius"), F.avg("radius")).first()
+    return Dealing.around(middle, least, mean, distinct, options)
 
 
 def _visits(nodes: DataFrame, dealing: Dealing, options: CosineOptions) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from kerbside.llm import embedding_dedup
 from kerbside.llm.embedding_dedup import CosineOptions, Dealing, link_embeddings
 from tests.llm.samples import components, with_clashing_columns
 from tests.support import assert_same_rows
@@ -74,6 +75,22 @@ def test_pairs_among_vectors_that_share_a_direction_are_recalled(spark):
     assert expected.min() >= 1 and (links <= expected).all() and links.sum() >= 0.995 * expected.sum()
 
 
+def test_every_vector_counts_towards_the_middle_and_the_number_of_deals(spark, monkeypatch):
+    draw, visits, used = np.random.default_rng(4), embedding_dedup._visits, []
+    monkeypatch.setattr(embedding_dedup, "_visits", lambda nodes, *plan: used.extend(plan) or visits(nodes, *plan))
+    # Two close vectors on either side of the shared direction, where cuts part them most often.
+    cosine = math.sqrt(0.9501)
+    left = turned(np.ones((1, 64)), cosine, draw)
+    units = np.concatenate([left, 2 * cosine / 8 - left, sharing_a_direction(10_000, draw)])
+    result = link_embeddings(table(spark, list(enumerate(units.tolist()))), CosineOptions(cell_rows=256))
+
+    dealing, options = used
+    expected = Dealing.calibrated(units, len(units), options)
+    assert dealing.middle == pytest.approx(units.mean(axis=0), abs=1e-8)
+    assert (dealing.deals, dealing.cuts, dealing.half_window) == (expected.deals, expected.cuts, expected.half_window)
+    assert [row.component_id for row in result.where("vec_id < 2").collect()] == [0, 0]
+
+
 def test_odd_vectors_link_with_nothing(spark, either_size):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e200, 2e200]), (21, [1e-200, 2e-200]), (22, [1.0, 2.0, 0.0])]

@@ -4,6 +4,7 @@ Far fewer texts exist than places, so each distinct text is read once.
 """
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ from kerbside.functions.opening_hours import (
 from kerbside.functions.text import matches_whole
 from kerbside.operators.intervals import merge_intervals, united
 from kerbside.operators.skew import across_cores, attach, first_per_group, salted_join
-from kerbside.sources.scratch import checkpoint
+from kerbside.operators.spatial import POSITION
+from kerbside.session import parallelism
+from kerbside.sources.scratch import as_table, checkpoint, measure
 
 TEXT = "opening_hours"
 
@@ -65,6 +68,12 @@ _SHUT = ("off", "closed")
 _SUNRISE, _SUNSET = -1, -2
 _HOLIDAY_BIT = len(WEEKDAYS)
 
+# A longer calendar takes several rows per schedule.
+_DATES_PER_ROW = 366
+
+# A task unfolds this many such rows. The keys of so few places also fit the dictionary of a Parquet file.
+_LISTS_PER_TASK = 10_000
+
 
 def weekly_intervals(places: DataFrame) -> DataFrame:
     """The maximal intervals ``[start, end)`` of each readable text, in minutes from Monday 00:00.
@@ -112,43 +121,62 @@ def daily_hours(
     what runs over from the night before.
 
     Places with one text and state share a schedule, unless it follows the sun. The dates of a schedule
-    are worked out once, each from its own row, so they meet no shuffle before the last join.
+    are worked out once and joined to its places as one list. They become rows only after the last
+    shuffle, those of a place next to each other, which is also the order that takes least room in a file.
     """
     by_the_sun = F.col(TEXT).rlike("(?i)sunrise|sunset")
-    position = (F.when(by_the_sun, F.col(axis)).alias(axis) for axis in ("lat", "lon"))
-    places = checkpoint(places.select(*keys, F.struct(TEXT, _caseless("state"), *position).alias("schedule")))
+    # As text, which loses no digit: Spark would shuffle once more, into few tasks, for a key that holds doubles.
+    position = (F.when(by_the_sun, F.col(axis).cast("double").cast("string")).alias(axis) for axis in POSITION)
+    places = as_table(places.select(*keys, F.struct(TEXT, _caseless("state"), *position).alias("schedule")))
     schedules = places.select("schedule").distinct().select("schedule", "schedule.*")
+    schedules = schedules.withColumns({axis: F.col(axis).cast("double") for axis in POSITION})
     parsed = attach(schedules, places.select(f"schedule.{TEXT}").distinct().select(TEXT, _rules(lenient)), [TEXT])
     observing = _with_holidays(parsed, holidays, first_date - datetime.timedelta(1), last_date)
 
-    date, eve = F.col("date"), F.date_sub("date", 1)
-    every_date = F.explode(F.sequence(F.lit(first_date), F.lit(last_date)))
-    spans = _open_spans(F.col("rule"), date, 0), _open_spans(_in_force(eve), eve, -MINUTES_PER_DAY)
-    # Behind a generator a value is computed once, however often it is used.
-    days = (
-        across_cores(observing)
-        .withColumn("date", every_date)
-        .withColumn("rule", F.explode(F.array(_in_force(date))))
-        .withColumn("open", F.explode(F.array(united(F.concat(*spans)))))
-    )
-    status = (
-        F.when(F.isnull("rules"), "unknown")
-        .when(F.isnotnull("rule.remark") & ~F.col("rule.is_shut"), "see_remark")
-        .when(F.size("open") == 0, "closed")
-        .otherwise("open")
-    )
-    minutes = F.aggregate("open", F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    hours = days.select(
-        "schedule",
-        "date",
-        F.array_contains("holidays", date).alias("is_holiday"),
-        status.alias("status"),
-        F.array_min("open.start").alias("opens_minute"),
-        F.array_max("open.end").alias("closes_minute"),
-        F.when((F.size("open") > 0) | (status == "closed"), minutes).alias("open_minutes"),
-        F.when(F.isnull("rules"), F.nullif(F.trim(TEXT), F.lit(""))).otherwise(F.col("rule.remark")).alias("remark"),
-    )
-    return salted_join(hours, places, ["schedule"]).select(*keys, *hours.columns[1:])
+    starts = F.sequence(F.lit(first_date), F.lit(last_date), F.expr(f"INTERVAL {_DATES_PER_ROW} DAYS"))
+    dates = F.sequence("start", F.least(F.date_add("start", _DATES_PER_ROW - 1), F.lit(last_date)))
+    stretches = across_cores(observing.withColumn("start", F.explode(starts)))
+    hours = stretches.select("schedule", F.transform(dates, _hours_on).alias("_days"))
+    stored = measure(places)
+    lists = stored.rows * ((last_date - first_date).days // _DATES_PER_ROW + 1)
+    tasks = max(parallelism(places.sparkSession), lists // _LISTS_PER_TASK)
+    # No list is empty, but for a plain inline Spark would work each out once more to make sure.
+    return salted_join(hours, stored, ["schedule"], tasks=tasks).select(*keys, F.inline_outer("_days"))
+
+
+def _hours_on(date: Column) -> Column:
+    """What ``daily_hours`` tells of one date of a schedule, as a struct."""
+    eve = F.date_sub(date, 1)
+
+    def described(rule: Column, spans: Column) -> Column:
+        status = (
+            F.when(F.isnull("rules"), "unknown")
+            .when(rule["remark"].isNotNull() & ~rule["is_shut"], "see_remark")
+            .when(F.size(spans) == 0, "closed")
+            .otherwise("open")
+        )
+        minutes = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
+        unreadable = F.when(F.trim(TEXT) != "", F.trim(TEXT))
+        return F.struct(
+            date.alias("date"),
+            F.array_contains("holidays", date).alias("is_holiday"),
+            status.alias("status"),
+            F.array_min(spans["start"]).alias("opens_minute"),
+            F.array_max(spans["end"]).alias("closes_minute"),
+            F.when((F.size(spans) > 0) | (status == "closed"), minutes).alias("open_minutes"),
+            F.when(F.isnull("rules"), unreadable).otherwise(rule["remark"]).alias("remark"),
+        )
+
+    def under(rule: Column) -> Column:
+        spans = F.concat(_open_spans(rule, date, 0), _open_spans(_in_force(eve), eve, -MINUTES_PER_DAY))
+        return _given(united(spans), lambda maximal: described(rule, maximal))
+
+    return _given(_in_force(date), under)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _caseless(name: str) -> Column:
@@ -208,7 +236,7 @@ def _rules(lenient: bool) -> Column:
         return F.when((F.size(rules) > 0) & (is_readable | F.forall(rules, lambda rule: rule["is_remark"])), rules)
 
     rules = F.transform(written, lambda rule: _dated_rule(F.trim(rule), lenient))
-    return F.transform(F.array(rules), if_readable)[0].alias("rules")
+    return _given(rules, if_readable).alias("rules")
 
 
 def _dated_rule(written: Column, lenient: bool) -> Column:

@@ -84,7 +84,9 @@ def attach_to_few(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> D
     return rows.join(values.join_side, list(keys))
 
 
-def salted_join(left: DataFrame, right: DataFrame | Measured, keys: Sequence[str], is_wide: bool = False) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame | Measured, keys: Sequence[str], is_wide: bool = False, tasks: int | None = None
+) -> DataFrame:
     """An inner many-to-many equi-join whose work is spread even when keys are crowded.
 
     A ``right`` that measures small is broadcast. ``left`` is then not shuffled, unless the join
@@ -92,7 +94,15 @@ def salted_join(left: DataFrame, right: DataFrame | Measured, keys: Sequence[str
     crowded key in ``right`` are dealt over shards and the matching rows of ``left`` visit every
     shard. Adaptive execution alone would miss such keys, as it sees their bytes and not the pairs
     they make; it does split the keys that are hot in ``left``.
+
+    Where the pairs will multiply further, ``tasks`` says over how many a shuffled join is spread.
     """
+
+    def shuffled(one: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+        if tasks:
+            one, other = one.repartition(tasks, *on), other.repartition(tasks, *on).hint("shuffle_hash")
+        return one.join(other, on)
+
     measured = right if isinstance(right, Measured) else measure(right)
     if measured.fits_broadcast:
         return (across_cores(left) if is_wide else left).join(measured.join_side, list(keys))
@@ -101,7 +111,7 @@ def salted_join(left: DataFrame, right: DataFrame | Measured, keys: Sequence[str
     shards = right.groupBy(*keys).agg(F.expr(f"ceil(count(1) / {ROWS_PER_SHARD}) AS _shards"))
     hot_keys = measure(shards.where("_shards > 1"))
     if not hot_keys.rows:
-        return left.join(right, list(keys))
+        return shuffled(left, right, list(keys))
 
     def with_shards(side: DataFrame) -> DataFrame:
         return side.join(hot_keys.join_side, list(keys), "left").fillna(1, "_shards")
@@ -109,4 +119,4 @@ def salted_join(left: DataFrame, right: DataFrame | Measured, keys: Sequence[str
     hashable = [field.name for field in right.schema if isinstance(field.dataType, AtomicType)]
     dealt = with_shards(right).withColumn("_shard", F.pmod(F.xxhash64(*hashable), "_shards"))
     visiting = with_shards(left).withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
-    return visiting.drop("_shards").join(dealt.drop("_shards"), [*keys, "_shard"]).drop("_shard")
+    return shuffled(visiting.drop("_shards"), dealt.drop("_shards"), [*keys, "_shard"]).drop("_shard")

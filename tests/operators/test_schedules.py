@@ -1,4 +1,5 @@
-from datetime import date
+from datetime import date, timedelta
+from itertools import groupby
 
 import pytest
 
@@ -60,6 +61,18 @@ def test_hours_by_the_sun_lengthen_in_spring(calendar):
     assert calendar["sunrise-sunset", GOOD_FRIDAY][3] > early + 60
 
 
+def test_dates_become_rows_only_after_the_join_and_stay_with_their_place(spark, either_size):
+    first, last = date(2024, 1, 1), date(2026, 1, 2)
+    hours = "'Su 22:00-01:00' AS opening_hours"
+    places = spark.range(20).selectExpr("id AS place", hours, "'North' AS state", "52D AS lat", "13D AS lon")
+    holidays = spark.createDataFrame([], "holiday_date date, state string")
+    days = daily_hours(places, ["place"], holidays, first, last).select("place", "date", "open_minutes").collect()
+
+    dates = [first + timedelta(n) for n in range((last - first).days + 1)]
+    assert sorted(days) == [(place, day, {6: 120, 0: 60}.get(day.weekday(), 0)) for place in range(20) for day in dates]
+    assert len(list(groupby(row.place for row in days))) <= 20 * 3
+
+
 def test_weekly_intervals(spark):
     expected = {
         "24/7; PH off": [(0, 7 * DAY)],

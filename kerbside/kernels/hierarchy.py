@@ -66,6 +66,9 @@ class Cluster(NamedTuple):
         return self.forks and self.death < weight <= self.birth
 
 
+Condensed = tuple[list[Cluster], dict[float, list[Cluster]]]
+
+
 def site_gaps(block: pa.Table, first: int) -> list[Gap]:
     """The place and weight of the gaps in a block. One stands for all among the sites on a spot."""
     gaps, place = [], first
@@ -107,6 +110,13 @@ def condense(groups: Iterable[Cluster], first: int, eps: float) -> tuple[list[Cl
 
     Returns the finished clusters, and the few groups that depend on other blocks. Condensing
     those of all blocks together, from place 0, finishes all of them but the root.
+    """
+    finished, unfinished = condense_for_each(groups, first, [eps])
+    return finished, unfinished[eps]
+
+
+def condense_for_each(groups: Iterable[Cluster], first: int, epsilons: Iterable[float]) -> Condensed:
+    """As ``condense``, with the unfinished groups by epsilon. The finished clusters are the same for all.
 
     A *local* group lies inside the block, and is an *orphan* until its parent comes up. The others
     began in an earlier block; a *nest* is a run of them that began at the same place.
@@ -137,7 +147,7 @@ def condense(groups: Iterable[Cluster], first: int, eps: float) -> tuple[list[Cl
         eldest, *others = siblings
         finished += others
         unfinished += [eldest, _stand_in(others)] if others else [eldest]
-    return finished, unfinished + [each for nest in nests for each in _thinned(nest, eps)]
+    return finished, {eps: unfinished + [each for nest in nests for each in _thinned(nest, eps)] for eps in epsilons}
 
 
 def settle(unfinished: list[Cluster], eps: float) -> tuple[list[tuple[int, int]], float]:

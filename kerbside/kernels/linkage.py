@@ -172,6 +172,30 @@ class Linkage(Forest):
         core = np.maximum(self.core[a], self.core[b])
         return a, b, np.where(length > core + _SAME_DISTANCE, length, core)
 
+    def crossing_links(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Links between two sets of points that, with the spanning tree of each, hold one of both together.
+
+        A link is spare if the way over the lightest crossing of either end is lighter throughout. A tree
+        is grown only over the ends of the others, which lie along the border between the sets.
+        """
+        cost = self._costs(one[:, None], other[None])
+        stones, stone_of = np.unique(cost.argmin(axis=1), return_inverse=True)
+        onward = self._costs(other[stones, None], other[None])[stone_of]
+        a, b = np.nonzero(cost <= np.maximum(onward, cost.min(axis=1, keepdims=True), out=onward))
+        ends, end_of = np.unique(b, return_inverse=True)
+        over = cost[:, ends].argmin(axis=0)[end_of]
+        needed = cost[a, b] <= np.maximum(self._costs(one[a], one[over]), cost[over, b])
+        a, b, weights = self.spanning_links(np.union1d(one[a[needed]], other[b[needed]]))
+        crosses = np.isin(a, one) != np.isin(b, one)
+        return a[crosses], b[crosses], weights[crosses]
+
+    def _costs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The weights of the links ``a``-``b`` as squared chords, which are in the same order."""
+        cost = squared_chord(self._vectors.take(a, axis=1), self._vectors.take(b, axis=1))
+        for end in (a, b):
+            np.maximum(cost, to_squared_chord(self.core[end]), out=cost)
+        return cost
+
     def _halves(self, points: np.ndarray) -> list[np.ndarray]:
         """Cut near the middle, where the curve crosses its coarsest border."""
         skip = len(points) // 4

@@ -25,7 +25,7 @@ def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
 def squared_chord(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Squared straight-line distance between unit vectors; it orders pairs as the arc does."""
     step = a - b
-    return np.einsum("ij,ij->j", step, step)
+    return np.einsum("i...,i...->...", step, step)
 
 
 def to_angle(squared: np.ndarray) -> np.ndarray:

@@ -3,8 +3,11 @@
 An area is a box named ``cluster_<n>`` or a circle named ``site_<site id>``.
 """
 
-from functools import partial, reduce
+from collections.abc import Iterator, Mapping
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from kerbside.operators.spatial import BOX, POSITION, box_join, circle_join, cou
 from kerbside.operators.unions import union_all
 from kerbside.session import side_by_side
 from kerbside.settings import BOX_MARGIN_DEGREES, GLOBE, NOISE, SEARCH_RADIUS_M
-from kerbside.sources.scratch import checkpoint, observed_checkpoint
+from kerbside.sources.scratch import as_table, checkpoint, measure
 
 _LEVELS_PER_PASS = 4
 
@@ -111,48 +114,70 @@ def split_boxes(boxes: DataFrame, points: DataFrame, capacity: int, max_depth: i
     Returns the pieces that hold a point, with their count in ``candidates``. ``path`` is ``q``
     and a digit per cut: 0 south-west, 1 south-east, 2 north-west, 3 north-east.
 
-    The pieces that a point would fall through depend on its box alone, so each pass counts several
-    levels at once. Only the points whose piece is still too full go on to the next pass.
+    The pieces that a point would fall through depend on its box alone, so its way down is noted once,
+    as a few small numbers. Each pass counts the points on the deepest of several levels and sums up the
+    levels above from those counts. Only the points whose piece is still too full count in the next pass.
     """
-    piece = ["area_id", "path"]
-    crowded = box_join(boxes, count_per_position(points, "candidates")).withColumn("path", F.lit("q"))
-    final = []
-    for top in range(0, max_depth + 1, _LEVELS_PER_PASS):
-        depths = range(top, min(top + _LEVELS_PER_PASS, max_depth + 1))
-        trail = [f"level{depth}" for depth in depths]
-        descended = reduce(_into_quarter, trail, checkpoint(crowded))
-        counted, seen = observed_checkpoint(
-            descended.select("area_id", "candidates", F.inline(F.array(*trail)))
-            .groupBy(*piece, *BOX)
-            .agg(F.sum("candidates").alias("candidates"))
-            .withColumn("depth", F.length("path") - 1),
-            f"max(if(candidates > {capacity}, depth, -1)) AS deepest_cut",
-        )
-        in_parent = "sum(candidates) OVER (PARTITION BY left(path, depth), area_id) AS in_parent"
+    numbered = checkpoint(boxes.groupBy("area_id", *BOX).count().withColumn("box", F.monotonically_increasing_id()))
+    inside = box_join(numbered.drop("area_id"), count_per_position(points, "candidates"))
+    passes = {
+        f"cuts{top}": range(top, min(top + _LEVELS_PER_PASS, max_depth))
+        for top in range(0, max(max_depth, 1), _LEVELS_PER_PASS)
+    }
+    ways = as_table(_ways_down(inside.selectExpr("box", "candidates * count AS candidates", *POSITION, *BOX), passes))
+
+    crowded, piece, path, final = ways, ["box"], "'q'", []
+    for cuts, levels in passes.items():
+        piece, path = [*piece, cuts], f"{path} || lpad(conv({cuts}, 10, 4), {len(levels)}, '0')"
+        deepest = checkpoint(crowded.groupBy(piece).agg(F.sum("candidates").alias("candidates")))
+        depths = f"sequence({levels.start + 1 if final else 0}, {levels.stop})"
         final.append(
-            counted.selectExpr("*", in_parent)
-            .where(f"depth = {top} OR in_parent > {capacity}")
+            deepest.selectExpr("box", "candidates", f"{path} AS path", f"explode({depths}) AS depth")
+            .groupBy("box", "depth", F.expr("left(path, depth + 1) AS path"))
+            .agg(F.sum("candidates").alias("candidates"))
+            .selectExpr("*", "sum(candidates) OVER (PARTITION BY left(path, depth), box) AS in_parent")
+            .where(f"depth = 0 OR in_parent > {capacity}")
             .where(f"depth = {max_depth} OR candidates <= {capacity}")
         )
-        if seen["deepest_cut"] != depths[-1]:
+        too_full = measure(deepest.where(f"candidates > {capacity}").select(piece))
+        if not too_full.rows:
             break
-        too_full = counted.where(f"depth = {depths[-1]} AND candidates > {capacity}")
-        too_full = too_full.selectExpr("area_id", "path AS parent")
-        descended = descended.withColumn("parent", F.col(f"{trail[-1]}.path")).drop(*trail)
-        crowded = attach(descended, too_full, ["area_id", "parent"], "semi")
-    return union_all(final).select(*piece, *BOX, "candidates")
+        crowded = ways.join(too_full.join_side, piece, "semi")
+    pieces = attach(union_all(final), numbered, ["box"], "inner")
+    return pieces.select("area_id", "path", F.inline(F.array(_bounds_of_path())), "candidates")
 
 
-def _into_quarter(rows: DataFrame, left_behind: str) -> DataFrame:
-    """Narrow each row's piece to the quarter that holds its position; on a cut it goes north or east.
+def _ways_down(inside: DataFrame, passes: Mapping[str, range]) -> DataFrame:
+    """Each point's quarter of its ``box`` on every level; on a cut it goes north or east.
 
-    The piece as it was is kept as a struct in the column ``left_behind``.
+    The quarters on the levels of a pass are the digits of one number in base 4.
     """
-    middle = {axis: f"(min_{axis} + max_{axis}) / 2" for axis in POSITION}
-    return rows.selectExpr(
-        *(name for name in rows.columns if name not in ("path", *BOX)),
-        f"struct(path, {', '.join(BOX)}) AS {left_behind}",
-        f"path || (2 * int(lat >= {middle['lat']}) + int(lon >= {middle['lon']})) AS path",
-        *(f"if({axis} >= {cut}, {cut}, min_{axis}) AS min_{axis}" for axis, cut in middle.items()),
-        *(f"if({axis} >= {cut}, max_{axis}, {cut}) AS max_{axis}" for axis, cut in middle.items()),
-    )
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, low, high = np.split(np.array([batch[name].to_numpy() for name in (*POSITION, *BOX)], float), 3)
+            ways = {cuts: np.zeros(len(batch), np.int64) for cuts in passes}
+            for cuts, levels in passes.items():
+                for _ in levels:
+                    middle = (low + high) / 2
+                    beyond = at >= middle
+                    low, high = np.where(beyond, middle, low), np.where(beyond, high, middle)
+                    ways[cuts] = 4 * ways[cuts] + 2 * beyond[0] + beyond[1]
+            yield pa.RecordBatch.from_pydict({"box": batch["box"], "candidates": batch["candidates"], **ways})
+
+    return inside.mapInArrow(descend, ", ".join(f"{name} bigint" for name in ("box", "candidates", *passes)))
+
+
+def _bounds_of_path() -> Column:
+    """The ``BOX`` of the piece that ``path`` leads to from the row's own, as a struct."""
+
+    def quarter(box: Column, digit: Column) -> Column:
+        edges = {}
+        for axis, beyond in zip(POSITION, (digit.isin("2", "3"), digit.isin("1", "3"))):
+            low, high = box[f"min_{axis}"], box[f"max_{axis}"]
+            edges[f"min_{axis}"] = F.when(beyond, (low + high) / 2).otherwise(low)
+            edges[f"max_{axis}"] = F.when(beyond, high).otherwise((low + high) / 2)
+        return F.struct(*(edges[edge].alias(edge) for edge in BOX))
+
+    whole = F.struct(*(F.col(edge).cast("double").alias(edge) for edge in BOX))
+    return F.aggregate(F.regexp_extract_all("path", F.lit("[0-3]"), 0), whole, quarter)

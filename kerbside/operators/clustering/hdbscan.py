@@ -11,7 +11,7 @@ settles these, and each tile gets the outcome for its own stretch by a join.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.geo import MEAN_EARTH_RADIUS_M
 from kerbside.kernels import hierarchy
-from kerbside.kernels.hierarchy import BLOCK, Block, Cluster
-from kerbside.operators.clustering.lineup import line_up
+from kerbside.kernels.hierarchy import BLOCK, Block, Cluster, Condensed
+from kerbside.operators.clustering.lineup import line_ups
 from kerbside.operators.ordered import SlicedWindow
 from kerbside.operators.skew import attach
 from kerbside.operators.spatial import POSITION
@@ -42,12 +42,15 @@ _OUTCOME = f"{BLOCK}, outcomes array<struct<eps: double, crossing: array<array<b
 _MEMBERS = "lat double, lon double, setting bigint, cluster bigint, cluster_size bigint"
 
 
-def label_clusters(sites: DataFrame, options: ClusterOptions = DEFAULT_CLUSTERING) -> DataFrame:
+def label_clusters(
+    sites: DataFrame, options: ClusterOptions = DEFAULT_CLUSTERING, lines: Mapping[int, DataFrame] | None = None
+) -> DataFrame:
     """Add ``cluster_id`` and ``cluster_size`` to every site.
 
     Clusters are numbered from 0 by their smallest ``site_id``. Noise has id -1 and a null size.
+    ``lines`` are the ``line_ups`` of these sites, if the caller has them already.
     """
-    members, keys = _members_and_keys(sites, options)
+    members, keys = _members_and_keys(sites, options, lines)
     numbered = SlicedWindow([], ["cluster_key"]).row_number(keys, "number")
     ids = numbered.selectExpr("cluster", "number - 1 AS cluster_id")
     labelled = attach(members, ids, ["cluster"]).fillna(NOISE, "cluster_id")
@@ -60,23 +63,30 @@ def key_clusters(sites: DataFrame, options: ClusterOptions = DEFAULT_CLUSTERING)
     return attach(members, keys, ["cluster"]).select(*sites.columns, "cluster_key", "cluster_size")
 
 
-def clustered_positions(sites: DataFrame, settings: Sequence[ClusterOptions]) -> DataFrame:
+def clustered_positions(
+    sites: DataFrame, settings: Sequence[ClusterOptions], lines: Mapping[int, DataFrame] | None = None
+) -> DataFrame:
     """Cluster under several settings at once; those with equal ``min_samples`` share a hierarchy.
 
     Returns a row per ``setting`` (an index into ``settings``) and position that is not noise,
     with ``cluster_size`` and a ``cluster`` label that means nothing outside this result.
+    ``lines`` are as in ``label_clusters``.
     """
+    densities = {each.min_samples for each in settings}
+    lines = lines or line_ups(sites, densities)
 
     def cluster_with(min_samples: int) -> DataFrame:
         sharing = {at: each for at, each in enumerate(settings) if each.min_samples == min_samples}
-        return _select(line_up(sites, min_samples), sharing)
+        return _select(lines[min_samples], sharing)
 
-    jobs = [partial(cluster_with, value) for value in {each.min_samples for each in settings}]
+    jobs = [partial(cluster_with, value) for value in densities]
     return reduce(DataFrame.union, side_by_side(sites.sparkSession, *jobs))
 
 
-def _members_and_keys(sites: DataFrame, options: ClusterOptions) -> tuple[DataFrame, DataFrame]:
-    clustered = clustered_positions(sites, [options]).drop("setting")
+def _members_and_keys(
+    sites: DataFrame, options: ClusterOptions, lines: Mapping[int, DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    clustered = clustered_positions(sites, [options], lines).drop("setting")
     members = checkpoint(attach(sites, clustered, POSITION))
     clusters = members.where("cluster IS NOT NULL").groupBy("cluster")
     return members, clusters.agg(F.min("site_id").alias("cluster_key"))
@@ -89,8 +99,13 @@ def _select(line: DataFrame, settings: dict[int, ClusterOptions]) -> DataFrame:
 
     def condensed(tile: pa.Table, block: Block) -> Iterator[tuple[list[Cluster], list[Cluster]]]:
         gaps = hierarchy.site_gaps(tile, block.first)[1:] + [block.next_gap]
+        by_size: dict[int, Condensed] = {}
         for min_size, eps in rules:
-            yield hierarchy.condense(hierarchy.large_groups(block.earlier, gaps, min_size), block.first, eps)
+            if min_size not in by_size:
+                groups = hierarchy.large_groups(block.earlier, gaps, min_size)
+                by_size[min_size] = hierarchy.condense_for_each(groups, block.first, {each for _, each in rules})
+            finished, unfinished = by_size[min_size]
+            yield finished, unfinished[eps]
 
     def report(tile: pa.Table, notes: pa.Table) -> Iterator[pa.Table]:
         [note] = notes.to_pylist()

@@ -6,7 +6,8 @@ in turn, by one task if they fit in a tile and otherwise by ``rims``. Going back
 point its path from the root of the resulting tree, and sorting by path is the line-up.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from kerbside.operators.clustering.rims import link_rims
 from kerbside.operators.nearest import nearest
 from kerbside.operators.spatial import POSITION, count_per_position, located
 from kerbside.operators.tiles import into_tiles, map_tiles, tile_count, tile_rows, with_curve_position
+from kerbside.session import side_by_side
 from kerbside.sources.scratch import checkpoint, measure, observed_checkpoint
 
 # No link weighs less, so that sites on one spot have a finite density.
@@ -31,16 +33,22 @@ _POINT = "sites bigint, lat double, lon double, curve bigint, core double"
 _WHOLE_PATH = "if(size(path) = 0, above, concat(filter(above, step -> step.weight > path[0].weight), path)) AS path"
 
 
-def line_up(sites: DataFrame, min_samples: int) -> DataFrame:
-    """One row per position, in line-up order, checkpointed in partitions numbered by ``tile``.
+def line_ups(sites: DataFrame, min_samples: Iterable[int]) -> dict[int, DataFrame]:
+    """The line-up for each value of ``min_samples``. One search for neighbours serves them all.
 
+    A line-up has one row per position, in order, checkpointed in partitions numbered by ``tile``.
     ``sites`` counts the sites on the position and ``core`` is the link weight among them. ``gap``
     is the weight at which the position joins the one before. Weights are in radians.
     """
+    ranks = sorted(set(min_samples))
     spots = measure(count_per_position(located(sites), "sites"))
-    tiles = tile_count(spots)
-    points = _core_distances(spots.frame, min_samples).join(spots.join_side, POSITION)
-    tiled = into_tiles(checkpoint(with_curve_position(points)), tiles, "curve")
+    points = checkpoint(with_curve_position(_core_distances(spots.frame, ranks).join(spots.join_side, POSITION)))
+    jobs = [partial(_line_up, points.where(f"rank = {rank}").drop("rank"), tile_count(spots)) for rank in ranks]
+    return dict(zip(ranks, side_by_side(sites.sparkSession, *jobs)))
+
+
+def _line_up(points: DataFrame, tiles: int) -> DataFrame:
+    tiled = into_tiles(points, tiles, "curve")
     linked, seen = observed_checkpoint(_link_tiles(tiled), "count_if(size(path) = 0) AS rim")
 
     rim_paths = _rim_paths(linked.where("size(path) = 0"), seen["rim"]).toDF("on_rim", "above")
@@ -50,12 +58,12 @@ def line_up(sites: DataFrame, min_samples: int) -> DataFrame:
     return checkpoint(into_tiles(routed, tiles, "path").select("tile", *POSITION, "sites", "core", gap))
 
 
-def _core_distances(spots: DataFrame, min_samples: int) -> DataFrame:
-    """The angle from each position to its ``min_samples``-th nearest site, itself included."""
-    each_site = f"explode(sequence(1, least(sites, {min_samples}))) AS site"
-    neighbours = nearest(spots, spots.selectExpr(*POSITION, each_site), min_samples)
+def _core_distances(spots: DataFrame, ranks: Sequence[int]) -> DataFrame:
+    """For each ``rank``, the angle from each position to its ``rank``-th nearest site, itself included."""
+    each_site = f"explode(sequence(1, least(sites, {max(ranks)}))) AS site"
+    neighbours = nearest(spots, spots.selectExpr(*POSITION, each_site), max(ranks))
     core = f"greatest(distance_m / {EARTH_RADIUS_M}D, {LIGHTEST_LINK_M / MEAN_EARTH_RADIUS_M}D)"
-    return neighbours.where(f"rank = {min_samples}").selectExpr(*POSITION, f"{core} AS core")
+    return neighbours.where(F.col("rank").isin(*ranks)).selectExpr(*POSITION, "rank", f"{core} AS core")
 
 
 def _link_tiles(tiled: DataFrame) -> DataFrame:

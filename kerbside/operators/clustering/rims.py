@@ -42,13 +42,14 @@ def link_rims(rim: DataFrame, points: int) -> list[DataFrame]:
 
 
 def _useful_links(rim: DataFrame, points: int) -> DataFrame:
-    """The spanning tree of each block, and the links by which that of two neighbours crosses between them."""
+    """The spanning tree of each block, and the links by which that of two neighbours may cross between them."""
 
     def span(pair: pa.Table) -> pa.Table:
         spot, block = pair["spot"].to_numpy(), pair["block"].to_numpy()
-        a, b, weights = Linkage.of(pair).spanning_links(np.arange(len(pair)))
-        is_new = (block[a] != block[b]) | (block.min() == block.max())
-        return pa.table({"a": spot[a], "b": spot[b], "weight": weights}).filter(is_new)
+        one, other = np.flatnonzero(block == block.min()), np.flatnonzero(block > block.min())
+        linkage = Linkage.of(pair)
+        a, b, weights = linkage.crossing_links(one, other) if len(other) else linkage.spanning_links(one)
+        return pa.table({"a": spot[a], "b": spot[b], "weight": weights})
 
     size = max(1, min(_BLOCK_POINTS, tile_rows(rim.sparkSession) // 2))
     numbered = SlicedWindow([], ["spot"]).row_number(rim.select("spot", *POSITION, "curve", "core"), "number")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.areas import fit_areas, plan_areas, split_boxes, widened_box
 from kerbside.operators.clustering.hdbscan import clustered_positions, label_clusters
+from kerbside.operators.clustering.lineup import line_ups
 from kerbside.operators.neighbourhood import with_nearest_sites
 from kerbside.operators.ordered import SlicedWindow
 from kerbside.operators.skew import attach, null_safe_join
@@ -101,7 +102,8 @@ def auto_tune_clustering(
     inputs = Inputs(spark, data_dir)
     sites = measure(inputs.sites().select("site_id", *POSITION))
     candidates = checkpoint(inputs.candidates().select(*POSITION))
-    members = clustered_positions(sites.frame, settings)
+    lines = line_ups(sites.frame, (each.min_samples for each in settings))
+    members = clustered_positions(sites.frame, settings, lines)
     boxes = members.groupBy("setting", "cluster", "cluster_size").agg(*widened_box())
     # Settings share many boxes; named by its bounds, each is split only once.
     boxes = checkpoint(count_in_boxes(boxes, candidates, "candidates").withColumn("area_id", F.concat_ws(" ", *BOX)))
@@ -123,7 +125,7 @@ def auto_tune_clustering(
     ranked = checkpoint(scores.withColumn("choice_rank", F.row_number().over(best_first)))
 
     best = ClusterOptions(*ranked.where("choice_rank = 1").select("eps_km", "min_cluster_size", "min_samples").first())
-    plan = fit_areas(checkpoint(plan_areas(label_clusters(sites.frame, best))), candidates, box_capacity)
+    plan = fit_areas(checkpoint(plan_areas(label_clusters(sites.frame, best, lines))), candidates, box_capacity)
     save_table(plan, f"{output_dir or new_folder(spark, 'tuning')}/search_plan.parquet")
     return ranked.withColumn("is_chosen", F.col("choice_rank") == 1)
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from kerbside.jobs import JOBS
+from kerbside.operators.clustering import lineup
 from kerbside.plans.clustering.clusters import EVER_LOOSER
 from kerbside.plans.clustering.tuning import SWEEP
 from kerbside.settings import DEFAULT_CLUSTERING, ClusterOptions
@@ -123,3 +124,11 @@ def test_auto_tuning_counts_real_boxes_and_chooses_the_fewest_lookups(spark, sam
     per_box = fetched.where("startswith(area_id, 'cluster')").groupBy("area_id").count()
     assert_same_rows(per_box, plan.where("scope = 'cluster'").select("area_id", "candidates"))
     assert per_box.where("count > 60").isEmpty() and plan.count() <= ranked[0].answerable_lookups
+
+
+def test_auto_tuning_searches_for_neighbours_only_once(spark, odd_dir, tmp_path, monkeypatch):
+    nearest, sought = lineup.nearest, []
+    monkeypatch.setattr(lineup, "nearest", lambda places, targets, k: sought.append(k) or nearest(places, targets, k))
+    settings = [ClusterOptions(0.1, 3, 3), ClusterOptions(1.0, 3, 3), ClusterOptions(0.1, 5, 4)]
+    assert JOBS["auto_tune_clustering"](spark, odd_dir, 500, settings, str(tmp_path)).count() == 3
+    assert sought == [4]

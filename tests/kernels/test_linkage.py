@@ -24,3 +24,22 @@ def test_the_rim_of_a_tile_grows_far_slower_than_the_tile(degrees):
         return linkage.exposed.sum()
 
     assert rim(32_000) < 5 * rim(2_000) < 32_000 / 8
+
+
+@pytest.mark.parametrize(
+    "degrees, apart, most_compared",
+    [(1, 1, 150), (1, 0, 600), (1e-7, 1, 600)],
+    ids=["side by side", "mingled", "all within one core distance"],
+)
+def test_crossing_links_complete_the_trees_of_two_blocks(monkeypatch, degrees, apart, most_compared):
+    draw, points = np.random.default_rng(0), np.arange(600)
+    one, other = np.split(points, 2)
+    lat, lon = 50 + degrees * draw.random(600), 9 + degrees * (draw.random(600) + apart * (points >= 300))
+    linkage = Linkage(lat, lon, points, draw.choice([1e-7, 5e-4, 1e-3], 600), np.full(600, -1), np.full(600, np.inf))
+    grow, compared = linkage.spanning_links, []
+    monkeypatch.setattr(linkage, "spanning_links", lambda among: compared.extend(among) or grow(among))
+
+    links = zip(grow(one), grow(other), linkage.crossing_links(one, other))
+    linkage.join(points, *map(np.concatenate, links))
+    assert sorted(linkage.weight) == [*sorted(grow(points)[2]), np.inf]
+    assert len(compared) <= most_compared

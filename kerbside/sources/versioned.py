@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from kerbside.sources.files import marking_success, matching_paths
 
+# A prime, so that parts at regular distances, such as the cells of a grid, spread evenly.
+MOST_FOLDERS = 31
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -19,7 +22,8 @@ class VersionedTable:
     invisible and can be repeated. There must be one writer at a time, and nothing is ever deleted.
 
     ``part`` is SQL for a whole number, such as a range of ids or a cell of the map. It may use the
-    keys, or any columns if there are none.
+    keys, or any columns if there are none. However many parts there are, they share ``MOST_FOLDERS``
+    folders in a version, because every commit moves its folders one by one and every read lists them all.
     """
 
     spark: SparkSession
@@ -53,7 +57,7 @@ class VersionedTable:
         if removed is not None:
             removals = removed.select(*self.keys, F.lit(True).alias("_is_removal"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_part", _part_number(self.part))
+        changes = changes.withColumn("_part", _folder_of(self.part))
         if self.part != VersionedTable.part:
             changes = changes.hint("rebalance", "_part")
         marking_success(changes.write).partitionBy("_part").parquet(f"{self.path}/_version={version}")
@@ -63,9 +67,9 @@ class VersionedTable:
         return self._content(version, F.lit(True))
 
     def read_for(self, rows: DataFrame, version: int, part: str | None = None) -> DataFrame:
-        """As ``read``, but just the parts that ``rows`` belong to, by their own ``part`` if given."""
-        wanted = rows.select(_part_number(part or self.part)).distinct().collect()
-        return self._content(version, F.col("_part").isin([number for (number,) in wanted]))
+        """As ``read``, but just the folders that ``rows`` belong to, by their own ``part`` if given."""
+        wanted = rows.select(_folder_of(part or self.part)).distinct().collect()
+        return self._content(version, _folder_of("_part").isin([number for (number,) in wanted]))
 
     def copy_to(self, path: str) -> "VersionedTable":
         """A new table with the content and version of this one but none of its history, which is quicker to read."""
@@ -95,5 +99,5 @@ class VersionedTable:
         return rows.where("NOT _is_removal").select(*self._columns)
 
 
-def _part_number(part: str) -> Column:
-    return F.expr(f"coalesce(bigint({part}), -1)")
+def _folder_of(part: str) -> Column:
+    return F.expr(f"pmod(coalesce(bigint({part}), -1), {MOST_FOLDERS})")

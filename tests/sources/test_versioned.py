@@ -1,5 +1,6 @@
 import pytest
 
+from kerbside.sources import versioned
 from kerbside.sources.versioned import VersionedTable
 from kerbside.streaming.job import BY_ELEMENT
 from tests.support import assert_same_rows, most_files_scanned
@@ -76,6 +77,27 @@ def test_a_batch_of_neighbouring_ids_reads_a_small_share_of_the_files(spark, tmp
     assert table.read_for(batch.limit(0), 1).isEmpty()
 
 
+def test_ten_times_the_ids_take_no_more_folders(spark, tmp_path):
+    def folders(ids: int) -> int:
+        table = VersionedTable(spark, f"{tmp_path}/{ids}", "poi_id bigint", ["poi_id"], BY_ELEMENT)
+        elements = spark.range(-3, ids).selectExpr("id * 4000000 AS poi_id")
+        table.start_with(elements)
+        batch = elements.where("poi_id IN (-8000000, 140000000)")
+        assert_same_rows(table.read_for(batch, 0).join(batch, "poi_id"), batch)
+        return len(list(tmp_path.glob(f"{ids}/*/_part=*")))
+
+    assert folders(400) == folders(40)
+
+
+def test_a_table_that_began_with_a_folder_for_every_part_is_still_read_in_full(spark, tmp_path, monkeypatch, rows):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], "ascii(key)")
+    with monkeypatch.context() as unbounded:
+        unbounded.setattr(versioned, "MOST_FOLDERS", 2**62)
+        table.start_with(rows(("a", 1), ("b", 2)))
+    table.commit(rows(("a", 3)))
+    assert_same_rows(table.read_for(rows(("a", 0), ("b", 0)), 1), [("a", 3), ("b", 2)])
+
+
 def test_without_keys_rows_are_added(spark, tmp_path, rows):
     log = VersionedTable(spark, str(tmp_path), SCHEMA)
     assert log.read().count() == 0
